@@ -13,6 +13,11 @@ def sale_month() -> Column:
     return F.trunc(sale_day(), "month")
 
 
+def month_number() -> Column:
+    """The invoice's month as yyyyMM, or 0 without a time: a partition value that is never null."""
+    return F.coalesce(F.year(sale_day()) * 100 + F.month(sale_day()), F.lit(0))
+
+
 def months_apart(later: Column | str, earlier: Column | str) -> Column:
     """Calendar months between two first days of a month."""
     return F.months_between(later, earlier).cast("int")

@@ -119,6 +119,18 @@ class Suite:
         }
 
 
+def check_runs(lines: DataFrame, suites: Sequence[Suite]) -> DataFrame:
+    """One row per run date, suite and check, from a single aggregate. Works on streams too."""
+    suites = suites or [Suite("none")]
+    names = [f"suite_{number}" for number in range(len(suites))]
+    counted = lines.groupBy("ingest_date").agg(
+        F.count("*").alias("row_count"),
+        *(suite.violations(lines.schema).alias(name) for suite, name in zip(suites, names)),
+    )
+    results = [suite.results(F.col(name)) for suite, name in zip(suites, names)]
+    return counted.select("ingest_date", "row_count", F.inline(F.concat(*results)))
+
+
 def load_suite(path: Path) -> Suite:
     """Read ``<suite name>.json``. An unknown check type or argument is an error."""
     try:

@@ -13,7 +13,7 @@ from tillhouse.errors import ConfigError
 from tillhouse.functions.money import line_value
 from tillhouse.functions.ordering import nulls_last
 from tillhouse.functions.parsing import to_identifier, to_invoice_time, to_price, to_quantity
-from tillhouse.schema import LINE_COLUMNS
+from tillhouse.schema import LINE_COLUMNS, exactly
 
 STAGES = (
     "read_bronze",
@@ -97,9 +97,9 @@ def deduplicate(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
         return lines
     if not preferred:
         return lines.dropDuplicates(keys)
-    row = F.struct(*(_exactly(name) for name in others))
+    row = F.struct(*(exactly(name) for name in others))
     survivors = lines.groupBy(keys).agg(F.min_by(row, nulls_last(*preferred)).alias("survivor"))
-    return survivors.select(*keys, "survivor.*").select([_exactly(name) for name in lines.columns])
+    return survivors.select(*keys, "survivor.*").select([exactly(name) for name in lines.columns])
 
 
 def deduplicate_runs(lines: DataFrame, rules: CleaningRules) -> DataFrame:
@@ -107,11 +107,16 @@ def deduplicate_runs(lines: DataFrame, rules: CleaningRules) -> DataFrame:
     return deduplicate(lines, (*rules.dedup_keys, "ingest_date") if rules.dedup_keys else ())
 
 
-def clean(bronze: DataFrame, rules: CleaningRules = CleaningRules()) -> DataFrame:
-    """The silver rows of bronze rows that carry their ``ingest_date``."""
+def accepted_rows(bronze: DataFrame, rules: CleaningRules = CleaningRules()) -> DataFrame:
+    """The typed rows that pass the rules, repeats included."""
     typed = standardize(bronze)
     check_rules(rules, typed.schema)
-    return deduplicate_runs(typed.where(passes(rules)), rules)
+    return typed.select(_only(F.when(passes(rules), F.struct("*"))))
+
+
+def clean(bronze: DataFrame, rules: CleaningRules = CleaningRules()) -> DataFrame:
+    """The silver rows of bronze rows that carry their ``ingest_date``."""
+    return deduplicate_runs(accepted_rows(bronze, rules), rules)
 
 
 def rejected_rows(bronze: DataFrame, rules: CleaningRules = CleaningRules()) -> DataFrame:
@@ -135,14 +140,16 @@ def rejected_rows(bronze: DataFrame, rules: CleaningRules = CleaningRules()) ->
     failures = [failure(name, F.col(name).isNotNull()) for name in rules.required]
     failures += [failure(rule.column, meets(rule)) for rule in rules.constraints]
     failures.append(F.lit(None).cast("struct<failed_column: string, reason: string>"))
-    # A generator rather than a filter, which would be pushed down and type each value twice.
-    return typed.select("delivered.*", F.inline(F.array_compact(F.array(F.coalesce(*failures)))))
+    return typed.select("delivered.*", _only(F.coalesce(*failures)))
 
 
-def _all(conditions: Iterable[Column]) -> Column:
-    return reduce(operator.and_, conditions, F.lit(True))
+def _only(fields: Column) -> Column:
+    """A struct's fields as columns, and no row where the struct is null.
+
+    A filter would be pushed below the typing and parse each value several times.
+    """
+    return F.inline(F.when(fields.isNotNull(), F.array(fields)))
 
 
-def _exactly(name: str) -> Column:
-    """A column by its literal name, which for a passed-through column may hold dots."""
-    return F.col("`" + name.replace("`", "``") + "`")
+def _all(conditions: Iterable[Column]) -> Column:
+    return reduce(operator.and_, conditions, F.lit(True))

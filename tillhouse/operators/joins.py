@@ -41,13 +41,13 @@ class Lookup:
             table, "lookup", rows=F.count("*"), size=text_size
         )
         self.rows = measured["rows"]
-        self.size = measured["size"] or 0
+        self.is_small = (measured["size"] or 0) <= BROADCAST_BYTES
 
     def join(self, facts: DataFrame, how: str = "inner", **renames: str) -> DataFrame:
         """Join the table to ``facts`` on its keys, after renaming some of its columns."""
         table = self.table.toDF(*(renames.get(name, name) for name in self.table.columns))
         keys = [renames.get(key, key) for key in self.keys]
-        if self.size <= BROADCAST_BYTES:
+        if self.is_small:
             return facts.join(F.broadcast(table), keys, how)
         return salted_join(facts, table, keys, how)
 

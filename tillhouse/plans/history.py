@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.functions.dates import sale_day
+from tillhouse.functions.dates import month_number, sale_day
 from tillhouse.functions.money import is_finite, line_value
 from tillhouse.functions.ordering import nulls_last
 from tillhouse.operators.joins import rows_in
@@ -16,6 +16,7 @@ from tillhouse.operators.sales import customer_sales
 from tillhouse.schema import LINE_COLUMNS, LINE_KEY
 from tillhouse.sources.keyed_table import KeyedTable
 from tillhouse.sources.layers import read_partitions, replacing_partitions
+from tillhouse.sources.tables import calendar_values
 
 
 class LineHistory:
@@ -36,11 +37,10 @@ class LineHistory:
         A line's time is part of its key, so only the stored months that the new lines fall in
         are read, and only the lines that came are written.
         """
-        month = F.coalesce(F.year("invoice_date") * 100 + F.month("invoice_date"), F.lit(0))
+        month = month_number().alias("sale_month")
         delivered = silver.select(*LINE_COLUMNS, "ingest_date")
         if not self.table.is_empty():
-            months = [row[0] for row in silver.select(month).distinct().collect()]
-            stored = self.table.read().where(F.col("sale_month").isin(months))
+            stored = self.table.read().where(F.col("sale_month").isin(calendar_values(silver, month)))
             known = rows_in(stored, silver, LINE_KEY)
             delivered = delivered.unionByName(
                 known.select(*LINE_COLUMNS, F.explode("run_dates").alias("ingest_date"))
@@ -50,7 +50,7 @@ class LineHistory:
             F.min_by(F.struct("description", "country"), newest_first).alias("text"),
             F.sort_array(F.collect_set("ingest_date")).alias("run_dates"),
         )
-        self.table.upsert(merged.select(*LINE_KEY, "text.*", "run_dates", month.alias("sale_month")))
+        self.table.upsert(merged.select(*LINE_KEY, "text.*", "run_dates", month))
 
     def read(self) -> DataFrame:
         return self.table.read().select(

@@ -39,3 +39,8 @@ def with_lake_names(lines: DataFrame) -> DataFrame:
     """Rename header-style columns, so that folders written by other tools can be read."""
     renames = {name: HEADER_NAMES[name] for name in lines.columns if name in HEADER_NAMES}
     return lines.withColumnsRenamed(renames) if renames else lines
+
+
+def exactly(name: str) -> str:
+    """Quote a column name, which for a column that only passes through may hold dots."""
+    return "`" + name.replace("`", "``") + "`"

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.operators.joins import rows_in, rows_not_in
+from tillhouse.operators.joins import rows_not_in
 from tillhouse.sources.folders import committed_at, partition_values
-from tillhouse.sources.layers import replacing
+from tillhouse.sources.layers import read_folders, replacing
 
 
 @dataclass(frozen=True)
@@ -17,9 +17,10 @@ class KeyedTable:
     """A table with one row per key, nulls equal.
 
     An upsert writes only its changed rows, to a new folder ``changes=<version>``. Readers
-    ignore a folder until it is complete, so a stop leaves the earlier state readable. Every
-    ``snapshot_every`` upserts the whole table is written as ``snapshot=<version>`` instead,
-    which bounds the work of a read. Stored folders are never removed.
+    ignore a folder until it is complete, so a stop leaves the earlier state readable. After
+    ``snapshot_every`` changes the whole table is written once as ``snapshot=<version>``, which
+    bounds the work of a read. Folders before the newest snapshot are no longer read, and are
+    left to the store's retention rules.
     """
 
     spark: SparkSession
@@ -31,22 +32,7 @@ class KeyedTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they were before a version."""
-        snapshot, changes = self._versions(before)
-        base = self._scan("snapshot", snapshot).select(self.schema.names)
-        if not changes:
-            return base
-        changed = self._scan("changes", changes)
-        untouched = rows_not_in(base, changed, self.keys)
-        if len(changes) > 1:
-            grouping = [*self.keys, *(name for name in self.partition_by if name not in self.keys)]
-            row = F.struct("changes", *(name for name in self.schema.names if name not in grouping))
-            changed = changed.groupBy(*grouping).agg(F.max_by(row, "changes").alias("newest"))
-            changed = changed.select(*grouping, "newest.*")
-        return untouched.unionByName(changed.select(self.schema.names))
-
-    def read_keys(self, keys: DataFrame, before: int | None = None) -> DataFrame:
-        """The stored rows whose key occurs in ``keys``."""
-        return rows_in(self.read(before), keys, self.keys)
+        return self._assemble(*self._versions(before))
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
         """Insert or replace ``rows``, which hold each key at most once.
@@ -56,16 +42,33 @@ class KeyedTable:
         snapshot, changes = self._versions(version)
         if version is None:
             version = max(snapshot + changes, default=-1) + 1
-        rows = rows.select(self.schema.names)
-        kind = "changes" if snapshot and len(changes) + 1 < self.snapshot_every else "snapshot"
-        if snapshot and kind == "snapshot":
-            rows = rows_not_in(self.read(version), rows, self.keys).unionByName(rows)
-        replacing(rows).partitionBy(*self.partition_by).parquet(self._folder(kind, version))
+        self._write(rows, "changes" if snapshot else "snapshot", version)
+        if snapshot and len(changes) + 1 >= self.snapshot_every:
+            self._write(self._assemble(snapshot, [*changes, version]), "snapshot", version)
 
     def is_empty(self, before: int | None = None) -> bool:
         """Whether no upsert has completed yet."""
         return not self._versions(before)[0]
 
+    def _assemble(self, snapshot: list[int], changes: list[int]) -> DataFrame:
+        """Only the changes are aggregated; the snapshot is just filtered by their keys."""
+        base = self._scan("snapshot", snapshot).select(self.schema.names)
+        if not changes:
+            return base
+        changed = self._scan("changes", changes)
+        # Partition columns follow from the key. Matching on them too lets filters prune both.
+        keys = list(dict.fromkeys([*self.keys, *self.partition_by]))
+        untouched = rows_not_in(base, changed, keys)
+        if len(changes) > 1:
+            row = F.struct("changes", *(name for name in self.schema.names if name not in keys))
+            changed = changed.groupBy(keys).agg(F.max_by(row, "changes").alias("newest"))
+            changed = changed.select(*keys, "newest.*")
+        return untouched.unionByName(changed.select(self.schema.names))
+
+    def _write(self, rows: DataFrame, kind: str, version: int) -> None:
+        writer = replacing(rows.select(self.schema.names)).partitionBy(*self.partition_by)
+        writer.parquet(self._folder(kind, version))
+
     def _versions(self, before: int | None) -> tuple[list[int], list[int]]:
         """The newest complete snapshot, if any, and the complete changes that follow it."""
         for snapshot in reversed(self._listed("snapshot", before)):
@@ -85,8 +88,5 @@ class KeyedTable:
         return f"{self.path}/{kind}={version}"
 
     def _scan(self, kind: str, versions: list[int]) -> DataFrame:
-        reader = self.spark.read.schema(self.schema)
-        if not versions:
-            return reader.parquet().limit(0)
         folders = [self._folder(kind, version) for version in versions]
-        return reader.option("basePath", self.path).parquet(*folders)
+        return read_folders(self.spark, self.path, folders, self.schema)

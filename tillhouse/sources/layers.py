@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.config import LakeConfig, parse_run_date, run_column
-from tillhouse.schema import SILVER_SCHEMA, TEXT_SCHEMA, with_lake_names
+from tillhouse.schema import SILVER_SCHEMA, TEXT_SCHEMA, exactly, with_lake_names
 from tillhouse.sources.folders import partition_values, subfolders
 
 
@@ -70,10 +70,17 @@ def read_silver_run(spark: SparkSession, config: LakeConfig, run_date: date) ->
 
 def read_partitions(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """All partition folders under ``path`` as one table in the column order of ``schema``."""
-    paths = [path] if subfolders(spark, path) else []
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)
-    return spark.read.schema(schema).parquet(*paths).select(*schema.names)
+    folders = [path] if subfolders(spark, path) else []
+    return read_folders(spark, path, folders, schema).select([exactly(n) for n in schema.names])
+
+
+def read_folders(spark: SparkSession, root: str, folders: list[str], schema: StructType) -> DataFrame:
+    """Some partition folders of the table at ``root``; no rows if there are none."""
+    if not folders:
+        return spark.createDataFrame([], schema).limit(0)
+    return spark.read.schema(schema).option("basePath", root).parquet(*folders)
 
 
 def _read_run(spark: SparkSession, path: str, run_date: date, empty_schema: str) -> DataFrame:

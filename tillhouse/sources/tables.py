@@ -3,7 +3,7 @@
 from datetime import date
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -32,9 +32,14 @@ def stream_table(
     return reader.option("maxBytesPerTrigger", max_batch_bytes).parquet(glob)
 
 
+def calendar_values(rows: DataFrame, period: Column | str) -> list:
+    """The distinct days, months or other periods in a table. The calendar bounds their number."""
+    return sorted(row[0] for row in rows.select(period).distinct().collect())
+
+
 def run_dates(lines: DataFrame) -> list[date]:
-    """The run dates in a table, oldest first. The calendar bounds how many there are."""
-    return sorted(row.ingest_date for row in lines.select("ingest_date").distinct().collect())
+    """The run dates in a table, oldest first."""
+    return calendar_values(lines, "ingest_date")
 
 
 def latest_run_date(lines: DataFrame) -> date | None:
