@@ -1,0 +1,27 @@
+"""All queries of the library, found in each package's ``queries`` module."""
+
+import inspect
+from importlib import import_module
+from importlib.resources import files
+
+PACKAGES = ("plans", "quality", "analytics", "streaming", "models")
+
+
+def _queries_of(package: str) -> dict:
+    module = import_module(f"tillhouse.{package}.queries")
+    return {
+        name: function
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+QUERIES = {name: query for package in PACKAGES for name, query in _queries_of(package).items()}
+
+# The package of each query whose result is also stated in SQL.
+STATED_IN_SQL = {
+    name: package
+    for package in PACKAGES
+    for name in _queries_of(package)
+    if (files(f"tillhouse.{package}") / "sql" / f"{name}.sql").is_file()
+}

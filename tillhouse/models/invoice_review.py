@@ -1,0 +1,122 @@
+"""A review queue: how unusual each invoice is for the customer who placed it."""
+
+import math
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tillhouse.functions.money import line_value, round_to_cents
+from tillhouse.operators.joins import Lookup
+from tillhouse.operators.sales import sales
+from tillhouse.sources.scratch import materialize, materialize_measured
+
+# What is measured of an invoice, and the least spread that each measure is taken to have.
+_MIN_SPREADS = {"size": 0.1, "price": 0.1, "time_x": 0.1, "time_y": 0.1, "mix": 0.1}
+
+# All invoices together count as this many of a customer's own.
+_PRIOR_INVOICES = 5
+
+
+def score_invoices(typed_bronze: DataFrame) -> DataFrame:
+    """One row per invoice and customer with an ``anomaly_score``, its parts and its main reason.
+
+    Each part is a distance in standard deviations from the customer's other invoices: of the
+    order's value, of its oddest price against the product's usual one, of its time of day, and
+    of its share of products that the customer never bought otherwise. A short history is filled
+    up with the habits of all buyers, and guests are compared with those alone.
+    """
+    invoices, overall = materialize_measured(
+        _measure_invoices(typed_bronze),
+        "invoice-measures",
+        **{f"{name}_mean": F.avg(name) for name in _MIN_SPREADS},
+        **{f"{name}_square": F.avg(F.col(name) ** 2) for name in _MIN_SPREADS},
+    )
+    habits = Lookup(
+        invoices.where(F.isnotnull("customer_id"))
+        .groupBy("customer_id")
+        .agg(
+            F.count("*").alias("invoices"),
+            *(F.sum(name).alias(f"{name}_mean") for name in _MIN_SPREADS),
+            *(F.sum(F.col(name) ** 2).alias(f"{name}_square") for name in _MIN_SPREADS),
+        ),
+        "customer_id",
+    )
+
+    def usual(moment: str, own: Column) -> Column:
+        others = F.coalesce(F.col(moment) - own, F.lit(0.0))
+        weight = F.coalesce(F.col("invoices") - 1, F.lit(0)) + _PRIOR_INVOICES
+        return (others + _PRIOR_INVOICES * (overall[moment] or 0.0)) / weight
+
+    def deviation(name: str) -> Column:
+        value = F.col(name)
+        mean = usual(f"{name}_mean", value)
+        variance = usual(f"{name}_square", value**2) - mean**2
+        return (value - mean) / F.sqrt(F.greatest(variance, F.lit(_MIN_SPREADS[name] ** 2)))
+
+    parts = {
+        "size": F.abs(deviation("size")),
+        "price": F.greatest(deviation("price"), F.lit(0.0)),
+        "time": F.hypot(deviation("time_x"), deviation("time_y")) / math.sqrt(2),
+        "mix": F.greatest(deviation("mix"), F.lit(0.0)),
+    }
+    scores = {name: F.col(f"{name}_score") for name in parts}
+    reasons = [F.struct(score.alias("score"), F.lit(name).alias("name")) for name, score in scores.items()]
+    return (
+        habits.join(invoices, "left")
+        .select(
+            "invoice_no",
+            "customer_id",
+            "ordered_at",
+            "products",
+            "revenue",
+            *(F.round(part, 4).alias(f"{name}_score") for name, part in parts.items()),
+        )
+        .withColumn("anomaly_score", F.round(F.sqrt(sum(each**2 for each in scores.values())), 4))
+        .withColumn("main_reason", F.greatest(*reasons)["name"])
+    )
+
+
+def _measure_invoices(typed_bronze: DataFrame) -> DataFrame:
+    log_price = F.ln(F.when(F.col("unit_price") > 0, F.col("unit_price")))
+    items = materialize(
+        sales(typed_bronze)
+        .groupBy("invoice_no", "customer_id", "stock_code")
+        .agg(
+            F.min("invoice_date").alias("ordered_at"),
+            F.sum(line_value()).alias("value"),
+            F.avg(log_price).alias("log_price"),
+        ),
+        "invoice-items",
+    )
+    usual_prices = Lookup(
+        items.groupBy("stock_code").agg(F.avg("log_price").alias("usual_log_price")), "stock_code"
+    )
+    one_offs = (
+        items.where(F.isnotnull("customer_id"))
+        .groupBy("customer_id", "stock_code")
+        .agg(F.count("*").alias("one_off"), F.min("invoice_no").alias("invoice_no"))
+        .where(F.col("one_off") == 1)
+    )
+    invoices = (
+        usual_prices.join(items)
+        .unionByName(one_offs, allowMissingColumns=True)
+        .groupBy("invoice_no", "customer_id")
+        .agg(
+            F.min("ordered_at").alias("ordered_at"),
+            F.count("value").alias("products"),
+            round_to_cents(F.sum("value")).alias("revenue"),
+            F.max(F.abs(F.col("log_price") - F.col("usual_log_price"))).alias("price"),
+            F.count("one_off").alias("one_offs"),
+        )
+    )
+    # The time of day as a point on a circle, so that 23:59 lies next to 00:01.
+    angle = (F.hour("ordered_at") + F.minute("ordered_at") / 60) * (2 * math.pi / 24)
+    return invoices.withColumns(
+        {
+            "size": F.log1p("revenue"),
+            "price": F.coalesce("price", F.lit(0.0)),
+            "time_x": F.cos(angle),
+            "time_y": F.sin(angle),
+            "mix": F.when(F.isnotnull("customer_id"), F.col("one_offs") / F.col("products")),
+        }
+    )

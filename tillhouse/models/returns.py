@@ -1,0 +1,77 @@
+"""Which purchases will come back, from the return habits of the customer and the product."""
+
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from tillhouse.functions.dates import sale_day
+from tillhouse.operators.joins import Lookup
+from tillhouse.operators.sales import is_return, is_sale, sales_and_returns
+from tillhouse.sources.scratch import materialize
+
+
+def score_purchases(typed_bronze: DataFrame, cutoff: date, days: int = 30) -> DataFrame:
+    """For the purchases of the ``days`` from the cutoff, the chance of a return within ``days``.
+
+    The customer's and the product's earlier return rates each shift the overall odds. A rate
+    is pulled toward the overall one as far as the spread between rates says that it is noise.
+    """
+    purchases = materialize(_purchases(typed_bronze, cutoff, days), "purchases")
+    day, came_back = F.col("day"), F.coalesce(F.col("returned_on") < 0, F.lit(False))
+    # A purchase made just before the cutoff has had only part of its time to come back.
+    exposure = F.when(came_back, 1.0).otherwise(F.least(-day / days, F.lit(1.0)))
+
+    scored, rates = purchases.where(day >= 0), []
+    for key in ("customer_id", "stock_code"):
+        returns, seen = f"{key}_returns", f"{key}_exposure"
+        records = Lookup(
+            purchases.where(day < 0)
+            .groupBy(key)
+            .agg(F.count_if(came_back).alias(returns), F.sum(exposure).alias(seen)),
+            key,
+        )
+        overall, weight = _beta_prior(records.table, F.col(returns), F.col(seen))
+        scored = records.join(scored, "left").fillna(0, [returns, seen])
+        rates.append((F.col(returns) + weight * overall) / (F.col(seen) + weight))
+
+    odds = _odds(rates[0]) * _odds(rates[1]) / _odds(overall)
+    return scored.select(
+        "customer_id",
+        "stock_code",
+        F.date_add(F.lit(cutoff), day).alias("sale_date"),
+        F.round(odds / (1 + odds), 9).alias("return_probability"),
+        F.isnotnull("returned_on").alias("returned"),
+    )
+
+
+def _purchases(typed_bronze: DataFrame, cutoff: date, days: int) -> DataFrame:
+    """Each customer, product and sale ``day``, with the day it was ``returned_on`` in time.
+
+    Days count from the cutoff. The window holds one row per day, whatever the number of lines.
+    """
+    latest_first = Window.partitionBy("customer_id", "stock_code").orderBy(F.desc("day"))
+    next_return = F.min(F.when(F.col("has_return"), F.col("day"))).over(latest_first)
+    return (
+        sales_and_returns(typed_bronze)
+        .where(F.isnotnull("customer_id"))
+        .groupBy("customer_id", "stock_code", F.datediff(sale_day(), F.lit(cutoff)).alias("day"))
+        .agg(F.bool_or(is_sale()).alias("has_sale"), F.bool_or(is_return()).alias("has_return"))
+        .withColumn("returned_on", F.when(next_return <= F.col("day") + days, next_return))
+        .where(F.col("has_sale") & (F.col("day") < days))
+        .drop("has_sale", "has_return")
+    )
+
+
+def _beta_prior(records: DataFrame, returns: Column, exposure: Column) -> tuple[float, float]:
+    """The overall rate, and how many purchases it is worth, by the method of moments."""
+    sums = records.agg(F.count("*"), F.sum(returns), F.sum(exposure), F.sum(returns**2 / exposure))
+    groups, returned, exposed, squares = (total or 0 for total in sums.first())
+    overall = (returned + 1) / (exposed + 2)
+    scatter = (squares - 2 * overall * returned + overall**2 * exposed) / (overall * (1 - overall))
+    correlation = (scatter - groups) / max(exposed - groups, 1)
+    return overall, 1 / min(max(correlation, 0.001), 0.5) - 1
+
+
+def _odds(chance: Column | float) -> Column | float:
+    return chance / (1 - chance)

@@ -1,6 +1,7 @@
 """Joins for keys that may be null, and for keys that may hold a large share of all rows."""
 
 from collections.abc import Sequence
+from copy import copy
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -43,6 +44,12 @@ class Lookup:
         self.rows = measured["rows"]
         self.is_small = (measured["size"] or 0) <= BROADCAST_BYTES
 
+    def keyed_by(self, *keys: str) -> "Lookup":
+        """The same stored table, to be joined on other columns."""
+        other = copy(self)
+        other.keys = keys
+        return other
+
     def join(self, facts: DataFrame, how: str = "inner", **renames: str) -> DataFrame:
         """Join the table to ``facts`` on its keys, after renaming some of its columns."""
         table = self.table.toDF(*(renames.get(name, name) for name in self.table.columns))
