@@ -1,9 +1,10 @@
-"""Comparing a query's result with the DuckDB statement of what it should return."""
+"""Comparing a query's result with an independent statement of what it should return."""
 
 import math
 from pathlib import Path
 
 import duckdb
+import numpy as np
 from pyspark.sql import DataFrame
 
 TABLES = (
@@ -57,6 +58,17 @@ def assert_same_rows(actual, expected) -> None:
     assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"
 
 
+def exact_pagerank(links: list[tuple]) -> dict:
+    """The scores of weighted, undirected links, by solving the linear system directly."""
+    nodes = {node: n for n, node in enumerate({node for link in links for node in link[:2]})}
+    weights = np.zeros((len(nodes), len(nodes)))
+    for one, other, weight in links:
+        weights[nodes[one], nodes[other]] = weights[nodes[other], nodes[one]] = weight
+    system = np.eye(len(nodes)) - 0.85 * weights / weights.sum(axis=0)
+    scores = np.linalg.solve(system, np.full(len(nodes), 0.15 / len(nodes)))
+    return dict(zip(nodes, scores, strict=True))
+
+
 def _same(got, wanted) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         both_nan = math.isnan(got) and math.isnan(wanted)

@@ -24,18 +24,21 @@ def is_blank(line: Column) -> Column:
     return matches(line, r"\s*+")
 
 
-def ends_in_open_quotes(line: Column) -> Column:
-    """Whether the line ends with a quote that does not close its field.
+def parseable(line: Column) -> Column:
+    """The same record in a form that Spark's CSV parser reads as the dialect says.
 
-    Spark's parser adds a stray quote to such a field. It reads other unclosed fields right.
+    The parser lets an unclosed field run to the line's end, but adds a stray quote to it if the
+    line ends in one. Such a field is closed here.
     """
-    return line.endswith('"') & matches(line, rf"(?:{_FIELD},)*+{_OPEN_QUOTED}")
+    record = without_line_end(line)
+    ends_in_quote = line.endswith('"') | line.endswith('"\r')
+    left_open = ends_in_quote & matches(record, rf"(?:{_FIELD},)*+{_OPEN_QUOTED}")
+    return F.when(left_open, F.concat(record, F.lit('"'))).otherwise(record)
 
 
 def split_fields(line: Column) -> Column:
     """The eight text fields of a line: missing and empty ones null, surplus ones dropped."""
-    closed = F.when(ends_in_open_quotes(line), F.concat(line, F.lit('"'))).otherwise(line)
-    return F.from_csv(closed, TEXT_SCHEMA, CSV_OPTIONS)
+    return F.from_csv(parseable(line), TEXT_SCHEMA, CSV_OPTIONS)
 
 
 def line_class(line: Column) -> Column:

@@ -40,6 +40,8 @@ def cluster_customers(silver: DataFrame, clusters: int = 5, restarts: int = 4) -
     if grid["cells"] < 2:
         return customers.withColumn("cluster", F.lit(0))
 
+    cells = cells.withColumn("features", array_to_vector(F.col("features")))
+
     def fit(seed: int) -> KMeansModel:
         return KMeans(k=clusters, seed=seed, weightCol="customers", tol=0.01).fit(cells)
 

@@ -83,10 +83,11 @@ def check_marts(
 
     def check(mart: str) -> DataFrame:
         rows, suite = marts[mart], applied[config.mart_suite(mart)]
+        columns = rows.drop("ds").schema
         counted = rows.groupBy("ds").agg(
-            F.count("*").alias("mart_rows"), suite.violations(rows.schema).alias("violations")
+            F.count("*").alias("mart_rows"), suite.violations(columns).alias("violations")
         )
-        without_rows = [None if each.obstacle(rows.schema) else 0 for each in suite.checks]
+        without_rows = [None if each.obstacle(columns) else 0 for each in suite.checks]
         violations = F.coalesce("violations", F.lit(without_rows).cast("array<bigint>"))
         return calendar.join(counted, "ds", "left").select(
             "ds",

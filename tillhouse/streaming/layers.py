@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.config import CleaningRules
-from tillhouse.functions.csv_text import is_blank, split_fields, without_line_end
+from tillhouse.functions.csv_text import is_blank, split_fields
 from tillhouse.functions.dates import month_number
 from tillhouse.operators import cleaning
 from tillhouse.operators.checks import Suite, check_runs
@@ -23,7 +23,7 @@ def live_bronze(csv_lines: DataFrame, folder: str) -> LiveTable:
     """
     spark, line = csv_lines.sparkSession, F.col("line_text")
     records = csv_lines.where((F.col("line_no") != 1) & ~is_blank(line))
-    fields = F.inline(F.array(split_fields(without_line_end(line))))
+    fields = F.inline(F.array(split_fields(line)))
     rows = records.select("file_name", "line_no", fields, "ingest_date")
     path = f"{folder}/bronze"
     writer = rows.writeStream.format("parquet").partitionBy("ingest_date").option("path", path)
