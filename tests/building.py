@@ -92,11 +92,17 @@ def write_table(folder: Path, table: str, rows: list[dict], files: int = 1) -> N
         pq.write_table(part, target / f"part-{present + number}.parquet")
 
 
-def deliver(config: LakeConfig, run_date: date, *records: str, name: str = "sales.csv") -> None:
+def deliver(
+    config: LakeConfig,
+    run_date: date,
+    *records: str,
+    name: str = "sales.csv",
+    header: str = CSV_HEADER,
+) -> None:
     """Put a CSV file with Windows line ends into the raw layer."""
     folder = Path(config.run_path("raw", run_date))
     folder.mkdir(parents=True, exist_ok=True)
-    (folder / name).write_bytes("".join(f"{text}\r\n" for text in (CSV_HEADER, *records)).encode())
+    (folder / name).write_bytes("".join(f"{text}\r\n" for text in (header, *records)).encode())
 
 
 def files_under(path: str | Path) -> dict[str, int]:

@@ -5,6 +5,8 @@ import itertools
 from dataclasses import replace
 from pathlib import Path
 
+import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from tests.building import DAY_1, DAY_2, deliver, files_under, frame
@@ -12,7 +14,7 @@ from tests.comparing import assert_same_rows
 from tillhouse.functions.csv_text import line_class, split_fields
 from tillhouse.plans import run_bronze
 from tillhouse.schema import CSV_HEADER, LINE_COLUMNS
-from tillhouse.sources.csv_files import land_csv_lines, read_csv_files
+from tillhouse.sources.csv_files import land_csv_lines, read_delivery
 
 RECORD = '41,K1,"BELT 32"" SLIM, S\\M",2,2025-02-14 09:05:00,2.5,,Île'
 SHORT_TEXTS = [
@@ -50,7 +52,7 @@ def test_every_short_line_is_split_like_python_does(spark, lake):
     assert [(text, row) for text, row in split.collect() if row != expected_row(text)] == []
 
     land_csv_lines(lines, lake)
-    from_files = read_csv_files(spark, lake.delivery_path(DAY_1)).collect()
+    from_files = read_delivery(spark, lake, DAY_1).collect()
     assert_same_rows(from_files, map(expected_row, texts))
 
 
@@ -96,3 +98,13 @@ def test_one_value_in_any_file_decides_an_inferred_type(spark, lake):
     stored = spark.read.parquet(lake.run_path("bronze", DAY_1))
     kinds = "int string string double timestamp_ntz int bigint string"
     assert [kind for _, kind in stored.dtypes] == kinds.split()
+
+
+def test_a_file_with_other_columns_is_refused_until_they_are_declared(spark, lake):
+    header = ("Till No.", "InvoiceDate", "InvoiceNo")
+    deliver(lake, DAY_1, "4,2/14/2025 9:05,41", header=",".join(header))
+    with pytest.raises(Py4JJavaError, match="CSV header"):
+        run_bronze(spark, lake, DAY_1)
+    run_bronze(spark, replace(lake, header=header, inferred_columns=("Till No.",)), DAY_1)
+    stored = spark.read.parquet(lake.run_path("bronze", DAY_1)).first()
+    assert stored.asDict() == {"Till No.": 4, "invoice_date": "2/14/2025 9:05", "invoice_no": "41"}

@@ -8,6 +8,7 @@ from tests.building import DAY_1, DAY_2, DAY_3, files_under, frame, line, text_l
 from tillhouse import CleaningRules, ConfigError
 from tillhouse.plans import backfill_silver, read_silver, run_quarantine, run_silver
 from tillhouse.plans.silver import read_quarantine
+from tillhouse.schema import LINE_COLUMNS
 from tillhouse.sources.layers import import_delivery, import_layer
 
 
@@ -31,6 +32,17 @@ def test_every_stage_is_counted_and_logged(spark, lake, events):
     assert stored.select("ingest_date", "total_price").collect() == [(DAY_1, 7.5)]
 
 
+@pytest.mark.parametrize(
+    ("keys", "left"), [((), 3), (("customer_id",), 2), ((*LINE_COLUMNS, "total_price"), 2)]
+)
+def test_rejected_rows_never_merge_with_kept_ones(spark, lake, keys, left):
+    rows = [line(), line(), line(customer_id=None), line(quantity=0), line(country=None)]
+    import_layer(frame(spark, "bronze_typed", rows), lake, "bronze")
+    counts = run_silver(spark, replace(lake, rules=CleaningRules(dedup_keys=keys)), DAY_1)
+    assert list(counts.values()) == [5, 5, 4, 3, left]
+    assert read_silver(spark, lake).select("total_price").collect() == [(7.5,)] * left
+
+
 def test_a_rerun_that_keeps_nothing_empties_its_date_only(spark, lake):
     guests = [line(customer_id=None, ingest_date=day) for day in (DAY_1, DAY_2)]
     for day in import_layer(frame(spark, "bronze_typed", guests), lake, "bronze"):

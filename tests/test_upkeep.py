@@ -98,3 +98,11 @@ def test_compaction_never_writes_over_its_source(spark, tmp_path, target):
     write_table(tmp_path, "silver_lines", [line()])
     with pytest.raises(ConfigError):
         compact_by_month(spark, f"file:{tmp_path}/silver_lines.parquet", f"{tmp_path}/{target}")
+
+
+def test_compaction_never_writes_over_other_data(spark, tmp_path):
+    for table in ("silver_lines", "bronze_typed"):
+        write_table(tmp_path, table, [line()])
+    source, target = (f"{tmp_path}/{table}.parquet" for table in ("silver_lines", "bronze_typed"))
+    with pytest.raises(ConfigError, match="something other"):
+        compact_by_month(spark, source, target)

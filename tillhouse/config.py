@@ -9,7 +9,7 @@ from pathlib import Path
 from typing import Any
 
 from tillhouse.errors import ConfigError
-from tillhouse.schema import LINE_COLUMNS, LINE_KEY, REQUIRED_COLUMNS, lake_name
+from tillhouse.schema import HEADER_NAMES, LINE_KEY, REQUIRED_COLUMNS, lake_name
 
 COMPARISONS = {"gt": operator.gt, "gte": operator.ge, "lt": operator.lt, "lte": operator.le}
 
@@ -21,6 +21,8 @@ LAYER_FOLDERS = {
     "quarantine": "quarantine",
     "quality": "quality_reports",
     "gold": "gold",
+    "history": "history",
+    "reports": "reports",
 }
 MART_NAMES = ("daily_revenue", "top_products", "country_performance", "customer_rfm")
 BUNDLED_SUITES = Path(__file__).with_name("suites")
@@ -78,6 +80,7 @@ class LakeConfig:
     base_paths: Mapping[str, str] = field(default_factory=dict)
     dataset_names: Mapping[str, str] = field(default_factory=dict)
     raw_path: str | None = None
+    header: tuple[str, ...] = tuple(HEADER_NAMES)
     line_separator: str | None = None
     inferred_columns: tuple[str, ...] = ("invoice_date",)
     rules: CleaningRules = CleaningRules()
@@ -92,7 +95,7 @@ class LakeConfig:
         if not self.root:
             raise ConfigError("the lake root is not set")
         _refuse_unknown([*self.base_paths, *self.dataset_names], LAYER_FOLDERS, "layer")
-        _refuse_unknown(self.inferred_columns, LINE_COLUMNS, "column to infer")
+        _refuse_unknown(self.inferred_columns, _names(self.header), "column to infer")
         _refuse_unknown(self.mart_suites, MART_NAMES, "mart")
         if min(self.ranked_files, self.parallel_runs) < 1:
             raise ConfigError("ranked_files and parallel_runs must be at least 1")
@@ -153,6 +156,8 @@ class LakeConfig:
                 values["dataset_names"][layer] = section.pop("dataset_name")
             values.update(section)
         values["rules"] = _rules(values.get("rules"), values.pop("dedup_keys", LINE_KEY))
+        if "header" in values:
+            values["header"] = _listed(values["header"])
         if "inferred_columns" in values:
             values["inferred_columns"] = _names(values["inferred_columns"])
         if "suite_dir" in values:
@@ -162,7 +167,7 @@ class LakeConfig:
 
 _TOP_KEYS = ("root", "dataset", "parallel_runs")
 _LAYER_KEYS = {
-    "raw": ("raw_path", "line_separator"),
+    "raw": ("raw_path", "header", "line_separator"),
     "bronze": ("inferred_columns",),
     "silver": ("rules", "dedup_keys", "customer_id_as_text"),
     "quality": ("suite_dir", "suite_name", "mart_suites"),
@@ -189,9 +194,13 @@ def _rules(settings: Mapping[str, Any] | None, dedup_keys: list[str] | None) ->
 
 
 def _names(names: list[str] | None) -> tuple[str, ...]:
+    return tuple(map(lake_name, _listed(names)))
+
+
+def _listed(names: list[str] | None) -> tuple[str, ...]:
     if not isinstance(names, list | tuple | None):
         raise ConfigError(f"expected a list of column names, got {names!r}")
-    return tuple(lake_name(name) for name in names or ())
+    return tuple(names or ())
 
 
 def _section(settings: Any, name: str, known: tuple[str, ...] | None = None) -> dict[str, Any]:

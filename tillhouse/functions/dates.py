@@ -18,6 +18,11 @@ def month_number() -> Column:
     return F.coalesce(F.year(sale_day()) * 100 + F.month(sale_day()), F.lit(0))
 
 
+def day_number() -> Column:
+    """The invoice's day as yyyyMMdd, or 0 without a time."""
+    return month_number() * 100 + F.coalesce(F.dayofmonth(sale_day()), F.lit(0))
+
+
 def months_apart(later: Column | str, earlier: Column | str) -> Column:
     """Calendar months between two first days of a month."""
     return F.months_between(later, earlier).cast("int")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 
 def nulls_last(*names: str) -> Column:
-    """A sort key for ``min_by``: the columns ascending, each with its nulls at the end."""
+    """A struct of the columns that sorts by each in turn, ascending and with nulls at the end."""
     return F.struct(*(part for name in names for part in (F.isnull(name), F.col(name))))
 
 

@@ -4,7 +4,7 @@ import operator
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructType
 
@@ -33,6 +33,9 @@ _TYPERS = {
     "country": to_identifier,
 }
 
+# The order in which columns decide between rows of one key.
+_PREFERENCE = (*LINE_COLUMNS, "ingest_date", "total_price")
+
 
 def standardize(bronze: DataFrame, customer_id_as_text: bool = False) -> DataFrame:
     """Type text or already typed rows and add ``total_price``. No row is dropped.
@@ -74,37 +77,28 @@ def passes(rules: CleaningRules) -> Column:
     return has_required(rules) & _all(map(meets, rules.constraints))
 
 
-def filter_stage_counts(rules: CleaningRules) -> list[Column]:
-    """Aggregates over typed rows: how many are left after each stage before deduplication."""
-    return [
-        F.count("*").alias("read_bronze"),
-        F.count("*").alias("after_standardize"),
-        F.count_if(has_required(rules)).alias("after_drop_nulls"),
-        F.count_if(passes(rules)).alias("after_numeric_rules"),
-    ]
-
-
-def deduplicate(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
+def deduplicate(lines: DataFrame, keys: Sequence[str], count_as: str | None = None) -> DataFrame:
     """One whole row per key, nulls equal; with no keys, all rows.
 
     The survivor has the smallest remaining line columns, nulls last, so reruns agree. Copies
-    collapse in each input task before the shuffle, however many of them there are.
+    collapse in each input task before the shuffle, however many of them there are. ``count_as``
+    names an added column with the number of rows that the survivor stands for.
     """
-    keys = list(dict.fromkeys(keys))
-    others = [name for name in lines.columns if name not in keys]
-    preferred = [name for name in (*LINE_COLUMNS, "ingest_date") if name in others]
     if not keys:
-        return lines
-    if not preferred:
-        return lines.dropDuplicates(keys)
-    row = F.struct(*(exactly(name) for name in others))
-    survivors = lines.groupBy(keys).agg(F.min_by(row, nulls_last(*preferred)).alias("survivor"))
-    return survivors.select(*keys, "survivor.*").select([exactly(name) for name in lines.columns])
-
-
-def deduplicate_runs(lines: DataFrame, rules: CleaningRules) -> DataFrame:
-    """Deduplicate within each run date; a line delivered twice stays under both dates."""
-    return deduplicate(lines, (*rules.dedup_keys, "ingest_date") if rules.dedup_keys else ())
+        return lines.withColumn(count_as, F.lit(1)) if count_as else lines
+    keys = [name for name in lines.columns if name in keys]
+    ranked = [name for name in _PREFERENCE if name in lines.columns and name not in keys]
+    extras = [name for name in lines.columns if name not in keys + ranked]
+    order = nulls_last(*ranked)
+    # Extra columns may be of types that have no order, so they only ride along.
+    carried = F.min_by(F.struct(*map(exactly, extras)), order)
+    picks = [F.min(order)[name].alias(name) for name in ranked]
+    picks += [carried[name].alias(name) for name in extras]
+    picks += [F.count("*").alias(count_as)] if count_as else []
+    if not picks:
+        return lines.distinct()
+    survivors = lines.groupBy(*map(exactly, keys)).agg(*picks)
+    return survivors.select([exactly(name) for name in (*lines.columns, count_as) if name])
 
 
 def accepted_rows(bronze: DataFrame, rules: CleaningRules = CleaningRules()) -> DataFrame:
@@ -116,7 +110,30 @@ def accepted_rows(bronze: DataFrame, rules: CleaningRules = CleaningRules()) ->
 
 def clean(bronze: DataFrame, rules: CleaningRules = CleaningRules()) -> DataFrame:
     """The silver rows of bronze rows that carry their ``ingest_date``."""
-    return deduplicate_runs(accepted_rows(bronze, rules), rules)
+    return deduplicate(accepted_rows(bronze, rules), _run_keys(rules))
+
+
+def clean_counted(typed: DataFrame, rules: CleaningRules, counts: Observation) -> DataFrame:
+    """The silver rows of typed rows. Writing them fills ``counts`` for each of ``STAGES``.
+
+    Spark counts a repeated task once only in a job's last stage. Rejected rows are therefore
+    blanked rather than dropped: they reach that stage merged into one tally per rule stage, and
+    the counts stay exact when an executor is lost.
+    """
+    check_rules(rules, typed.schema)
+    marks = {"_complete": has_required(rules), "_kept": passes(rules)}
+    complete, kept, copies = F.col("_complete"), F.col("_kept"), F.col("_copies")
+    values = [name for name in typed.columns if name != "ingest_date"]
+    blanked = typed.withColumns(marks).withColumns(
+        {name: F.when(kept, F.col(exactly(name))) for name in values}
+    )
+    rows_left = [copies, copies, F.when(complete, copies), F.when(kept, copies), F.when(kept, 1)]
+    totals = [
+        F.coalesce(F.sum(rows), F.lit(0)).alias(stage)
+        for stage, rows in zip(STAGES, rows_left, strict=True)
+    ]
+    tallied = deduplicate(blanked, _run_keys(rules, *marks), count_as="_copies")
+    return tallied.observe(counts, *totals).where(kept).drop(*marks, "_copies")
 
 
 def rejected_rows(bronze: DataFrame, rules: CleaningRules = CleaningRules()) -> DataFrame:
@@ -143,6 +160,11 @@ def rejected_rows(bronze: DataFrame, rules: CleaningRules = CleaningRules()) ->
     return typed.select("delivered.*", _only(F.coalesce(*failures)))
 
 
+def _run_keys(rules: CleaningRules, *more: str) -> tuple[str, ...]:
+    """Lines are deduplicated within a run date; one delivered twice stays under both dates."""
+    return (*rules.dedup_keys, "ingest_date", *more) if rules.dedup_keys else ()
+
+
 def _only(fields: Column) -> Column:
     """A struct's fields as columns, and no row where the struct is null.
 

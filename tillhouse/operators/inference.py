@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.parsing import NUMBER, matches
+from tillhouse.schema import exactly
 
 # One bit per candidate type, narrowest first. A column that fits none stays text.
 _TYPE_BITS = {"int": 1, "bigint": 2, "double": 4, "timestamp_ntz": 8}
@@ -19,7 +20,8 @@ def infer_types(text_rows: DataFrame, columns: Sequence[str]) -> dict[str, str]:
     """The narrowest type that fits all non-null values of each column; all-null is text."""
     if not columns:
         return {}
-    common = text_rows.agg(*(F.bit_and(_fitting_types(F.col(name))) for name in columns)).first()
+    fitting = [_fitting_types(F.col(exactly(name))) for name in columns]
+    common = text_rows.agg(*map(F.bit_and, fitting)).first()
     return {
         name: next((kind for kind, bit in _TYPE_BITS.items() if bit & (bits or 0)), "string")
         for name, bits in zip(columns, common, strict=True)
@@ -27,7 +29,8 @@ def infer_types(text_rows: DataFrame, columns: Sequence[str]) -> dict[str, str]:
 
 
 def with_types(text_rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    return text_rows.withColumns({name: F.col(name).cast(kind) for name, kind in types.items()})
+    typed = {name: F.col(exactly(name)).cast(kind) for name, kind in types.items()}
+    return text_rows.withColumns(typed)
 
 
 def _fitting_types(text: Column) -> Column:

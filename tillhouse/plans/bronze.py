@@ -9,7 +9,8 @@ from tillhouse.config import LakeConfig, RunDate, parse_run_date
 from tillhouse.operators.inference import infer_types, with_types
 from tillhouse.operators.parallel import in_parallel
 from tillhouse.plans.events import log_event
-from tillhouse.sources.csv_files import read_csv_files
+from tillhouse.schema import exactly
+from tillhouse.sources.csv_files import read_delivery
 from tillhouse.sources.layers import replacing, stored_run_dates
 from tillhouse.sources.tables import small_table
 
@@ -20,7 +21,7 @@ def run_bronze(spark: SparkSession, config: LakeConfig, run_date: RunDate | None
     The files are read once, or twice if ``config.inferred_columns`` asks for types.
     """
     run_date = parse_run_date(run_date)
-    delivered = read_csv_files(spark, config.delivery_path(run_date), config.line_separator)
+    delivered = read_delivery(spark, config, run_date)
     typed = with_types(delivered, infer_types(delivered, config.inferred_columns))
     path = config.run_path("bronze", run_date)
     written = Observation()
@@ -38,7 +39,8 @@ def stored_types(spark: SparkSession, config: LakeConfig) -> DataFrame:
 
     def describe(run_date: date) -> list[tuple]:
         stored = spark.read.parquet(config.run_path("bronze", run_date))
-        rows, *filled = stored.agg(F.count("*"), *map(F.count, stored.columns)).first()
+        counts = [F.count(exactly(name)) for name in stored.columns]
+        rows, *filled = stored.agg(F.count("*"), *counts).first()
         return [
             (run_date, name, kind.removesuffix("_ntz"), rows, non_null)
             for (name, kind), non_null in zip(stored.dtypes, filled, strict=True)

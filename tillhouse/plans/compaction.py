@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.errors import ConfigError
 from tillhouse.functions.dates import sale_month
-from tillhouse.sources.folders import overlap
+from tillhouse.sources.folders import contents, overlap
 from tillhouse.sources.layers import read_partitions, replacing
 from tillhouse.sources.tables import small_table
 
@@ -29,6 +29,8 @@ def compact_by_month(
         raise ConfigError("max_rows_per_file must be at least 1")
     if overlap(spark, source, target):
         raise ConfigError(f"cannot compact {source} into {target}: one lies within the other")
+    if not all(name.startswith("sale_month=") for name in contents(spark, target)):
+        raise ConfigError(f"{target} holds something other than an earlier copy by month")
     lines = spark.read.parquet(source).withColumn("sale_month", sale_month())
     month_key = F.unix_date("sale_month")
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.functions.dates import month_number, sale_day
+from tillhouse.functions.dates import day_number, month_number, sale_day
 from tillhouse.functions.money import is_finite, line_value
 from tillhouse.functions.ordering import nulls_last
 from tillhouse.operators.joins import rows_in
@@ -34,23 +34,24 @@ class LineHistory:
     def merge(self, silver: DataFrame) -> None:
         """Upsert the lines of one or more run dates.
 
-        A line's time is part of its key, so only the stored months that the new lines fall in
-        are read, and only the lines that came are written.
+        A line's time is part of its key, so it can only meet stored lines of its own day. Those
+        are merged with the new ones in one aggregate, and only the lines that came are written.
         """
-        month = month_number().alias("sale_month")
-        delivered = silver.select(*LINE_COLUMNS, "ingest_date")
+        versions = silver.select(*LINE_COLUMNS, "ingest_date", F.lit(True).alias("came"))
         if not self.table.is_empty():
-            stored = self.table.read().where(F.col("sale_month").isin(calendar_values(silver, month)))
-            known = rows_in(stored, silver, LINE_KEY)
-            delivered = delivered.unionByName(
-                known.select(*LINE_COLUMNS, F.explode("run_dates").alias("ingest_date"))
+            stored = self._on_days(calendar_values(silver, day_number()))
+            versions = versions.unionByName(
+                stored.select(*LINE_COLUMNS, F.explode("run_dates").alias("ingest_date")),
+                allowMissingColumns=True,
             )
-        newest_first = F.struct(-F.unix_date("ingest_date"), nulls_last("description", "country"))
-        merged = delivered.groupBy(*LINE_KEY).agg(
-            F.min_by(F.struct("description", "country"), newest_first).alias("text"),
+        text = nulls_last("description", "country").alias("text")
+        merged = versions.groupBy(*LINE_KEY).agg(
+            F.min(F.struct(-F.unix_date("ingest_date"), text))["text"].alias("text"),
             F.sort_array(F.collect_set("ingest_date")).alias("run_dates"),
+            F.bool_or("came").alias("came"),
         )
-        self.table.upsert(merged.select(*LINE_KEY, "text.*", "run_dates", month))
+        month = month_number().alias("sale_month")
+        self.table.upsert(merged.where("came").select(*LINE_KEY, "text.*", "run_dates", month))
 
     def read(self) -> DataFrame:
         return self.table.read().select(
@@ -60,6 +61,10 @@ class LineHistory:
             F.size("run_dates").cast("bigint").alias("deliveries"),
         )
 
+    def _on_days(self, days: list[int]) -> DataFrame:
+        months = sorted({day // 100 for day in days})
+        return self.table.read().where(F.col("sale_month").isin(months) & day_number().isin(days))
+
 
 class AllTimeDailyRevenue:
     """One daily revenue mart over all run dates, in which each line counts once.

@@ -25,28 +25,29 @@ def run_silver(
 ) -> dict[str, int]:
     """Replace the run date's silver folder; log and return the rows left after each stage.
 
-    The job is one scan, one shuffle and one write. The counts are observed on the way, so
-    they can include rows of tasks that were repeated after the loss of an executor.
+    The job is one scan, one shuffle and one write; the counts are taken on the way.
     """
     run_date = parse_run_date(run_date)
-    rules = config.rules
-    deliveries = layers.read_deliveries(spark, config, run_date)
-    typed = _union(cleaning.standardize(rows, config.customer_id_as_text) for rows in deliveries)
-    cleaning.check_rules(rules, typed.schema)
-
-    read, written = Observation(), Observation()
-    kept = typed.observe(read, *cleaning.filter_stage_counts(rules)).where(cleaning.passes(rules))
-    silver = cleaning.deduplicate_runs(kept, rules)
+    observed = Observation()
+    silver = cleaning.clean_counted(typed_bronze(spark, config, run_date), config.rules, observed)
     path = config.run_path("silver", run_date)
-    layers.replacing(silver.observe(written, F.count("*").alias("after_dedup"))).parquet(path)
+    layers.replacing(silver).parquet(path)
 
-    counts = read.get | written.get
+    counts = observed.get
     for stage in cleaning.STAGES:
         log_event("silver", stage, run_date, rows=counts[stage])
     log_event("silver", "write_done", run_date, path=path)
     return counts
 
 
+def typed_bronze(spark: SparkSession, config: LakeConfig, *run_dates: date) -> DataFrame:
+    """All bronze rows of the run dates, typed but not filtered, so returns are still there."""
+    deliveries = layers.read_deliveries(spark, config, *run_dates)
+    id_types = {dict(rows.dtypes).get("customer_id") for rows in deliveries}
+    ids_as_text = config.customer_id_as_text or len(id_types) > 1
+    return _union(cleaning.standardize(rows, ids_as_text) for rows in deliveries)
+
+
 def backfill_silver(
     spark: SparkSession, config: LakeConfig, first: RunDate, last: RunDate
 ) -> list[date]:
@@ -92,7 +93,8 @@ def store_rejected(
     """Quarantine the rejected rows of any number of run dates in one pass, as text."""
 
     def rejected(bronze: DataFrame) -> DataFrame:
-        texts = {name: F.col(name).cast("string") for name in LINE_COLUMNS if name in bronze.columns}
+        known = [name for name in LINE_COLUMNS if name in bronze.columns]
+        texts = {name: F.col(name).cast("string") for name in known}
         return cleaning.rejected_rows(bronze, config.rules).withColumns(texts)
 
     rows = _union(map(rejected, deliveries))

@@ -21,13 +21,13 @@ _OUTCOME = (
 def stage_counts(bronze: DataFrame, rules: CleaningRules = CleaningRules()) -> DataFrame:
     """The rows that each run date has left after each cleaning stage, from one scan."""
     kept = cleaning.passes(rules)
-    after_dedup = F.count_if(kept)
-    if rules.dedup_keys:
-        after_dedup = F.count_distinct(F.when(kept, F.struct(*rules.dedup_keys)))
+    counts = [F.count("*"), F.count("*"), F.count_if(cleaning.has_required(rules)), F.count_if(kept)]
+    distinct = F.count_distinct(F.when(kept, F.struct(*rules.dedup_keys)))
+    counts.append(distinct if rules.dedup_keys else counts[-1])
     return (
         cleaning.standardize(bronze)
         .groupBy("ingest_date")
-        .agg(*cleaning.filter_stage_counts(rules), after_dedup.alias("after_dedup"))
+        .agg(*(count.alias(stage) for stage, count in zip(cleaning.STAGES, counts, strict=True)))
         .unpivot("ingest_date", list(cleaning.STAGES), "stage", "row_count")
         .select(F.lit("silver").alias("layer"), "stage", "ingest_date", "row_count")
     )

@@ -3,14 +3,16 @@
 from pyspark.sql import SparkSession
 
 
-def subfolders(spark: SparkSession, path: str) -> list[str]:
-    """Sorted names of the folders directly under ``path``, without Spark's working folders."""
+def contents(spark: SparkSession, path: str) -> dict[str, bool]:
+    """The names directly under ``path`` and whether each is a folder, without Spark's markers."""
     file_system, folder = _locate(spark, path)
-    if not file_system.exists(folder):
-        return []
-    entries = file_system.listStatus(folder)
-    names = (entry.getPath().getName() for entry in entries if entry.isDirectory())
-    return sorted(name for name in names if not name.startswith(("_", ".")))
+    entries = file_system.listStatus(folder) if file_system.exists(folder) else []
+    named = ((entry.getPath().getName(), entry) for entry in entries)
+    return {name: entry.isDirectory() for name, entry in named if not name.startswith(("_", "."))}
+
+
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    return sorted(name for name, is_folder in contents(spark, path).items() if is_folder)
 
 
 def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:

@@ -4,7 +4,7 @@ from collections.abc import Iterable
 from datetime import date
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -25,7 +25,10 @@ def replacing_partitions(frame: DataFrame, *columns: str) -> DataFrameWriter:
 
 
 def replace_runs(frame: DataFrame, path: str, run_dates: Iterable[date]) -> None:
-    """Replace the folders of ``run_dates`` in one job; a date without rows is left empty."""
+    """Replace the folders of ``run_dates`` in one job; a date without rows is left empty.
+
+    Rebalancing merges small dates and splits large ones into files of even size.
+    """
     written = Observation()
     balanced = frame.hint("rebalance", "ingest_date")
     observed = balanced.observe(written, F.collect_set("ingest_date").alias("dates"))
@@ -38,17 +41,16 @@ def replace_runs(frame: DataFrame, path: str, run_dates: Iterable[date]) -> None
 def import_layer(lines: DataFrame, config: LakeConfig, layer: str) -> list[date]:
     """Load a table with an ``ingest_date`` column into a layer; return the layer's run dates.
 
-    Rebalancing merges small dates and splits large ones into tasks of even size.
+    Nothing is shuffled: each input task writes one file for each run date that it holds.
     """
-    balanced = lines.hint("rebalance", "ingest_date")
-    replacing_partitions(balanced, "ingest_date").parquet(config.layer_path(layer))
+    replacing_partitions(lines, "ingest_date").parquet(config.layer_path(layer))
     return stored_run_dates(lines.sparkSession, config, layer)
 
 
 def import_delivery(lines: DataFrame, config: LakeConfig, name: str) -> None:
     """Load a table into bronze beside other deliveries of its run dates, with its own types."""
-    balanced = lines.hint("rebalance", "ingest_date").withColumn("delivery", F.lit(name))
-    replacing_partitions(balanced, "ingest_date", "delivery").parquet(config.layer_path("bronze"))
+    named = lines.withColumn("delivery", F.lit(name))
+    replacing_partitions(named, "ingest_date", "delivery").parquet(config.layer_path("bronze"))
 
 
 def stored_run_dates(spark: SparkSession, config: LakeConfig, layer: str) -> list[date]:
@@ -56,16 +58,25 @@ def stored_run_dates(spark: SparkSession, config: LakeConfig, layer: str) -> lis
     return [parse_run_date(value) for value in values]
 
 
-def read_deliveries(spark: SparkSession, config: LakeConfig, run_date: date) -> list[DataFrame]:
-    """A run date's bronze folder, or each of its subfolders, which may differ in types."""
-    path = config.run_path("bronze", run_date)
-    folders = [f"{path}/{name}" for name in subfolders(spark, path)] or [path]
-    return [_read_run(spark, folder, run_date, TEXT_SCHEMA) for folder in folders]
+def read_deliveries(spark: SparkSession, config: LakeConfig, *run_dates: date) -> list[DataFrame]:
+    """The bronze rows of the run dates, as one scan for each schema that occurs among them.
+
+    A run date's folder holds one delivery, or a subfolder for each of several.
+    """
+    alike: dict[StructType, list[str]] = {}
+    for run_date in run_dates:
+        path = config.run_path("bronze", run_date)
+        for folder in [f"{path}/{name}" for name in subfolders(spark, path)] or [path]:
+            alike.setdefault(_scan(spark, folder, TEXT_SCHEMA).schema, []).append(folder)
+    run_date = F.lit(*run_dates) if len(run_dates) == 1 else date_in_path("ingest_date")
+    scans = (spark.read.schema(schema).parquet(*folders) for schema, folders in alike.items())
+    return [with_lake_names(scan.withColumn("ingest_date", run_date)) for scan in scans]
 
 
 def read_silver_run(spark: SparkSession, config: LakeConfig, run_date: date) -> DataFrame:
     """One run date of silver. A missing folder is an error; an empty one has no rows."""
-    return _read_run(spark, config.run_path("silver", run_date), run_date, SILVER_SCHEMA)
+    stored = _scan(spark, config.run_path("silver", run_date), SILVER_SCHEMA)
+    return with_lake_names(stored).withColumn("ingest_date", F.lit(run_date))
 
 
 def read_partitions(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
@@ -76,18 +87,24 @@ def read_partitions(spark: SparkSession, path: str, schema: StructType | str) ->
     return read_folders(spark, path, folders, schema).select([exactly(n) for n in schema.names])
 
 
-def read_folders(spark: SparkSession, root: str, folders: list[str], schema: StructType) -> DataFrame:
+def read_folders(
+    spark: SparkSession, root: str, folders: list[str], schema: StructType
+) -> DataFrame:
     """Some partition folders of the table at ``root``; no rows if there are none."""
     if not folders:
         return spark.createDataFrame([], schema).limit(0)
     return spark.read.schema(schema).option("basePath", root).parquet(*folders)
 
 
-def _read_run(spark: SparkSession, path: str, run_date: date, empty_schema: str) -> DataFrame:
+def date_in_path(name: str) -> Column:
+    """The date in the ``name=<date>`` folder of a row's file, for scans that cannot infer it."""
+    return F.regexp_extract("_metadata.file_path", f".*/{name}=([^/]+)/", 1).try_cast("date")
+
+
+def _scan(spark: SparkSession, path: str, empty_schema: str) -> DataFrame:
     try:
-        stored = spark.read.parquet(path)
+        return spark.read.parquet(path)
     except AnalysisException as error:
         if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
             raise
-        stored = spark.read.schema(empty_schema).parquet(path)
-    return with_lake_names(stored).withColumn("ingest_date", F.lit(run_date))
+        return spark.read.schema(empty_schema).parquet(path)

@@ -5,7 +5,6 @@ from datetime import date
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillhouse.errors import ConfigError
@@ -57,5 +56,5 @@ def settings_rows(settings: DataFrame) -> list[Row]:
 def small_table(spark: SparkSession, rows: list[tuple], columns: str) -> DataFrame:
     """A few local rows as a DataFrame. Through Arrow, so no Python worker has to start."""
     schema = StructType.fromDDL(columns)
-    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+    values = {name: [row[n] for row in rows] for n, name in enumerate(schema.names)}
+    return spark.createDataFrame(pa.table(values), schema)

@@ -64,20 +64,15 @@ def live_customer_rfm(silver: DataFrame, folder: str) -> LiveTable:
     return LiveTable(spark, folder, writer, read)
 
 
-def live_trending_products(silver: DataFrame, folder: str, days: int = 7, top: int = 5) -> LiveTable:
+def live_trending_products(
+    silver: DataFrame, folder: str, days: int = 7, top: int = 5
+) -> LiveTable:
     """The ``top`` products by units in the period of ``days`` that starts on each date.
 
     Units only grow, so the new leaders are among the old ones and the products that a batch
     changed; the rest of the state is never read.
     """
-    spark = silver.sparkSession
-    starts = F.array(*(F.date_sub(sale_day(), back) for back in range(days)))
-    units = (
-        sales(silver)
-        .select(F.explode(starts).alias("period_start"), "stock_code", "quantity")
-        .groupBy("period_start", "stock_code")
-        .agg(F.sum("quantity").alias("units"))
-    )
+    spark, units = silver.sparkSession, _sliding_units(sales(silver), days)
     schema = StructType.fromDDL("period_start date, position int, stock_code string, units bigint")
     leaders = KeyedTable(spark, f"{folder}/trending", schema, ["period_start", "position"])
 
@@ -96,6 +91,27 @@ def live_trending_products(silver: DataFrame, folder: str, days: int = 7, top: i
     return LiveTable(spark, folder, writer, leaders.read)
 
 
+def _sliding_units(sold: DataFrame, days: int) -> DataFrame:
+    """Each product's ``units`` in the ``days`` from each ``period_start``.
+
+    One state row holds the sums of ``days`` successive periods, so a sale touches two rows
+    where a sliding window would touch ``days``.
+    """
+    day, first_start = F.col("day"), F.col("first_start")
+    block = F.date_sub(day, F.pmod(F.unix_date(day), F.lit(days)))
+    age = F.datediff(day, first_start)
+    sums = [F.sum(F.when(age.between(n, n + days - 1), F.col("quantity"))) for n in range(days)]
+    return (
+        sold.withColumn("day", sale_day())
+        .withColumn("first_start", F.explode(F.array(block, F.date_sub(block, days))))
+        .groupBy("first_start", "stock_code")
+        .agg(F.array(*sums).alias("sums"))
+        .select("first_start", "stock_code", F.posexplode("sums").alias("offset", "units"))
+        .where(F.isnotnull("units"))
+        .select(F.date_add(first_start, "offset").alias("period_start"), "stock_code", "units")
+    )
+
+
 def _first_sightings(ids: DataFrame) -> DataFrame:
     """Each distinct row once, in the batch that first brings it, so that counts can be added.
 
