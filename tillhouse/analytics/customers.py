@@ -5,6 +5,7 @@ weighs no more in it than the calendar is long.
 """
 
 from collections.abc import Sequence
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from tillhouse.functions.money import line_value, revenue, round_to_cents
 from tillhouse.operators.running import running_totals
 from tillhouse.operators.sales import customer_sales
 from tillhouse.sources.scratch import materialize
+from tillhouse.sources.tables import latest_run_date
 
 
 def lifetime_measures(silver: DataFrame) -> DataFrame:
@@ -62,6 +64,34 @@ def rfm_scores(silver: DataFrame, levels: int = 5) -> DataFrame:
     return scored.withColumn("segment", F.concat_ws("", *merits))
 
 
+def segment_migration(silver: DataFrame, days: int = 90) -> DataFrame:
+    """How customers moved between loyalty segments since the runs of ``days`` ago.
+
+    A customer is recent with an r-score from 3 and frequent with an f-score from 4.
+    """
+    recent, frequent = F.col("r_score") >= 3, F.col("f_score") >= 4
+    segment = (
+        F.when(recent & frequent, "loyal")
+        .when(recent, "occasional")
+        .when(frequent, "at_risk")
+        .otherwise("dormant")
+    )
+    then = (latest_run_date(silver) or date.today()) - timedelta(days=days)
+    before = rfm_scores(silver.where(F.col("ingest_date") <= then)).select(
+        "customer_id", segment.alias("from_segment"), F.col("monetary_value").alias("spent_before")
+    )
+    now = rfm_scores(silver).select("customer_id", segment.alias("to_segment"), "monetary_value")
+    spent_since = round_to_cents(F.sum(F.col("monetary_value") - F.col("spent_before")))
+    origin_size = F.sum("customers").over(Window.partitionBy("from_segment"))
+    return (
+        now.join(before, "customer_id", "left")
+        .fillna({"from_segment": "new", "spent_before": 0.0})
+        .groupBy("from_segment", "to_segment")
+        .agg(F.count("*").alias("customers"), spent_since.alias("revenue_since"))
+        .withColumn("share", F.col("customers") / origin_size)
+    )
+
+
 def monthly_flows(silver: DataFrame) -> DataFrame:
     """Each month's new, retained, reactivated and lapsed customers, and their revenue."""
     months = Window.partitionBy("customer_id").orderBy("month")
@@ -174,6 +204,36 @@ def purchase_intervals(silver: DataFrame) -> DataFrame:
     )
 
 
+def repeat_purchase_curve(silver: DataFrame) -> DataFrame:
+    """The share of each quarter's new customers who buy again within so many ``days``.
+
+    This is the Kaplan-Meier estimate: a customer who has not come back yet counts only for the
+    days observed so far, so young cohorts can be compared with old ones.
+    """
+    visit = F.row_number().over(Window.partitionBy("customer_id").orderBy("day"))
+    observed_until = F.greatest(_greatest(silver, "ingest_date"), "first_day")
+    waits = (
+        _customer_days(silver)
+        .withColumn("visit", visit)
+        .where(F.col("visit") <= 2)
+        .groupBy("customer_id")
+        .agg(F.min("day").alias("first_day"), F.nullif(F.max("day"), F.min("day")).alias("second"))
+        .groupBy(
+            F.trunc("first_day", "quarter").alias("cohort_quarter"),
+            F.datediff(F.coalesce("second", observed_until), "first_day").alias("days"),
+        )
+        .agg(F.count("*").alias("customers"), F.count("second").alias("came_back"))
+    )
+    cohort = Window.partitionBy("cohort_quarter")
+    stays_away = 1 - F.col("came_back") / F.col("waiting")
+    return (
+        waits.withColumn("waiting", F.sum("customers").over(cohort.orderBy(F.desc("days"))))
+        .where(F.col("came_back") > 0)
+        .select("cohort_quarter", "days", "waiting", "came_back")
+        .withColumn("repeat_share", 1 - F.product(stays_away).over(cohort.orderBy("days")))
+    )
+
+
 def panel_sample(silver: DataFrame, fraction: float = 0.1, seed: int = 0) -> DataFrame:
     """All rows of a stable sample of the known customers, chosen by a hash of the id alone."""
     draw = F.pmod(F.xxhash64(F.lit(seed), "customer_id"), F.lit(1_000_000)) / 1_000_000

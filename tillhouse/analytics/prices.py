@@ -1,10 +1,11 @@
 """Prices as they were charged. Free lines say nothing about a price and are left out."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import sale_day
 from tillhouse.operators.joins import Lookup
+from tillhouse.operators.periods import steady_periods
 from tillhouse.operators.running import lower_medians
 from tillhouse.operators.sales import sales
 from tillhouse.sources.scratch import materialize
@@ -12,30 +13,14 @@ from tillhouse.sources.scratch import materialize
 
 def price_periods(silver: DataFrame) -> DataFrame:
     """Each product's runs of sale days with the same commonest price, without gaps between."""
-    days = Window.partitionBy("stock_code").orderBy("valid_from")
-    all_days = days.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     day_prices = (
         _paid_sales(silver)
-        .groupBy("stock_code", sale_day().alias("valid_from"), "unit_price")
+        .groupBy("stock_code", sale_day().alias("day"), "unit_price")
         .agg(F.count("*").alias("lines"))
-        .groupBy("stock_code", "valid_from")
+        .groupBy("stock_code", "day")
         .agg(F.max(F.struct("lines", "unit_price"))["unit_price"].alias("unit_price"))
     )
-    changes = day_prices.withColumns(
-        {
-            "day_no": F.row_number().over(days),
-            "days": F.count("*").over(all_days),
-            "unchanged": F.col("unit_price").eqNullSafe(F.lag("unit_price").over(days)),
-        }
-    ).where(~F.col("unchanged"))
-    next_change = F.coalesce(F.lead("day_no").over(days), F.col("days") + 1)
-    return changes.select(
-        "stock_code",
-        "valid_from",
-        F.lead("valid_from").over(days).alias("valid_to"),
-        "unit_price",
-        (next_change - F.col("day_no")).alias("sale_days"),
-    )
+    return steady_periods(day_prices, "stock_code", "unit_price")
 
 
 def price_outliers(silver: DataFrame, factor: float = 8.0, min_sales: int = 20) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The product range: rankings, preferred names and families of recoded articles."""
+"""The product range: rankings, preferred names, recoded articles and gaps in sales."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -119,6 +119,44 @@ def code_families(silver: DataFrame) -> DataFrame:
     return Lookup(families, "component").join(codes).drop("component", "value")
 
 
+def sales_gaps(silver: DataFrame, min_expected: float = 10.0) -> DataFrame:
+    """Suspected stock-outs: spells without a sale in which ``min_expected`` lines were due.
+
+    A product is expected to hold its share of all sale lines between its first and last sale
+    day. Closed days and quiet seasons therefore raise no alarm.
+    """
+    days = materialize(
+        sales(silver)
+        .groupBy("stock_code", sale_day().alias("day"))
+        .agg(F.count("*").alias("lines"), F.sum(line_value()).alias("value")),
+        "product-days",
+    )
+    shop_days = days.groupBy("day").agg(F.sum("lines").alias("shop_lines"))
+    # One row per calendar day, so small enough to broadcast at any data size.
+    shop = F.broadcast(running_totals(shop_days, [], ["day"], shop=F.col("shop_lines")))
+
+    product = Window.partitionBy("stock_code")
+    in_order = product.orderBy("day")
+    shop_through = F.col("shop_before") + F.col("shop_lines")
+    while_listed = F.max(shop_through).over(product) - F.min("shop_before").over(product)
+    while_silent = (F.lead("shop_before").over(in_order) - shop_through).cast("double")
+
+    def expected(measure: str) -> Column:
+        return F.sum(measure).over(product) * while_silent / while_listed
+
+    return (
+        days.join(shop, "day")
+        .select(
+            "stock_code",
+            F.col("day").alias("last_sold"),
+            F.lead("day").over(in_order).alias("next_sold"),
+            expected("lines").alias("expected_lines"),
+            expected("value").alias("expected_revenue"),
+        )
+        .where(F.col("expected_lines") >= min_expected)
+    )
+
+
 def _ranked_by_revenue(sold: DataFrame, *by: str) -> DataFrame:
     """Products numbered by falling revenue in each group, with running sums in exact cents."""
     products = sold.groupBy(*by, "stock_code").agg(revenue().alias("revenue"))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.analytics import (
     baskets,
+    countries,
     customers,
     invoices,
     prices,
@@ -31,6 +32,11 @@ def revenue_by_month_and_country(spark: SparkSession, data_dir: str) -> DataFram
     return revenue.monthly_report(read_table(spark, data_dir, "silver_lines"))
 
 
+def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's change in revenue, split into volume, price and changes to the range."""
+    return revenue.monthly_bridge(read_table(spark, data_dir, "silver_lines"))
+
+
 def daily_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """A gap-free daily revenue series per country, with trailing and month-to-date totals."""
     return revenue.daily_trend(read_table(spark, data_dir, "silver_lines"))
@@ -41,6 +47,16 @@ def daily_revenue_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.unusual_days(read_table(spark, data_dir, "silver_lines"))
 
 
+def country_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spellings that split the country mart, each with its preferred name."""
+    return countries.country_dimension(read_table(spark, data_dir, "silver_lines"))
+
+
+def customer_country_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The periods in which each customer had their orders sent to one country."""
+    return countries.customer_countries(read_table(spark, data_dir, "silver_lines"))
+
+
 def top_products_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best-selling products of each country and month."""
     return products.bestsellers(read_table(spark, data_dir, "silver_lines"))
@@ -61,6 +77,11 @@ def product_code_families(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.code_families(read_table(spark, data_dir, "silver_lines"))
 
 
+def product_sales_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spells in which a product did not sell although it should have: suspected stock-outs."""
+    return products.sales_gaps(read_table(spark, data_dir, "silver_lines"))
+
+
 def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods in which each price of each product held."""
     return prices.price_periods(read_table(spark, data_dir, "silver_lines"))
@@ -91,6 +112,11 @@ def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.rfm_scores(read_table(spark, data_dir, "silver_lines"))
 
 
+def rfm_segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How customers moved between loyalty segments in the last 90 days."""
+    return customers.segment_migration(read_table(spark, data_dir, "silver_lines"))
+
+
 def customer_monthly_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's customers and revenue as new, retained, reactivated or lapsed."""
     return customers.monthly_flows(read_table(spark, data_dir, "silver_lines"))
@@ -111,6 +137,11 @@ def purchase_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.purchase_intervals(read_table(spark, data_dir, "silver_lines"))
 
 
+def repeat_purchase_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How soon each quarter's new customers buy a second time."""
+    return customers.repeat_purchase_curve(read_table(spark, data_dir, "silver_lines"))
+
+
 def customer_panel_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stable tenth of the known customers with their whole history."""
     return customers.panel_sample(read_table(spark, data_dir, "silver_lines"))

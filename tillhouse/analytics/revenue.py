@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import sale_day, sale_month
-from tillhouse.functions.money import revenue, round_to_cents
+from tillhouse.functions.money import line_value, revenue, round_to_cents
 from tillhouse.operators.marts import order_parts, trade_measures
 from tillhouse.operators.sales import sales
 
@@ -24,6 +24,45 @@ def monthly_report(silver: DataFrame) -> DataFrame:
     return report.select("level", "sale_month", "country", *measures)
 
 
+def monthly_bridge(silver: DataFrame) -> DataFrame:
+    """Why revenue changed on the month before: volume, prices, added and dropped products.
+
+    For a product sold in both months, the change in units is valued at the earlier average
+    price, and the rest of its change is due to price. The four effects add up to the change.
+    """
+    month, is_now = F.col("sale_month"), F.col("months_on") == 0
+    units, value = F.col("units"), F.col("value")
+    units_before, value_before = F.col("units_before"), F.col("value_before")
+    side_by_side = (
+        sales(silver)
+        .groupBy("stock_code", sale_month().alias("sale_month"))
+        .agg(F.sum("quantity").alias("units"), F.sum(line_value()).alias("value"))
+        .withColumn("months_on", F.explode(F.lit([0, 1])))
+        .groupBy("stock_code", F.add_months(month, "months_on").alias("sale_month"))
+        .agg(
+            F.sum(F.when(is_now, units)).alias("units"),
+            F.sum(F.when(is_now, value)).alias("value"),
+            F.sum(F.when(~is_now, units)).alias("units_before"),
+            F.sum(F.when(~is_now, value)).alias("value_before"),
+        )
+    )
+    at_earlier_price = value_before * (units / units_before)
+    amounts = {
+        "previous_revenue": value_before,
+        "volume_effect": at_earlier_price - value_before,
+        "price_effect": value - at_earlier_price,
+        "added_products": F.when(units_before.isNull(), value),
+        "dropped_products": F.when(units.isNull(), -value_before),
+        "revenue": value,
+    }
+    return (
+        side_by_side.groupBy(month)
+        .agg(*(round_to_cents(F.sum(amount)).alias(name) for name, amount in amounts.items()))
+        .dropna(subset=["previous_revenue", "revenue"])
+        .fillna(0.0)
+    )
+
+
 def country_days(silver: DataFrame) -> DataFrame:
     """Each country's revenue on the days on which it has sales."""
     days = sales(silver).groupBy("country", sale_day().alias("date"))

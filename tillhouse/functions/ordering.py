@@ -2,6 +2,16 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, AtomicType, DataType, StructType, VariantType
+
+
+def has_order(kind: DataType) -> bool:
+    """Whether Spark can sort by a column of this type. Maps and variants have no order."""
+    if isinstance(kind, ArrayType):
+        return has_order(kind.elementType)
+    if isinstance(kind, StructType):
+        return all(has_order(field.dataType) for field in kind)
+    return isinstance(kind, AtomicType) and not isinstance(kind, VariantType)
 
 
 def nulls_last(*names: str) -> Column:

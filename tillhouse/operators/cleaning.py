@@ -11,9 +11,9 @@ from pyspark.sql.types import NumericType, StructType
 from tillhouse.config import COMPARISONS, CleaningRules, Constraint
 from tillhouse.errors import ConfigError
 from tillhouse.functions.money import line_value
-from tillhouse.functions.ordering import nulls_last
+from tillhouse.functions.ordering import has_order, nulls_last
 from tillhouse.functions.parsing import to_identifier, to_invoice_time, to_price, to_quantity
-from tillhouse.schema import LINE_COLUMNS, exactly
+from tillhouse.schema import exactly
 
 STAGES = (
     "read_bronze",
@@ -33,9 +33,6 @@ _TYPERS = {
     "country": to_identifier,
 }
 
-# The order in which columns decide between rows of one key.
-_PREFERENCE = (*LINE_COLUMNS, "ingest_date", "total_price")
-
 
 def standardize(bronze: DataFrame, customer_id_as_text: bool = False) -> DataFrame:
     """Type text or already typed rows and add ``total_price``. No row is dropped.
@@ -77,23 +74,29 @@ def passes(rules: CleaningRules) -> Column:
     return has_required(rules) & _all(map(meets, rules.constraints))
 
 
+def run_keys(rules: CleaningRules, *more: str) -> list[str]:
+    """Lines are deduplicated within a run date; one delivered twice stays under both dates."""
+    keys = [*rules.dedup_keys, "ingest_date", *more] if rules.dedup_keys else []
+    return list(dict.fromkeys(keys))
+
+
 def deduplicate(lines: DataFrame, keys: Sequence[str], count_as: str | None = None) -> DataFrame:
     """One whole row per key, nulls equal; with no keys, all rows.
 
-    The survivor has the smallest remaining line columns, nulls last, so reruns agree. Copies
+    The survivor has the smallest remaining columns, nulls last, so reruns agree. Copies
     collapse in each input task before the shuffle, however many of them there are. ``count_as``
     names an added column with the number of rows that the survivor stands for.
     """
     if not keys:
         return lines.withColumn(count_as, F.lit(1)) if count_as else lines
     keys = [name for name in lines.columns if name in keys]
-    ranked = [name for name in _PREFERENCE if name in lines.columns and name not in keys]
-    extras = [name for name in lines.columns if name not in keys + ranked]
-    order = nulls_last(*ranked)
-    # Extra columns may be of types that have no order, so they only ride along.
-    carried = F.min_by(F.struct(*map(exactly, extras)), order)
+    others = [field for field in lines.schema if field.name not in keys]
+    ranked = [field.name for field in others if has_order(field.dataType)]
+    carried = [field.name for field in others if field.name not in ranked]
+    order = nulls_last(*map(exactly, ranked))
+    of_survivor = F.min_by(F.struct(*map(exactly, carried)), order)
     picks = [F.min(order)[name].alias(name) for name in ranked]
-    picks += [carried[name].alias(name) for name in extras]
+    picks += [of_survivor[name].alias(name) for name in carried]
     picks += [F.count("*").alias(count_as)] if count_as else []
     if not picks:
         return lines.distinct()
@@ -110,7 +113,7 @@ def accepted_rows(bronze: DataFrame, rules: CleaningRules = CleaningRules()) ->
 
 def clean(bronze: DataFrame, rules: CleaningRules = CleaningRules()) -> DataFrame:
     """The silver rows of bronze rows that carry their ``ingest_date``."""
-    return deduplicate(accepted_rows(bronze, rules), _run_keys(rules))
+    return deduplicate(accepted_rows(bronze, rules), run_keys(rules))
 
 
 def clean_counted(typed: DataFrame, rules: CleaningRules, counts: Observation) -> DataFrame:
@@ -132,7 +135,7 @@ def clean_counted(typed: DataFrame, rules: CleaningRules, counts: Observation) -
         F.coalesce(F.sum(rows), F.lit(0)).alias(stage)
         for stage, rows in zip(STAGES, rows_left, strict=True)
     ]
-    tallied = deduplicate(blanked, _run_keys(rules, *marks), count_as="_copies")
+    tallied = deduplicate(blanked, run_keys(rules, *marks), count_as="_copies")
     return tallied.observe(counts, *totals).where(kept).drop(*marks, "_copies")
 
 
@@ -160,11 +163,6 @@ def rejected_rows(bronze: DataFrame, rules: CleaningRules = CleaningRules()) ->
     return typed.select("delivered.*", _only(F.coalesce(*failures)))
 
 
-def _run_keys(rules: CleaningRules, *more: str) -> tuple[str, ...]:
-    """Lines are deduplicated within a run date; one delivered twice stays under both dates."""
-    return (*rules.dedup_keys, "ingest_date", *more) if rules.dedup_keys else ()
-
-
 def _only(fields: Column) -> Column:
     """A struct's fields as columns, and no row where the struct is null.
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.checks import check_runs, suites_from_table
-from tillhouse.quality import deliveries, operations, rules
+from tillhouse.quality import completeness, deliveries, operations, repairs, rules
 from tillhouse.sources.layers import replace_runs
 from tillhouse.sources.scratch import scratch_path
 from tillhouse.sources.tables import read_table, run_dates
@@ -33,6 +33,16 @@ def run_date_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.drift(read_table(spark, data_dir, "silver_lines"))
 
 
+def invoice_number_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ranges of invoice numbers that no delivery has brought."""
+    return completeness.numbering_gaps(read_table(spark, data_dir, "bronze_typed"))
+
+
+def month_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each month's sales was known after each run date."""
+    return completeness.month_build_up(read_table(spark, data_dir, "silver_lines"))
+
+
 def silver_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows left after each cleaning stage of each run date."""
     return rules.stage_counts(read_table(spark, data_dir, "bronze_lines"))
@@ -54,6 +64,11 @@ def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return rules.reconciliation(read_table(spark, data_dir, "bronze_typed"))
 
 
+def quarantine_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rejected lines that a lenient reading of times, units and prices wins back."""
+    return repairs.recovered_lines(read_table(spark, data_dir, "bronze_lines"))
+
+
 def validate_by_suites(spark: SparkSession, data_dir: str) -> DataFrame:
     """Violations of every declared silver suite on every run date."""
     declared = read_table(spark, data_dir, "quality_suites")
