@@ -8,9 +8,10 @@ import pytest
 from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import functions as F
 
-from tests.building import DAY_1, DAY_2, deliver, files_under
+from tests.building import DAY_1, DAY_2, deliver, files_under, line, write_table
 from tillhouse import CleaningRules, QualityGateError
 from tillhouse.cli import main
+from tillhouse.config import LAYER_FOLDERS
 from tillhouse.plans import gold, run_bronze, run_chain, run_chains
 
 SALE = "41,K1,FELT HAT,2,2025-02-14 09:05:00,2.5,7,Marenza"
@@ -83,19 +84,29 @@ def tillhouse(spark, lake, tmp_path):
 
 def test_each_job_runs_alone_from_the_command_line(spark, lake, tillhouse, capsys):
     deliver(lake, DAY_1, SALE, RETURN)
-    for job in ("bronze", "silver", "quarantine", "validate", "gold", "validate-gold"):
+    for job in ("bronze", "silver", "quarantine", "validate", "gold", "validate-gold", "history"):
         assert tillhouse(f"{job} --date {DAY_1}") == 0
+    assert tillhouse(f"report product_net_revenue --date {DAY_1}") == 0
     assert tillhouse(f"backfill --first {DAY_1} --last {DAY_2}") == 0
     assert tillhouse(f"compact --target {lake.root}/by_month") == 0
     printed = [json.loads(text) for text in capsys.readouterr().out.splitlines()]
-    assert {event["layer"] for event in printed} == {"bronze", "silver", "quarantine", "quality", "gold"}
+    assert {event["layer"] for event in printed} == LAYER_FOLDERS.keys() - {"raw"}
     assert customer_values(spark, lake) == [(DAY_1, 5.0)]
     assert spark.read.parquet(f"{lake.root}/by_month").count() == 1
 
 
+def test_a_query_runs_on_a_folder_of_tables_and_overwrites_nothing(spark, tmp_path):
+    write_table(tmp_path, "silver_lines", [line()])
+    command = ["query", "invoice_totals", "--tables", str(tmp_path), "--output", f"{tmp_path}/out"]
+    assert main(command) == 0
+    assert spark.read.parquet(f"{tmp_path}/out").first().revenue == 7.5
+    with pytest.raises(AnalysisException):
+        main(command)
+
+
 def test_the_exit_status_tells_failed_checks_from_bad_settings(lake, tillhouse):
     deliver(lake, DAY_1, RETURN)
-    assert tillhouse(f"run --date {DAY_1}", silver={"rules": {"numeric_constraints": {}}}) == 1
+    assert tillhouse(f"run --date {DAY_1}", silver={"rules": {"numeric_constraints": {}}}) == 3
     assert tillhouse(f"run --date {DAY_1}", silvr={}) == 2
     for command in ("run --date 2025-02-30", "gold"):
         with pytest.raises(SystemExit, match="2"):

@@ -9,17 +9,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.building import frame, line
-from tests.catalogue import QUERIES
 from tests.comparing import assert_matches_sql, assert_same_rows
+from tillhouse.catalogue import QUERIES
 from tillhouse.models import (
     categories,
     forecasts,
-    invoice_review,
     queries,
     recommendations,
     retention,
-    returns,
+    return_rates,
     segments,
+    unusual_invoices,
 )
 from tillhouse.schema import REQUIRED_COLUMNS
 from tillhouse.sources.sql_files import load_sql
@@ -32,7 +32,7 @@ PREDICTORS = {
     retention.churn: "churned",
     retention.customer_value: "actual_value",
     recommendations.recommend: "",
-    returns.score_purchases: "returned",
+    return_rates.score_purchases: "returned",
 }
 
 
@@ -231,7 +231,7 @@ def test_planted_oddities_head_the_review_queue(spark):
     rows += invoice("size", 1, quantity=300) + invoice("time", 2, hour=22)
     rows += invoice("mix", 3, codes="XYZ") + invoice("guest", 5, customer_id=None)
     rows += invoice("price", 4, codes="AB") + invoice("price", 4, codes="C", unit_price=0.025)
-    scored = invoice_review.score_invoices(frame(spark, "bronze_typed", rows))
+    scored = unusual_invoices.score_invoices(frame(spark, "bronze_typed", rows))
     queue = scored.orderBy(F.desc("anomaly_score")).collect()
     assert len(queue) == 205
     assert all(row.invoice_no == row.main_reason for row in queue[:4])

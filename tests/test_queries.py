@@ -1,11 +1,21 @@
 """Every query against its SQL statement, on sample, awkward and empty tables."""
 
+from importlib.resources import files
+
 import pytest
 
-from tests.catalogue import QUERIES, STATED_IN_SQL
 from tests.comparing import assert_matches_sql
+from tillhouse.catalogue import PACKAGES, QUERIES, queries_of
 from tillhouse.sources.sql_files import load_sql
 
+# The package of each query whose result is also stated in SQL.
+STATED_IN_SQL = {
+    name: package
+    for package in PACKAGES
+    for name in queries_of(package)
+    if (files(f"tillhouse.{package}") / "sql" / f"{name}.sql").is_file()
+}
+
 UNUSUAL_SESSION = {
     "spark.sql.session.timeZone": "America/New_York",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",

@@ -1,44 +1,51 @@
 """The command line: one subcommand per job, for a scheduler or for ``spark-submit``."""
 
 import argparse
+import inspect
 import logging
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import SparkSession
 
 from tillhouse import plans
+from tillhouse.catalogue import QUERIES
 from tillhouse.config import LakeConfig, parse_run_date
 from tillhouse.errors import ConfigError, QualityGateError
 from tillhouse.plans.chain import FIRST_STAGES
 from tillhouse.plans.compaction import MAX_ROWS_PER_FILE, compact_by_month
 from tillhouse.plans.events import EVENTS
 
-EXIT_CHECKS_FAILED = 1
+# A crash exits with Python's own status 1. Only a crash is worth a retry.
 EXIT_BAD_SETTINGS = 2
+EXIT_CHECKS_FAILED = 3
 
 # Subcommand: the job, whether the run date must be given, and what it does.
 _DATED_JOBS = {
+    "run": (plans.run_chain, False, "run bronze, silver, validate and gold in order"),
     "bronze": (plans.run_bronze, False, "load a run date's CSV files into bronze"),
     "silver": (plans.run_silver, False, "type, filter and deduplicate a run date"),
     "quarantine": (plans.run_quarantine, False, "store the bronze rows that silver rejects"),
     "validate": (plans.run_validation, False, "check a silver run date and store the report"),
     "gold": (plans.run_gold, True, "build the four marts of a run date"),
     "validate-gold": (plans.run_mart_validation, True, "check a run date's marts"),
-    "run": (plans.run_chain, False, "run bronze, silver, validate and gold in order"),
+    "history": (plans.run_history, False, "fold a silver run date into the all-time tables"),
+    "report": (plans.run_report, False, "store a report or a model's output as of a run date"),
 }
 
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one job and return the exit status. Events go to standard output as JSON lines."""
     options = vars(_parser().parse_args(argv))
-    command, job, config_path = (options.pop(name) for name in ("command", "job", "config"))
+    command, job = options.pop("command"), options.pop("job")
     printer = logging.StreamHandler(sys.stdout)
     EVENTS.addHandler(printer)
     EVENTS.setLevel(logging.INFO)
     try:
-        config = LakeConfig.from_file(config_path)
-        job(SparkSession.builder.appName(f"tillhouse-{command}").getOrCreate(), config, **options)
+        if "config" in options:
+            options["config"] = LakeConfig.from_file(options["config"])
+        job(SparkSession.builder.appName(f"tillhouse-{command}").getOrCreate(), **options)
     except (ConfigError, QualityGateError) as error:
         print(f"tillhouse {command}: {error}", file=sys.stderr)
         return EXIT_BAD_SETTINGS if isinstance(error, ConfigError) else EXIT_CHECKS_FAILED
@@ -51,20 +58,35 @@ def _compact(spark: SparkSession, config: LakeConfig, **options) -> None:
     compact_by_month(spark, config.layer_path("silver"), **options)
 
 
-def _run_date(text: str):
+def _query(spark: SparkSession, name: str, tables: str, output: str | None) -> None:
+    result = QUERIES[name](spark, tables)
+    if output:
+        result.write.parquet(output)
+    else:
+        result.show(truncate=40)
+
+
+def _run_date(text: str) -> date:
     try:
         return parse_run_date(text)
     except ConfigError as error:
         raise argparse.ArgumentTypeError(str(error)) from error
 
 
+def _offer(command: argparse.ArgumentParser, choices: Mapping[str, Callable]) -> None:
+    """Let the command take one of the names, and list in its help what each is for."""
+    command.add_argument("name", choices=list(choices), metavar="NAME", help="see below")
+    purposes = {name: inspect.getdoc(each).splitlines()[0] for name, each in choices.items()}
+    command.epilog = "\n".join(f"{name}\n    {purpose}" for name, purpose in purposes.items())
+    command.formatter_class = argparse.RawDescriptionHelpFormatter
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillhouse", description="Run a job on a retail lake.")
     commands = parser.add_subparsers(dest="command", required=True)
 
-    def add(name: str, job, purpose: str) -> argparse.ArgumentParser:
+    def add(name: str, job: Callable, purpose: str) -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=purpose, description=purpose)
-        command.add_argument("--config", required=True, help="YAML or JSON configuration file")
         command.set_defaults(job=job)
         return command
 
@@ -80,12 +102,21 @@ def _parser() -> argparse.ArgumentParser:
     chain = commands.choices["run"]
     chain.add_argument("--first-stage", choices=FIRST_STAGES, default="bronze")
     chain.add_argument("--resume", action="store_true", help="keep what is already finished")
+    _offer(commands.choices["report"], {name: each.build for name, each in plans.REPORTS.items()})
 
     backfill = add("backfill", plans.backfill_silver, "rebuild silver for a range of run dates")
     backfill.add_argument("--first", type=_run_date, required=True, help="first run date")
     backfill.add_argument("--last", type=_run_date, required=True, help="last run date")
 
     compact = add("compact", _compact, "copy silver into one folder per month of sale")
-    compact.add_argument("--target", required=True, help="folder that the copy replaces")
+    compact.add_argument("--target", required=True, help="a new folder, or an earlier copy")
     compact.add_argument("--max-rows-per-file", type=int, default=MAX_ROWS_PER_FILE)
+
+    for command in commands.choices.values():
+        command.add_argument("--config", required=True, help="YAML or JSON configuration file")
+
+    query = add("query", _query, "run a query over a folder of Parquet tables, without a lake")
+    query.add_argument("--tables", required=True, help="folder with <table>.parquet")
+    query.add_argument("--output", help="new folder for the result (default: show a few rows)")
+    _offer(query, QUERIES)
     return parser

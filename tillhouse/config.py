@@ -177,7 +177,7 @@ _LAYER_KEYS = {
 
 def run_column(layer: str) -> str:
     """The name under which a layer's folders carry the run date."""
-    return "ds" if layer == "gold" else "ingest_date"
+    return "ds" if layer in ("gold", "reports") else "ingest_date"
 
 
 def _rules(settings: Mapping[str, Any] | None, dedup_keys: list[str] | None) -> CleaningRules:

@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.models import (
     categories,
     forecasts,
-    invoice_review,
     recommendations,
     retention,
-    returns,
+    return_rates,
     segments,
+    unusual_invoices,
 )
 from tillhouse.sources.tables import latest_run_date, read_table
 
@@ -54,7 +54,7 @@ def product_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def return_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance of a return for the latest month of purchases whose outcome is known."""
     bronze = read_table(spark, data_dir, "bronze_typed")
-    return returns.score_purchases(bronze, _cutoff(bronze, days_held_out=60))
+    return return_rates.score_purchases(bronze, _cutoff(bronze, days_held_out=60))
 
 
 def product_category_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +64,7 @@ def product_category_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def invoice_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unusual each invoice's size, prices, time and product mix are for its customer."""
-    return invoice_review.score_invoices(read_table(spark, data_dir, "bronze_typed"))
+    return unusual_invoices.score_invoices(read_table(spark, data_dir, "bronze_typed"))
 
 
 def _cutoff(lines: DataFrame, days_held_out: int) -> date:

@@ -1,6 +1,6 @@
 """Which purchases will come back, from the return habits of the customer and the product."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -45,6 +45,11 @@ def score_purchases(typed_bronze: DataFrame, cutoff: date, days: int = 30) -> Da
     )
 
 
+def score_recent_purchases(typed_bronze: DataFrame, today: date, days: int = 30) -> DataFrame:
+    """The chance of a return for the purchases that are still young enough to come back."""
+    return score_purchases(typed_bronze, today - timedelta(days=days - 1), days)
+
+
 def _purchases(typed_bronze: DataFrame, cutoff: date, days: int) -> DataFrame:
     """Each customer, product and sale ``day``, with the day it was ``returned_on`` in time.
 

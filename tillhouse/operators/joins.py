@@ -13,19 +13,11 @@ ROWS_PER_TASK = 2_000_000
 MAX_SALTED_KEYS = 10_000
 
 
-def rows_in(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key occurs in ``others``, nulls equal."""
-    return _filter_by_keys(rows, others, keys, "left_semi")
-
-
 def rows_not_in(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key does not occur in ``others``, nulls equal."""
-    return _filter_by_keys(rows, others, keys, "left_anti")
-
-
-def _filter_by_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     others = others.select([F.col(key).alias(f"other_{key}") for key in keys])
-    return rows.join(others, [F.col(key).eqNullSafe(F.col(f"other_{key}")) for key in keys], how)
+    same_key = [F.col(key).eqNullSafe(F.col(f"other_{key}")) for key in keys]
+    return rows.join(others, same_key, "left_anti")
 
 
 class Lookup:

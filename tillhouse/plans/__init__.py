@@ -3,11 +3,14 @@
 from tillhouse.plans.bronze import run_bronze
 from tillhouse.plans.chain import run_chain, run_chains
 from tillhouse.plans.gold import MARTS, read_mart, rebuild_mart, run_gold
+from tillhouse.plans.history import run_history
+from tillhouse.plans.reporting import REPORTS, run_report
 from tillhouse.plans.silver import backfill_silver, read_silver, run_quarantine, run_silver
 from tillhouse.plans.validation import run_mart_validation, run_validation
 
 __all__ = [
     "MARTS",
+    "REPORTS",
     "backfill_silver",
     "read_mart",
     "read_silver",
@@ -16,8 +19,10 @@ __all__ = [
     "run_chain",
     "run_chains",
     "run_gold",
+    "run_history",
     "run_mart_validation",
     "run_quarantine",
+    "run_report",
     "run_silver",
     "run_validation",
 ]

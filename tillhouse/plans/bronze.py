@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.config import LakeConfig, RunDate, parse_run_date
@@ -11,7 +11,7 @@ from tillhouse.operators.parallel import in_parallel
 from tillhouse.plans.events import log_event
 from tillhouse.schema import exactly
 from tillhouse.sources.csv_files import read_delivery
-from tillhouse.sources.layers import replacing, stored_run_dates
+from tillhouse.sources.layers import replace_counted, stored_run_dates
 from tillhouse.sources.tables import small_table
 
 
@@ -24,9 +24,7 @@ def run_bronze(spark: SparkSession, config: LakeConfig, run_date: RunDate | None
     delivered = read_delivery(spark, config, run_date)
     typed = with_types(delivered, infer_types(delivered, config.inferred_columns))
     path = config.run_path("bronze", run_date)
-    written = Observation()
-    replacing(typed.observe(written, F.count("*").alias("rows"))).parquet(path)
-    rows = written.get["rows"]
+    rows = replace_counted(typed, path)
     log_event("bronze", "write_done", run_date, path=path, rows=rows)
     return rows
 

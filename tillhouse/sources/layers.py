@@ -24,6 +24,14 @@ def replacing_partitions(frame: DataFrame, *columns: str) -> DataFrameWriter:
     return writer.partitionBy(*columns)
 
 
+def replace_counted(frame: DataFrame, path: str, *partition_by: str) -> int:
+    """Replace the folder with Parquet and return the number of rows, counted while writing."""
+    written = Observation()
+    observed = frame.observe(written, F.count("*").alias("rows"))
+    replacing(observed).partitionBy(*partition_by).parquet(path)
+    return written.get["rows"]
+
+
 def replace_runs(frame: DataFrame, path: str, run_dates: Iterable[date]) -> None:
     """Replace the folders of ``run_dates`` in one job; a date without rows is left empty.
 
