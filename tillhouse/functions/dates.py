@@ -1,5 +1,7 @@
 """Calendar expressions. Invoice times carry no zone, so none depends on the session's."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,6 +25,12 @@ def day_number() -> Column:
     return month_number() * 100 + F.coalesce(F.dayofmonth(sale_day()), F.lit(0))
 
 
+def on_days(days: Sequence[int]) -> Column:
+    """Whether a line has one of the day numbers. Prunes ``sale_month=<yyyyMM>`` folders too."""
+    months = sorted({day // 100 for day in days})
+    return F.col("sale_month").isin(months) & day_number().isin(days)
+
+
 def months_apart(later: Column | str, earlier: Column | str) -> Column:
     """Calendar months between two first days of a month."""
     return F.months_between(later, earlier).cast("int")

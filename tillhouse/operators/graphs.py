@@ -30,7 +30,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     for seed in range(MAX_PASSES):
         first = F.min(F.least(_hash_rank("node", seed), _hash_rank("other", seed)))["name"]
         leaders = Lookup(edges.groupBy("node").agg(first.alias("leader")), "node")
-        merges.append(leaders.table)
+        merges.append(leaders)
         relabelled = leaders.join(leaders.join(edges), node="other", leader="other_leader")
         edges, measured = materialize_measured(
             relabelled.where(F.col("leader") != F.col("other_leader"))
@@ -44,9 +44,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     else:
         raise ConvergenceError(f"components are still merging after {MAX_PASSES} passes")
 
-    components = merges.pop().toDF("node", "component")
+    components = merges.pop().table.toDF("node", "component")
     for earlier in reversed(merges):
-        followed = earlier.join(components.toDF("leader", "component"), "leader", "left")
+        later = components.toDF("leader", "component")
+        if earlier.is_small:
+            followed = earlier.table.join(later, "leader", "left")
+        else:
+            # Most nodes may have merged into one leader.
+            followed = Lookup(later, "leader").join(earlier.table, "left")
         components = followed.select("node", F.coalesce("component", "leader").alias("component"))
     return components
 

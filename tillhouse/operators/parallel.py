@@ -1,11 +1,11 @@
-"""Submitting independent Spark jobs side by side, so that one's tail does not idle a cluster."""
+"""Keeping a cluster busy: jobs side by side, and small inputs of large work spread out."""
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -21,3 +21,13 @@ def in_parallel(
     with ThreadPoolExecutor(at_once) as pool:
         started = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
     return [future.result() for future in started]
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows that are about to fan out over all shuffle partitions, by their keys.
+
+    Adaptive execution sizes tasks by their input and would merge these into a few. It leaves
+    a stated number of partitions alone.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(partitions, *keys)

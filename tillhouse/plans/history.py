@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.config import LakeConfig, RunDate, parse_run_date
-from tillhouse.functions.dates import day_number, month_number, sale_day
+from tillhouse.functions.dates import day_number, month_number, on_days, sale_day
 from tillhouse.functions.money import is_finite, line_value
 from tillhouse.functions.ordering import nulls_last
 from tillhouse.operators.marts import earning_lines, rfm_columns, trade_measures
@@ -51,7 +51,7 @@ class LineHistory:
         """
         versions = silver.select(*LINE_COLUMNS, "ingest_date", F.lit(True).alias("came"))
         if not self.table.is_empty():
-            stored = self._on_days(calendar_values(silver, day_number()))
+            stored = self.table.read().where(on_days(calendar_values(silver, day_number())))
             versions = versions.unionByName(
                 stored.select(*LINE_COLUMNS, F.explode("run_dates").alias("ingest_date")),
                 allowMissingColumns=True,
@@ -73,10 +73,6 @@ class LineHistory:
             F.size("run_dates").cast("bigint").alias("deliveries"),
         )
 
-    def _on_days(self, days: list[int]) -> DataFrame:
-        months = sorted({day // 100 for day in days})
-        return self.table.read().where(F.col("sale_month").isin(months) & day_number().isin(days))
-
 
 class AllTimeDailyRevenue:
     """One daily revenue mart over all run dates, in which each line counts once.

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.config import CleaningRules
 from tillhouse.functions.csv_text import is_blank, split_fields
-from tillhouse.functions.dates import month_number
+from tillhouse.functions.dates import day_number, month_number, on_days
 from tillhouse.operators import cleaning
 from tillhouse.operators.checks import Suite, check_runs
 from tillhouse.operators.joins import rows_not_in
@@ -49,8 +49,7 @@ def live_silver(bronze: DataFrame, folder: str, rules: CleaningRules = CleaningR
         seen = silver.read(earlier)
         try:
             if "invoice_date" in keys:
-                months = calendar_values(lines.persist(), "sale_month")
-                seen = seen.where(F.col("sale_month").isin(months))
+                seen = seen.where(on_days(calendar_values(lines.persist(), day_number())))
             silver.append(rows_not_in(lines, seen, keys), batch_id)
         finally:
             lines.unpersist()
