@@ -29,7 +29,10 @@ ODD_VALUES = {
 }
 ODD_TEXTS = {
     "quantity": ["1.9", "-1.5", " 2 ", "+4", "007", ".5", "2.", "2e1", "1,200", "4000000000", ""],
-    "unit_price": ["2.50", " 2.5 ", "2,50", ".75", "1.25e1", "NaN", "Infinity", "-0", "0", "3d", ""],
+    "unit_price": [
+        *["2.50", " 2.5 ", ".75", "1.25e1", "NaN", "Infinity", "-0", "0"],
+        *["2,50", "¤2.5", "1,200", "3d", ""],
+    ],
     "invoice_date": [
         "03/09/2025 02:30",
         "2/30/2025 1:00",
@@ -63,7 +66,8 @@ def build(seed: int = 1) -> dict[str, list[dict]]:
 def _typed_lines(random: Random) -> list[dict]:
     rows = []
     for number in range(420):
-        time = datetime(2025, 1, 1) + timedelta(random.randrange(250), hours=random.choice([0, 9, 23]))
+        day, hour = random.randrange(250), random.choice([0, 9, 23])
+        time = datetime(2025, 1, 1) + timedelta(day, hours=hour)
         header = {
             "customer_id": random.choice(CUSTOMERS),
             "country": random.choice(COUNTRIES),
@@ -122,13 +126,15 @@ def _with_repeats(random: Random, rows: list[dict]) -> list[dict]:
 
 def _csv_lines(random: Random) -> list[dict]:
     good = '1,A,"BELT 32"" SLIM, RED",2,1/2/2025 8:26,2.5,007,Île'
+    with_crlf = [CSV_HEADER + "\r", good + "\r"]
+    odd_quotes = ['4,B,"', '4,B,"a""', 'slip",1', '7,"",""""']
     files = {
         ("iso.csv", 0): [CSV_HEADER, "5,20012D,,2,2025-03-09 02:30:00,2,7,Île", "6,7,,1.5,,3,,X"],
         ("more iso.csv", 0): ["wrong header", "5,1e3,,2,2025-03-09 23:59:59,2,007,Île"],
-        ("text.csv", 1): [CSV_HEADER + "\r", good + "\r", good, "", " \r", CSV_HEADER, good + ",x,"],
+        ("text.csv", 1): [*with_crlf, good, "", " \r", CSV_HEADER, good + ",x,"],
         ("blank header.csv", 1): ["", good.replace("007", "7"), "2,A,S\\M,1,1/2/2025 9:00,NaN,,\\"],
         ("long.csv", 1): [CSV_HEADER, '3,B,"' + 'a"",' * 3000 + '",1,1/3/2025 0:00,1,9000000000,X'],
-        ("broken.csv", 1): [CSV_HEADER, '4,B,"', '4,B,"a""', 'slip",1', "#5,B", "6,a\rb", '7,"",""""'],
+        ("broken.csv", 1): [CSV_HEADER, *odd_quotes, "#5,B", "6,a\rb"],
         ("header only.csv", 2): [CSV_HEADER],
     }
     rows = [
@@ -142,7 +148,8 @@ def _csv_lines(random: Random) -> list[dict]:
 
 def _garbled(random: Random, document: dict) -> str:
     text = json.dumps(document, indent=random.choice([None, 2]))
-    damaged = [text[:-1], text + " x", text + text, text + "}", f"{text},{text}", f"[{text}]", "7", ""]
+    overlong = [text + " x", text + text, text + "}", f"{text},{text}"]
+    damaged = [text[:-1], *overlong, f"[{text}]", "7", ""]
     return random.choice([text] * 16 + [f" {text}\n"] + damaged)
 
 
@@ -227,7 +234,13 @@ def _suites(random: Random) -> list[dict]:
         "Silver": ["quantity"],
         "gold_daily_revenue": ["date", "revenue", "orders", "ds"],
         "gold_top_products": ["description", "qty", "customers"],
-        "gold_customer_rfm": ["customer_id", "snapshot_date", "recency_days", "monetary_value", "ds"],
+        "gold_customer_rfm": [
+            "customer_id",
+            "snapshot_date",
+            "recency_days",
+            "monetary_value",
+            "ds",
+        ],
     }
 
     def arguments(suite: str) -> dict:
@@ -243,7 +256,7 @@ def _suites(random: Random) -> list[dict]:
         {
             "suite_name": suite,
             "check_no": number * 2**32,
-            "expectation_type": random.choice([NOT_NULL, NOT_NULL, BETWEEN, BETWEEN, BETWEEN, "odd"]),
+            "expectation_type": random.choice([NOT_NULL] * 2 + [BETWEEN] * 3 + ["odd"]),
             "kwargs": arguments(suite) if number else None,
         }
         for suite in columns

@@ -21,13 +21,23 @@ _TYPED_LINE = _TEXT_LINE | {
     "unit_price": _REAL,
     "customer_id": _LONG,
 }
-_BOUNDS = {"min_value": _REAL, "strict_min": pa.bool_(), "max_value": _REAL, "strict_max": pa.bool_()}
+_BOUNDS = {
+    "min_value": _REAL,
+    "strict_min": pa.bool_(),
+    "max_value": _REAL,
+    "strict_max": pa.bool_(),
+}
 
 SCHEMAS = {
     "bronze_lines": _TEXT_LINE,
     "bronze_typed": _TYPED_LINE,
     "silver_lines": _TYPED_LINE | {"total_price": _REAL},
-    "csv_lines": {"file_name": _TEXT, "line_no": _LONG, "line_text": _TEXT, "ingest_date": pa.date32()},
+    "csv_lines": {
+        "file_name": _TEXT,
+        "line_no": _LONG,
+        "line_text": _TEXT,
+        "ingest_date": pa.date32(),
+    },
     "job_logs": {
         "attempt_id": _LONG,
         "line_no": _LONG,
@@ -72,7 +82,12 @@ def line(**changes) -> dict:
 
 def text_line(**changes) -> dict:
     """The same line as delivered text."""
-    texts = {"quantity": "3", "invoice_date": "2/14/2025 9:05", "unit_price": "2.5", "customer_id": "7"}
+    texts = {
+        "quantity": "3",
+        "invoice_date": "2/14/2025 9:05",
+        "unit_price": "2.5",
+        "customer_id": "7",
+    }
     return line() | texts | changes
 
 

@@ -43,7 +43,9 @@ READINGS = {
 @pytest.mark.parametrize("ansi", [True, False])
 @pytest.mark.parametrize("column", READINGS)
 def test_text_is_read_strictly_and_never_fails(spark, session_settings, column, ansi):
-    session_settings({"spark.sql.ansi.enabled": ansi, "spark.sql.session.timeZone": "America/New_York"})
+    session_settings(
+        {"spark.sql.ansi.enabled": ansi, "spark.sql.session.timeZone": "America/New_York"}
+    )
     rows = [text_line(description=text, **{column: text}) for text in READINGS[column]]
     typed = cleaning.standardize(frame(spark, "bronze_lines", rows))
     assert_same_rows(typed.select("description", column).collect(), READINGS[column].items())
@@ -51,8 +53,8 @@ def test_text_is_read_strictly_and_never_fails(spark, session_settings, column,
 
 def test_inferred_types_end_in_one_schema(spark):
     drifted = spark.sql(
-        "SELECT 536 AS invoice_no, 2.9D AS quantity, 3 AS unit_price, 17850000000.0D AS customer_id,"
-        " TIMESTAMP'2025-01-02 03:04:05' AS invoice_date"
+        "SELECT 536 AS invoice_no, 2.9D AS quantity, 3 AS unit_price,"
+        " 17850000000.0D AS customer_id, TIMESTAMP'2025-01-02 03:04:05' AS invoice_date"
     )
     typed = cleaning.standardize(drifted, customer_id_as_text=True)
     assert typed.first() == ("536", 2, 3.0, "17850000000", datetime(2025, 1, 2, 3, 4, 5), 6.0)
@@ -93,7 +95,10 @@ def test_rejected_and_accepted_rows_are_the_input(spark, awkward_dir):
 
 @pytest.mark.parametrize(
     "rules",
-    [CleaningRules(required=("till_no",)), CleaningRules(constraints=(Constraint("country", "gt", 0),))],
+    [
+        CleaningRules(required=("till_no",)),
+        CleaningRules(constraints=(Constraint("country", "gt", 0),)),
+    ],
 )
 def test_rules_that_do_not_fit_the_table_are_refused(spark, rules):
     with pytest.raises(ConfigError):

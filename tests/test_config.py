@@ -25,7 +25,8 @@ def test_paths_follow_the_settings():
         }
     )
     assert config.delivery_path(DAY_1) == "/drop/2025-03-01_*.csv"
-    assert config.run_path("bronze", DAY_1) == "hdfs://store/lake/bronze/shop/ingest_date=2025-03-01"
+    bronze = config.run_path("bronze", DAY_1)
+    assert bronze == "hdfs://store/lake/bronze/shop/ingest_date=2025-03-01"
     assert config.run_path("silver", DAY_1).endswith("lake/clean/lines/ingest_date=2025-03-01")
     assert config.mart_path("top_products", DAY_1).endswith("gold/shop/ds=2025-03-01/top_products")
     assert config.report_path(DAY_1).endswith(
@@ -34,7 +35,8 @@ def test_paths_follow_the_settings():
 
 
 def test_rules_may_use_header_names_and_any_comparison():
-    rules = {"drop_if_null": ["CustomerID"], "numeric_constraints": {"Quantity": {"gte": 1, "lt": 9}}}
+    bounds = {"Quantity": {"gte": 1, "lt": 9}}
+    rules = {"drop_if_null": ["CustomerID"], "numeric_constraints": bounds}
     config = LakeConfig.from_dict({"root": "x", "silver": {"rules": rules, "dedup_keys": None}})
     limits = (Constraint("quantity", "gte", 1), Constraint("quantity", "lt", 9))
     assert config.rules == CleaningRules(("customer_id",), limits, ())

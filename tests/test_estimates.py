@@ -28,7 +28,8 @@ def crowded_dir(spark, tmp_path_factory) -> str:
     }
     one = frame(spark, "silver_lines", [line()])
     many = one.withColumn("n", F.explode(F.sequence(F.lit(1).cast("bigint"), F.lit(160_000))))
-    many.withColumns(varied).drop("n").repartition(6).write.parquet(f"{folder}/silver_lines.parquet")
+    crowded = many.withColumns(varied).drop("n")
+    crowded.repartition(6).write.parquet(f"{folder}/silver_lines.parquet")
     return str(folder)
 
 
@@ -43,7 +44,8 @@ def exact(data_dir: str, statement: str) -> list[tuple]:
 
 
 def test_country_counts_are_within_five_percent(spark, data_dir):
-    estimates = {row[0]: row[1:] for row in queries.approx_country_performance(spark, data_dir).collect()}
+    rows = queries.approx_country_performance(spark, data_dir).collect()
+    estimates = {row[0]: row[1:] for row in rows}
     truth = exact(
         data_dir,
         "SELECT country, round(sum(line_value), 2), count(DISTINCT invoice_no),"
@@ -62,7 +64,8 @@ def test_repeats_and_partitioning_change_no_estimate(spark, crowded_dir):
 
 
 def test_reach_counts_a_buyer_once_across_run_dates(spark, data_dir):
-    estimates = {row[:2]: row[2] for row in queries.approx_customer_reach(spark, data_dir).collect()}
+    rows = queries.approx_customer_reach(spark, data_dir).collect()
+    estimates = {row[:2]: row[2] for row in rows}
     truth = exact(
         data_dir,
         "SELECT stock_code, CAST(date_trunc('quarter', sale_day) AS DATE) AS quarter,"
@@ -78,7 +81,8 @@ def test_order_value_quantiles_are_within_half_a_percent_of_their_rank(spark, da
         "SELECT country, list_sort(list(total)) FROM (SELECT country, round(sum(line_value), 2)"
         " AS total FROM sales GROUP BY country, invoice_no) GROUP BY ROLLUP (country)",
     )
-    found = {row.country: row for row in queries.approx_order_value_quantiles(spark, data_dir).collect()}
+    rows = queries.approx_order_value_quantiles(spark, data_dir).collect()
+    found = {row.country: row for row in rows}
     assert len(found) == len(truth)
     for country, values in truth:
         assert found[country].orders == len(values)
@@ -124,5 +128,6 @@ def test_centrality_is_the_exact_pagerank(spark, request, folder):
         " JOIN sales AS b USING (invoice_no) WHERE a.stock_code < b.stock_code"
         " GROUP BY ALL HAVING weight >= 3",
     )
-    scores = {row.stock_code: row.score for row in queries.product_centrality(spark, data_dir).collect()}
+    rows = queries.product_centrality(spark, data_dir).collect()
+    scores = {row.stock_code: row.score for row in rows}
     assert scores == pytest.approx(exact_pagerank(links), rel=1e-8)

@@ -57,7 +57,8 @@ def area_under_curve(scores: pd.Series, outcomes: pd.Series) -> float:
 def test_churn_ranks_those_who_left_first(spark, sample_dir):
     sales = held_out_sales(sample_dir, 90).dropna(subset="customer_id")
     result = queries.churn_prediction(spark, sample_dir).toPandas()
-    known, stayed = (set(sales[when].customer_id) for when in (sales.day < 0, sales.day.between(0, 89)))
+    known = set(sales[sales.day < 0].customer_id)
+    stayed = set(sales[sales.day.between(0, 89)].customer_id)
     assert sorted(result.customer_id) == sorted(known)
     assert set(result[result.churned].customer_id) == known - stayed
     assert area_under_curve(result.churn_probability, result.churned) > 0.8
@@ -122,7 +123,8 @@ def test_recommendations_are_new_and_beat_the_bestsellers(spark, sample_dir):
 def test_a_customer_who_owns_nearly_everything_gets_the_rest(spark):
     rows = [line(stock_code=f"K{n}", customer_id=1) for n in range(30)]
     rows += [line(stock_code=code, customer_id=2, invoice_no="2") for code in ("K0", "X", "Y")]
-    found = recommendations.recommend(frame(spark, "silver_lines", rows), date(2025, 3, 1)).collect()
+    silver = frame(spark, "silver_lines", rows)
+    found = recommendations.recommend(silver, date(2025, 3, 1)).collect()
     assert sorted(row[1:3] for row in found if row.customer_id == 1) == [(1, "X"), (2, "Y")]
     assert sum(row.customer_id == 2 for row in found) == 10
 
@@ -135,8 +137,9 @@ def test_return_risk_ranks_returned_purchases_first(spark, sample_dir):
         return set(zip(rows.customer_id, rows.stock_code, rows.invoice_date.dt.date, strict=True))
 
     refunds = events(lines[(lines.quantity < 0) & lines.invoice_no.str.startswith("C")])
+    month = [timedelta(days) for days in range(31)]
     expected = [
-        (int(buyer), code, day, any((buyer, code, day + timedelta(n)) in refunds for n in range(31)))
+        (int(buyer), code, day, any((buyer, code, day + delay) in refunds for delay in month))
         for buyer, code, day in events(lines[(lines.quantity > 0) & lines.day.between(0, 29)])
     ]
     result = queries.return_risk(spark, sample_dir)
@@ -156,7 +159,9 @@ def test_predictions_are_finite_and_do_not_depend_on_the_future(spark, awkward_d
             "unit_price": F.when(~is_later | (F.col("customer_id") % 2 == 0), F.col("unit_price")),
         }
     )
-    first, second = (model(rows, cutoff).drop(PREDICTORS[model]).collect() for rows in (lines, other_future))
+    first, second = (
+        model(rows, cutoff).drop(PREDICTORS[model]).collect() for rows in (lines, other_future)
+    )
     assert first
     assert all(0 <= row[-1] < np.inf for row in first)
     assert_same_rows(first, second)
@@ -172,9 +177,12 @@ def test_models_answer_after_a_single_day_of_history(spark, model):
 
 def test_segments_are_about_as_tight_as_the_best_of_many_starts(spark, sample_dir):
     result = queries.rfm_clusters(spark, sample_dir)
-    assert_matches_sql(result.drop("cluster"), load_sql("analytics", "lifetime_measures"), sample_dir)
+    measures = load_sql("analytics", "lifetime_measures")
+    assert_matches_sql(result.drop("cluster"), measures, sample_dir)
     found = result.toPandas()
-    points = np.c_[found.recency_days, np.log(found.frequency_orders), np.log1p(found.monetary_value)]
+    points = np.column_stack(
+        [found.recency_days, np.log(found.frequency_orders), np.log1p(found.monetary_value)]
+    )
     points = (points - points.mean(axis=0)) / points.std(axis=0)
 
     def distances(labels: np.ndarray) -> np.ndarray:
@@ -238,7 +246,13 @@ def test_planted_oddities_head_the_review_queue(spark):
 
 
 @pytest.mark.parametrize(
-    "name", ["product_recommendations", "return_risk", "product_category_discovery", "invoice_anomaly_scores"]
+    "name",
+    [
+        "product_recommendations",
+        "return_risk",
+        "product_category_discovery",
+        "invoice_anomaly_scores",
+    ],
 )
 def test_salted_joins_give_the_same_model(spark, awkward_dir, request, name):
     broadcast = QUERIES[name](spark, awkward_dir).collect()

@@ -56,7 +56,8 @@ def test_the_latest_value_crosses_slices_but_not_groups(skewed):
 @pytest.mark.usefixtures("either_size")
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_lookup_equals_a_plain_join(spark, skewed, how):
-    table = small_table(spark, [("hot", 1), ("hot", 2), ("a", 3), (None, 4)], "name string, tag int")
+    tags = [("hot", 1), ("hot", 2), ("a", 3), (None, 4)]
+    table = small_table(spark, tags, "name string, tag int")
     joined = Lookup(table, "name").join(skewed, how)
     assert_same_rows(joined.collect(), skewed.join(table, "name", how).collect())
 
@@ -134,8 +135,9 @@ def test_pagerank_solves_a_hub_a_path_and_a_pair(spark):
 
 def test_an_unconverged_pagerank_is_an_error(spark, monkeypatch):
     monkeypatch.setattr(graphs, "MAX_PASSES", 1)
+    links = small_table(spark, [(0, 1, 1), (1, 2, 5)], "node int, other int, weight int")
     with pytest.raises(ConvergenceError):
-        graphs.pagerank(small_table(spark, [(0, 1, 1), (1, 2, 5)], "node int, other int, weight int"))
+        graphs.pagerank(links)
 
 
 def test_parallel_jobs_all_end_before_a_failure_is_raised(spark):

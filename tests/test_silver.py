@@ -13,7 +13,8 @@ from tillhouse.sources.layers import import_delivery, import_layer
 
 
 def test_every_stage_is_counted_and_logged(spark, lake, events):
-    rows = [text_line(), text_line(unit_price="2.50"), text_line(quantity="0"), text_line(country=None)]
+    rejected = [text_line(quantity="0"), text_line(country=None)]
+    rows = [text_line(), text_line(unit_price="2.50"), *rejected]
     import_layer(frame(spark, "bronze_lines", rows), lake, "bronze")
     run_silver(spark, lake, DAY_1)
     counts = {

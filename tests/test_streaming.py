@@ -73,7 +73,8 @@ def test_a_late_sale_withdraws_its_alert_only_within_720_hours(spark, tmp_path):
         "too late": refunded + instant,
     }
     returns = [
-        line(invoice_no="C1", stock_code=code, quantity=-1, invoice_date=refunded) for code in sold_at
+        line(invoice_no="C1", stock_code=code, quantity=-1, invoice_date=refunded)
+        for code in sold_at
     ]
 
     def open_alerts_after(rows: list[dict]) -> list[str]:

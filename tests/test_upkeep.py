@@ -35,7 +35,8 @@ def test_upserts_behave_like_a_dictionary_across_snapshots(spark, tmp_path):
         table.upsert(small_table(spark, list(changes.items()), PAIRS))
         expected |= changes
         assert_same_rows(table.read().collect(), expected.items())
-    assert {Path(path).parent.name for path in table.read().inputFiles()} == {"snapshot=6", "changes=7"}
+    folders_read = {Path(path).parent.name for path in table.read().inputFiles()}
+    assert folders_read == {"snapshot=6", "changes=7"}
 
 
 def test_an_unfinished_upsert_is_invisible_and_gets_replaced(spark, tmp_path):
@@ -63,7 +64,8 @@ def test_the_daily_mart_applied_date_by_date_equals_a_rebuild(spark, silver, awk
 
 
 def test_only_the_days_that_a_run_touches_are_restated(spark, tmp_path):
-    rows = [line(), line(invoice_date=datetime(2025, 2, 1)), line(stock_code="K2", ingest_date=DAY_2)]
+    late = line(stock_code="K2", ingest_date=DAY_2)
+    rows = [line(), line(invoice_date=datetime(2025, 2, 1)), late]
     mart = AllTimeDailyRevenue(spark, str(tmp_path))
     for day in (DAY_1, DAY_2):
         mart.apply(frame(spark, "silver_lines", rows), day, day)
@@ -83,7 +85,8 @@ def test_a_new_snapshot_leaves_the_earlier_ones_alone(silver, awkward_dir, tmp_p
 def test_a_large_month_gets_even_ordered_files(spark, tmp_path):
     start = datetime(2025, 2, 1)
     rows = [line(invoice_date=start + timedelta(minutes=37 * n % 2000)) for n in range(2000)]
-    write_table(tmp_path, "silver_lines", rows + [line()] * 2000 + [line(invoice_date=None)], files=2)
+    rows += [line()] * 2000 + [line(invoice_date=None)]
+    write_table(tmp_path, "silver_lines", rows, files=2)
     source, target = str(tmp_path / "silver_lines.parquet"), tmp_path / "by_month"
     for _ in range(2):
         assert compact_by_month(spark, source, str(target), max_rows_per_file=1000).count() == 4001

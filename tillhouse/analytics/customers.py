@@ -114,7 +114,8 @@ def monthly_flows(silver: DataFrame) -> DataFrame:
         "monthly-buyers",
     )
     lapsed = (
-        buyers.where((F.col("lapsing") > 0) & (F.col("sale_month") < _greatest(buyers, "sale_month")))
+        buyers.where(F.col("lapsing") > 0)
+        .where(F.col("sale_month") < _greatest(buyers, "sale_month"))
         .groupBy(F.add_months("sale_month", 1).alias("sale_month"))
         .agg(F.sum("lapsing").alias("customers"))
         .withColumns({"status": F.lit("lapsed"), "revenue": F.lit(0.0)})

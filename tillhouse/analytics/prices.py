@@ -57,7 +57,8 @@ def elasticities(silver: DataFrame, min_sales: int = 30, min_prices: int = 3) ->
         return F.sum(total) / F.sum(lines)
 
     mean_x, mean_y = mean(lines * x), mean(F.col("sum_y"))
-    slope = F.try_divide(mean(x * F.col("sum_y")) - mean_x * mean_y, mean(lines * x * x) - mean_x**2)
+    covariance = mean(x * F.col("sum_y")) - mean_x * mean_y
+    slope = F.try_divide(covariance, mean(lines * x * x) - mean_x**2)
     intercept = mean_y - slope * (mean_x + F.ln(median))
     return (
         _median_prices(histogram, min_sales)

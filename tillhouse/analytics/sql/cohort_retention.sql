@@ -8,7 +8,8 @@ WITH lines AS (
     FROM lines GROUP BY cohort_month, last_month
 ), cells AS (
     SELECT cohort_month, CAST(age AS INTEGER) AS months_since, cohort_size,
-        count(DISTINCT customer_id) AS active_customers, active_customers / cohort_size AS retention,
+        count(DISTINCT customer_id) AS active_customers,
+        active_customers / cohort_size AS retention,
         round(coalesce(sum(line_value), 0), 2) AS revenue
     FROM grid LEFT JOIN lines USING (cohort_month, age) GROUP BY cohort_month, age, cohort_size
 )

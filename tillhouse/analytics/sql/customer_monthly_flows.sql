@@ -3,7 +3,8 @@ WITH months AS (
         sale_month = min(sale_month) OVER (PARTITION BY customer_id) AS is_first
     FROM {{ operators.customer_sales }} GROUP BY customer_id, sale_month
 ), carried AS (
-    SELECT customer_id, CAST(sale_month + INTERVAL 1 MONTH AS DATE) AS sale_month, true AS was_active
+    SELECT customer_id, CAST(sale_month + INTERVAL 1 MONTH AS DATE) AS sale_month,
+        true AS was_active
     FROM months
 )
 SELECT sale_month,

@@ -3,7 +3,10 @@ WITH known_then AS (
 ), scores AS (
     SELECT true AS is_now, * FROM {{ analytics.rfm_scores }}
     UNION ALL
-    (WITH silver_lines AS (SELECT * FROM known_then) SELECT false, * FROM {{ analytics.rfm_scores }})
+    (
+        WITH silver_lines AS (SELECT * FROM known_then)
+        SELECT false, * FROM {{ analytics.rfm_scores }}
+    )
 ), segments AS (
     SELECT *, CASE WHEN r_score >= 3 THEN if(f_score >= 4, 'loyal', 'occasional')
         ELSE if(f_score >= 4, 'at_risk', 'dormant') END AS name

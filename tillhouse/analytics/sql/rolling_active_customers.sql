@@ -1,7 +1,8 @@
 WITH visits AS (
     SELECT DISTINCT customer_id, sale_day FROM {{ operators.customer_sales }}
 ), calendar AS (
-    SELECT CAST(unnest(generate_series(min(sale_day), max(sale_day), INTERVAL 1 DAY)) AS DATE) AS date
+    SELECT
+        CAST(unnest(generate_series(min(sale_day), max(sale_day), INTERVAL 1 DAY)) AS DATE) AS date
     FROM visits
 )
 SELECT date, count(DISTINCT customer_id) FILTER (date - sale_day < 1) AS active_1d,

@@ -38,14 +38,15 @@ _DATED_JOBS = {
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one job and return the exit status. Events go to standard output as JSON lines."""
     options = vars(_parser().parse_args(argv))
-    command, job = options.pop("command"), options.pop("job")
+    command, job, spark_ui = (options.pop(name) for name in ("command", "job", "spark_ui"))
+    session = SparkSession.builder.appName(f"tillhouse-{command}")
     printer = logging.StreamHandler(sys.stdout)
     EVENTS.addHandler(printer)
     EVENTS.setLevel(logging.INFO)
     try:
         if "config" in options:
             options["config"] = LakeConfig.from_file(options["config"])
-        job(SparkSession.builder.appName(f"tillhouse-{command}").getOrCreate(), **options)
+        job(session.config("spark.ui.enabled", spark_ui).getOrCreate(), **options)
     except (ConfigError, QualityGateError) as error:
         print(f"tillhouse {command}: {error}", file=sys.stderr)
         return EXIT_BAD_SETTINGS if isinstance(error, ConfigError) else EXIT_CHECKS_FAILED
@@ -87,6 +88,7 @@ def _parser() -> argparse.ArgumentParser:
 
     def add(name: str, job: Callable, purpose: str) -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=purpose, description=purpose)
+        command.add_argument("--spark-ui", action="store_true", help="serve Spark's web page")
         command.set_defaults(job=job)
         return command
 

@@ -73,10 +73,11 @@ def _extrapolate(
         return F.coalesce(F.try_element_at("amounts", at), F.lit(0))
 
     trading = {at: float(index) for at, index in past.items() if index > 0}
+    judged_from = F.least("first_step", F.lit(-min_steps))
     relative = F.zip_with(
         F.lit(list(trading)).cast("array<int>"),
         F.lit(list(trading.values())).cast("array<double>"),
-        lambda at, index: F.when(at >= F.least("first_step", F.lit(-min_steps)), amount_at(at) / index),
+        lambda at, index: F.when(at >= judged_from, amount_at(at) / index),
     )
     return (
         histories.where(F.col("first_step") < 0)

@@ -92,7 +92,7 @@ def _fit(training: DataFrame, label: Column, family: str, unknown: float) -> Col
 
     If the history shows only one outcome, or none, everyone gets that one, or ``unknown``.
     """
-    labelled = training.select(array_to_vector(F.col("habits")).alias("features"), label.alias("label"))
+    labelled = training.select(array_to_vector(F.col("habits")), label).toDF("features", "label")
     size, low, high = labelled.agg(F.count("*"), F.min("label"), F.max("label")).first()
     if low == high:
         return F.lit(low if size else unknown)

@@ -30,8 +30,9 @@ def cluster_customers(silver: DataFrame, clusters: int = 5, restarts: int = 4) -
         (axis - scale[f"mean_{n}"]) / scale[f"spread_{n}"] if scale[f"spread_{n}"] else F.lit(0.0)
         for n, axis in enumerate(axes)
     ]
+    cell = [F.floor(axis / _CELL).alias(f"cell_{n}") for n, axis in enumerate(point)]
     cells, grid = materialize_measured(
-        customers.groupBy([F.floor(axis / _CELL).alias(f"cell_{n}") for n, axis in enumerate(point)])
+        customers.groupBy(cell)
         .agg(F.array(*map(F.avg, point)).alias("features"), F.count("*").alias("customers"))
         .select("features", "customers"),
         "customer-cells",
@@ -43,7 +44,9 @@ def cluster_customers(silver: DataFrame, clusters: int = 5, restarts: int = 4) -
     cells = cells.withColumn("features", array_to_vector(F.col("features")))
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=clusters, seed=seed, weightCol="customers", tol=0.01).fit(cells)
+        # The block solver fails when fewer distinct centres are found than were asked for.
+        k_means = KMeans(k=clusters, seed=seed, weightCol="customers", tol=0.01, solver="row")
+        return k_means.fit(cells)
 
     fitted = in_parallel(silver.sparkSession, fit, range(restarts))
     best = min(fitted, key=lambda model: model.summary.trainingCost)

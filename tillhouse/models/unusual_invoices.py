@@ -60,7 +60,9 @@ def score_invoices(typed_bronze: DataFrame) -> DataFrame:
         "mix": F.greatest(deviation("mix"), F.lit(0.0)),
     }
     scores = {name: F.col(f"{name}_score") for name in parts}
-    reasons = [F.struct(score.alias("score"), F.lit(name).alias("name")) for name, score in scores.items()]
+    reasons = [
+        F.struct(score.alias("score"), F.lit(name).alias("name")) for name, score in scores.items()
+    ]
     return (
         habits.join(invoices, "left")
         .select(

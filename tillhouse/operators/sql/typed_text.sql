@@ -8,7 +8,8 @@ FROM (
     SELECT * REPLACE (
         CASE WHEN regexp_full_match(quantity, '\s*[+-]?(\d+\.?\d*|\.\d+)\s*')
             THEN TRY_CAST(
-                regexp_extract(quantity, '-') || '0' || regexp_extract(quantity, '^\s*[+-]?(\d*)', 1)
+                regexp_extract(quantity, '-') || '0'
+                    || regexp_extract(quantity, '^\s*[+-]?(\d*)', 1)
                 AS INTEGER)
         END AS quantity,
         CASE WHEN regexp_full_match(invoice_date, '\d\d?/\d\d?/\d{4} \d\d?:\d\d')

@@ -81,7 +81,9 @@ class AllTimeDailyRevenue:
     remembers its first and last run date, which confines the restating to those partitions.
     """
 
-    SCHEMA = "date date, revenue double, orders bigint, customers bigint, last_ds date, first_ds date"
+    SCHEMA = (
+        "date date, revenue double, orders bigint, customers bigint, last_ds date, first_ds date"
+    )
 
     def __init__(self, spark: SparkSession, path: str):
         self.table = KeyedTable(spark, path, StructType.fromDDL(self.SCHEMA), ["date"])

@@ -22,7 +22,8 @@ def malformed_lines(csv_lines: DataFrame) -> DataFrame:
 def audit_files(csv_lines: DataFrame) -> DataFrame:
     """Per file, whether its header is the expected one and how many lines each class has."""
     is_header = (F.col("line_no") == 1) & F.col("line_text").isin(CSV_HEADER, CSV_HEADER + "\r")
-    counts = [F.count_if(F.col("line_class") == name).alias(f"{name}_lines") for name in LINE_CLASSES]
+    found = F.col("line_class")
+    counts = [F.count_if(found == name).alias(f"{name}_lines") for name in LINE_CLASSES]
     files = _classified(csv_lines).groupBy("file_name")
     return files.agg(F.bool_or(is_header).alias("header_ok"), *counts)
 

@@ -18,8 +18,8 @@ def summarize_attempts(job_logs: DataFrame) -> DataFrame:
         "attempt_id",
         "line_no",
         "dataset",
-        json_field(event, "$.layer", "string").alias("layer"),
-        json_field(event, "$.stage", "string").alias("stage"),
+        F.try_variant_get(event, "$.layer", "string").alias("layer"),
+        F.try_variant_get(event, "$.stage", "string").alias("stage"),
         json_field(event, "$.rows", "bigint").alias("rows"),
         json_field(event, "$.success", "boolean").alias("success"),
         strict_date(json_field(event, "$.ingest_date", "string")).alias("ingest_date"),

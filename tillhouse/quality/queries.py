@@ -73,9 +73,9 @@ def validate_by_suites(spark: SparkSession, data_dir: str) -> DataFrame:
     """Violations of every declared silver suite on every run date."""
     declared = read_table(spark, data_dir, "quality_suites")
     suites = suites_from_table(declared.where(F.col("suite_name").startswith("silver")))
-    return check_runs(read_table(spark, data_dir, "silver_lines"), list(suites.values())).select(
-        "ingest_date", "suite_name", "check_no", "row_count", "violations", "success", "suite_success"
-    )
+    results = check_runs(read_table(spark, data_dir, "silver_lines"), list(suites.values()))
+    outcome = ["row_count", "violations", "success", "suite_success"]
+    return results.select("ingest_date", "suite_name", "check_no", *outcome)
 
 
 def run_log_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,8 +20,8 @@ _OUTCOME = (
 
 def stage_counts(bronze: DataFrame, rules: CleaningRules = CleaningRules()) -> DataFrame:
     """The rows that each run date has left after each cleaning stage, from one scan."""
-    kept = cleaning.passes(rules)
-    counts = [F.count("*"), F.count("*"), F.count_if(cleaning.has_required(rules)), F.count_if(kept)]
+    complete, kept = cleaning.has_required(rules), cleaning.passes(rules)
+    counts = [F.count("*"), F.count("*"), F.count_if(complete), F.count_if(kept)]
     distinct = F.count_distinct(F.when(kept, F.struct(*rules.dedup_keys)))
     counts.append(distinct if rules.dedup_keys else counts[-1])
     return (
@@ -115,7 +115,8 @@ def _usable_rules(row: Row, schema: StructType) -> CleaningRules | None:
         return None
     try:
         constraints = tuple(Constraint(each.col_name, each.op, each.threshold) for each in declared)
-        rules = CleaningRules(tuple(row.drop_if_null or ()), constraints, tuple(row.dedup_keys or ()))
+        required, keys = tuple(row.drop_if_null or ()), tuple(row.dedup_keys or ())
+        rules = CleaningRules(required, constraints, keys)
         cleaning.check_rules(rules, schema)
     except ConfigError:
         return None

@@ -13,6 +13,7 @@ WITH judged AS (
         quantity * unit_price AS line_value
     FROM judged
 )
-SELECT ingest_date, fate, count(*) AS row_count, CAST(coalesce(sum(quantity), 0) AS BIGINT) AS units,
+SELECT ingest_date, fate, count(*) AS row_count,
+    CAST(coalesce(sum(quantity), 0) AS BIGINT) AS units,
     round(coalesce(sum(line_value) FILTER (isfinite(line_value)), 0), 2) AS amount
 FROM fates GROUP BY ingest_date, fate

@@ -1,6 +1,7 @@
 WITH cells AS (
     SELECT ingest_date, unnest(['country', 'stock_code', 'customer_id', 'quantity']) AS col_name,
-        unnest([country, stock_code, CAST(customer_id AS VARCHAR), CAST(quantity AS VARCHAR)]) AS cell
+        unnest([country, stock_code, CAST(customer_id AS VARCHAR), CAST(quantity AS VARCHAR)])
+            AS cell
     FROM silver_lines
 ), runs AS (
     SELECT ingest_date, lag(ingest_date) OVER by_date AS previous_date,

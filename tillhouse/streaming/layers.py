@@ -30,7 +30,9 @@ def live_bronze(csv_lines: DataFrame, folder: str) -> LiveTable:
     return LiveTable(spark, folder, writer, lambda: read_partitions(spark, path, rows.schema))
 
 
-def live_silver(bronze: DataFrame, folder: str, rules: CleaningRules = CleaningRules()) -> LiveTable:
+def live_silver(
+    bronze: DataFrame, folder: str, rules: CleaningRules = CleaningRules()
+) -> LiveTable:
     """Clean arriving bronze rows and append each line once, however much later it comes again.
 
     The stored table itself is the memory of what was seen. Keeping every key in the state store
@@ -62,8 +64,9 @@ def live_violations(bronze: DataFrame, folder: str, suite: Suite) -> LiveTable:
     """Count each run date's violations of a suite in arriving rows, before any is cleaned away."""
     spark, typed = bronze.sparkSession, cleaning.standardize(bronze)
     suite.require_usable(typed.schema)
+    check_no = F.col("check_no").cast("int")
     counts = check_runs(typed, [suite]).select(
-        "ingest_date", F.col("check_no").cast("int"), "col_name", "row_count", "violations", "success"
+        "ingest_date", check_no, "col_name", "row_count", "violations", "success"
     )
     table = KeyedTable(spark, f"{folder}/violations", counts.schema, ["ingest_date", "check_no"])
     writer = counts.writeStream.outputMode("update").foreachBatch(table.upsert)

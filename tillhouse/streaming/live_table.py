@@ -33,8 +33,9 @@ class LiveTable:
     def start(self, every: str | None = None) -> StreamingQuery:
         """Look for input at an interval such as ``"1 minute"``, or else stop when caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
+        writer = self.writer.trigger(**trigger)
         with _unless_set(self.spark, STATE_DEFAULTS):
-            return self.writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/progress")
+            return writer.start(checkpointLocation=f"{self.folder}/progress")
 
     def catch_up(self) -> DataFrame:
         """Process all input that has arrived, then return the stored table."""

@@ -42,8 +42,10 @@ def live_unmatched_returns(typed_bronze: DataFrame, folder: str, days: int = 30)
         changes = withdrawn.withColumn("is_open", F.lit(False))
         alerts.upsert(changes.unionByName(raised.withColumn("is_open", F.lit(True))), batch_id)
 
-    writer = lines.writeStream.foreachBatch(update_alerts)
-    return LiveTable(spark, folder, writer, lambda: alerts.read().where("is_open").select(*LINE_KEY))
+    def read() -> DataFrame:
+        return alerts.read().where("is_open").select(*LINE_KEY)
+
+    return LiveTable(spark, folder, lines.writeStream.foreachBatch(update_alerts), read)
 
 
 def _covered_spans(lines: DataFrame, days: int) -> DataFrame:
