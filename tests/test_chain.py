@@ -42,8 +42,8 @@ def test_a_missing_delivery_stops_the_chain_before_anything_is_written(spark, la
 
 
 def test_a_restart_writes_only_the_mart_that_was_cut_off(spark, lake):
-    def crashing(silver):
-        return gold.CUSTOMER_RFM.build(silver).where(F.raise_error("power cut").isNull())
+    def crashing(orders):
+        return gold.CUSTOMER_RFM.build(orders).where(F.raise_error("power cut").isNull())
 
     deliver(lake, DAY_1, SALE)
     marts = [*gold.MARTS[:3], replace(gold.CUSTOMER_RFM, build=crashing)]

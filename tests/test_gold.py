@@ -10,7 +10,6 @@ import pytest
 from tests.building import DAY_1, DAY_2, files_under, frame, line
 from tests.comparing import assert_same_rows
 from tillhouse import ConfigError
-from tillhouse.operators import marts
 from tillhouse.plans import gold
 from tillhouse.sources.layers import import_layer
 
@@ -23,7 +22,7 @@ def test_the_customer_mart_counts_returns_and_pools_guests(spark):
         line(invoice_no=None, customer_id=8, invoice_date=None, quantity=None),
     ]
     assert_same_rows(
-        marts.customer_rfm(frame(spark, "silver_lines", rows)).drop("ds").collect(),
+        gold.build_marts(frame(spark, "silver_lines", rows))["customer_rfm"].drop("ds").collect(),
         [
             (7, DAY_1, date(2025, 2, 21), 8, 2, 5.0),
             (None, DAY_1, date(2025, 3, 3), -2, 1, 0.012),
@@ -34,7 +33,7 @@ def test_the_customer_mart_counts_returns_and_pools_guests(spark):
 
 def test_half_a_cent_rounds_up_despite_the_noise_of_doubles(spark):
     silver = frame(spark, "silver_lines", [line(quantity=7, unit_price=0.145)])
-    assert marts.country_performance(silver).first().revenue == 1.02
+    assert gold.build_marts(silver)["country_performance"].first().revenue == 1.02
 
 
 @pytest.mark.parametrize("files", [1, 3])

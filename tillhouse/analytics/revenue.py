@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import sale_day, sale_month
 from tillhouse.functions.money import line_value, revenue, round_to_cents
-from tillhouse.operators.marts import order_parts, trade_measures
+from tillhouse.operators.marts import order_totals, trade_measures
 from tillhouse.operators.sales import sales
 
 
@@ -13,7 +13,7 @@ def monthly_report(silver: DataFrame) -> DataFrame:
     """Revenue, orders and customers by month and country, with totals and monthly growth."""
     levels = F.lit(["month_country", "month", "country", "all"])
     report = (
-        order_parts(sales(silver), sale_month=sale_month(), country=F.col("country"))
+        order_totals(sales(silver), "sale_month", "country")
         .cube("sale_month", "country")
         .agg(levels[F.grouping_id().cast("int")].alias("level"), *trade_measures())
     )

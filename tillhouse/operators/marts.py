@@ -8,28 +8,35 @@ value together with the group, so a dominant country or customer is spread over
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import sale_day
+from tillhouse.functions.dates import sale_day, sale_month
 from tillhouse.functions.money import line_value, revenue, round_to_cents
 
+DIMENSIONS = {
+    "ds": lambda: F.col("ingest_date"),
+    "date": sale_day,
+    "sale_month": sale_month,
+    "country": lambda: F.col("country"),
+}
 
-def earning_lines(silver: DataFrame) -> DataFrame:
-    """Lines whose value is not negative. Null fails; NaN passes and spreads to its sums."""
-    return silver.where(line_value() >= 0)
 
+def earns() -> Column:
+    """Whether a line's value is not negative. Null fails; NaN passes and spreads to its sums."""
+    return line_value() >= 0
 
-def order_parts(lines: DataFrame, **groups: Column) -> DataFrame:
-    """The ``value`` of each invoice and customer within the named groups.
 
-    Two distinct counts make Spark triple its input; tripling these rows instead of the lines
-    saves a factor of the invoice's length.
+def order_totals(silver: DataFrame, *dimensions: str) -> DataFrame:
+    """The ``value`` of each invoice and customer, split by some of ``DIMENSIONS``.
+
+    Distinct counts of orders and customers then work on these rows instead of the lines. Lines
+    with a negative value or none are summed apart from those that ``earn``.
     """
-    named = [column.alias(name) for name, column in groups.items()]
-    parts = lines.groupBy(*named, "invoice_no", "customer_id")
-    return parts.agg(F.sum(line_value()).alias("value"))
+    named = [DIMENSIONS[name]().alias(name) for name in dimensions]
+    orders = silver.groupBy(*named, "invoice_no", "customer_id", earns().alias("earn"))
+    return orders.agg(F.sum(line_value()).alias("value"))
 
 
 def trade_measures() -> list[Column]:
-    """Aggregates over ``order_parts``: revenue, orders and customers."""
+    """Aggregates over ``order_totals``: revenue, orders and customers."""
     return [
         round_to_cents(F.sum("value")).alias("revenue"),
         F.count_distinct("invoice_no").alias("orders"),
@@ -37,22 +44,20 @@ def trade_measures() -> list[Column]:
     ]
 
 
-def daily_revenue(silver: DataFrame) -> DataFrame:
-    """Revenue, orders and customers per calendar day."""
-    parts = order_parts(earning_lines(silver), ds=F.col("ingest_date"), date=sale_day())
-    return parts.groupBy("ds", "date").agg(*trade_measures())
+def daily_revenue(orders: DataFrame) -> DataFrame:
+    """Revenue, orders and customers per calendar day, from order totals by ``ds`` and ``date``."""
+    return orders.where("earn").groupBy("ds", "date").agg(*trade_measures())
 
 
-def country_performance(silver: DataFrame) -> DataFrame:
-    """Revenue, orders and customers per country."""
-    parts = order_parts(earning_lines(silver), ds=F.col("ingest_date"), country=F.col("country"))
-    return parts.groupBy("ds", "country").agg(*trade_measures())
+def country_performance(orders: DataFrame) -> DataFrame:
+    """Revenue, orders and customers per country, from order totals by ``ds`` and ``country``."""
+    return orders.where("earn").groupBy("ds", "country").agg(*trade_measures())
 
 
 def top_products(silver: DataFrame) -> DataFrame:
     """Revenue, units and customers of every stock code and description."""
     return (
-        earning_lines(silver)
+        silver.where(earns())
         .groupBy(F.col("ingest_date").alias("ds"), "stock_code", "description")
         .agg(
             revenue().alias("revenue"),
@@ -62,15 +67,15 @@ def top_products(silver: DataFrame) -> DataFrame:
     )
 
 
-def customer_rfm(silver: DataFrame) -> DataFrame:
-    """Recency, frequency and unrounded monetary value per customer, as of the run date.
+def customer_rfm(orders: DataFrame) -> DataFrame:
+    """Recency, frequency and monetary value per customer, from order totals by ``ds`` and ``date``.
 
-    No line is filtered out, and all guests share one row.
+    The run date is the snapshot. Nothing is filtered or rounded, and all guests share one row.
     """
-    totals = silver.groupBy(F.col("ingest_date").alias("ds"), "customer_id").agg(
-        F.max(sale_day()).alias("last_order_date"),
+    totals = orders.groupBy("ds", "customer_id").agg(
+        F.max("date").alias("last_order_date"),
         F.count_distinct("invoice_no").alias("frequency_orders"),
-        F.sum(line_value()).alias("monetary_value"),
+        F.sum("value").alias("monetary_value"),
     )
     return totals.select("ds", *rfm_columns(F.col("ds")))
 

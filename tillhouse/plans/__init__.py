@@ -2,7 +2,7 @@
 
 from tillhouse.plans.bronze import run_bronze
 from tillhouse.plans.chain import run_chain, run_chains
-from tillhouse.plans.gold import MARTS, read_mart, rebuild_mart, run_gold
+from tillhouse.plans.gold import MARTS, build_marts, read_mart, rebuild_mart, run_gold
 from tillhouse.plans.history import run_history
 from tillhouse.plans.reporting import REPORTS, run_report
 from tillhouse.plans.silver import backfill_silver, read_silver, run_quarantine, run_silver
@@ -12,6 +12,7 @@ __all__ = [
     "MARTS",
     "REPORTS",
     "backfill_silver",
+    "build_marts",
     "read_mart",
     "read_silver",
     "rebuild_mart",

@@ -11,7 +11,7 @@ from tillhouse.config import LakeConfig, RunDate, parse_run_date
 from tillhouse.functions.dates import day_number, month_number, on_days, sale_day
 from tillhouse.functions.money import is_finite, line_value
 from tillhouse.functions.ordering import nulls_last
-from tillhouse.operators.marts import earning_lines, rfm_columns, trade_measures
+from tillhouse.operators.marts import earns, rfm_columns, trade_measures
 from tillhouse.operators.sales import customer_sales
 from tillhouse.plans.events import log_event
 from tillhouse.plans.silver import read_silver
@@ -90,7 +90,7 @@ class AllTimeDailyRevenue:
 
     def apply(self, silver: DataFrame, first: date, last: date) -> None:
         """Restate the days that the run dates ``first`` to ``last`` touch, from all of silver."""
-        lines = earning_lines(silver).where(is_finite(line_value()) & F.isnotnull("invoice_date"))
+        lines = silver.where(earns() & is_finite(line_value()) & F.isnotnull("invoice_date"))
         lines = lines.withColumn("date", sale_day())
         restated = lines.where(F.col("ingest_date").between(first, last))
         if not self.table.is_empty():

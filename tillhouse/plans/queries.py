@@ -137,7 +137,7 @@ def validate_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_gold_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every check of each mart's suite on each run date; the reports are stored as well."""
     lines = read_table(spark, data_dir, "silver_lines")
-    marts = {mart.name: mart.build(lines) for mart in gold.MARTS}
+    marts = gold.build_marts(lines)
     suites = suites_from_table(read_table(spark, data_dir, "quality_suites"))
     return validation.check_marts(spark, scratch_lake(spark), marts, suites, run_dates(lines))
 

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from tillhouse.functions.dates import sale_day
 from tillhouse.functions.money import line_value, round_to_cents
-from tillhouse.operators.marts import earning_lines, rfm_columns
+from tillhouse.operators.marts import earns, rfm_columns
 from tillhouse.operators.sales import sales
 from tillhouse.sources.keyed_table import KeyedTable
 from tillhouse.streaming.live_table import LiveTable
@@ -18,7 +18,7 @@ from tillhouse.streaming.live_table import LiveTable
 def live_daily_revenue(silver: DataFrame, folder: str) -> LiveTable:
     """Revenue and exact orders and customers per day; a late row restates its day."""
     spark = silver.sparkSession
-    lines = earning_lines(silver).withColumn("date", sale_day())
+    lines = silver.where(earns()).withColumn("date", sale_day())
     ids = lines.select("date", "invoice_no", F.col("customer_id").cast("string"))
     members = ids.unpivot("date", None, "kind", "id").where(F.isnotnull("id"))
     days = (
