@@ -9,7 +9,7 @@ from datetime import date, datetime, timedelta
 from random import Random
 
 from tests.building import line, text_line
-from tillhouse.operators.checks import BETWEEN, NOT_NULL
+from tillhouse.functions.expectations import BETWEEN, NOT_NULL
 from tillhouse.operators.cleaning import STAGES
 from tillhouse.schema import CSV_HEADER, LINE_COLUMNS, LINE_KEY, REQUIRED_COLUMNS
 

@@ -87,7 +87,8 @@ def test_each_job_runs_alone_from_the_command_line(spark, lake, tillhouse, capsy
     for job in ("bronze", "silver", "quarantine", "validate", "gold", "validate-gold", "history"):
         assert tillhouse(f"{job} --date {DAY_1}") == 0
     assert tillhouse(f"report product_net_revenue --date {DAY_1}") == 0
-    assert tillhouse(f"backfill --first {DAY_1} --last {DAY_2}") == 0
+    for job in ("backfill", "backfill-gold"):
+        assert tillhouse(f"{job} --first {DAY_1} --last {DAY_2}") == 0
     assert tillhouse(f"compact --target {lake.root}/by_month") == 0
     printed = [json.loads(text) for text in capsys.readouterr().out.splitlines()]
     assert {event["layer"] for event in printed} == LAYER_FOLDERS.keys() - {"raw"}

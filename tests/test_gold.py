@@ -6,11 +6,12 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from tests.building import DAY_1, DAY_2, files_under, frame, line
+from tests.building import DAY_1, DAY_2, DAY_3, files_under, frame, line
 from tests.comparing import assert_same_rows
-from tillhouse import ConfigError
-from tillhouse.plans import gold
+from tillhouse import ConfigError, QualityGateError
+from tillhouse.plans import backfill_gold, gold
 from tillhouse.sources.layers import import_layer
 
 
@@ -66,6 +67,34 @@ def test_a_rerun_drops_stale_days_and_leaves_other_dates(spark, lake, session_se
     )
 
 
+def test_run_dates_built_together_keep_their_own_types_and_empty_marts(spark, lake):
+    import_layer(frame(spark, "silver_lines", [line(), line(ingest_date=DAY_3)]), lake, "silver")
+    text_ids = frame(spark, "silver_lines", [line(ingest_date=DAY_2)] * 2)
+    import_layer(text_ids.withColumn("customer_id", F.lit("007")), lake, "silver")
+    gold.run_gold(spark, lake, DAY_3)
+    nothing = frame(spark, "silver_lines", []).drop("ingest_date")
+    nothing.write.parquet(lake.run_path("silver", DAY_3), mode="overwrite")
+
+    counts = gold.run_gold_dates(spark, lake, [DAY_1, DAY_2, DAY_3])
+    assert {day: list(rows.values()) for day, rows in counts.items()} == {
+        DAY_1: [1, 1, 1, 1, 1],
+        DAY_2: [2, 1, 1, 1, 1],
+        DAY_3: [0, 0, 0, 0, 0],
+    }
+    for day, ids in {DAY_1: [7], DAY_2: ["007"], DAY_3: []}.items():
+        stored = gold.read_mart(spark, lake, gold.CUSTOMER_RFM, [day])
+        assert [row.customer_id for row in stored.collect()] == ids
+
+
+def test_a_backfill_publishes_the_passing_dates_of_its_range_and_then_fails(spark, lake):
+    rows = [line(quantity=0), line(ingest_date=DAY_2), line(ingest_date=DAY_3)]
+    import_layer(frame(spark, "silver_lines", rows), lake, "silver")
+    with pytest.raises(QualityGateError, match=str(DAY_1)):
+        backfill_gold(spark, lake, DAY_1, DAY_2)
+    assert [folder.name for folder in Path(lake.layer_path("gold")).iterdir()] == [f"ds={DAY_2}"]
+    assert all(gold.published_dates(spark, lake, mart) == [DAY_2] for mart in gold.MARTS)
+
+
 @pytest.mark.parametrize("run_date", [None, "1 March"])
 def test_gold_needs_a_proper_run_date(spark, lake, run_date):
     with pytest.raises(ConfigError):

@@ -8,9 +8,9 @@ from pathlib import Path
 import pytest
 from pyspark.errors import AnalysisException
 
-from tests.building import DAY_1, frame, line
+from tests.building import DAY_1, DAY_2, frame, line
 from tillhouse import ConfigError, QualityGateError
-from tillhouse.operators.checks import BETWEEN, NOT_NULL
+from tillhouse.functions.expectations import BETWEEN, NOT_NULL
 from tillhouse.plans import run_gold, run_mart_validation, run_validation
 from tillhouse.sources.layers import import_layer
 
@@ -62,6 +62,17 @@ def test_a_missing_folder_is_an_error_but_an_empty_one_passes(spark, lake):
     assert run_validation(spark, lake, DAY_1)["success"]
 
 
+def test_the_strict_suite_stops_repeated_lines_and_an_empty_date(spark, lake):
+    strict = replace(lake, suite_name="silver_strict")
+    import_layer(frame(spark, "silver_lines", [line(), line()]), lake, "silver")
+    assert run_validation(spark, lake, DAY_1)["success"]
+    with pytest.raises(QualityGateError, match="columns_to_be_unique"):
+        run_validation(spark, strict, DAY_1)
+    Path(lake.run_path("silver", DAY_2)).mkdir()
+    with pytest.raises(QualityGateError, match="row_count"):
+        run_validation(spark, strict, DAY_2)
+
+
 def test_a_strict_bound_excludes_itself(spark, lake, tmp_path):
     import_layer(frame(spark, "silver_lines", [line(quantity=3)]), lake, "silver")
     bound = {"column": "Quantity", "max_value": 3}
@@ -75,7 +86,13 @@ def test_a_strict_bound_excludes_itself(spark, lake, tmp_path):
     [
         ("expect_column_values_to_look_fine", {"column": "country"}),
         (NOT_NULL, {"column": "till_no"}),
-        (NOT_NULL, {"column": "country", "mostly": 0.9}),
+        (NOT_NULL, {"column": "country", "mostyl": 0.9}),
+        (NOT_NULL, {"column": "country", "mostly": 90}),
+        (NOT_NULL, {}),
+        (BETWEEN, {"column": "quantity", "min_value": "1"}),
+        ("expect_column_values_to_match_regex", {"column": "country"}),
+        ("expect_compound_columns_to_be_unique", {"column_list": []}),
+        ("expect_column_mean_to_be_between", {"column": "country", "min_value": 0}),
         (BETWEEN, {"column": "country", "min_value": 0}),
         (BETWEEN, {"column": "quantity"}),
     ],

@@ -16,6 +16,7 @@ from tillhouse.errors import ConfigError, QualityGateError
 from tillhouse.plans.chain import FIRST_STAGES
 from tillhouse.plans.compaction import MAX_ROWS_PER_FILE, compact_by_month
 from tillhouse.plans.events import EVENTS
+from tillhouse.session import start_session
 
 # A crash exits with Python's own status 1. Only a crash is worth a retry.
 EXIT_BAD_SETTINGS = 2
@@ -39,14 +40,13 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one job and return the exit status. Events go to standard output as JSON lines."""
     options = vars(_parser().parse_args(argv))
     command, job, spark_ui = (options.pop(name) for name in ("command", "job", "spark_ui"))
-    session = SparkSession.builder.appName(f"tillhouse-{command}")
     printer = logging.StreamHandler(sys.stdout)
     EVENTS.addHandler(printer)
     EVENTS.setLevel(logging.INFO)
     try:
         if "config" in options:
             options["config"] = LakeConfig.from_file(options["config"])
-        job(session.config("spark.ui.enabled", spark_ui).getOrCreate(), **options)
+        job(start_session(f"tillhouse-{command}", {"spark.ui.enabled": spark_ui}), **options)
     except (ConfigError, QualityGateError) as error:
         print(f"tillhouse {command}: {error}", file=sys.stderr)
         return EXIT_BAD_SETTINGS if isinstance(error, ConfigError) else EXIT_CHECKS_FAILED
@@ -106,9 +106,12 @@ def _parser() -> argparse.ArgumentParser:
     chain.add_argument("--resume", action="store_true", help="keep what is already finished")
     _offer(commands.choices["report"], {name: each.build for name, each in plans.REPORTS.items()})
 
-    backfill = add("backfill", plans.backfill_silver, "rebuild silver for a range of run dates")
-    backfill.add_argument("--first", type=_run_date, required=True, help="first run date")
-    backfill.add_argument("--last", type=_run_date, required=True, help="last run date")
+    for backfill in (
+        add("backfill", plans.backfill_silver, "rebuild silver for a range of run dates"),
+        add("backfill-gold", plans.backfill_gold, "validate and publish a range of run dates"),
+    ):
+        backfill.add_argument("--first", type=_run_date, required=True, help="first run date")
+        backfill.add_argument("--last", type=_run_date, required=True, help="last run date")
 
     compact = add("compact", _compact, "copy silver into one folder per month of sale")
     compact.add_argument("--target", required=True, help="a new folder, or an earlier copy")

@@ -1,67 +1,66 @@
 """Declared data checks. A whole suite is one aggregate, so it costs one scan."""
 
 import json
-import operator
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
-from functools import reduce
 from pathlib import Path
-from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructType
 
 from tillhouse.errors import ConfigError
-from tillhouse.schema import lake_name
+from tillhouse.functions.expectations import BETWEEN, EXPECTATIONS, NOT_NULL, Arguments, Expectation
+from tillhouse.schema import exactly, lake_name
 from tillhouse.sources.tables import settings_rows
 
-NOT_NULL = "expect_column_values_to_not_be_null"
-BETWEEN = "expect_column_values_to_be_between"
-
-_ARGUMENTS = {
-    NOT_NULL: {"column"},
-    BETWEEN: {"column", "min_value", "strict_min", "max_value", "strict_max"},
+_ARGUMENT_TYPES = {
+    **dict.fromkeys(["column", "column_A", "column_B", "regex"], (str,)),
+    **dict.fromkeys(["column_list", "value_set"], (list,)),
+    **dict.fromkeys(["min_value", "max_value", "mostly"], (int, float)),
+    **dict.fromkeys(["strict_min", "strict_max", "or_equal"], (bool,)),
 }
 
 
 @dataclass(frozen=True)
 class Check:
-    """One expectation on a column. ``kwargs`` are kept as declared, for the report."""
+    """One declared check. ``kwargs`` are kept as written, for the report.
+
+    ``expectation`` is ``None`` if the declared type is unknown.
+    """
 
     number: int
     expectation_type: str
-    column: str | None
-    kwargs: Mapping[str, Any]
+    kwargs: Arguments
+    expectation: Expectation | None
+    columns: tuple[str | None, ...]
 
     def __str__(self) -> str:
-        return f"{self.expectation_type}({self.column})"
+        return f"{self.expectation_type}({self.subject or ''})"
+
+    @property
+    def subject(self) -> str | None:
+        """The columns as one text; ``None`` for a check of the table as a whole."""
+        return ", ".join(filter(None, self.columns)) or None
 
     def obstacle(self, schema: StructType) -> str | None:
         """Why the check cannot be applied to such a table, or ``None`` if it can."""
-        if self.expectation_type not in _ARGUMENTS:
+        if self.expectation is None:
             return "its type is unknown"
-        if self.column not in schema.names:
-            return "its column is unknown"
-        if self.expectation_type == BETWEEN:
-            if not isinstance(schema[self.column].dataType, NumericType):
-                return "its column is not a number"
-            if self.kwargs.get("min_value") is None and self.kwargs.get("max_value") is None:
-                return "it has no bounds"
+        for name in self.columns:
+            if name not in schema.names:
+                return f"the column {name!r} is unknown"
+            if self.expectation.numeric and not isinstance(schema[name].dataType, NumericType):
+                return f"the column {name!r} is not a number"
+        bounds = self.kwargs.get("min_value"), self.kwargs.get("max_value")
+        if "min_value" in self.expectation.optional and bounds == (None, None):
+            return "it has no bounds"
         return None
 
-    def is_broken(self) -> Column:
-        """Whether a row breaks the check. Null breaks no range; NaN exceeds all numbers."""
-        value = F.col(self.column)
-        if self.expectation_type == NOT_NULL:
-            return value.isNull()
-        breaches = []
-        if (low := self.kwargs.get("min_value")) is not None:
-            breaches.append(value <= low if self.kwargs.get("strict_min") else value < low)
-        if (high := self.kwargs.get("max_value")) is not None:
-            breaches.append(value >= high if self.kwargs.get("strict_max") else value > high)
-        return reduce(operator.or_, breaches)
+    def violations(self) -> Column:
+        values = (F.col(exactly(name)) for name in self.columns)
+        return self.expectation.violations(self.kwargs, *values).cast("bigint")
 
 
 @dataclass(frozen=True)
@@ -77,17 +76,16 @@ class Suite:
                 raise ConfigError(f"suite {self.name!r} cannot apply {check}: {obstacle}")
 
     def violations(self, schema: StructType) -> Column:
-        """Aggregate: an array with each check's breaking rows, null where it is unusable."""
+        """Aggregate: an array with each check's violations, null where it is unusable."""
         counts = [
-            F.lit(None) if check.obstacle(schema) else F.count_if(check.is_broken())
-            for check in self.checks
+            F.lit(None) if check.obstacle(schema) else check.violations() for check in self.checks
         ]
         return F.array(*counts).cast("array<bigint>")
 
     def results(self, violations: Column) -> Column:
         """Label an array of violations: one struct per check, ready for ``inline``."""
         numbers = F.lit([check.number for check in self.checks]).cast("array<bigint>")
-        columns = F.lit([check.column for check in self.checks]).cast("array<string>")
+        columns = F.lit([check.subject for check in self.checks]).cast("array<string>")
         all_passed = F.forall(violations, lambda count: count.eqNullSafe(0))
         return F.transform(
             violations,
@@ -120,7 +118,10 @@ class Suite:
 
 
 def check_runs(lines: DataFrame, suites: Sequence[Suite]) -> DataFrame:
-    """One row per run date, suite and check, from a single aggregate. Works on streams too."""
+    """One row per run date, suite and check, from a single aggregate.
+
+    Works on streams too, except for checks that count distinct values.
+    """
     suites = suites or [Suite("none")]
     names = [f"suite_{number}" for number in range(len(suites))]
     counted = lines.groupBy("ingest_date").agg(
@@ -132,29 +133,57 @@ def check_runs(lines: DataFrame, suites: Sequence[Suite]) -> DataFrame:
 
 
 def load_suite(path: Path) -> Suite:
-    """Read ``<suite name>.json``. An unknown check type or argument is an error."""
-    try:
-        entries = json.loads(path.read_text(encoding="utf-8"))["expectations"]
-        declared = [(entry["expectation_type"], dict(entry["kwargs"])) for entry in entries]
-    except (OSError, ValueError, KeyError, TypeError) as error:
-        raise ConfigError(f"cannot read suite {path}: {error!r}") from error
-    checks = []
-    for number, (kind, kwargs) in enumerate(declared, start=1):
-        if kind not in _ARGUMENTS:
-            raise ConfigError(f"check {number} of {path} has the unknown type {kind!r}")
-        if unknown := sorted(kwargs.keys() - _ARGUMENTS[kind]):
-            raise ConfigError(f"check {number} of {path} has unknown arguments {unknown}")
-        checks.append(Check(number, kind, lake_name(kwargs.get("column")), kwargs))
-    return Suite(path.stem, tuple(checks))
+    """Read ``<suite name>.json``. An unknown check type or argument is an error.
+
+    A suite that ``extends`` another in its folder starts with that one's checks.
+    """
+    declared = enumerate(_declarations(path), start=1)
+    return Suite(path.stem, tuple(_check(path, number, *each) for number, each in declared))
 
 
 def suites_from_table(quality_suites: DataFrame) -> dict[str, Suite]:
-    """The suites of a table with one row per check. Unusable checks are kept, to be reported."""
+    """The suites of a table with one row per not-null or range check.
+
+    Unusable checks are kept, to be reported.
+    """
+    known = {kind: EXPECTATIONS[kind] for kind in (NOT_NULL, BETWEEN)}
     checks: dict[str, dict[int, Check]] = {}
     for row in sorted(settings_rows(quality_suites), key=lambda row: row.check_no):
         fields = row.kwargs.asDict() if row.kwargs else {}
         fields = {"column": fields.pop("col_name", None), **fields}
         kwargs = {name: value for name, value in fields.items() if value is not None}
-        check = Check(row.check_no, row.expectation_type, fields["column"], kwargs)
+        kind = row.expectation_type
+        check = Check(row.check_no, kind, kwargs, known.get(kind), (fields["column"],))
         checks.setdefault(row.suite_name, {})[row.check_no] = check
     return {name: Suite(name, tuple(numbered.values())) for name, numbered in checks.items()}
+
+
+def _declarations(path: Path, extending: tuple[Path, ...] = ()) -> list[tuple[str, dict]]:
+    if path in extending:
+        raise ConfigError(f"suite {path} extends itself")
+    try:
+        document = json.loads(path.read_text(encoding="utf-8"))
+        entries = document["expectations"]
+        own = [(entry["expectation_type"], dict(entry["kwargs"])) for entry in entries]
+    except (OSError, ValueError, KeyError, TypeError) as error:
+        raise ConfigError(f"cannot read suite {path}: {error!r}") from error
+    if base := document.get("extends"):
+        return _declarations(path.with_stem(base), (*extending, path)) + own
+    return own
+
+
+def _check(path: Path, number: int, kind: str, kwargs: dict) -> Check:
+    place = f"check {number} of {path}"
+    if (expectation := EXPECTATIONS.get(kind)) is None:
+        raise ConfigError(f"{place} has the unknown type {kind!r}")
+    given = {name: value for name, value in kwargs.items() if value not in (None, [])}
+    needed = {*expectation.columns, *expectation.required}
+    if unknown := sorted(kwargs.keys() - needed - set(expectation.optional)):
+        raise ConfigError(f"{place} has unknown arguments {unknown}")
+    if missing := sorted(needed - given.keys()):
+        raise ConfigError(f"{place} lacks the arguments {missing}")
+    for name, value in given.items():
+        if type(value) not in _ARGUMENT_TYPES[name] or (name == "mostly" and not 0 <= value <= 1):
+            raise ConfigError(f"{place} cannot take {value!r} as {name}")
+    named = kwargs.get("column_list") or [kwargs[argument] for argument in expectation.columns]
+    return Check(number, kind, kwargs, expectation, tuple(map(lake_name, named)))

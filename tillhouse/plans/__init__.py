@@ -1,8 +1,8 @@
 """The jobs that store something: bronze, silver, validation, gold and their upkeep."""
 
 from tillhouse.plans.bronze import run_bronze
-from tillhouse.plans.chain import run_chain, run_chains
-from tillhouse.plans.gold import MARTS, build_marts, read_mart, rebuild_mart, run_gold
+from tillhouse.plans.chain import backfill_gold, run_chain, run_chains
+from tillhouse.plans.gold import MARTS, build_marts, publish_marts, read_mart, run_gold
 from tillhouse.plans.history import run_history
 from tillhouse.plans.reporting import REPORTS, run_report
 from tillhouse.plans.silver import backfill_silver, read_silver, run_quarantine, run_silver
@@ -11,11 +11,12 @@ from tillhouse.plans.validation import run_mart_validation, run_validation
 __all__ = [
     "MARTS",
     "REPORTS",
+    "backfill_gold",
     "backfill_silver",
     "build_marts",
+    "publish_marts",
     "read_mart",
     "read_silver",
-    "rebuild_mart",
     "run_bronze",
     "run_chain",
     "run_chains",

@@ -9,10 +9,11 @@ from tillhouse.config import LakeConfig, RunDate, parse_run_date
 from tillhouse.errors import ConfigError, QualityGateError
 from tillhouse.operators.parallel import in_parallel
 from tillhouse.plans.bronze import run_bronze
-from tillhouse.plans.gold import MARTS, Mart, run_gold
+from tillhouse.plans.gold import MARTS, Mart, run_gold, run_gold_dates
 from tillhouse.plans.silver import run_silver
 from tillhouse.plans.validation import run_validation
 from tillhouse.sources.folders import committed_at
+from tillhouse.sources.layers import run_dates_between
 from tillhouse.sources.reports import read_reports
 
 # Gold is not among them: the chain never publishes without passing the gate.
@@ -79,6 +80,26 @@ def run_chains(
     return [blocked for blocked in outcomes if blocked is not None]
 
 
+def backfill_gold(spark: SparkSession, config: LakeConfig, first: RunDate, last: RunDate) -> None:
+    """Validate and publish every silver run date from ``first`` to ``last``.
+
+    If any fails validation, the earliest failure is raised once the others are published.
+    """
+    dates = run_dates_between(spark, config, "silver", first, last)
+    if blocked := publish_passing(spark, config, dates):
+        raise blocked[0]
+
+
+def publish_passing(
+    spark: SparkSession, config: LakeConfig, run_dates: Sequence[date]
+) -> list[QualityGateError]:
+    """Validate the run dates, build the marts of those that pass together; return the failures."""
+    blocked = run_chains(spark, config, run_dates, first_stage="validation", marts=())
+    failing = {failure.run_date for failure in blocked}
+    run_gold_dates(spark, config, [day for day in run_dates if day not in failing])
+    return blocked
+
+
 def _is_current(spark: SparkSession, output: str, source: str | None) -> bool:
     written = committed_at(spark, output)
     source_written = committed_at(spark, source) if source else None

@@ -18,7 +18,7 @@ from tillhouse.operators.checks import suites_from_table
 from tillhouse.operators.cleaning import standardize
 from tillhouse.operators.parallel import in_parallel
 from tillhouse.plans import bronze, gold, history, silver, validation
-from tillhouse.plans.chain import run_chains
+from tillhouse.plans.chain import publish_passing, run_chains
 from tillhouse.plans.compaction import compact_by_month
 from tillhouse.schema import LINE_COLUMNS, TEXT_SCHEMA
 from tillhouse.sources import layers
@@ -166,14 +166,10 @@ def gold_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An account of the gold job: rows read, and rows and money stored in each mart."""
     config = scratch_lake(spark)
     dates = layers.import_layer(read_table(spark, data_dir, "silver_lines"), config, "silver")
-    counts = in_parallel(spark, partial(gold.run_gold, spark, config), dates, config.parallel_runs)
+    counts = gold.run_gold_dates(spark, config, dates)
     runs = small_table(
         spark,
-        [
-            (ds, mart.name, count["silver"])
-            for ds, count in zip(dates, counts, strict=True)
-            for mart in gold.MARTS
-        ],
+        [(ds, mart.name, counts[ds]["silver"]) for ds in dates for mart in gold.MARTS],
         "ds date, mart string, silver_rows bigint",
     )
     amounts = [
@@ -209,7 +205,7 @@ def gated_gold_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per silver run date, its stored verdict and what reached gold behind the gate."""
     config = scratch_lake(spark)
     dates = layers.import_layer(read_table(spark, data_dir, "silver_lines"), config, "silver")
-    run_chains(spark, config, dates, first_stage="validation")
+    publish_passing(spark, config, dates)
     verdicts = validation.stored_reports(spark, config).select(
         F.col("ingest_date").alias("ds"),
         F.size(F.array_remove("results.success", True)).alias("failed_checks"),
@@ -249,8 +245,8 @@ def _silver_from(spark: SparkSession, lines: DataFrame) -> DataFrame:
 
 
 def _stored_mart(spark: SparkSession, data_dir: str, mart: gold.Mart) -> DataFrame:
-    config = scratch_lake(spark)
-    gold.rebuild_mart(read_table(spark, data_dir, "silver_lines"), config, mart)
+    config, lines = scratch_lake(spark), read_table(spark, data_dir, "silver_lines")
+    gold.publish_marts(lines, config, run_dates(lines), [mart])
     return gold.read_mart(spark, config, mart)
 
 

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.config import LakeConfig, RunDate, parse_run_date
-from tillhouse.errors import ConfigError
 from tillhouse.operators import cleaning
 from tillhouse.operators.parallel import in_parallel
 from tillhouse.plans.events import log_event
@@ -56,10 +55,7 @@ def backfill_silver(
     Bronze types drift between run dates. Customer ids are therefore stored as text, which
     leaves all the folders with one schema.
     """
-    first, last = parse_run_date(first), parse_run_date(last)
-    if first > last:
-        raise ConfigError(f"the first run date {first} is after the last, {last}")
-    due = [day for day in layers.stored_run_dates(spark, config, "bronze") if first <= day <= last]
+    due = layers.run_dates_between(spark, config, "bronze", first, last)
     run_silver_dates(spark, replace(config, customer_id_as_text=True), due)
     return due
 

@@ -3,6 +3,7 @@
 from collections.abc import Mapping, Sequence
 from datetime import date
 from functools import reduce
+from itertools import compress
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from tillhouse.config import LakeConfig, RunDate, parse_run_date
 from tillhouse.errors import QualityGateError
 from tillhouse.operators.checks import Suite, load_suite
+from tillhouse.operators.parallel import in_parallel
 from tillhouse.plans.events import log_event
 from tillhouse.plans.gold import MARTS, read_mart
 from tillhouse.sources.layers import read_silver_run, stored_run_dates
@@ -21,21 +23,11 @@ from tillhouse.sources.tables import small_table
 def run_validation(
     spark: SparkSession, config: LakeConfig, run_date: RunDate | None = None
 ) -> dict:
-    """Check a silver run date and store its report; raise ``QualityGateError`` if it fails."""
-    run_date = parse_run_date(run_date)
-    report = store_validation_report(spark, config, run_date)
-    if not report["success"]:
-        failed = [
-            f"{result['expectation_type']}({result['kwargs']['column']})"
-            for result in report["results"]
-            if not result["success"]
-        ]
-        raise QualityGateError(run_date, failed, config.report_path(run_date))
-    return report
-
+    """Check a silver run date in one scan and replace its report.
 
-def store_validation_report(spark: SparkSession, config: LakeConfig, run_date: date) -> dict:
-    """Apply the configured suite in one scan and replace the report. No rows is a pass."""
+    Raises ``QualityGateError`` if a check fails. No rows is a pass, unless the suite asks for some.
+    """
+    run_date = parse_run_date(run_date)
     suite = load_suite(config.suite_path(config.suite_name))
     silver = read_silver_run(spark, config, run_date)
     suite.require_usable(silver.schema)
@@ -45,6 +37,8 @@ def store_validation_report(spark: SparkSession, config: LakeConfig, run_date: d
     write_report(spark, report, path)
     log_event("quality", "run_checks", run_date, rows=rows, violations=violations)
     log_event("quality", "write_report", run_date, path=path, success=report["success"])
+    if not report["success"]:
+        raise QualityGateError(run_date, list(map(str, compress(suite.checks, violations))), path)
     return report
 
 
@@ -75,8 +69,8 @@ def check_marts(
 ) -> DataFrame:
     """Store a report per run date and mart suite, and return one row per check.
 
-    Each mart is aggregated once for all run dates. A run date without mart rows passes every
-    usable check; a check that cannot be applied fails.
+    Each mart is aggregated once for all run dates. A run date without mart rows is judged as an
+    empty table; a check that cannot be applied fails.
     """
     calendar = small_table(spark, [(run_date,) for run_date in run_dates], "ds date")
     applied = {name: suites.get(name, Suite(name)) for name in map(config.mart_suite, marts)}
@@ -87,7 +81,7 @@ def check_marts(
         counted = rows.groupBy("ds").agg(
             F.count("*").alias("mart_rows"), suite.violations(columns).alias("violations")
         )
-        without_rows = [None if each.obstacle(columns) else 0 for each in suite.checks]
+        [without_rows] = rows.limit(0).agg(suite.violations(columns)).first()
         violations = F.coalesce("violations", F.lit(without_rows).cast("array<bigint>"))
         return calendar.join(counted, "ds", "left").select(
             "ds",
@@ -96,7 +90,8 @@ def check_marts(
             suite.results(violations).alias("results"),
         )
 
-    checked = materialize(reduce(DataFrame.unionByName, map(check, marts)), "mart-checks")
+    per_mart = in_parallel(spark, check, marts)
+    checked = materialize(reduce(DataFrame.unionByName, per_mart), "mart-checks")
     dataset = config.dataset_name("quality")
     reports = [
         applied[row.suite].report(dataset, row.ds, row.violations)

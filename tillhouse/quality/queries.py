@@ -3,12 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.checks import check_runs, suites_from_table
+from tillhouse.config import BUNDLED_SUITES
+from tillhouse.operators.checks import check_runs, load_suite, suites_from_table
 from tillhouse.quality import completeness, deliveries, operations, repairs, rules
 from tillhouse.sources.layers import replace_runs
 from tillhouse.sources.scratch import scratch_path
 from tillhouse.sources.tables import read_table, run_dates
 
+_OUTCOME = ("row_count", "violations", "success", "suite_success")
+
 
 def csv_line_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Header and line structure of each CSV file. Malformed lines are stored by run date."""
@@ -74,8 +77,14 @@ def validate_by_suites(spark: SparkSession, data_dir: str) -> DataFrame:
     declared = read_table(spark, data_dir, "quality_suites")
     suites = suites_from_table(declared.where(F.col("suite_name").startswith("silver")))
     results = check_runs(read_table(spark, data_dir, "silver_lines"), list(suites.values()))
-    outcome = ["row_count", "violations", "success", "suite_success"]
-    return results.select("ingest_date", "suite_name", "check_no", *outcome)
+    return results.select("ingest_date", "suite_name", "check_no", *_OUTCOME)
+
+
+def validate_silver_strict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Violations of the strict suite, which also sees repeated lines and implausible values."""
+    suite = load_suite(BUNDLED_SUITES / "silver_strict.json")
+    results = check_runs(read_table(spark, data_dir, "silver_lines"), [suite])
+    return results.select("ingest_date", "check_no", "col_name", *_OUTCOME)
 
 
 def run_log_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Layers of the lake: Parquet with one folder per run date, which a rerun replaces."""
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from datetime import date
 
 from pyspark.errors import AnalysisException
@@ -8,7 +8,9 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSe
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.config import LakeConfig, parse_run_date, run_column
+from tillhouse.config import LakeConfig, RunDate, parse_run_date, run_column
+from tillhouse.errors import ConfigError
+from tillhouse.operators.parallel import in_parallel
 from tillhouse.schema import SILVER_SCHEMA, TEXT_SCHEMA, exactly, with_lake_names
 from tillhouse.sources.folders import partition_values, subfolders
 
@@ -66,16 +68,25 @@ def stored_run_dates(spark: SparkSession, config: LakeConfig, layer: str) -> lis
     return [parse_run_date(value) for value in values]
 
 
+def run_dates_between(
+    spark: SparkSession, config: LakeConfig, layer: str, first: RunDate, last: RunDate
+) -> list[date]:
+    first, last = parse_run_date(first), parse_run_date(last)
+    if first > last:
+        raise ConfigError(f"the first run date {first} is after the last, {last}")
+    return [day for day in stored_run_dates(spark, config, layer) if first <= day <= last]
+
+
 def read_deliveries(spark: SparkSession, config: LakeConfig, *run_dates: date) -> list[DataFrame]:
     """The bronze rows of the run dates, as one scan for each schema that occurs among them.
 
     A run date's folder holds one delivery, or a subfolder for each of several.
     """
-    alike: dict[StructType, list[str]] = {}
+    deliveries = []
     for run_date in run_dates:
         path = config.run_path("bronze", run_date)
-        for folder in [f"{path}/{name}" for name in subfolders(spark, path)] or [path]:
-            alike.setdefault(_scan(spark, folder, TEXT_SCHEMA).schema, []).append(folder)
+        deliveries += [f"{path}/{name}" for name in subfolders(spark, path)] or [path]
+    alike = _by_schema(spark, config, deliveries, TEXT_SCHEMA)
     run_date = F.lit(*run_dates) if len(run_dates) == 1 else date_in_path("ingest_date")
     scans = (spark.read.schema(schema).parquet(*folders) for schema, folders in alike.items())
     return [with_lake_names(scan.withColumn("ingest_date", run_date)) for scan in scans]
@@ -87,6 +98,20 @@ def read_silver_run(spark: SparkSession, config: LakeConfig, run_date: date) ->
     return with_lake_names(stored).withColumn("ingest_date", F.lit(run_date))
 
 
+def read_silver_runs(
+    spark: SparkSession, config: LakeConfig, run_dates: Iterable[date]
+) -> list[tuple[list[date], DataFrame]]:
+    """Run dates of silver, as one scan for each schema among them, beside the dates it covers."""
+    folders = {config.run_path("silver", run_date): run_date for run_date in run_dates}
+    scans = []
+    for stored, alike in _by_schema(spark, config, folders, SILVER_SCHEMA).items():
+        schema = StructType([field for field in stored if field.name != "ingest_date"])
+        schema.add("ingest_date", "date")
+        lines = read_folders(spark, config.layer_path("silver"), alike, schema)
+        scans.append(([folders[folder] for folder in alike], with_lake_names(lines)))
+    return scans
+
+
 def read_partitions(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """All partition folders under ``path`` as one table in the column order of ``schema``."""
     if isinstance(schema, str):
@@ -109,6 +134,18 @@ def date_in_path(name: str) -> Column:
     return F.regexp_extract("_metadata.file_path", f".*/{name}=([^/]+)/", 1).try_cast("date")
 
 
+def _by_schema(
+    spark: SparkSession, config: LakeConfig, folders: Collection[str], empty_schema: str
+) -> dict[StructType, list[str]]:
+    schemas = in_parallel(
+        spark, lambda path: _scan(spark, path, empty_schema).schema, folders, config.parallel_runs
+    )
+    alike: dict[StructType, list[str]] = {}
+    for folder, schema in zip(folders, schemas, strict=True):
+        alike.setdefault(schema, []).append(folder)
+    return alike
+
+
 def _scan(spark: SparkSession, path: str, empty_schema: str) -> DataFrame:
     try:
         return spark.read.parquet(path)
