@@ -172,7 +172,7 @@ def _job_logs(random: Random) -> list[dict]:
                     "attempt_id": attempt,
                     "line_no": number,
                     "dataset": random.choice(["shop", "Shop"]),
-                    "logged_at": datetime(2025, 1, 2),
+                    "logged_at": datetime(2025, 3, 9, 1) + timedelta(seconds=number**2 * 60.25),
                     "log_text": _garbled(random, event) if random.random() < 0.95 else None,
                 }
             )

@@ -7,8 +7,16 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.money import line_value, revenue, round_to_cents
 from tillhouse.functions.ordering import most_frequent
+from tillhouse.operators.joins import Lookup
 from tillhouse.operators.running import latest_before
 from tillhouse.operators.sales import customer_sales, sales
+from tillhouse.sources.scratch import materialize
+
+# A booking is one customer's part of an invoice, and its content is its set of distinct lines.
+_BOOKING = ("customer_id", "invoice_no")
+_CONTENT = ("stock_code", "quantity", "unit_price")
+_ORDER = ("booked_at", "invoice_no")
+_PRINTS = ("print_1", "print_2")
 
 
 def invoice_totals(silver: DataFrame) -> DataFrame:
@@ -47,25 +55,9 @@ def rebooked(silver: DataFrame, within: timedelta = timedelta(minutes=10)) -> Da
     Contents are compared by their size and a 128-bit fingerprint, which is combined from the
     distinct lines in any order.
     """
-    content = ("stock_code", "quantity", "unit_price")
-    fingerprint = [
-        F.bit_xor(F.xxhash64(F.lit(seed), *content)).alias(f"print_{seed}") for seed in (1, 2)
-    ]
-    bookings = (
-        customer_sales(silver)
-        .groupBy("customer_id", "invoice_no", *content)
-        .agg(F.min("invoice_date").alias("booked_at"))
-        .groupBy("customer_id", "invoice_no")
-        .agg(
-            F.min("booked_at").alias("booked_at"),
-            F.count("*").alias("lines"),
-            revenue().alias("amount"),
-            *fingerprint,
-        )
-    )
-    order = ["booked_at", "invoice_no"]
-    same_content = ["customer_id", "lines", "print_1", "print_2"]
-    chained = latest_before(bookings, same_content, order, F.struct(*order), "previous")
+    bookings = _bookings(_booked_lines(silver))
+    same_content = ["customer_id", "lines", *_PRINTS]
+    chained = latest_before(bookings, same_content, _ORDER, F.struct(*_ORDER), "previous")
     return chained.where(F.col("booked_at") <= F.col("previous.booked_at") + within).select(
         "customer_id",
         "invoice_no",
@@ -74,3 +66,60 @@ def rebooked(silver: DataFrame, within: timedelta = timedelta(minutes=10)) -> Da
         "lines",
         "amount",
     )
+
+
+def amended(
+    silver: DataFrame, within: timedelta = timedelta(days=1), min_shared_lines: int = 3
+) -> DataFrame:
+    """Bookings that repeat a recent one of the customer with a line added, removed or replaced.
+
+    The earlier booking was probably corrected without being cancelled. Each booking is listed
+    under the fingerprint of its content and under that of its content less each line. Bookings
+    at most one line apart share one of these, so none is compared with all the others. A booking
+    whose latest such neighbour has the very same content is left to ``rebooked``.
+    """
+    lines = materialize(_booked_lines(silver), "booked-lines")
+    size, previous = F.col("lines"), F.col("previous")
+    bookings = Lookup(_bookings(lines).where(size >= min_shared_lines), *_BOOKING)
+    each_line = bookings.join(lines.select(*_BOOKING, F.struct(*_PRINTS).alias("line")))
+    rest = [F.col(name).bitwiseXOR(F.col("line")[name]).alias(name) for name in _PRINTS]
+    listed = bookings.table.withColumn("shared", F.struct(*_PRINTS)).unionByName(
+        each_line.where(size > min_shared_lines).withColumn("shared", F.struct(*rest)).drop("line")
+    )
+    booking = F.struct(*_ORDER, "lines", "amount", *_PRINTS)
+    change = (
+        F.when(size > previous["lines"], "added")
+        .when(size < previous["lines"], "removed")
+        .otherwise("replaced")
+    )
+    return (
+        latest_before(listed, ["customer_id", "shared"], _ORDER, booking, "previous")
+        .where(F.col("booked_at") <= previous["booked_at"] + within)
+        .groupBy(bookings.table.columns)
+        .agg(F.max(previous).alias("previous"))
+        .where(F.array(*_PRINTS) != F.array(*(previous[name] for name in _PRINTS)))
+        .select(
+            *_BOOKING,
+            "booked_at",
+            previous["invoice_no"].alias("previous_invoice_no"),
+            change.alias("line_change"),
+            "amount",
+            previous["amount"].alias("previous_amount"),
+        )
+    )
+
+
+def _booked_lines(silver: DataFrame) -> DataFrame:
+    """The distinct lines of each booking, each with a 128-bit fingerprint in two halves."""
+    prints = {name: F.xxhash64(F.lit(seed), *_CONTENT) for seed, name in enumerate(_PRINTS)}
+    lines = customer_sales(silver).groupBy(*_BOOKING, *_CONTENT)
+    return lines.agg(F.min("invoice_date").alias("booked_at")).withColumns(prints)
+
+
+def _bookings(booked_lines: DataFrame) -> DataFrame:
+    return booked_lines.groupBy(*_BOOKING).agg(
+        F.min("booked_at").alias("booked_at"),
+        F.count("*").alias("lines"),
+        revenue().alias("amount"),
+        *(F.bit_xor(name).alias(name) for name in _PRINTS),
+    )

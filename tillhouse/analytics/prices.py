@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import sale_day
+from tillhouse.functions.dates import sale_day, sale_month
+from tillhouse.functions.money import round_to_cents
 from tillhouse.operators.joins import Lookup
 from tillhouse.operators.periods import steady_periods
 from tillhouse.operators.running import lower_medians
@@ -37,6 +38,34 @@ def price_outliers(silver: DataFrame, factor: float = 8.0, min_sales: int = 20)
     )
 
 
+def discount_costs(silver: DataFrame) -> DataFrame:
+    """What each product gave away in each month by selling below its list price.
+
+    The list price is the month's commonest one, ties to the highest. A price under half of it is
+    taken for a typing error and not for a discount.
+    """
+    price, list_price, units = F.col("unit_price"), F.col("list_price"), F.col("units")
+    product_month = ("stock_code", "sale_month")
+    histogram = materialize(
+        _paid_sales(silver)
+        .groupBy("stock_code", sale_month().alias("sale_month"), "unit_price")
+        .agg(F.count("*").alias("lines"), F.sum("quantity").alias("units")),
+        "monthly-prices",
+    )
+    commonest = F.max(F.struct("lines", "unit_price"))["unit_price"].alias("list_price")
+    discounted = F.when((price < list_price) & (price >= list_price / 2), units).otherwise(0)
+    return (
+        Lookup(histogram.groupBy(*product_month).agg(commonest), *product_month)
+        .join(histogram)
+        .groupBy(*product_month, "list_price")
+        .agg(
+            F.sum(units).alias("units"),
+            F.sum(discounted).alias("discounted_units"),
+            round_to_cents(F.sum(discounted * (list_price - price))).alias("given_away"),
+        )
+    )
+
+
 def elasticities(silver: DataFrame, min_sales: int = 30, min_prices: int = 3) -> DataFrame:
     """Per product, the least-squares line of ln(quantity) on ln(price).
 

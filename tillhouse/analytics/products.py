@@ -1,4 +1,4 @@
-"""The product range: rankings, preferred names, recoded articles and gaps in sales."""
+"""The product range: rankings, preferred names, recoded articles and patterns of demand."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,6 +13,10 @@ from tillhouse.operators.running import running_totals
 from tillhouse.operators.sales import sales
 from tillhouse.sources.scratch import materialize
 
+# The usual limits between patterns of demand (Syntetos, Boylan and Croston, 2005).
+SPARSE_FROM_INTERVAL = 1.32
+UNEVEN_FROM_VARIATION = 0.49
+
 
 def bestsellers(silver: DataFrame, top: int = 10) -> DataFrame:
     """Each country's ``top`` products per month, with their share and last month's position."""
@@ -157,6 +161,39 @@ def sales_gaps(silver: DataFrame, min_expected: float = 10.0) -> DataFrame:
     )
 
 
+def demand_patterns(silver: DataFrame) -> DataFrame:
+    """Whether each product's weekly demand is smooth, erratic, intermittent or lumpy.
+
+    ``interval_weeks`` is the mean time between the weeks in which it sold, and ``variation`` the
+    squared coefficient of variation of their units. Only smooth demand suits a plain forecast;
+    the rest needs a buffer in stock. A product sold in a single week is ``one_off``.
+    """
+    week, units, weeks = F.col("week"), F.col("units"), F.count("*")
+    weekly = sales(silver).groupBy("stock_code", F.trunc(sale_day(), "week").alias("week"))
+    sparse = F.col("interval_weeks") >= SPARSE_FROM_INTERVAL
+    uneven = F.col("variation") >= UNEVEN_FROM_VARIATION
+    pattern = (
+        F.when(F.col("sale_weeks") == 1, "one_off")
+        .when(sparse & uneven, "lumpy")
+        .when(sparse, "intermittent")
+        .when(uneven, "erratic")
+        .otherwise("smooth")
+    )
+    interval = F.try_divide(F.datediff(F.max(week), F.min(week)), 7 * (weeks - 1))
+    squared_total = F.sum(units) * F.sum(units)
+    return (
+        weekly.agg(F.sum("quantity").cast("double").alias("units"))
+        .groupBy("stock_code")
+        .agg(
+            weeks.alias("sale_weeks"),
+            F.avg(units).alias("mean_units"),
+            interval.alias("interval_weeks"),
+            ((weeks * F.sum(units * units) - squared_total) / squared_total).alias("variation"),
+        )
+        .withColumn("pattern", pattern)
+    )
+
+
 def _ranked_by_revenue(sold: DataFrame, *by: str) -> DataFrame:
     """Products numbered by falling revenue in each group, with running sums in exact cents."""
     products = sold.groupBy(*by, "stock_code").agg(revenue().alias("revenue"))

@@ -27,6 +27,11 @@ def rebooked_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     return invoices.rebooked(read_table(spark, data_dir, "silver_lines"))
 
 
+def amended_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders booked again within a day with one line added, removed or replaced."""
+    return invoices.amended(read_table(spark, data_dir, "silver_lines"))
+
+
 def revenue_by_month_and_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, orders and customers by month and country, with totals and growth."""
     return revenue.monthly_report(read_table(spark, data_dir, "silver_lines"))
@@ -82,6 +87,16 @@ def product_sales_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.sales_gaps(read_table(spark, data_dir, "silver_lines"))
 
 
+def product_demand_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each product's weekly demand is smooth, erratic, intermittent or lumpy."""
+    return products.demand_patterns(read_table(spark, data_dir, "silver_lines"))
+
+
+def product_discount_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The revenue that each product gave away each month by selling below its list price."""
+    return prices.discount_costs(read_table(spark, data_dir, "silver_lines"))
+
+
 def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods in which each price of each product held."""
     return prices.price_periods(read_table(spark, data_dir, "silver_lines"))
@@ -107,6 +122,11 @@ def returns_matched_to_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return returns.match_returns(read_table(spark, data_dir, "bronze_typed"))
 
 
+def returns_allocated_to_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The units given back of each sale line, with returns set against the oldest purchases."""
+    return returns.allocate_returns(read_table(spark, data_dir, "bronze_typed"))
+
+
 def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every known customer scored from 1 to 5 on recency, frequency and monetary value."""
     return customers.rfm_scores(read_table(spark, data_dir, "silver_lines"))

@@ -6,9 +6,12 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import sale_day
 from tillhouse.functions.money import is_finite, line_value, round_to_cents
 from tillhouse.operators.joins import Lookup
-from tillhouse.operators.running import latest_before
+from tillhouse.operators.running import latest_before, running_totals
 from tillhouse.operators.sales import is_return, is_sale, sales_and_returns
 from tillhouse.schema import LINE_KEY
+from tillhouse.sources.scratch import materialize
+
+_BUYER = ("customer_id", "stock_code")
 
 
 def net_revenue(typed_bronze: DataFrame) -> DataFrame:
@@ -42,22 +45,15 @@ def match_returns(typed_bronze: DataFrame) -> DataFrame:
     sale before it. No return is ever paired with all earlier sales, and sales of products that
     the customer never returned are dropped first.
     """
-    buyer = ["customer_id", "stock_code"]
-    lines = sales_and_returns(typed_bronze).select(*LINE_KEY)
-    returns = lines.where(is_return())
-    returned = Lookup(returns.select(buyer).dropna().distinct(), *buyer)
-    purchases = (
-        returned.join(lines.where(is_sale() & F.isnotnull("customer_id")), "left_semi")
-        .groupBy(*buyer, "invoice_date")
-        .agg(F.min("invoice_no").alias("invoice_no"))
-    )
+    returns, sold = _returns_and_their_sales(typed_bronze)
+    purchases = sold.groupBy(*_BUYER, "invoice_date").agg(F.min("invoice_no").alias("invoice_no"))
     timeline = returns.distinct().unionByName(purchases, allowMissingColumns=True)
     # Purchases have no quantity here, and nulls sort first: one at the same instant matches.
     order = ["invoice_date", "quantity", "invoice_no", "unit_price"]
     purchase = F.when(F.isnull("quantity"), F.struct("invoice_date", "invoice_no"))
     sold_at = F.col("sale.invoice_date")
     return (
-        latest_before(timeline, buyer, order, purchase, "sale")
+        latest_before(timeline, _BUYER, order, purchase, "sale")
         .where(F.isnotnull("quantity"))
         .select(
             *LINE_KEY,
@@ -66,3 +62,37 @@ def match_returns(typed_bronze: DataFrame) -> DataFrame:
             F.datediff(sale_day(), sold_at.cast("date")).alias("days_kept"),
         )
     )
+
+
+def allocate_returns(typed_bronze: DataFrame) -> DataFrame:
+    """The sale lines that were given back in part or in full, oldest purchase first.
+
+    This restates revenue in the period of the sale. A return takes only units that the customer
+    held at its time, and the units refused that way add up to the deepest fall of the running
+    balance below zero. All others come off the front of the purchases, so running totals do
+    the work of a queue and no return is paired with a sale.
+    """
+    returns, sold = _returns_and_their_sales(typed_bronze)
+    timeline = returns.where(F.isnotnull("customer_id")).unionByName(sold).distinct()
+    units, zero = F.col("quantity").cast("bigint"), F.lit(0)
+    order = ["invoice_date", F.desc("quantity"), "invoice_no", "unit_price"]
+    weights = {"sold": F.greatest(units, zero), "back": F.greatest(-units, zero)}
+    running = materialize(running_totals(timeline, _BUYER, order, **weights), "held-units")
+    lowest_balance = F.least(F.min(F.col("sold_before") - F.col("back_before") + units), zero)
+    accepted = running.groupBy(*_BUYER).agg((F.max("back_total") + lowest_balance).alias("taken"))
+    given_back = F.least(units, F.col("taken") - F.col("sold_before"))
+    return (
+        Lookup(accepted, *_BUYER)
+        .join(running.where(is_sale()))
+        .select(*LINE_KEY, given_back.alias("units_returned"))
+        .where(F.col("units_returned") > 0)
+        .withColumn("net_value", (units - F.col("units_returned")) * F.col("unit_price"))
+    )
+
+
+def _returns_and_their_sales(typed_bronze: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """All returns, and the sales of a product to a known customer who has ever returned it."""
+    lines = sales_and_returns(typed_bronze).select(*LINE_KEY)
+    returns = lines.where(is_return())
+    returned = Lookup(returns.select(*_BUYER).dropna().distinct(), *_BUYER)
+    return returns, returned.join(lines.where(is_sale() & F.isnotnull("customer_id")), "left_semi")

@@ -24,6 +24,10 @@ def is_blank(line: Column) -> Column:
     return matches(line, r"\s*+")
 
 
+def ends_inside_quotes(line: Column) -> Column:
+    return matches(line, rf"(?:{_FIELD},)*+{_OPEN_QUOTED}")
+
+
 def parseable(line: Column) -> Column:
     """The same record in a form that Spark's CSV parser reads as the dialect says.
 
@@ -32,7 +36,7 @@ def parseable(line: Column) -> Column:
     """
     record = without_line_end(line)
     ends_in_quote = line.endswith('"') | line.endswith('"\r')
-    left_open = ends_in_quote & matches(record, rf"(?:{_FIELD},)*+{_OPEN_QUOTED}")
+    left_open = ends_in_quote & ends_inside_quotes(record)
     return F.when(left_open, F.concat(record, F.lit('"'))).otherwise(record)
 
 

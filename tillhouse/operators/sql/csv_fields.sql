@@ -1,18 +1,5 @@
--- A comma is put before the line, so that every field is a comma and what follows it.
 WITH records AS (
     SELECT file_name, line_no, ingest_date, regexp_replace(line_text, '\r$', '') AS line
     FROM csv_lines WHERE line_no <> 1 AND NOT regexp_full_match(line_text, '\s*')
-), split AS (
-    SELECT *, list_transform(
-        regexp_extract_all(',' || line, ',("(?:[^"]|"")*"?|[^,]*)', 1),
-        lambda field: nullif(
-            CASE WHEN starts_with(field, '"')
-                THEN replace(regexp_extract(field, '^"((?:[^"]|"")*)', 1), '""', '"')
-                ELSE field
-            END, '')) AS fields
-    FROM records
 )
-SELECT file_name, line_no, fields[1] AS invoice_no, fields[2] AS stock_code,
-    fields[3] AS description, fields[4] AS quantity, fields[5] AS invoice_date,
-    fields[6] AS unit_price, fields[7] AS customer_id, fields[8] AS country, ingest_date
-FROM split
+SELECT * FROM {{ operators.split_records }}

@@ -31,7 +31,7 @@ from tillhouse.models import (
 )
 from tillhouse.plans.events import log_event
 from tillhouse.plans.silver import read_silver, typed_bronze
-from tillhouse.quality import completeness, deliveries, rules
+from tillhouse.quality import completeness, deliveries, repairs, rules
 from tillhouse.sources.layers import replace_counted, stored_run_dates
 
 
@@ -54,8 +54,10 @@ REPORTS = {
     "invoice_number_gaps": Report(completeness.numbering_gaps, "bronze"),
     "silver_dedup_repeatable": Report(rules.duplicate_groups, "bronze"),
     "layer_reconciliation": Report(rules.reconciliation, "bronze"),
+    "missing_value_fill": Report(repairs.filled_from_invoice, "bronze"),
     "invoice_totals": Report(invoices.invoice_totals),
     "rebooked_invoices": Report(invoices.rebooked),
+    "amended_invoices": Report(invoices.amended),
     "revenue_by_month_and_country": Report(revenue.monthly_report),
     "revenue_bridge": Report(revenue.monthly_bridge),
     "daily_revenue_trend": Report(revenue.daily_trend),
@@ -67,11 +69,14 @@ REPORTS = {
     "product_dimension": Report(products.product_dimension),
     "product_code_families": Report(products.code_families),
     "product_sales_gaps": Report(products.sales_gaps),
+    "product_demand_patterns": Report(products.demand_patterns),
+    "product_discount_costs": Report(prices.discount_costs),
     "product_price_history": Report(prices.price_periods),
     "price_outliers": Report(prices.price_outliers),
     "price_elasticity": Report(prices.elasticities),
     "product_net_revenue": Report(returns.net_revenue, "bronze"),
     "returns_matched_to_sales": Report(returns.match_returns, "bronze"),
+    "returns_allocated_to_sales": Report(returns.allocate_returns, "bronze"),
     "rfm_scores": Report(customers.rfm_scores),
     "rfm_segment_migration": Report(customers.segment_migration),
     "customer_monthly_flows": Report(customers.monthly_flows),

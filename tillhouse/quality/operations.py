@@ -1,5 +1,7 @@
 """How the runs went, read back from their logs and their stored reports."""
 
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,33 +9,21 @@ from tillhouse.functions.dates import strict_date
 from tillhouse.functions.json_text import json_elements, json_field, json_object
 from tillhouse.operators.cleaning import STAGES
 
+# The layer and stage of each event that a complete attempt logs, in order.
+_STEPS = (*(("silver", stage) for stage in (*STAGES, "write_done")), ("quality", "write_report"))
+
 
 def summarize_attempts(job_logs: DataFrame) -> DataFrame:
     """Per attempt: its stage counts, how far it got, and which stage has to run next.
 
     Where a stage was logged more than once its last line counts, even if that lacks the field.
     """
-    event = F.col("event")
-    events = job_logs.withColumn("event", json_object(F.col("log_text"))).select(
-        "attempt_id",
-        "line_no",
-        "dataset",
-        F.try_variant_get(event, "$.layer", "string").alias("layer"),
-        F.try_variant_get(event, "$.stage", "string").alias("stage"),
-        json_field(event, "$.rows", "bigint").alias("rows"),
-        json_field(event, "$.success", "boolean").alias("success"),
-        strict_date(json_field(event, "$.ingest_date", "string")).alias("ingest_date"),
-    )
-
-    def line_of(layer: str, stage: str) -> Column:
-        return F.when((F.col("layer") == layer) & (F.col("stage") == stage), F.col("line_no"))
-
-    attempts = events.groupBy("attempt_id").agg(
+    attempts = _events(job_logs).groupBy("attempt_id").agg(
         F.min("dataset").alias("dataset"),
-        F.max_by("ingest_date", line_of("silver", "read_bronze")).alias("ingest_date"),
-        *(F.max_by("rows", line_of("silver", stage)).alias(stage) for stage in STAGES),
-        (F.count(line_of("silver", "write_done")) > 0).alias("written"),
-        F.max_by("success", line_of("quality", "write_report")).alias("passed"),
+        F.max_by("ingest_date", _line_of("silver", "read_bronze")).alias("ingest_date"),
+        *(F.max_by("rows", _line_of("silver", stage)).alias(stage) for stage in STAGES),
+        (F.count(_line_of("silver", "write_done")) > 0).alias("written"),
+        F.max_by("success", _line_of("quality", "write_report")).alias("passed"),
     )
     next_stage = (
         F.when(~F.col("written"), "silver")
@@ -44,6 +34,38 @@ def summarize_attempts(job_logs: DataFrame) -> DataFrame:
     return attempts.withColumn("next_stage", next_stage)
 
 
+def stage_durations(job_logs: DataFrame) -> DataFrame:
+    """Per dataset and stage: the attempts that began it, those that never ended it, and its time.
+
+    A stage runs from the last event of the stage before it to its own last event.
+    """
+    began, ended = F.col("began"), F.col("ended")
+    moments = {stage: F.max_by("logged_at", _line_of(layer, stage)) for layer, stage in _STEPS}
+    spans = [
+        F.struct(
+            F.lit(stage).alias("stage"),
+            moments[previous].alias("began"),
+            moments[stage].alias("ended"),
+        )
+        for previous, stage in pairwise(moments)
+    ]
+    seconds = (ended - began).cast("decimal(20,6)").cast("double")
+    return (
+        _events(job_logs)
+        .groupBy("attempt_id")
+        .agg(F.min("dataset").alias("dataset"), F.array(*spans).alias("spans"))
+        .select("dataset", F.inline("spans"))
+        .where(began.isNotNull())
+        .groupBy("dataset", "stage")
+        .agg(
+            F.count("*").alias("attempts"),
+            F.count_if(ended.isNull()).alias("stopped"),
+            F.avg(seconds).alias("mean_seconds"),
+            F.max(seconds).alias("longest_seconds"),
+        )
+    )
+
+
 def check_history(quality_reports: DataFrame) -> DataFrame:
     """Per dataset and check: how often it ran and failed, and whether it fails still."""
     report, result = F.col("report"), F.col("result")
@@ -70,3 +92,23 @@ def check_history(quality_reports: DataFrame) -> DataFrame:
         F.max(F.when(F.col("failed"), F.col("ingest_date"))).alias("last_failure"),
     )
     return history.withColumn("failing_now", F.equal_null("last_failure", "last_checked"))
+
+
+def _events(job_logs: DataFrame) -> DataFrame:
+    """Each log line with the fields of its event, which are null for any other text."""
+    event = F.col("event")
+    return job_logs.withColumn("event", json_object(F.col("log_text"))).select(
+        "attempt_id",
+        "line_no",
+        "dataset",
+        "logged_at",
+        F.try_variant_get(event, "$.layer", "string").alias("layer"),
+        F.try_variant_get(event, "$.stage", "string").alias("stage"),
+        json_field(event, "$.rows", "bigint").alias("rows"),
+        json_field(event, "$.success", "boolean").alias("success"),
+        strict_date(json_field(event, "$.ingest_date", "string")).alias("ingest_date"),
+    )
+
+
+def _line_of(layer: str, stage: str) -> Column:
+    return F.when((F.col("layer") == layer) & (F.col("stage") == stage), F.col("line_no"))

@@ -72,6 +72,16 @@ def quarantine_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     return repairs.recovered_lines(read_table(spark, data_dir, "bronze_lines"))
 
 
+def csv_record_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The CSV records that a line break inside quotes has split, put together again."""
+    return repairs.rejoined_records(read_table(spark, data_dir, "csv_lines"))
+
+
+def missing_value_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines whose missing time, customer or country the rest of their invoice can supply."""
+    return repairs.filled_from_invoice(read_table(spark, data_dir, "bronze_typed"))
+
+
 def validate_by_suites(spark: SparkSession, data_dir: str) -> DataFrame:
     """Violations of every declared silver suite on every run date."""
     declared = read_table(spark, data_dir, "quality_suites")
@@ -92,6 +102,11 @@ def run_log_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return operations.summarize_attempts(read_table(spark, data_dir, "job_logs"))
 
 
+def run_stage_durations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each stage takes for each dataset, and how many attempts stop in it."""
+    return operations.stage_durations(read_table(spark, data_dir, "job_logs"))
+
+
 def quality_report_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which checks fail in the stored reports, how often, and whether they still do."""
     return operations.check_history(read_table(spark, data_dir, "quality_reports"))
