@@ -14,7 +14,7 @@ from tests.comparing import assert_same_rows
 from tillhouse.functions.csv_text import line_class, split_fields
 from tillhouse.plans import run_bronze
 from tillhouse.schema import CSV_HEADER, LINE_COLUMNS
-from tillhouse.sources.csv_files import land_csv_lines, read_delivery
+from tillhouse.sources.csv_files import land_csv_lines, read_delivered_lines, read_delivery
 
 RECORD = '41,K1,"BELT 32"" SLIM, S\\M",2,2025-02-14 09:05:00,2.5,,Île'
 SHORT_TEXTS = [
@@ -108,3 +108,13 @@ def test_a_file_with_other_columns_is_refused_until_they_are_declared(spark, lak
     run_bronze(spark, replace(lake, header=header, inferred_columns=("Till No.",)), DAY_1)
     stored = spark.read.parquet(lake.run_path("bronze", DAY_1)).first()
     assert stored.asDict() == {"Till No.": 4, "invoice_date": "2/14/2025 9:05", "invoice_no": "41"}
+
+
+def test_lines_keep_their_numbers_when_a_file_is_split_between_tasks(spark, lake, session_settings):
+    session_settings({"spark.sql.files.maxPartitionBytes": 200})
+    session_settings({"spark.sql.files.openCostInBytes": 1})
+    for name, length in (("long.csv", 400), ("short.csv", 3), ("tiny.csv", 2)):
+        deliver(lake, DAY_1, *map(str, range(2, length + 1)), name=name, header="1")
+    lines = read_delivered_lines(spark, lake, DAY_1).collect()
+    assert len(lines) == 405
+    assert all(row.line_no == int(row.line_text) for row in lines)

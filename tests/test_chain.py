@@ -13,6 +13,8 @@ from tillhouse import CleaningRules, QualityGateError
 from tillhouse.cli import main
 from tillhouse.config import LAYER_FOLDERS
 from tillhouse.plans import gold, run_bronze, run_chain, run_chains
+from tillhouse.schema import HEADER_NAMES
+from tillhouse.streaming.feeds import FEEDS
 
 SALE = "41,K1,FELT HAT,2,2025-02-14 09:05:00,2.5,7,Marenza"
 RETURN = "C42,K1,FELT HAT,-1,2025-02-15 09:05:00,2.5,7,Marenza"
@@ -35,6 +37,18 @@ def test_a_failing_date_gets_no_gold_and_holds_up_no_other(spark, lake):
     assert customer_values(spark, lake) == [(DAY_2, 5.0)]
 
 
+def test_every_layer_can_keep_the_names_of_the_csv_header(spark, lake):
+    lake = replace(lake, store_header_names=True)
+    deliver(lake, DAY_1, SALE)
+    run_chain(spark, lake, DAY_1)
+    for layer in ("bronze", "silver"):
+        assert spark.read.parquet(lake.run_path(layer, DAY_1)).columns[:8] == list(HEADER_NAMES)
+    products = spark.read.parquet(lake.mart_path("top_products", DAY_1))
+    assert products.columns == ["StockCode", "Description", "revenue", "qty", "customers"]
+    assert gold.read_mart(spark, lake, gold.TOP_PRODUCTS).first().stock_code == "K1"
+    assert gold.read_mart(spark, lake, gold.CUSTOMER_RFM).first().customer_id == "7"
+
+
 def test_a_missing_delivery_stops_the_chain_before_anything_is_written(spark, lake):
     with pytest.raises(AnalysisException):
         run_chain(spark, lake, DAY_1)
@@ -105,6 +119,15 @@ def test_a_query_runs_on_a_folder_of_tables_and_overwrites_nothing(spark, tmp_pa
         main(command)
 
 
+def test_a_stream_continues_from_one_command_to_the_next(spark, tmp_path):
+    tables, folder = str(tmp_path), str(tmp_path / "live")
+    for customer in (7, 8):
+        write_table(tmp_path, "silver_lines", [line(customer_id=customer)])
+        assert main(["stream", "daily_revenue", "--tables", tables, "--folder", folder]) == 0
+    [day] = FEEDS["daily_revenue"].open(spark, tables, folder).read().collect()
+    assert (day.revenue, day.orders, day.customers) == (15.0, 1, 2)
+
+
 def test_the_exit_status_tells_failed_checks_from_bad_settings(lake, tillhouse):
     deliver(lake, DAY_1, RETURN)
     assert tillhouse(f"run --date {DAY_1}", silver={"rules": {"numeric_constraints": {}}}) == 3

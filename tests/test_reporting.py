@@ -5,10 +5,10 @@ from datetime import date
 import pytest
 
 from tests.awkward_tables import RUN_DATES
-from tests.building import DAY_1, DAY_2, frame, line, text_line
+from tests.building import DAY_1, DAY_2, deliver, frame, line, text_line
 from tests.comparing import assert_matches_sql
 from tillhouse import ConfigError, LakeConfig
-from tillhouse.plans import REPORTS, backfill_silver, run_history, run_report
+from tillhouse.plans import REPORTS, backfill_silver, run_history, run_report, run_validation
 from tillhouse.plans.history import AllTimeDailyRevenue, LineHistory
 from tillhouse.sources.layers import import_delivery, import_layer
 from tillhouse.sources.sql_files import load_sql
@@ -21,6 +21,9 @@ def mixed_lake(spark, awkward_dir, tmp_path_factory) -> LakeConfig:
     for table in ("bronze_typed", "bronze_lines"):
         import_delivery(read_table(spark, awkward_dir, table), lake, table)
     backfill_silver(spark, lake, date.min, date.max)
+    run_validation(spark, lake, RUN_DATES[0])
+    # A made-up record, split by a line break inside quotes.
+    deliver(lake, RUN_DATES[-1], '1,K1,"FELT', 'HAT",2,2/14/2025 9:05,2.5,7,Marenza')
     return lake
 
 
@@ -30,6 +33,12 @@ def test_every_report_works_with_customer_ids_as_text(spark, mixed_lake, events,
     assert spark.read.parquet(events()[-1]["path"]).count() == rows
 
 
+def test_reports_read_the_delivered_files_and_the_stored_verdicts(spark, mixed_lake):
+    expected = {"csv_malformed_lines": 2, "csv_record_repair": 1, "quality_report_history": 7}
+    rows = {name: run_report(spark, mixed_lake, name, RUN_DATES[-1]) for name in expected}
+    assert rows == expected
+
+
 def test_a_report_sees_only_the_run_dates_up_to_its_own(spark, lake):
     refund = text_line(invoice_no="C1", quantity="-1", ingest_date=DAY_2)
     import_layer(frame(spark, "bronze_typed", [line()]), lake, "bronze")

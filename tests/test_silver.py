@@ -65,6 +65,15 @@ def test_bronze_with_header_names_can_be_cleaned(spark, lake):
     assert stored.collect() == [("41", 7, 3.0)]
 
 
+def test_run_dates_with_other_names_and_types_read_as_one_table(spark, lake):
+    import_layer(frame(spark, "bronze_typed", [line()]), lake, "bronze")
+    import_layer(frame(spark, "bronze_lines", [text_line(ingest_date=DAY_2)]), lake, "bronze")
+    run_silver(spark, replace(lake, store_header_names=True), DAY_1)
+    run_silver(spark, lake, DAY_2)
+    stored = read_silver(spark, lake).select("ingest_date", "invoice_no", "customer_id")
+    assert sorted(stored.collect()) == [(DAY_1, "900", "7"), (DAY_2, "900", "7")]
+
+
 def test_a_backfill_unites_types_and_stays_in_its_range(spark, lake):
     typed = [line(ingest_date=day) for day in (DAY_1, DAY_2)]
     texts = [text_line(ingest_date=day) for day in (DAY_2, DAY_3)]

@@ -40,10 +40,11 @@ def customer_countries(silver: DataFrame) -> DataFrame:
     Spellings are merged first, so that a typing habit does not look like a move.
     """
     names = Lookup(country_dimension(silver).select("country", "country_name"), "country")
+    days = customer_sales(silver).groupBy("customer_id", sale_day().alias("day"), "country").count()
     day_countries = (
-        names.join(customer_sales(silver))
-        .groupBy("customer_id", sale_day().alias("day"), "country_name")
-        .count()
+        names.join(days)
+        .groupBy("customer_id", "day", "country_name")
+        .agg(F.sum("count").alias("count"))
         .groupBy("customer_id", "day")
         .agg(most_frequent(F.col("country_name"), F.col("count")).alias("country"))
     )

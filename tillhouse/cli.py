@@ -17,6 +17,7 @@ from tillhouse.plans.chain import FIRST_STAGES
 from tillhouse.plans.compaction import MAX_ROWS_PER_FILE, compact_by_month
 from tillhouse.plans.events import EVENTS
 from tillhouse.session import start_session
+from tillhouse.streaming.feeds import FEEDS
 
 # A crash exits with Python's own status 1. Only a crash is worth a retry.
 EXIT_BAD_SETTINGS = 2
@@ -67,6 +68,10 @@ def _query(spark: SparkSession, name: str, tables: str, output: str | None) -> N
         result.show(truncate=40)
 
 
+def _stream(spark: SparkSession, name: str, tables: str, folder: str, every: str | None) -> None:
+    FEEDS[name].open(spark, tables, folder).start(every).awaitTermination()
+
+
 def _run_date(text: str) -> date:
     try:
         return parse_run_date(text)
@@ -121,7 +126,14 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--config", required=True, help="YAML or JSON configuration file")
 
     query = add("query", _query, "run a query over a folder of Parquet tables, without a lake")
-    query.add_argument("--tables", required=True, help="folder with <table>.parquet")
     query.add_argument("--output", help="new folder for the result (default: show a few rows)")
     _offer(query, QUERIES)
+
+    stream = add("stream", _stream, "keep a live table current as files are added to its input")
+    stream.add_argument("--folder", required=True, help="where the table and its progress lie")
+    stream.add_argument("--every", help='such as "1 minute" (default: stop when caught up)')
+    _offer(stream, {name: feed.build for name, feed in FEEDS.items()})
+
+    for command in (query, stream):
+        command.add_argument("--tables", required=True, help="folder with <table>.parquet")
     return parser

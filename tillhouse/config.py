@@ -90,6 +90,7 @@ class LakeConfig:
     mart_suites: Mapping[str, str] = field(default_factory=dict)
     ranked_files: int = 1
     parallel_runs: int = 8
+    store_header_names: bool = False
 
     def __post_init__(self):
         if not self.root:
@@ -100,6 +101,11 @@ class LakeConfig:
         if min(self.ranked_files, self.parallel_runs) < 1:
             raise ConfigError("ranked_files and parallel_runs must be at least 1")
 
+    @property
+    def stored_names(self) -> dict[str, str]:
+        """The columns that bronze, silver and gold store under another name than the lake's."""
+        return {name: header for header, name in HEADER_NAMES.items() if self.store_header_names}
+
     def dataset_name(self, layer: str) -> str:
         return self.dataset_names.get(layer, self.dataset)
 
@@ -165,7 +171,7 @@ class LakeConfig:
         return cls(**values)
 
 
-_TOP_KEYS = ("root", "dataset", "parallel_runs")
+_TOP_KEYS = ("root", "dataset", "parallel_runs", "store_header_names")
 _LAYER_KEYS = {
     "raw": ("raw_path", "header", "line_separator"),
     "bronze": ("inferred_columns",),

@@ -35,17 +35,22 @@ _TYPERS = {
 
 
 def standardize(bronze: DataFrame, customer_id_as_text: bool = False) -> DataFrame:
-    """Type text or already typed rows and add ``total_price``. No row is dropped.
+    """Type text or already typed rows and add ``total_price``. No row is dropped."""
+    return with_line_types(bronze, customer_id_as_text).withColumn("total_price", line_value())
+
+
+def with_line_types(lines: DataFrame, customer_id_as_text: bool = False) -> DataFrame:
+    """Give the columns of a sales line their types, whichever they were stored with.
 
     Text is never trimmed or folded, and columns that are not known pass through.
     """
     typers = _TYPERS | ({"customer_id": to_identifier} if customer_id_as_text else {})
     typed = {
         field.name: typers[field.name](F.col(field.name), field.dataType)
-        for field in bronze.schema
+        for field in lines.schema
         if field.name in typers
     }
-    return bronze.withColumns(typed).withColumn("total_price", line_value())
+    return lines.withColumns(typed)
 
 
 def check_rules(rules: CleaningRules, schema: StructType) -> None:

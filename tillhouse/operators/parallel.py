@@ -29,5 +29,8 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     Adaptive execution sizes tasks by their input and would merge these into a few. It leaves
     a stated number of partitions alone.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(partitions, *keys)
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

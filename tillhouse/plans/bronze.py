@@ -24,7 +24,7 @@ def run_bronze(spark: SparkSession, config: LakeConfig, run_date: RunDate | None
     delivered = read_delivery(spark, config, run_date)
     typed = with_types(delivered, infer_types(delivered, config.inferred_columns))
     path = config.run_path("bronze", run_date)
-    rows = replace_counted(typed, path)
+    rows = replace_counted(typed.withColumnsRenamed(config.stored_names), path)
     log_event("bronze", "write_done", run_date, path=path, rows=rows)
     return rows
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.config import LakeConfig, RunDate, parse_run_date
+from tillhouse.errors import ConfigError
 from tillhouse.functions.dates import day_number, month_number, on_days, sale_day
 from tillhouse.functions.money import is_finite, line_value
 from tillhouse.functions.ordering import nulls_last
@@ -17,14 +18,17 @@ from tillhouse.plans.events import log_event
 from tillhouse.plans.silver import read_silver
 from tillhouse.schema import LINE_COLUMNS, LINE_KEY
 from tillhouse.sources.keyed_table import KeyedTable
-from tillhouse.sources.layers import read_partitions, read_silver_run, replacing_partitions
+from tillhouse.sources.layers import read_partitions, replacing_partitions, stored_run_dates
 from tillhouse.sources.tables import calendar_values
 
 
 def run_history(spark: SparkSession, config: LakeConfig, run_date: RunDate | None = None) -> None:
     """Fold a silver run date into the current lines, the daily mart and the customer snapshots."""
     run_date, path = parse_run_date(run_date), config.layer_path("history")
-    arrived, silver = read_silver_run(spark, config, run_date), read_silver(spark, config)
+    if run_date not in stored_run_dates(spark, config, "silver"):
+        raise ConfigError(f"the silver layer has no run date {run_date}")
+    silver = read_silver(spark, config)
+    arrived = silver.where(F.col("ingest_date") == run_date)
     LineHistory(spark, f"{path}/lines", silver.schema).merge(arrived)
     AllTimeDailyRevenue(spark, f"{path}/daily_revenue").apply(silver, run_date, run_date)
     store_rfm_snapshots(silver, f"{path}/customer_rfm", [run_date])

@@ -20,7 +20,7 @@ from tillhouse.operators.parallel import in_parallel
 from tillhouse.plans import bronze, gold, history, silver, validation
 from tillhouse.plans.chain import publish_passing, run_chains
 from tillhouse.plans.compaction import compact_by_month
-from tillhouse.schema import LINE_COLUMNS, TEXT_SCHEMA
+from tillhouse.schema import LINE_COLUMNS, SILVER_SCHEMA, TEXT_SCHEMA
 from tillhouse.sources import layers
 from tillhouse.sources.csv_files import land_csv_lines
 from tillhouse.sources.scratch import scratch_lake, scratch_path
@@ -69,7 +69,7 @@ def silver_rerun_one_date(spark: SparkSession, data_dir: str) -> DataFrame:
     no_guests = replace(config.rules, required=(*config.rules.required, "customer_id"))
     silver.run_silver_dates(spark, replace(config, rules=no_guests), dates[-1:])
     return (
-        silver.read_silver(spark, config)
+        silver.read_silver(spark, config, lines.schema)
         .groupBy("ingest_date")
         .agg(
             F.count("*").alias("row_count"),
@@ -87,7 +87,7 @@ def silver_backfill_mixed_types(spark: SparkSession, data_dir: str) -> DataFrame
     if dates := layers.stored_run_dates(spark, config, "bronze"):
         silver.backfill_silver(spark, config, dates[0], dates[-1])
     return (
-        silver.read_silver(spark, config)
+        silver.read_silver(spark, config, SILVER_SCHEMA)
         .groupBy("ingest_date")
         .agg(
             F.count("*").alias("row_count"),

@@ -31,30 +31,62 @@ from tillhouse.models import (
 )
 from tillhouse.plans.events import log_event
 from tillhouse.plans.silver import read_silver, typed_bronze
-from tillhouse.quality import completeness, deliveries, repairs, rules
-from tillhouse.sources.layers import replace_counted, stored_run_dates
+from tillhouse.quality import completeness, deliveries, operations, repairs, rules
+from tillhouse.sources.csv_files import read_delivered_lines, read_delivery
+from tillhouse.sources.layers import replace_counted, run_dates_between
+
+
+def _silver(spark: SparkSession, config: LakeConfig, last: date) -> DataFrame:
+    first = _run_dates_until(spark, config, "silver", last)[0]
+    return read_silver(spark, config).where(F.col("ingest_date").between(first, last))
+
+
+def _bronze(spark: SparkSession, config: LakeConfig, last: date) -> DataFrame:
+    """Bronze is the layer that still has the returns."""
+    return typed_bronze(spark, config, *_run_dates_until(spark, config, "bronze", last))
+
+
+def _delivered_text(spark: SparkSession, config: LakeConfig, run_date: date) -> DataFrame:
+    return read_delivery(spark, config, run_date).withColumn("ingest_date", F.lit(run_date))
+
+
+def _validation_reports(spark: SparkSession, config: LakeConfig, last: date) -> DataFrame:
+    run_dates = _run_dates_until(spark, config, "quality", last)
+    folders = [config.run_path("quality", run_date) for run_date in run_dates]
+    return spark.read.text(folders, wholetext=True, recursiveFileLookup=True).toDF("report_text")
+
+
+def _run_dates_until(spark: SparkSession, config: LakeConfig, layer: str, last: date) -> list[date]:
+    if run_dates := run_dates_between(spark, config, layer, date.min, last):
+        return run_dates
+    raise ConfigError(f"the {layer} layer has no run date up to {last}")
 
 
 @dataclass(frozen=True)
 class Report:
-    """How a report is built, and from which layer. Bronze is the one that still has returns.
+    """How a report is built, and how its input is read from the lake for a run date.
 
     A report that ``looks_ahead`` also gets the run date, as the day its prediction starts.
     """
 
     build: Callable[..., DataFrame]
-    layer: str = "silver"
+    read: Callable[[SparkSession, LakeConfig, date], DataFrame] = _silver
     looks_ahead: bool = False
 
 
 REPORTS = {
+    "csv_line_audit": Report(deliveries.audit_files, read_delivered_lines),
+    "csv_malformed_lines": Report(deliveries.malformed_lines, read_delivered_lines),
+    "csv_record_repair": Report(repairs.rejoined_records, read_delivered_lines),
+    "bronze_column_profile": Report(deliveries.column_profile, _delivered_text),
+    "quality_report_history": Report(operations.check_history, _validation_reports),
     "delivery_overlap": Report(deliveries.overlap),
     "run_date_drift": Report(deliveries.drift),
     "month_completeness": Report(completeness.month_build_up),
-    "invoice_number_gaps": Report(completeness.numbering_gaps, "bronze"),
-    "silver_dedup_repeatable": Report(rules.duplicate_groups, "bronze"),
-    "layer_reconciliation": Report(rules.reconciliation, "bronze"),
-    "missing_value_fill": Report(repairs.filled_from_invoice, "bronze"),
+    "invoice_number_gaps": Report(completeness.numbering_gaps, _bronze),
+    "silver_dedup_repeatable": Report(rules.duplicate_groups, _bronze),
+    "layer_reconciliation": Report(rules.reconciliation, _bronze),
+    "missing_value_fill": Report(repairs.filled_from_invoice, _bronze),
     "invoice_totals": Report(invoices.invoice_totals),
     "rebooked_invoices": Report(invoices.rebooked),
     "amended_invoices": Report(invoices.amended),
@@ -74,9 +106,9 @@ REPORTS = {
     "product_price_history": Report(prices.price_periods),
     "price_outliers": Report(prices.price_outliers),
     "price_elasticity": Report(prices.elasticities),
-    "product_net_revenue": Report(returns.net_revenue, "bronze"),
-    "returns_matched_to_sales": Report(returns.match_returns, "bronze"),
-    "returns_allocated_to_sales": Report(returns.allocate_returns, "bronze"),
+    "product_net_revenue": Report(returns.net_revenue, _bronze),
+    "returns_matched_to_sales": Report(returns.match_returns, _bronze),
+    "returns_allocated_to_sales": Report(returns.allocate_returns, _bronze),
     "rfm_scores": Report(customers.rfm_scores),
     "rfm_segment_migration": Report(customers.segment_migration),
     "customer_monthly_flows": Report(customers.monthly_flows),
@@ -93,13 +125,13 @@ REPORTS = {
     "approx_frequent_products": Report(sketches.frequent_products),
     "rfm_clusters": Report(segments.cluster_customers),
     "product_category_discovery": Report(categories.discover_categories),
-    "invoice_anomaly_scores": Report(unusual_invoices.score_invoices, "bronze"),
+    "invoice_anomaly_scores": Report(unusual_invoices.score_invoices, _bronze),
     "churn_prediction": Report(retention.churn, looks_ahead=True),
     "customer_value_forecast": Report(retention.customer_value, looks_ahead=True),
     "product_recommendations": Report(recommendations.recommend, looks_ahead=True),
     "country_revenue_forecast": Report(forecasts.country_revenue, looks_ahead=True),
     "product_demand_forecast": Report(forecasts.product_demand, looks_ahead=True),
-    "return_risk": Report(return_rates.score_recent_purchases, "bronze", looks_ahead=True),
+    "return_risk": Report(return_rates.score_recent_purchases, _bronze, looks_ahead=True),
 }
 
 # What a model is compared with in a backtest. For days that still lie ahead it means nothing.
@@ -116,18 +148,9 @@ def run_report(
     if name not in REPORTS:
         raise ConfigError(f"unknown report {name!r}; use one of {list(REPORTS)}")
     report, run_date = REPORTS[name], parse_run_date(run_date)
-    lines = _lines_until(spark, config, report.layer, run_date)
+    lines = report.read(spark, config, run_date)
     rows = report.build(lines, run_date) if report.looks_ahead else report.build(lines)
     path = f"{config.run_path('reports', run_date)}/{name}"
     count = replace_counted(rows.drop(*_OUTCOMES), path)
     log_event("reports", name, run_date, path=path, rows=count)
     return count
-
-
-def _lines_until(spark: SparkSession, config: LakeConfig, layer: str, last: date) -> DataFrame:
-    run_dates = [day for day in stored_run_dates(spark, config, layer) if day <= last]
-    if not run_dates:
-        raise ConfigError(f"the {layer} layer has no run date up to {last}")
-    if layer == "bronze":
-        return typed_bronze(spark, config, *run_dates)
-    return read_silver(spark, config).where(F.col("ingest_date") <= last)

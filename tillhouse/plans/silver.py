@@ -30,7 +30,7 @@ def run_silver(
     observed = Observation()
     silver = cleaning.clean_counted(typed_bronze(spark, config, run_date), config.rules, observed)
     path = config.run_path("silver", run_date)
-    layers.replacing(silver).parquet(path)
+    layers.replacing(silver.withColumnsRenamed(config.stored_names)).parquet(path)
 
     counts = observed.get
     for stage in cleaning.STAGES:
@@ -42,8 +42,7 @@ def run_silver(
 def typed_bronze(spark: SparkSession, config: LakeConfig, *run_dates: date) -> DataFrame:
     """All bronze rows of the run dates, typed but not filtered, so returns are still there."""
     deliveries = layers.read_deliveries(spark, config, *run_dates)
-    id_types = {dict(rows.dtypes).get("customer_id") for rows in deliveries}
-    ids_as_text = config.customer_id_as_text or len(id_types) > 1
+    ids_as_text = config.customer_id_as_text or _id_types_differ(deliveries)
     return _union(cleaning.standardize(rows, ids_as_text) for rows in deliveries)
 
 
@@ -67,11 +66,16 @@ def run_silver_dates(spark: SparkSession, config: LakeConfig, run_dates: Iterabl
 def read_silver(
     spark: SparkSession, config: LakeConfig, schema: StructType | str | None = None
 ) -> DataFrame:
-    """The whole silver layer, by default with the columns of its newest run date."""
-    if schema is None:
-        newest = layers.stored_run_dates(spark, config, "silver")[-1:]
-        schema = layers.read_silver_run(spark, config, *newest).schema if newest else SILVER_SCHEMA
-    return layers.read_partitions(spark, config.layer_path("silver"), schema)
+    """The whole silver layer as one table.
+
+    Run dates may differ in their column names and types; customer ids are then read as text.
+    Giving the ``schema`` that all of them share saves looking into each folder first.
+    """
+    run_dates = layers.stored_run_dates(spark, config, "silver")
+    if schema or not run_dates:
+        return layers.read_partitions(spark, config.layer_path("silver"), schema or SILVER_SCHEMA)
+    scans = [lines for _, lines in layers.read_silver_runs(spark, config, run_dates)]
+    return _union(cleaning.with_line_types(lines, _id_types_differ(scans)) for lines in scans)
 
 
 def run_quarantine(
@@ -101,5 +105,9 @@ def read_quarantine(spark: SparkSession, config: LakeConfig) -> DataFrame:
     return layers.read_partitions(spark, config.layer_path("quarantine"), QUARANTINE_SCHEMA)
 
 
+def _id_types_differ(frames: Iterable[DataFrame]) -> bool:
+    return len({dict(rows.dtypes).get("customer_id") for rows in frames}) > 1
+
+
 def _union(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), frames)

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.config import CleaningRules
+from tillhouse.config import BUNDLED_SUITES, CleaningRules
 from tillhouse.functions.csv_text import is_blank, split_fields
 from tillhouse.functions.dates import day_number, month_number, on_days
 from tillhouse.operators import cleaning
-from tillhouse.operators.checks import Suite, check_runs
+from tillhouse.operators.checks import Suite, check_runs, load_suite
 from tillhouse.operators.joins import rows_not_in
 from tillhouse.sources.batch_table import BatchTable
 from tillhouse.sources.keyed_table import KeyedTable
@@ -60,8 +60,9 @@ def live_silver(
     return LiveTable(spark, folder, writer, lambda: silver.read().drop("sale_month"))
 
 
-def live_violations(bronze: DataFrame, folder: str, suite: Suite) -> LiveTable:
+def live_violations(bronze: DataFrame, folder: str, suite: Suite | None = None) -> LiveTable:
     """Count each run date's violations of a suite in arriving rows, before any is cleaned away."""
+    suite = suite or load_suite(BUNDLED_SUITES / "silver.json")
     spark, typed = bronze.sparkSession, cleaning.standardize(bronze)
     suite.require_usable(typed.schema)
     check_no = F.col("check_no").cast("int")

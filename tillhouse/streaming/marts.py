@@ -19,16 +19,15 @@ def live_daily_revenue(silver: DataFrame, folder: str) -> LiveTable:
     """Revenue and exact orders and customers per day; a late row restates its day."""
     spark = silver.sparkSession
     lines = silver.where(earns()).withColumn("date", sale_day())
-    ids = lines.select("date", "invoice_no", F.col("customer_id").cast("string"))
-    members = ids.unpivot("date", None, "kind", "id").where(F.isnotnull("id"))
+    new_ids = _first_sightings(lines, "date", "invoice_no", "customer_id")
     days = (
         lines.select("date", line_value().alias("value"))
-        .unionByName(_first_sightings(members), allowMissingColumns=True)
+        .unionByName(new_ids, allowMissingColumns=True)
         .groupBy("date")
         .agg(
             round_to_cents(F.sum("value")).alias("revenue"),
-            F.count_if(F.col("kind") == "invoice_no").alias("orders"),
-            F.count_if(F.col("kind") == "customer_id").alias("customers"),
+            F.count("invoice_no").alias("orders"),
+            F.count("customer_id").alias("customers"),
         )
     )
     mart = KeyedTable(spark, f"{folder}/daily_revenue", days.schema, ["date"])
@@ -42,7 +41,7 @@ def live_customer_rfm(silver: DataFrame, folder: str) -> LiveTable:
     A new run date ages every customer, so recency is worked out on reading, not stored.
     """
     spark, sold = silver.sparkSession, sales(silver)
-    invoices = _first_sightings(sold.select("customer_id", "invoice_no"))
+    invoices = _first_sightings(sold, "customer_id", "invoice_no")
     totals = (
         sold.select("customer_id", "ingest_date", "invoice_date", line_value().alias("value"))
         .unionByName(invoices, allowMissingColumns=True)
@@ -112,16 +111,20 @@ def _sliding_units(sold: DataFrame, days: int) -> DataFrame:
     )
 
 
-def _first_sightings(ids: DataFrame) -> DataFrame:
-    """Each distinct row once, in the batch that first brings it, so that counts can be added.
+def _first_sightings(lines: DataFrame, group: str, *ids: str) -> DataFrame:
+    """Each id of a group once, in the batch that first brings it, so that counts can be added.
 
-    A stream's ``dropDuplicates`` shuffles every row. Repeats are therefore dropped within each
-    Arrow batch first, which keeps a dominant customer or invoice from swamping one task.
+    A row holds one of the ``ids`` and null for the others. A stream's ``dropDuplicates`` shuffles
+    every row, so repeats are dropped within each Arrow batch first. That keeps a dominant
+    customer or invoice from swamping one task.
     """
 
     def without_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            groups = pa.Table.from_batches([batch]).group_by(batch.schema.names, use_threads=False)
-            yield from groups.aggregate([]).cast(batch.schema).to_batches()
+            rows = pa.Table.from_batches([batch])
+            seen = [rows.group_by([group, name], use_threads=False).aggregate([]) for name in ids]
+            together = pa.concat_tables(seen, promote_options="default")
+            yield from together.cast(batch.schema).to_batches()
 
-    return ids.mapInArrow(without_repeats, ids.schema).dropDuplicates()
+    sighted = lines.select(group, *ids)
+    return sighted.mapInArrow(without_repeats, sighted.schema).dropDuplicates()

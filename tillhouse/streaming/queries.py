@@ -1,52 +1,45 @@
 """The streaming jobs run over the tables of a data folder until they have caught up."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.config import BUNDLED_SUITES
-from tillhouse.operators.checks import load_suite
 from tillhouse.sources.scratch import scratch_path
-from tillhouse.sources.tables import stream_table
-from tillhouse.streaming import layers, marts, refunds
-from tillhouse.streaming.live_table import LiveTable
+from tillhouse.streaming.feeds import FEEDS
 
 
 def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze from a stream of CSV lines, each line once and traceable to its file."""
-    return _caught_up(layers.live_bronze, stream_table(spark, data_dir, "csv_lines"))
+    return _caught_up(spark, data_dir, "bronze")
 
 
 def stream_silver_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver from a stream of text bronze, each line once across all run dates."""
-    return _caught_up(layers.live_silver, stream_table(spark, data_dir, "bronze_lines"))
+    return _caught_up(spark, data_dir, "silver")
 
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running violation counts of the silver suite on rows that are not yet cleaned."""
-    suite = load_suite(BUNDLED_SUITES / "silver.json")
-    return _caught_up(layers.live_violations, stream_table(spark, data_dir, "bronze_typed"), suite)
+    return _caught_up(spark, data_dir, "violations")
 
 
 def stream_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The all-time daily revenue mart from a stream of silver rows."""
-    return _caught_up(marts.live_daily_revenue, stream_table(spark, data_dir, "silver_lines"))
+    return _caught_up(spark, data_dir, "daily_revenue")
 
 
 def stream_customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's recency, frequency and monetary value from a stream of silver rows."""
-    return _caught_up(marts.live_customer_rfm, stream_table(spark, data_dir, "silver_lines"))
+    return _caught_up(spark, data_dir, "customer_rfm")
 
 
 def stream_trending_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five products with most units sold in each sliding seven-day period."""
-    return _caught_up(marts.live_trending_products, stream_table(spark, data_dir, "silver_lines"))
+    return _caught_up(spark, data_dir, "trending_products")
 
 
 def stream_unmatched_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refunds to known customers who did not buy the product in the 30 days before."""
-    return _caught_up(refunds.live_unmatched_returns, stream_table(spark, data_dir, "bronze_typed"))
+    return _caught_up(spark, data_dir, "unmatched_returns")
 
 
-def _caught_up(job: Callable[..., LiveTable], stream: DataFrame, *settings) -> DataFrame:
-    return job(stream, scratch_path(stream.sparkSession, "stream"), *settings).catch_up()
+def _caught_up(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
+    return FEEDS[feed].open(spark, data_dir, scratch_path(spark, "stream")).catch_up()
