@@ -110,6 +110,17 @@ def test_each_job_runs_alone_from_the_command_line(spark, lake, tillhouse, capsy
     assert spark.read.parquet(f"{lake.root}/by_month").count() == 1
 
 
+def test_catching_up_runs_only_the_dates_that_are_behind(spark, lake, tillhouse):
+    for day in (DAY_1, DAY_2):
+        deliver(lake, day, SALE)
+    run_chain(spark, lake, DAY_1)
+    finished, command = files_under(lake.root), f"catch-up --first {DAY_1} --last {DAY_2}"
+    assert tillhouse(command) == 0
+    assert files_under(lake.root).items() > finished.items()
+    assert sorted(customer_values(spark, lake)) == [(DAY_1, 5.0), (DAY_2, 5.0)]
+    assert tillhouse(command, raw={"raw_path": "sales.csv"}) == 2
+
+
 def test_a_query_runs_on_a_folder_of_tables_and_overwrites_nothing(spark, tmp_path):
     write_table(tmp_path, "silver_lines", [line()])
     command = ["query", "invoice_totals", "--tables", str(tmp_path), "--output", f"{tmp_path}/out"]
@@ -135,3 +146,25 @@ def test_the_exit_status_tells_failed_checks_from_bad_settings(lake, tillhouse):
     for command in ("run --date 2025-02-30", "gold"):
         with pytest.raises(SystemExit, match="2"):
             tillhouse(command)
+
+
+def test_a_restart_loads_a_file_that_came_after_bronze_was_written(spark, lake):
+    deliver(lake, DAY_1, SALE)
+    run_chain(spark, lake, DAY_1)
+    deliver(lake, DAY_1, SALE.replace("K1", "K2"), name="late.csv")
+    assert run_chain(spark, lake, DAY_1, resume=True) == ["bronze", "silver", "validation", "gold"]
+    assert customer_values(spark, lake) == [(DAY_1, 10.0)]
+    files_expired = replace(lake, raw_path=f"{lake.root}/expired/*.csv")
+    assert run_chain(spark, files_expired, DAY_1, resume=True) == []
+
+
+def test_compaction_unites_run_dates_with_other_names_and_types(spark, lake, tillhouse):
+    deliver(lake, DAY_1, SALE)
+    deliver(lake, DAY_2, SALE)
+    run_chain(spark, replace(lake, store_header_names=True), DAY_1, marts=())
+    numeric_ids = replace(lake, inferred_columns=("invoice_date", "customer_id"))
+    run_chain(spark, numeric_ids, DAY_2, marts=())
+    target = f"{lake.root}/by_month"
+    assert tillhouse(f"compact --target {target}") == 0
+    copied = spark.read.parquet(target).select("ingest_date", "customer_id", "total_price")
+    assert sorted(copied.collect()) == [(DAY_1, "7", 5.0), (DAY_2, "7", 5.0)]

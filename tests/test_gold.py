@@ -99,3 +99,12 @@ def test_a_backfill_publishes_the_passing_dates_of_its_range_and_then_fails(spar
 def test_gold_needs_a_proper_run_date(spark, lake, run_date):
     with pytest.raises(ConfigError):
         gold.run_gold(spark, lake, run_date)
+
+
+def test_customer_marts_with_other_id_types_read_as_one_table(spark, lake):
+    import_layer(frame(spark, "silver_lines", [line()]), lake, "silver")
+    text_ids = frame(spark, "silver_lines", [line(ingest_date=DAY_2)])
+    dates = import_layer(text_ids.withColumn("customer_id", F.lit("007")), lake, "silver")
+    gold.run_gold_dates(spark, lake, dates, [gold.CUSTOMER_RFM])
+    stored = gold.read_mart(spark, lake, gold.CUSTOMER_RFM).select("ds", "customer_id")
+    assert_same_rows(stored.collect(), [(DAY_1, "7"), (DAY_2, "007")])

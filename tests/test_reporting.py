@@ -1,5 +1,6 @@
 """Reports and all-time tables on a lake whose deliveries differ in types."""
 
+from dataclasses import replace
 from datetime import date
 
 import pytest
@@ -7,7 +8,7 @@ import pytest
 from tests.awkward_tables import RUN_DATES
 from tests.building import DAY_1, DAY_2, deliver, frame, line, text_line
 from tests.comparing import assert_matches_sql
-from tillhouse import ConfigError, LakeConfig
+from tillhouse import CleaningRules, ConfigError, Constraint, LakeConfig, plans
 from tillhouse.plans import REPORTS, backfill_silver, run_history, run_report, run_validation
 from tillhouse.plans.history import AllTimeDailyRevenue, LineHistory
 from tillhouse.sources.layers import import_delivery, import_layer
@@ -68,3 +69,25 @@ def test_the_history_job_run_date_by_date_equals_a_rebuild(spark, lake, awkward_
     }
     for name, rows in stored.items():
         assert_matches_sql(rows, load_sql("plans", name), awkward_dir)
+
+
+@pytest.mark.parametrize(
+    "rules",
+    [
+        CleaningRules(required=("customer_id",), constraints=(Constraint("total_price", "lt", 9),)),
+        CleaningRules(dedup_keys=("invoice_no",)),
+        CleaningRules(required=(), constraints=(), dedup_keys=()),
+    ],
+)
+def test_the_reconciliation_explains_the_silver_of_the_configured_rules(spark, lake, events, rules):
+    rows = [line(), line(), line(quantity=2, description="Z"), line(quantity=9)]
+    rows += [line(customer_id=None), line(quantity=-1), line(unit_price=None)]
+    lake = replace(lake, rules=rules)
+    import_layer(frame(spark, "bronze_typed", rows), lake, "bronze")
+    plans.run_silver(spark, lake, DAY_1)
+    silver = plans.read_silver(spark, lake)
+    run_report(spark, lake, "layer_reconciliation", DAY_1)
+    fates = spark.read.parquet(events()[-1]["path"])
+    kept = fates.where("fate = 'kept'").select("row_count", "units", "amount").first()
+    assert kept == silver.selectExpr("count(*)", "sum(quantity)", "sum(total_price)").first()
+    assert fates.groupBy().sum("row_count", "units", "amount").first() == (7, 22, 47.5)

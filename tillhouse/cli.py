@@ -14,7 +14,7 @@ from tillhouse.catalogue import QUERIES
 from tillhouse.config import LakeConfig, parse_run_date
 from tillhouse.errors import ConfigError, QualityGateError
 from tillhouse.plans.chain import FIRST_STAGES
-from tillhouse.plans.compaction import MAX_ROWS_PER_FILE, compact_by_month
+from tillhouse.plans.compaction import MAX_ROWS_PER_FILE
 from tillhouse.plans.events import EVENTS
 from tillhouse.session import start_session
 from tillhouse.streaming.feeds import FEEDS
@@ -56,10 +56,6 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _compact(spark: SparkSession, config: LakeConfig, **options) -> None:
-    compact_by_month(spark, config.layer_path("silver"), **options)
-
-
 def _query(spark: SparkSession, name: str, tables: str, output: str | None) -> None:
     result = QUERIES[name](spark, tables)
     if output:
@@ -112,13 +108,14 @@ def _parser() -> argparse.ArgumentParser:
     _offer(commands.choices["report"], {name: each.build for name, each in plans.REPORTS.items()})
 
     for backfill in (
+        add("catch-up", plans.catch_up, "finish the chain for a range of delivered run dates"),
         add("backfill", plans.backfill_silver, "rebuild silver for a range of run dates"),
         add("backfill-gold", plans.backfill_gold, "validate and publish a range of run dates"),
     ):
         backfill.add_argument("--first", type=_run_date, required=True, help="first run date")
         backfill.add_argument("--last", type=_run_date, required=True, help="last run date")
 
-    compact = add("compact", _compact, "copy silver into one folder per month of sale")
+    compact = add("compact", plans.compact_silver, "copy silver into one folder per month of sale")
     compact.add_argument("--target", required=True, help="a new folder, or an earlier copy")
     compact.add_argument("--max-rows-per-file", type=int, default=MAX_ROWS_PER_FILE)
 

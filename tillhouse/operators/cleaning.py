@@ -53,6 +53,21 @@ def with_line_types(lines: DataFrame, customer_id_as_text: bool = False) -> Data
     return lines.withColumns(typed)
 
 
+def united(parts: Sequence[DataFrame], customer_id_as_text: bool = False) -> DataFrame:
+    """Parts that were stored with different columns and types, as one typed table.
+
+    Customer ids keep their type if all parts agree on it, and are text otherwise.
+    """
+    id_types = {dict(part.dtypes).get("customer_id") for part in parts}
+    as_text = customer_id_as_text or len(id_types) > 1
+    return stacked(with_line_types(part, as_text) for part in parts)
+
+
+def stacked(parts: Iterable[DataFrame]) -> DataFrame:
+    """The rows of all parts; a column that a part lacks is null there."""
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)
+
+
 def check_rules(rules: CleaningRules, schema: StructType) -> None:
     """Refuse rules that name an unknown column or put a threshold on one that is no number."""
     constrained = [constraint.column for constraint in rules.constraints]
@@ -95,13 +110,7 @@ def deduplicate(lines: DataFrame, keys: Sequence[str], count_as: str | None = No
     if not keys:
         return lines.withColumn(count_as, F.lit(1)) if count_as else lines
     keys = [name for name in lines.columns if name in keys]
-    others = [field for field in lines.schema if field.name not in keys]
-    ranked = [field.name for field in others if has_order(field.dataType)]
-    carried = [field.name for field in others if field.name not in ranked]
-    order = nulls_last(*map(exactly, ranked))
-    of_survivor = F.min_by(F.struct(*map(exactly, carried)), order)
-    picks = [F.min(order)[name].alias(name) for name in ranked]
-    picks += [of_survivor[name].alias(name) for name in carried]
+    picks = survivor_columns(lines.schema, keys)
     picks += [F.count("*").alias(count_as)] if count_as else []
     if not picks:
         return lines.distinct()
@@ -109,6 +118,17 @@ def deduplicate(lines: DataFrame, keys: Sequence[str], count_as: str | None = No
     return survivors.select([exactly(name) for name in (*lines.columns, count_as) if name])
 
 
+def survivor_columns(schema: StructType, keys: Sequence[str]) -> list[Column]:
+    """Aggregates: the columns beside ``keys`` of the row that ``deduplicate`` keeps of a group."""
+    others = [field for field in schema if field.name not in keys]
+    ranked = [field.name for field in others if has_order(field.dataType)]
+    carried = [field.name for field in others if field.name not in ranked]
+    order = nulls_last(*map(exactly, ranked))
+    of_survivor = F.min_by(F.struct(*map(exactly, carried)), order)
+    picks = [F.min(order)[name].alias(name) for name in ranked]
+    return picks + [of_survivor[name].alias(name) for name in carried]
+
+
 def accepted_rows(bronze: DataFrame, rules: CleaningRules = CleaningRules()) -> DataFrame:
     """The typed rows that pass the rules, repeats included."""
     typed = standardize(bronze)

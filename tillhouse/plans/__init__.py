@@ -1,7 +1,8 @@
 """The jobs that store something: bronze, silver, validation, gold and their upkeep."""
 
 from tillhouse.plans.bronze import run_bronze
-from tillhouse.plans.chain import backfill_gold, run_chain, run_chains
+from tillhouse.plans.chain import backfill_gold, catch_up, run_chain, run_chains
+from tillhouse.plans.compaction import compact_silver
 from tillhouse.plans.gold import MARTS, build_marts, publish_marts, read_mart, run_gold
 from tillhouse.plans.history import run_history
 from tillhouse.plans.reporting import REPORTS, run_report
@@ -14,6 +15,8 @@ __all__ = [
     "backfill_gold",
     "backfill_silver",
     "build_marts",
+    "catch_up",
+    "compact_silver",
     "publish_marts",
     "read_mart",
     "read_silver",

@@ -12,6 +12,7 @@ from tillhouse.plans.bronze import run_bronze
 from tillhouse.plans.gold import MARTS, Mart, run_gold, run_gold_dates
 from tillhouse.plans.silver import run_silver
 from tillhouse.plans.validation import run_validation
+from tillhouse.sources.csv_files import delivered_at
 from tillhouse.sources.folders import committed_at
 from tillhouse.sources.layers import run_dates_between
 from tillhouse.sources.reports import read_reports
@@ -44,7 +45,11 @@ def run_chain(
     ran: list[str] = []
 
     def is_due(output: str, source: str | None = None) -> bool:
-        return not resume or bool(ran) or not _is_current(spark, output, source)
+        """Without a ``source`` folder, the output is made from the delivered files."""
+        if not resume or ran or (written := committed_at(spark, output)) is None:
+            return True
+        changed = committed_at(spark, source) if source else delivered_at(spark, config, run_date)
+        return written < (changed or 0)
 
     if "bronze" in wanted and is_due(bronze):
         run_bronze(spark, config, run_date)
@@ -80,6 +85,19 @@ def run_chains(
     return [blocked for blocked in outcomes if blocked is not None]
 
 
+def catch_up(spark: SparkSession, config: LakeConfig, first: RunDate, last: RunDate) -> None:
+    """Finish the chain for every run date delivered from ``first`` to ``last``, as after an outage.
+
+    Finished stages are kept. If a date fails validation, the earliest such failure is raised once
+    the others are done.
+    """
+    if config.raw_path is not None:
+        raise ConfigError("catching up needs run date folders in the raw layer, not a raw_path")
+    dates = run_dates_between(spark, config, "raw", first, last)
+    if blocked := run_chains(spark, config, dates, resume=True):
+        raise blocked[0]
+
+
 def backfill_gold(spark: SparkSession, config: LakeConfig, first: RunDate, last: RunDate) -> None:
     """Validate and publish every silver run date from ``first`` to ``last``.
 
@@ -98,9 +116,3 @@ def publish_passing(
     failing = {failure.run_date for failure in blocked}
     run_gold_dates(spark, config, [day for day in run_dates if day not in failing])
     return blocked
-
-
-def _is_current(spark: SparkSession, output: str, source: str | None) -> bool:
-    written = committed_at(spark, output)
-    source_written = committed_at(spark, source) if source else None
-    return written is not None and written >= (source_written or 0)

@@ -5,10 +5,13 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.config import LakeConfig
 from tillhouse.errors import ConfigError
 from tillhouse.functions.dates import sale_month
+from tillhouse.operators.cleaning import united
+from tillhouse.schema import exactly
 from tillhouse.sources.folders import contents, overlap
-from tillhouse.sources.layers import read_partitions, replacing
+from tillhouse.sources.layers import read_partitions, read_silver_runs, replacing, stored_run_dates
 from tillhouse.sources.tables import small_table
 
 MAX_ROWS_PER_FILE = 2_000_000
@@ -17,40 +20,57 @@ MAX_ROWS_PER_FILE = 2_000_000
 _PLANNED_FILL = 0.9
 
 
+def compact_silver(
+    spark: SparkSession, config: LakeConfig, target: str, max_rows_per_file: int = MAX_ROWS_PER_FILE
+) -> DataFrame:
+    """Copy the lake's silver by month, under one schema however its run dates were stored."""
+    source = config.layer_path("silver")
+    runs = read_silver_runs(spark, config, stored_run_dates(spark, config, "silver"))
+    if not runs:
+        raise ConfigError(f"{source} holds no run date")
+    lines = united([_with_position(scan) for _, scan in runs])
+    return _rewrite(lines, source, target, max_rows_per_file)
+
+
 def compact_by_month(
     spark: SparkSession, source: str, target: str, max_rows_per_file: int = MAX_ROWS_PER_FILE
 ) -> DataFrame:
-    """Rewrite the Parquet under ``source`` into ``sale_month`` folders and return the result.
+    """Rewrite the Parquet under ``source`` into ``sale_month`` folders and return the result."""
+    return _rewrite(_with_position(spark.read.parquet(source)), source, target, max_rows_per_file)
+
+
+def _with_position(scan: DataFrame) -> DataFrame:
+    """A row's place in the source is the same in a retry, and differs even between equal rows."""
+    return scan.withColumn("_position", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
+
 
-    Each file is written by a task of its own, ordered by invoice time. Rows are dealt by their
-    position in the source, which is the same in a retry and differs even between equal rows.
-    """
+def _rewrite(lines: DataFrame, source: str, target: str, max_rows_per_file: int) -> DataFrame:
+    """Each file is written by a task of its own, ordered by invoice time."""
+    spark = lines.sparkSession
     if max_rows_per_file < 1:
         raise ConfigError("max_rows_per_file must be at least 1")
     if overlap(spark, source, target):
         raise ConfigError(f"cannot compact {source} into {target}: one lies within the other")
     if not all(name.startswith("sale_month=") for name in contents(spark, target)):
         raise ConfigError(f"{target} holds something other than an earlier copy by month")
-    lines = spark.read.parquet(source).withColumn("sale_month", sale_month())
-    month_key = F.unix_date("sale_month")
 
+    lines = lines.withColumn("sale_month", sale_month())
+    month_key, schema = F.unix_date("sale_month"), lines.drop("_position").schema
     plan, total_files = [], 0
     for month, rows in lines.groupBy(month_key).count().collect():
         fits_one = rows <= max_rows_per_file
         files = 1 if fits_one else math.ceil(rows / (max_rows_per_file * _PLANNED_FILL))
         plan.append((month, total_files, files))
         total_files += files
-    months = F.broadcast(small_table(spark, plan, "month int, first_file int, files int"))
 
-    position = F.xxhash64("_metadata.file_path", "_metadata.row_index")
-    file_no = (F.col("first_file") + F.pmod("position", "files")).cast("int")
+    months = F.broadcast(small_table(spark, plan, "_month int, _first_file int, _files int"))
+    file_no = (F.col("_first_file") + F.pmod("_position", "_files")).cast("int")
     arranged = (
-        lines.withColumn("position", position)
-        .join(months, month_key.eqNullSafe(F.col("month")))
+        lines.join(months, month_key.eqNullSafe(F.col("_month")))
         .repartitionById(max(total_files, 1), file_no)
-        .select(lines.columns)
+        .select([exactly(name) for name in schema.names])
         .sortWithinPartitions("sale_month", "invoice_date")
     )
     writer = replacing(arranged).option("maxRecordsPerFile", max_rows_per_file)
     writer.parquet(target, partitionBy="sale_month")
-    return read_partitions(spark, target, lines.schema)
+    return read_partitions(spark, target, schema)

@@ -66,12 +66,14 @@ def _run_dates_until(spark: SparkSession, config: LakeConfig, layer: str, last:
 class Report:
     """How a report is built, and how its input is read from the lake for a run date.
 
-    A report that ``looks_ahead`` also gets the run date, as the day its prediction starts.
+    A report that ``looks_ahead`` also gets the run date, as the day its prediction starts. One
+    that ``follows_rules`` also gets the lake's cleaning rules.
     """
 
     build: Callable[..., DataFrame]
     read: Callable[[SparkSession, LakeConfig, date], DataFrame] = _silver
     looks_ahead: bool = False
+    follows_rules: bool = False
 
 
 REPORTS = {
@@ -84,9 +86,10 @@ REPORTS = {
     "run_date_drift": Report(deliveries.drift),
     "month_completeness": Report(completeness.month_build_up),
     "invoice_number_gaps": Report(completeness.numbering_gaps, _bronze),
-    "silver_dedup_repeatable": Report(rules.duplicate_groups, _bronze),
-    "layer_reconciliation": Report(rules.reconciliation, _bronze),
-    "missing_value_fill": Report(repairs.filled_from_invoice, _bronze),
+    "silver_stage_counts": Report(rules.stage_counts, _bronze, follows_rules=True),
+    "silver_dedup_repeatable": Report(rules.duplicate_groups, _bronze, follows_rules=True),
+    "layer_reconciliation": Report(rules.reconciliation, _bronze, follows_rules=True),
+    "missing_value_fill": Report(repairs.filled_from_invoice, _bronze, follows_rules=True),
     "invoice_totals": Report(invoices.invoice_totals),
     "rebooked_invoices": Report(invoices.rebooked),
     "amended_invoices": Report(invoices.amended),
@@ -149,7 +152,12 @@ def run_report(
         raise ConfigError(f"unknown report {name!r}; use one of {list(REPORTS)}")
     report, run_date = REPORTS[name], parse_run_date(run_date)
     lines = report.read(spark, config, run_date)
-    rows = report.build(lines, run_date) if report.looks_ahead else report.build(lines)
+    if report.looks_ahead:
+        rows = report.build(lines, run_date)
+    elif report.follows_rules:
+        rows = report.build(lines, config.rules)
+    else:
+        rows = report.build(lines)
     path = f"{config.run_path('reports', run_date)}/{name}"
     count = replace_counted(rows.drop(*_OUTCOMES), path)
     log_event("reports", name, run_date, path=path, rows=count)

@@ -3,7 +3,7 @@
 from collections.abc import Iterable
 from dataclasses import replace
 from datetime import date
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -42,8 +42,7 @@ def run_silver(
 def typed_bronze(spark: SparkSession, config: LakeConfig, *run_dates: date) -> DataFrame:
     """All bronze rows of the run dates, typed but not filtered, so returns are still there."""
     deliveries = layers.read_deliveries(spark, config, *run_dates)
-    ids_as_text = config.customer_id_as_text or _id_types_differ(deliveries)
-    return _union(cleaning.standardize(rows, ids_as_text) for rows in deliveries)
+    return cleaning.standardize(cleaning.united(deliveries, config.customer_id_as_text))
 
 
 def backfill_silver(
@@ -75,7 +74,7 @@ def read_silver(
     if schema or not run_dates:
         return layers.read_partitions(spark, config.layer_path("silver"), schema or SILVER_SCHEMA)
     scans = [lines for _, lines in layers.read_silver_runs(spark, config, run_dates)]
-    return _union(cleaning.with_line_types(lines, _id_types_differ(scans)) for lines in scans)
+    return cleaning.united(scans)
 
 
 def run_quarantine(
@@ -97,17 +96,9 @@ def store_rejected(
         texts = {name: F.col(name).cast("string") for name in known}
         return cleaning.rejected_rows(bronze, config.rules).withColumns(texts)
 
-    rows = _union(map(rejected, deliveries))
+    rows = cleaning.stacked(map(rejected, deliveries))
     layers.replace_runs(rows, config.layer_path("quarantine"), run_dates)
 
 
 def read_quarantine(spark: SparkSession, config: LakeConfig) -> DataFrame:
     return layers.read_partitions(spark, config.layer_path("quarantine"), QUARANTINE_SCHEMA)
-
-
-def _id_types_differ(frames: Iterable[DataFrame]) -> bool:
-    return len({dict(rows.dtypes).get("customer_id") for rows in frames}) > 1
-
-
-def _union(frames: Iterable[DataFrame]) -> DataFrame:
-    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), frames)

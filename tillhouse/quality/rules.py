@@ -6,7 +6,7 @@ from pyspark.sql.types import StructType
 
 from tillhouse.config import CleaningRules, Constraint
 from tillhouse.errors import ConfigError
-from tillhouse.functions.money import finite_total, line_value
+from tillhouse.functions.money import is_finite, line_value, round_to_cents
 from tillhouse.functions.ordering import nulls_last
 from tillhouse.operators import cleaning
 from tillhouse.schema import LINE_COLUMNS, LINE_KEY
@@ -82,29 +82,43 @@ def duplicate_groups(typed_bronze: DataFrame, rules: CleaningRules = CleaningRul
     )
 
 
-def reconciliation(typed_bronze: DataFrame) -> DataFrame:
-    """Rows, units and money of each run date by their fate under the standard rules."""
-    rules = CleaningRules()
-    quantity_rule, price_rule = rules.constraints
-    fate = (
-        F.when(~cleaning.has_required(rules), "missing_value")
-        .when(~cleaning.meets(quantity_rule), "quantity_rule")
-        .when(~cleaning.meets(price_rule), "price_rule")
-    )
-    copies, rows = F.col("copies"), F.col("rows")
-    shares = F.when(
-        F.isnull("rejected"), F.create_map(F.lit("kept"), F.lit(1), F.lit("duplicate"), copies - 1)
-    ).otherwise(F.create_map("rejected", copies))
+def reconciliation(bronze: DataFrame, rules: CleaningRules = CleaningRules()) -> DataFrame:
+    """Rows, units and money of each run date by their fate.
+
+    A row's fate is the first rule that it breaks. Of the others, those that silver holds are
+    ``kept`` and their copies ``duplicate``.
+    """
+    typed, keys = cleaning.standardize(bronze), cleaning.run_keys(rules)
+    fate = F.when(~cleaning.has_required(rules), "missing_value")
+    for rule in rules.constraints:
+        fate = fate.when(~cleaning.meets(rule), f"{rule.column.removeprefix('unit_')}_rule")
+    if not keys:
+        fate, keys = fate.otherwise("kept"), ["ingest_date"]
+
+    of_row = {
+        "row_count": F.lit(1),
+        "units": F.coalesce("quantity", F.lit(0)),
+        "amount": F.when(is_finite(line_value()), line_value()).otherwise(0.0),
+    }
+    of_group = {name: F.col("totals")[name] for name in of_row}
+    of_copies = {name: of_group[name] - of_row[name] for name in of_row}
+
+    def share(label: Column, measures: dict[str, Column]) -> Column:
+        return F.struct(label.alias("fate"), *(each.alias(name) for name, each in measures.items()))
+
+    totals = F.struct(*(F.sum(each).alias(name) for name, each in of_row.items()))
+    split = F.array(share(F.lit("kept"), of_row), share(F.lit("duplicate"), of_copies))
+    shares = F.when(F.isnull("fate"), split).otherwise(F.array(share(F.col("fate"), of_group)))
     return (
-        typed_bronze.groupBy("ingest_date", fate.alias("rejected"), *LINE_KEY)
-        .agg(F.count("*").alias("copies"))
-        .select("ingest_date", "quantity", "unit_price", F.explode(shares).alias("fate", "rows"))
-        .where(rows > 0)
+        typed.groupBy(*keys, fate.alias("fate"))
+        .agg(totals.alias("totals"), *cleaning.survivor_columns(typed.schema, keys))
+        .select("ingest_date", F.inline(shares))
+        .where(F.col("row_count") > 0)
         .groupBy("ingest_date", "fate")
         .agg(
-            F.sum(rows).alias("row_count"),
-            F.coalesce(F.sum(rows * F.col("quantity")), F.lit(0)).alias("units"),
-            finite_total(rows * line_value()).alias("amount"),
+            F.sum("row_count").alias("row_count"),
+            F.sum("units").alias("units"),
+            round_to_cents(F.sum("amount")).alias("amount"),
         )
     )
 

@@ -86,7 +86,7 @@ def read_deliveries(spark: SparkSession, config: LakeConfig, *run_dates: date) -
     for run_date in run_dates:
         path = config.run_path("bronze", run_date)
         deliveries += [f"{path}/{name}" for name in subfolders(spark, path)] or [path]
-    alike = _by_schema(spark, config, deliveries, TEXT_SCHEMA)
+    alike = folders_by_schema(spark, config, deliveries, TEXT_SCHEMA)
     run_date = F.lit(*run_dates) if len(run_dates) == 1 else date_in_path("ingest_date")
     scans = (spark.read.schema(schema).parquet(*folders) for schema, folders in alike.items())
     return [with_lake_names(scan.withColumn("ingest_date", run_date)) for scan in scans]
@@ -104,7 +104,7 @@ def read_silver_runs(
     """Run dates of silver, as one scan for each schema among them, beside the dates it covers."""
     folders = {config.run_path("silver", run_date): run_date for run_date in run_dates}
     scans = []
-    for stored, alike in _by_schema(spark, config, folders, SILVER_SCHEMA).items():
+    for stored, alike in folders_by_schema(spark, config, folders, SILVER_SCHEMA).items():
         schema = StructType([field for field in stored if field.name != "ingest_date"])
         schema.add("ingest_date", "date")
         lines = read_folders(spark, config.layer_path("silver"), alike, schema)
@@ -134,9 +134,10 @@ def date_in_path(name: str) -> Column:
     return F.regexp_extract("_metadata.file_path", f".*/{name}=([^/]+)/", 1).try_cast("date")
 
 
-def _by_schema(
+def folders_by_schema(
     spark: SparkSession, config: LakeConfig, folders: Collection[str], empty_schema: str
 ) -> dict[StructType, list[str]]:
+    """The folders grouped by their schema, which for one without files is ``empty_schema``."""
     schemas = in_parallel(
         spark, lambda path: _scan(spark, path, empty_schema).schema, folders, config.parallel_runs
     )
