@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import months_apart, sale_day, sale_month
-from tillhouse.functions.money import line_value, revenue, round_to_cents
+from tillhouse.functions.money import exact_cents, line_value, revenue, round_to_cents
 from tillhouse.operators.running import running_totals
 from tillhouse.operators.sales import customer_sales
 from tillhouse.sources.scratch import materialize
@@ -235,6 +235,37 @@ def repeat_purchase_curve(silver: DataFrame) -> DataFrame:
     )
 
 
+def revenue_concentration(silver: DataFrame, core_percent: int = 80) -> DataFrame:
+    """How much each month's revenue from known customers rests on a few of them.
+
+    ``core_customers`` is the fewest who bring ``core_percent`` of it. ``gini`` is 0 if all spend
+    the same and nears 1 if one spends everything. Customers are ranked in slices, so no task
+    holds a whole month.
+    """
+    cents, position, customers = F.col("cents"), F.col("customers_before") + 1, F.count("*")
+    spending = _customer_months(silver).select(
+        "month", "customer_id", exact_cents(round_to_cents(F.col("value"))).alias("cents")
+    )
+    order = [cents.desc(), "customer_id"]
+    ranked = running_totals(spending, ["month"], order, cents=cents, customers=F.lit(1))
+    total = F.sum(cents).cast("double")
+
+    def share(part: Column) -> Column:
+        return F.try_divide(part.cast("double"), total)
+
+    in_top_tenth = F.col("customers_before") * 10 < F.col("customers_total")
+    in_core = F.col("cents_before") * 100 < F.col("cents_total") * core_percent
+    mean_position = share(F.sum(position * cents.cast("double")))
+    return ranked.groupBy(F.col("month").alias("sale_month")).agg(
+        customers.alias("customers"),
+        (total / 100).alias("revenue"),
+        share(F.max(cents)).alias("largest_share"),
+        share(F.sum(F.when(in_top_tenth, cents))).alias("top_tenth_share"),
+        F.count_if(in_core).alias("core_customers"),
+        ((customers + 1 - 2 * mean_position) / customers).alias("gini"),
+    )
+
+
 def panel_sample(silver: DataFrame, fraction: float = 0.1, seed: int = 0) -> DataFrame:
     """All rows of a stable sample of the known customers, chosen by a hash of the id alone."""
     draw = F.pmod(F.xxhash64(F.lit(seed), "customer_id"), F.lit(1_000_000)) / 1_000_000

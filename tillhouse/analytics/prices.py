@@ -24,11 +24,16 @@ def price_periods(silver: DataFrame) -> DataFrame:
     return steady_periods(day_prices, "stock_code", "unit_price")
 
 
+def usual_prices(lines: DataFrame, min_sales: int = 1) -> Lookup:
+    """The exact ``median`` price of each product with enough paid sales."""
+    prices = _paid_sales(lines).groupBy("stock_code", "unit_price")
+    return _median_prices(prices.agg(F.count("*").alias("lines")), min_sales)
+
+
 def price_outliers(silver: DataFrame, factor: float = 8.0, min_sales: int = 20) -> DataFrame:
     """Sales priced more than ``factor`` times above or below their product's median price."""
     paid, price, usual = _paid_sales(silver), F.col("unit_price"), F.col("median")
-    histogram = paid.groupBy("stock_code", "unit_price").agg(F.count("*").alias("lines"))
-    medians = _median_prices(histogram, min_sales)
+    medians = usual_prices(silver, min_sales)
     direction = F.when(price > usual * factor, "high").when(price < usual / factor, "low")
     sale = ["invoice_no", "stock_code", "invoice_date", "quantity", "unit_price"]
     return (

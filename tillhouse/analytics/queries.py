@@ -52,6 +52,11 @@ def daily_revenue_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.unusual_days(read_table(spark, data_dir, "silver_lines"))
 
 
+def trading_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders and revenue in each hour of the week, with the busiest such hour."""
+    return revenue.weekly_rhythm(read_table(spark, data_dir, "silver_lines"))
+
+
 def country_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spellings that split the country mart, each with its preferred name."""
     return countries.country_dimension(read_table(spark, data_dir, "silver_lines"))
@@ -127,6 +132,11 @@ def returns_allocated_to_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return returns.allocate_returns(read_table(spark, data_dir, "bronze_typed"))
 
 
+def write_off_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stock written off per month, product and remark, valued at its usual price."""
+    return returns.write_offs(read_table(spark, data_dir, "bronze_typed"))
+
+
 def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every known customer scored from 1 to 5 on recency, frequency and monetary value."""
     return customers.rfm_scores(read_table(spark, data_dir, "silver_lines"))
@@ -162,6 +172,11 @@ def repeat_purchase_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.repeat_purchase_curve(read_table(spark, data_dir, "silver_lines"))
 
 
+def customer_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each month's revenue depends on its largest customers."""
+    return customers.revenue_concentration(read_table(spark, data_dir, "silver_lines"))
+
+
 def customer_panel_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stable tenth of the known customers with their whole history."""
     return customers.panel_sample(read_table(spark, data_dir, "silver_lines"))

@@ -1,10 +1,12 @@
-"""Returns, read from typed bronze because silver drops the credit notes."""
+"""Returns and write-offs, read from typed bronze because silver drops them."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import sale_day
+from tillhouse.analytics.prices import usual_prices
+from tillhouse.functions.dates import sale_day, sale_month
 from tillhouse.functions.money import is_finite, line_value, round_to_cents
+from tillhouse.operators.cleaning import deduplicate
 from tillhouse.operators.joins import Lookup
 from tillhouse.operators.running import latest_before, running_totals
 from tillhouse.operators.sales import is_return, is_sale, sales_and_returns
@@ -90,6 +92,23 @@ def allocate_returns(typed_bronze: DataFrame) -> DataFrame:
     )
 
 
+def write_offs(typed_bronze: DataFrame) -> DataFrame:
+    """The stock taken off the books per month, product and remark, and what it would have earned.
+
+    A write-off is a negative line on anything but a credit note, and counts once however often
+    it was sent. It carries no price, so it is valued at its product's median selling price.
+    """
+    dated = typed_bronze.dropna(subset=["invoice_no", "stock_code", "invoice_date"])
+    lost = dated.where((F.col("quantity") < 0) & ~is_return()).select(*LINE_KEY, "description")
+    losses = (
+        deduplicate(lost, LINE_KEY)
+        .groupBy("stock_code", sale_month().alias("month"), F.col("description").alias("remark"))
+        .agg(F.count("*").alias("lines"), (-F.sum("quantity")).alias("units"))
+    )
+    valued = usual_prices(typed_bronze).join(losses, "left", median="usual_price")
+    return valued.withColumn("lost_revenue", round_to_cents(F.col("units") * F.col("usual_price")))
+
+
 def _returns_and_their_sales(typed_bronze: DataFrame) -> tuple[DataFrame, DataFrame]:
     """All returns, and the sales of a product to a known customer who has ever returned it."""
     lines = sales_and_returns(typed_bronze).select(*LINE_KEY)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import sale_day, sale_month
 from tillhouse.functions.money import line_value, revenue, round_to_cents
+from tillhouse.functions.ordering import most_frequent
 from tillhouse.operators.marts import order_totals, trade_measures
 from tillhouse.operators.sales import sales
 
@@ -63,6 +64,29 @@ def monthly_bridge(silver: DataFrame) -> DataFrame:
     )
 
 
+def weekly_rhythm(silver: DataFrame) -> DataFrame:
+    """Orders and revenue in each hour of the week, with its busiest occurrence, for staffing.
+
+    An order counts wholly in the hour of its first line. ``weekday`` runs from 1 for Monday.
+    """
+    ordered_at, orders = F.col("ordered_at"), F.col("orders")
+    return (
+        sales(silver)
+        .groupBy("invoice_no")
+        .agg(F.min("invoice_date").alias("ordered_at"), F.sum(line_value()).alias("value"))
+        .groupBy(ordered_at.cast("date").alias("day"), F.hour(ordered_at).alias("hour"))
+        .agg(F.count("*").alias("orders"), F.sum("value").alias("value"))
+        .groupBy((F.weekday("day") + 1).alias("weekday"), "hour")
+        .agg(
+            F.count("*").alias("trading_days"),
+            F.sum(orders).alias("orders"),
+            round_to_cents(F.sum("value")).alias("revenue"),
+            F.max(orders).alias("peak_orders"),
+            most_frequent(F.col("day"), orders).alias("peak_date"),
+        )
+    )
+
+
 def country_days(silver: DataFrame) -> DataFrame:
     """Each country's revenue on the days on which it has sales."""
     days = sales(silver).groupBy("country", sale_day().alias("date"))

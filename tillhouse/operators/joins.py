@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from copy import copy
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.sources.scratch import materialize, materialize_measured
@@ -13,11 +13,21 @@ ROWS_PER_TASK = 2_000_000
 MAX_SALTED_KEYS = 10_000
 
 
-def rows_not_in(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key does not occur in ``others``, nulls equal."""
+def rows_not_in(
+    rows: DataFrame, others: DataFrame, keys: Sequence[str], never_null: Sequence[str] = ()
+) -> DataFrame:
+    """The rows whose key does not occur in ``others``, nulls equal.
+
+    Keys that are ``never_null`` are matched by plain equality. Only through that does Spark pass
+    a filter on the result to ``others`` as well.
+    """
+
+    def same(key: str) -> Column:
+        own, other = F.col(key), F.col(f"other_{key}")
+        return own == other if key in never_null else own.eqNullSafe(other)
+
     others = others.select([F.col(key).alias(f"other_{key}") for key in keys])
-    same_key = [F.col(key).eqNullSafe(F.col(f"other_{key}")) for key in keys]
-    return rows.join(others, same_key, "left_anti")
+    return rows.join(others, [same(key) for key in keys], "left_anti")
 
 
 class Lookup:

@@ -85,6 +85,8 @@ REPORTS = {
     "delivery_overlap": Report(deliveries.overlap),
     "run_date_drift": Report(deliveries.drift),
     "month_completeness": Report(completeness.month_build_up),
+    "line_corrections": Report(deliveries.corrections),
+    "stored_total_audit": Report(deliveries.stored_totals),
     "invoice_number_gaps": Report(completeness.numbering_gaps, _bronze),
     "silver_stage_counts": Report(rules.stage_counts, _bronze, follows_rules=True),
     "silver_dedup_repeatable": Report(rules.duplicate_groups, _bronze, follows_rules=True),
@@ -97,6 +99,7 @@ REPORTS = {
     "revenue_bridge": Report(revenue.monthly_bridge),
     "daily_revenue_trend": Report(revenue.daily_trend),
     "daily_revenue_anomalies": Report(revenue.unusual_days),
+    "trading_hours": Report(revenue.weekly_rhythm),
     "country_dimension": Report(countries.country_dimension),
     "customer_country_history": Report(countries.customer_countries),
     "top_products_per_country": Report(products.bestsellers),
@@ -112,11 +115,13 @@ REPORTS = {
     "product_net_revenue": Report(returns.net_revenue, _bronze),
     "returns_matched_to_sales": Report(returns.match_returns, _bronze),
     "returns_allocated_to_sales": Report(returns.allocate_returns, _bronze),
+    "write_off_costs": Report(returns.write_offs, _bronze),
     "rfm_scores": Report(customers.rfm_scores),
     "rfm_segment_migration": Report(customers.segment_migration),
     "customer_monthly_flows": Report(customers.monthly_flows),
     "cohort_retention": Report(customers.cohort_retention),
     "rolling_active_customers": Report(customers.rolling_active),
+    "customer_concentration": Report(customers.revenue_concentration),
     "purchase_intervals": Report(customers.purchase_intervals),
     "repeat_purchase_curve": Report(customers.repeat_purchase_curve),
     "customer_panel_sample": Report(customers.panel_sample),

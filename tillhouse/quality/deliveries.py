@@ -2,12 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.csv_text import LINE_CLASSES, line_class, without_line_end
 from tillhouse.functions.dates import sale_day
+from tillhouse.functions.money import finite_total, line_value
 from tillhouse.functions.ordering import most_frequent
+from tillhouse.operators.cleaning import deduplicate
+from tillhouse.operators.joins import Lookup
 from tillhouse.schema import CSV_HEADER, LINE_COLUMNS, LINE_KEY
 from tillhouse.sources.tables import small_table
 
@@ -110,6 +113,56 @@ def overlap(silver: DataFrame) -> DataFrame:
     )
 
 
+def corrections(silver: DataFrame) -> DataFrame:
+    """A change feed: each time a line was sent again with another description or country.
+
+    Few lines are re-sent. They are found by shuffling only a hash of each key, and then compared
+    in full, so a clash of hashes changes nothing. A line's window holds one row per run date.
+    """
+    lines = silver.select(*LINE_COLUMNS, "ingest_date", F.xxhash64(*LINE_KEY).alias("key_hash"))
+    in_several_runs = (F.min("ingest_date") < F.max("ingest_date")).alias("resent")
+    resent = lines.groupBy("key_hash").agg(in_several_runs).where("resent").drop("resent")
+    candidates = Lookup(resent, "key_hash").join(lines, "left_semi").drop("key_hash")
+
+    tracked = ("ingest_date", "description", "country")
+    runs = Window.partitionBy(*LINE_KEY).orderBy("ingest_date")
+    previous = [F.lag(name).over(runs).alias(f"previous_{name}") for name in tracked]
+    same_text = F.equal_null("description", "previous_description")
+    same_country = F.equal_null("country", "previous_country")
+    return (
+        deduplicate(candidates, [*LINE_KEY, "ingest_date"])
+        .select(*LINE_KEY, *tracked, *previous)
+        .where(F.isnotnull("previous_ingest_date") & ~(same_text & same_country))
+    )
+
+
+def stored_totals(silver: DataFrame, tolerance: float = 0.005) -> DataFrame:
+    """Per run date, the lines and money by how ``total_price`` compares with the line's value.
+
+    The gate only sees that a total is not negative. ``unnoticed`` counts the faulty ones that it
+    lets through to anyone who sums the stored column.
+    """
+    stored, due = F.col("total_price"), line_value()
+    finding = (
+        F.when(stored.eqNullSafe(due) | (F.abs(stored - due) <= tolerance), "correct")
+        .when(stored.isNull(), "missing")
+        .when(due.isNull(), "unverifiable")
+        .when(F.abs(stored + due) <= tolerance, "wrong_sign")
+        .otherwise("wrong_amount")
+    )
+    slips_through = (F.col("finding") != "correct") & (stored.isNull() | (stored >= 0))
+    return (
+        silver.withColumn("finding", finding)
+        .groupBy("ingest_date", "finding")
+        .agg(
+            F.count("*").alias("lines"),
+            F.count_if(slips_through).alias("unnoticed"),
+            finite_total(stored).alias("stored_amount"),
+            finite_total(due).alias("due_amount"),
+        )
+    )
+
+
 def _classified(csv_lines: DataFrame) -> DataFrame:
     data_line_class = line_class(without_line_end(F.col("line_text")))
     return csv_lines.withColumn("line_class", F.when(F.col("line_no") != 1, data_line_class))

@@ -36,6 +36,16 @@ def run_date_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.drift(read_table(spark, data_dir, "silver_lines"))
 
 
+def line_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each time a line was sent again with another description or country, before and after."""
+    return deliveries.corrections(read_table(spark, data_dir, "silver_lines"))
+
+
+def stored_total_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines and money of each run date whose stored total is right, missing or wrong."""
+    return deliveries.stored_totals(read_table(spark, data_dir, "silver_lines"))
+
+
 def invoice_number_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ranges of invoice numbers that no delivery has brought."""
     return completeness.numbering_gaps(read_table(spark, data_dir, "bronze_typed"))

@@ -14,7 +14,7 @@ from tillhouse.sources.layers import read_folders, replacing
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table with one row per key, nulls equal.
+    """A table with one row per key, nulls equal. Its partition columns must never be null.
 
     An upsert writes only its changed rows, to a new folder ``changes=<version>``. Readers
     ignore a folder until it is complete, so a stop leaves the earlier state readable. After
@@ -58,7 +58,7 @@ class KeyedTable:
         changed = self._scan("changes", changes)
         # Partition columns follow from the key. Matching on them too lets filters prune both.
         keys = list(dict.fromkeys([*self.keys, *self.partition_by]))
-        untouched = rows_not_in(base, changed, keys)
+        untouched = rows_not_in(base, changed, keys, never_null=self.partition_by)
         if len(changes) > 1:
             row = F.struct("changes", *(name for name in self.schema.names if name not in keys))
             changed = changed.groupBy(keys).agg(F.max_by(row, "changes").alias("newest"))
