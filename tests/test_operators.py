@@ -124,6 +124,13 @@ def test_a_long_chain_is_one_component_after_few_passes(spark, monkeypatch):
     assert sorted(found) == [(0, 1000, 1001), (2000, 2299, 300), (5000, 5000, 1)]
 
 
+def test_a_hub_takes_in_all_its_neighbours_in_two_passes(spark, monkeypatch):
+    monkeypatch.setattr(graphs, "MAX_PASSES", 2)
+    links = small_table(spark, [(0, n) for n in range(1, 5000)], "node int, other int")
+    [component] = graphs.connected_components(links).groupBy("component").count().collect()
+    assert component["count"] == 5000
+
+
 @pytest.mark.usefixtures("either_size")
 def test_pagerank_solves_a_hub_a_path_and_a_pair(spark):
     links = [(0, n, 1 + n % 3) for n in range(1, 70)] + [(80, 81, 9), (81, 82, 1), (82, 83, 4)]

@@ -23,11 +23,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     """``(node, component)`` for every linked node; a component is named after one of its nodes.
 
     Randomised contraction (Bögeholz, Brand and Todor, ICDE 2020): each node merges into the
-    neighbour that a hash ranks first. A constant share of the nodes vanishes in every pass, so
-    even one long chain takes only logarithmically many.
+    neighbour that a hash ranks first. A constant share of the nodes vanishes with each new hash,
+    so even one long chain takes only logarithmically many passes. A hash serves for two: in the
+    first a hub takes its best neighbour's rank, and in the second all the others follow it.
     """
     edges, merges = _both_ways(links), []
-    for seed in range(MAX_PASSES):
+    for number in range(MAX_PASSES):
+        seed = number // 2
         first = F.min(F.least(_hash_rank("node", seed), _hash_rank("other", seed)))["name"]
         leaders = Lookup(edges.groupBy("node").agg(first.alias("leader")), "node")
         merges.append(leaders)
