@@ -6,7 +6,6 @@ import os
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
 
 from tests import awkward_tables
 from tests.building import SCHEMAS, write_table
