@@ -5,12 +5,13 @@ from copy import copy
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from tillhouse.sources.scratch import materialize, materialize_measured
 
 BROADCAST_BYTES = 64 * 2**20
 ROWS_PER_TASK = 2_000_000
-MAX_SALTED_KEYS = 10_000
+MAX_SALTED_KEYS = 1_000_000
 
 
 def rows_not_in(
@@ -34,17 +35,22 @@ class Lookup:
     """A table with few rows per key, ready to be joined to facts of any size and skew.
 
     The table is computed once and measured. It is broadcast if it fits in ``BROADCAST_BYTES``;
-    otherwise both sides are shuffled, with the facts' hot keys salted.
+    otherwise both sides are shuffled, with the facts' hot keys salted. Any further ``measures``
+    are aggregates that are taken on the way and left in ``measured``.
     """
 
-    def __init__(self, table: DataFrame, *keys: str):
+    def __init__(self, table: DataFrame, *keys: str, **measures: Column):
         self.keys = keys
-        text_size = F.sum(F.octet_length(F.to_json(F.struct(*table.columns))))
-        self.table, measured = materialize_measured(
-            table, "lookup", rows=F.count("*"), size=text_size
+        size = F.sum(_bytes_of(F.struct("*"), table.schema))
+        self.table, self.measured = materialize_measured(
+            table, "lookup", rows=F.count("*"), size=size, **measures
         )
-        self.rows = measured["rows"]
-        self.is_small = (measured["size"] or 0) <= BROADCAST_BYTES
+        self.rows = self.measured["rows"]
+        self.is_small = (self.measured["size"] or 0) <= BROADCAST_BYTES
+
+    def settled(self, facts: DataFrame) -> DataFrame:
+        """Facts that are costly to compute, stored if ``join`` is going to read them twice."""
+        return facts if self.is_small else materialize(facts, "facts")
 
     def keyed_by(self, *keys: str) -> "Lookup":
         """The same stored table, to be joined on other columns."""
@@ -64,26 +70,46 @@ class Lookup:
 def salted_join(facts: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
     """An inner or left-sided join in which no key sends much over ``ROWS_PER_TASK`` to a task.
 
-    A hot key's facts are dealt out by input partition, which also separates identical rows,
-    and only the hot keys' table rows are repeated. The list of hot keys is broadcast, so only
-    the ``MAX_SALTED_KEYS`` largest are salted; the rest join unsalted, and each of those holds
-    at most that fraction of the facts.
+    The facts are read twice, first to count their keys. A hot key's facts are dealt out by their
+    values and their input partition, which also separates identical rows and gives a retried task
+    the same deal. Only the hot keys' table rows are repeated.
     """
-    hot_keys = materialize(
-        facts.groupBy(keys)
-        .agg(F.ceil(F.count("*") / ROWS_PER_TASK).cast("int").alias("salts"))
-        .where(F.col("salts") > 1)
-        .orderBy(F.desc("salts"))
-        .limit(MAX_SALTED_KEYS)
-        .select(F.struct(*keys).alias("hot_key"), "salts"),
-        "hot-keys",
-    )
+    hot_keys = _hot_keys(facts, keys)
     salts = F.coalesce("salts", F.lit(1))
 
-    def salted(side: DataFrame, salt) -> DataFrame:
-        marked = side.join(F.broadcast(hot_keys), F.struct(*keys) == F.col("hot_key"), "left")
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        key_hash = F.xxhash64(*(F.col(key).try_cast(facts.schema[key].dataType) for key in keys))
+        marked = side.join(hot_keys, key_hash == F.col("hot_key"), "left")
         return marked.select(*side.columns, salt.alias("salt"))
 
-    dealt = salted(facts, F.spark_partition_id() % salts)
+    dealt = salted(facts, F.pmod(F.hash(F.spark_partition_id(), *facts.columns), salts))
     repeated = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.join(repeated.hint("merge"), [*keys, "salt"], how).drop("salt")
+
+
+def _hot_keys(facts: DataFrame, keys: list[str]) -> DataFrame:
+    """The hashes of the keys that need several tasks, with the number of ``salts`` for each.
+
+    The list is broadcast. Should it outgrow ``MAX_SALTED_KEYS``, which takes trillions of facts,
+    the keys that hold less than that fraction of them are no longer hot.
+    """
+    counted = facts.groupBy(F.xxhash64(*keys).alias("hot_key")).agg(
+        F.ceil(F.count("*") / ROWS_PER_TASK).cast("int").alias("salts")
+    )
+    hot, measured = materialize_measured(
+        counted.where(F.col("salts") > 1), "hot-keys", tasks=F.sum("salts")
+    )
+    return F.broadcast(hot.where(F.col("salts") >= (measured["tasks"] or 0) / MAX_SALTED_KEYS))
+
+
+def _bytes_of(value: Column, kind: DataType) -> Column:
+    """About the bytes that a value takes in one of Spark's rows: a slot of 8 and its contents."""
+    slot = F.lit(8).cast("bigint")
+    if isinstance(kind, StructType):
+        return sum((_bytes_of(value[field.name], field.dataType) for field in kind), slot)
+    if isinstance(kind, ArrayType):
+        items = F.aggregate(value, slot, lambda size, x: size + _bytes_of(x, kind.elementType))
+        return F.coalesce(items, slot)
+    if isinstance(kind, StringType | BinaryType):
+        return slot + F.coalesce(F.octet_length(value), F.lit(0))
+    return slot
