@@ -27,11 +27,15 @@ def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema:
 
 
 def text_chunks(batches: Batches, max_bytes: int, max_rows: int = 2**15 - 1) -> Batches:
-    """Cut batches so that each holds about ``max_bytes`` of ``text``, or one longer text."""
+    """Cut batches so that each holds about ``max_bytes`` of ``text``, or one longer text.
+
+    Arrow's allocator would hold on to what a chunk's work has freed, so that is handed back.
+    """
     for batch in batches:
         sizes = pc.binary_length(batch["text"]).to_numpy()
         for part in slices(np.maximum(sizes, -(-max_bytes // max_rows)), max_bytes):
             yield batch[part]
+            pa.default_memory_pool().release_unused()
 
 
 def slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
