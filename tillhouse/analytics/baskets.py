@@ -13,7 +13,7 @@ from tillhouse.operators.sales import sales
 
 def pair_rules(silver: DataFrame, min_baskets: int = 10) -> DataFrame:
     """Every pair of products in enough baskets, with its two confidences and its lift."""
-    baskets = Baskets(_basket_lines(silver))
+    baskets = Baskets(_basket_lines(silver), min_lines=min_baskets)
     holders = Lookup(baskets.item_counts(), "item")
     pairs = holders.join(baskets.pair_counts(min_baskets), item="item_a", baskets="with_a")
     pairs = holders.join(pairs, item="item_b", baskets="with_b")
@@ -39,7 +39,7 @@ def bundles(
 
 def centrality(silver: DataFrame, min_baskets: int = 3) -> DataFrame:
     """The PageRank of each product among those it shares enough baskets with."""
-    links = Baskets(_basket_lines(silver)).pair_counts(min_baskets)
+    links = Baskets(_basket_lines(silver), min_lines=min_baskets).pair_counts(min_baskets)
     return pagerank(links.toDF("node", "other", "weight")).withColumnRenamed("node", "stock_code")
 
 

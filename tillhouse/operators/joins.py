@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
+from tillhouse.functions.ordering import has_order
 from tillhouse.sources.scratch import materialize, materialize_measured
 
 BROADCAST_BYTES = 64 * 2**20
@@ -48,10 +49,6 @@ class Lookup:
         self.rows = self.measured["rows"]
         self.is_small = (self.measured["size"] or 0) <= BROADCAST_BYTES
 
-    def settled(self, facts: DataFrame) -> DataFrame:
-        """Facts that are costly to compute, stored if ``join`` is going to read them twice."""
-        return facts if self.is_small else materialize(facts, "facts")
-
     def keyed_by(self, *keys: str) -> "Lookup":
         """The same stored table, to be joined on other columns."""
         other = copy(self)
@@ -67,6 +64,11 @@ class Lookup:
         return salted_join(facts, table, keys, how)
 
 
+def settled(facts: DataFrame, *lookups: Lookup) -> DataFrame:
+    """Facts that are costly to compute, stored if one of the lookups would read them twice."""
+    return facts if all(lookup.is_small for lookup in lookups) else materialize(facts, "facts")
+
+
 def salted_join(facts: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
     """An inner or left-sided join in which no key sends much over ``ROWS_PER_TASK`` to a task.
 
@@ -82,7 +84,8 @@ def salted_join(facts: DataFrame, table: DataFrame, keys: list[str], how: str) -
         marked = side.join(hot_keys, key_hash == F.col("hot_key"), "left")
         return marked.select(*side.columns, salt.alias("salt"))
 
-    dealt = salted(facts, F.pmod(F.hash(F.spark_partition_id(), *facts.columns), salts))
+    values = [field.name for field in facts.schema if has_order(field.dataType)]
+    dealt = salted(facts, F.pmod(F.hash(F.spark_partition_id(), *values), salts))
     repeated = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.join(repeated.hint("merge"), [*keys, "salt"], how).drop("salt")
 
