@@ -4,7 +4,7 @@ A spaced seed hashes the words at the 1s of a fixed mask and ignores those at it
 masks are lossless: however two substitutions fall in 13 words, one mask fits around them. Seeds of
 the documents are joined with seeds of the benchmark, and the words around each hit are compared.
 
-The documents are scanned once and never shuffled. Their seeds first pass a Bloom filter of bounded
+The search scans the documents once and shuffles no text. Seeds first pass a Bloom filter of bounded
 size, so that only likely hits reach the join, however large the benchmark is.
 """
 
@@ -18,8 +18,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.errors import ConfigError
 from tillhouse.llm.documents import document_key, keyed_rows
-from tillhouse.operators.joins import Lookup
-from tillhouse.sources.scratch import materialize
+from tillhouse.operators.joins import Lookup, settled
 
 # The Bloom filter has at most this many cells of 64 bits, which bounds its broadcast.
 FILTER_CELLS = 2**21
@@ -85,7 +84,7 @@ def find_overlaps(
     probes = likely.select("seed", "document", "position", *_surroundings("doc", seeds.window))
     start = F.col("position") - F.col("shift")
     return (
-        _verified_windows(index.join(index.settled(probes)), seeds)
+        _verified_windows(index.join(settled(probes, index)), seeds)
         .groupBy("document", "item_id")
         .agg(
             F.min(start).alias("first_word"),
@@ -110,8 +109,8 @@ def flag_contaminated(
         .agg(F.count("*").alias("n_items"), closest.alias("closest"))
     )
     return (
-        keyed_rows(docs)
-        .join(materialize(found, "contaminated"), "document", "left")
+        Lookup(found, "document")
+        .join(keyed_rows(docs), "left")
         .select(
             "row",
             F.col("n_items").isNotNull().alias("contaminated"),
