@@ -259,3 +259,28 @@ def test_salted_joins_give_the_same_model(spark, awkward_dir, request, name):
     request.getfixturevalue("as_if_large")
     assert broadcast
     assert_same_rows(QUERIES[name](spark, awkward_dir).collect(), broadcast)
+
+
+def test_two_tight_groups_of_distinct_customers_give_five_segments(spark):
+    prices = [base + cents / 100 for base in (1000, 9000) for cents in range(150)]
+    rows = [line(customer_id=n, quantity=1, unit_price=price) for n, price in enumerate(prices)]
+    found = segments.cluster_customers(frame(spark, "silver_lines", rows)).collect()
+    assert {row.cluster for row in found} == set(range(5))
+
+
+def test_a_product_with_many_companions_keeps_all_its_rules(spark):
+    baskets = [["HUB", f"K{n}"] for n in range(600) for _ in range(3)] + [["BESTSELLER"]] * 6000
+    rows = [
+        line(invoice_no=str(n), customer_id=1, stock_code=code)
+        for n, codes in enumerate([*baskets, *[["UNRELATED"]] * 4])
+        for code in codes
+    ]
+    silver = frame(spark, "silver_lines", [*rows, line(invoice_no="new", stock_code="HUB")])
+    found = recommendations.recommend(silver, date(2025, 3, 1)).where("customer_id = 7").collect()
+    assert len(found) == 10 and "UNRELATED" not in {row.stock_code for row in found}
+
+
+def test_blank_descriptions_do_not_outvote_a_name(spark):
+    rows = [line(description=" ")] * 3 + [line(), line(stock_code="K2", description="WOOL HAT")]
+    found = categories.discover_categories(frame(spark, "silver_lines", rows)).collect()
+    assert [row.category for row in found] == ["HAT", "HAT"]

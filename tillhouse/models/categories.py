@@ -22,23 +22,24 @@ UNSORTED = "(unsorted)"
 def discover_categories(silver: DataFrame) -> DataFrame:
     """Each product with the most cohesive word of its name as ``category``, and its totals.
 
-    A product is ``UNSORTED`` if no other product shares a word with it.
+    All of a product's descriptions vote on its words, by their lines. A product is ``UNSORTED`` if
+    no other product shares a word with it.
     """
-    products = Lookup(
+    described = materialize(
         sales(silver)
-        .groupBy("stock_code", "description")
-        .agg(F.count("*").alias("lines"), F.sum(line_value()).alias("value"))
-        .groupBy("stock_code")
-        .agg(
-            tidied(most_frequent(F.col("description"), F.col("lines"))).alias("product_name"),
-            round_to_cents(F.sum("value")).alias("revenue"),
-        ),
-        "stock_code",
+        .groupBy("stock_code", F.nullif(tidied("description"), F.lit("")).alias("name"))
+        .agg(F.count("*").alias("lines"), F.sum(line_value()).alias("value")),
+        "descriptions",
+    )
+    products = described.groupBy("stock_code").agg(
+        most_frequent(F.col("name"), F.col("lines")).alias("product_name"),
+        round_to_cents(F.sum("value")).alias("revenue"),
     )
-    named = products.table.withColumn("word", F.explode_outer(words("product_name")))
+    product_words = _usual_words(described)
+    named = products.join(product_words.table, "stock_code", "left")
     best = F.max(F.when(F.isnotnull("cohesion"), F.struct("cohesion", "word")))
     assigned = materialize(
-        _word_cohesion(silver, products)
+        _word_cohesion(silver, product_words)
         .join(named, "left")
         .groupBy("stock_code", "product_name", "revenue")
         .agg(
@@ -55,7 +56,19 @@ def discover_categories(silver: DataFrame) -> DataFrame:
     return Lookup(totals, "category").join(assigned).select(columns)
 
 
-def _word_cohesion(silver: DataFrame, products: Lookup) -> Lookup:
+def _usual_words(described: DataFrame) -> Lookup:
+    """``(stock_code, word)``: typos and notes have under half the lines of a product's top word."""
+    uses = (
+        described.withColumn("word", F.explode(words("name")))
+        .groupBy("stock_code", "word")
+        .agg(F.sum("lines").alias("lines"))
+    )
+    most = Lookup(uses.groupBy("stock_code").agg(F.max("lines").alias("most")), "stock_code")
+    usual = most.join(uses).where("2 * lines >= most")
+    return Lookup(usual.select("stock_code", "word"), "stock_code")
+
+
+def _word_cohesion(silver: DataFrame, product_words: Lookup) -> Lookup:
     """``(word, cohesion)`` for the words of at least two products."""
     owned, measured = materialize_measured(
         customer_sales(silver).select("customer_id", "stock_code").distinct(),
@@ -66,17 +79,17 @@ def _word_cohesion(silver: DataFrame, products: Lookup) -> Lookup:
         owned.groupBy("customer_id").agg(F.count("*").alias("owns")).where(F.col("owns") > 1),
         "customer_id",
     )
-    word, alike = F.explode(words("product_name")).alias("word"), F.col("count")
+    word, alike = F.col("word"), F.col("count")
     # Dividing by a customer's other products keeps a wholesaler from outvoting everyone else.
     observed = (
-        repeat_buyers.join(products.join(owned))
+        repeat_buyers.join(product_words.join(owned))
         .select("customer_id", "owns", word)
         .groupBy("customer_id", "owns", "word")
         .count()
         .select("word", (alike / (F.col("owns") - 1) * (alike - 1)).alias("observed"))
     )
     reach = (
-        products.table.join(owned.groupBy("stock_code").count(), "stock_code", "left")
+        product_words.table.join(owned.groupBy("stock_code").count(), "stock_code", "left")
         .select(word, F.coalesce("count", F.lit(0)).cast("double").alias("buyers"))
     )
     by_chance = (F.sum("buyers") ** 2 - F.sum(F.col("buyers") ** 2)) / max(measured["rows"], 1)

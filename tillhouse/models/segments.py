@@ -9,15 +9,11 @@ from tillhouse.analytics.customers import lifetime_measures
 from tillhouse.operators.parallel import in_parallel
 from tillhouse.sources.scratch import materialize_measured
 
-# The width of a grid cell, in standard deviations.
-_CELL = 0.05
-
 
 def cluster_customers(silver: DataFrame, clusters: int = 5, restarts: int = 4) -> DataFrame:
     """Each known customer's measures and k-means ``cluster``, the best of several starts.
 
-    Customers are first pooled in the cells of a fine grid. K-means runs on the cells' weighted
-    means, so its many passes cost the same however many customers there are.
+    K-means runs on the customers' own points. Only equal points are merged, with a weight.
     """
     axes = [F.col("recency_days"), F.ln("frequency_orders"), F.log1p("monetary_value")]
     customers, scale = materialize_measured(
@@ -30,25 +26,24 @@ def cluster_customers(silver: DataFrame, clusters: int = 5, restarts: int = 4) -
         (axis - scale[f"mean_{n}"]) / scale[f"spread_{n}"] if scale[f"spread_{n}"] else F.lit(0.0)
         for n, axis in enumerate(axes)
     ]
-    cell = [F.floor(axis / _CELL).alias(f"cell_{n}") for n, axis in enumerate(point)]
-    cells, grid = materialize_measured(
-        customers.groupBy(cell)
-        .agg(F.array(*map(F.avg, point)).alias("features"), F.count("*").alias("customers"))
-        .select("features", "customers"),
-        "customer-cells",
-        cells=F.count("*"),
+    points, measured = materialize_measured(
+        customers.groupBy(F.array(*point).alias("features")).agg(F.count("*").alias("customers")),
+        "customer-points",
+        points=F.count("*"),
     )
-    if grid["cells"] < 2:
+    if measured["points"] < 2:
         return customers.withColumn("cluster", F.lit(0))
 
-    cells = cells.withColumn("features", array_to_vector(F.col("features")))
+    points = points.withColumn("features", array_to_vector(F.col("features")))
 
     def fit(seed: int) -> KMeansModel:
         # The block solver fails when fewer distinct centres are found than were asked for.
-        k_means = KMeans(k=clusters, seed=seed, weightCol="customers", tol=0.01, solver="row")
-        return k_means.fit(cells)
+        k_means = KMeans(k=clusters, seed=seed, weightCol="customers", tol=1e-3, solver="row")
+        return k_means.fit(points)
+
+    def emptiness_then_cost(model: KMeansModel) -> tuple[int, float]:
+        return clusters - sum(map(bool, model.summary.clusterSizes)), model.summary.trainingCost
 
-    fitted = in_parallel(silver.sparkSession, fit, range(restarts))
-    best = min(fitted, key=lambda model: model.summary.trainingCost)
+    best = min(in_parallel(silver.sparkSession, fit, range(restarts)), key=emptiness_then_cost)
     placed = best.transform(customers.withColumn("features", array_to_vector(F.array(*point))))
     return placed.select(*customers.columns, F.col("prediction").alias("cluster"))
