@@ -113,11 +113,12 @@ def deliver(
     *records: str,
     name: str = "sales.csv",
     header: str = CSV_HEADER,
+    line_end: str = "\r\n",
 ) -> None:
-    """Put a CSV file with Windows line ends into the raw layer."""
+    """Put a CSV file, by default with Windows line ends, into the raw layer."""
     folder = Path(config.run_path("raw", run_date))
     folder.mkdir(parents=True, exist_ok=True)
-    (folder / name).write_bytes("".join(f"{text}\r\n" for text in (header, *records)).encode())
+    (folder / name).write_bytes("".join(text + line_end for text in (header, *records)).encode())
 
 
 def files_under(path: str | Path) -> dict[str, int]:

@@ -44,14 +44,15 @@ def as_file(spark, texts: list[str]):
     return frame(spark, "csv_lines", rows)
 
 
-def test_every_short_line_is_split_like_python_does(spark, lake):
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_every_short_line_is_split_like_python_does(spark, lake, line_end):
     texts = [lead + text for text in SHORT_TEXTS for lead in ("", "1,2,3,4,5,6,7,")]
     texts = [text for text in texts if text.strip() and expected_row(text)]
     lines = as_file(spark, texts)
     split = lines.where("line_no > 1").select("line_text", split_fields(F.col("line_text")))
     assert [(text, row) for text, row in split.collect() if row != expected_row(text)] == []
 
-    land_csv_lines(lines, lake)
+    deliver(lake, DAY_1, *texts, line_end=line_end)
     from_files = read_delivery(spark, lake, DAY_1).collect()
     assert_same_rows(from_files, map(expected_row, texts))
 
@@ -76,6 +77,11 @@ def test_a_long_file_lands_in_ordered_pieces_with_headers(spark, lake):
     assert sorted(pieces) == sorted([CSV_HEADER, *(f"{n},K1" for n in part)] for part in wanted)
 
 
+def test_a_header_may_be_quoted(spark, lake):
+    deliver(lake, DAY_1, RECORD, header='"' + CSV_HEADER.replace(",", '","') + '"')
+    assert run_bronze(spark, lake, DAY_1) == 1
+
+
 def test_a_rerun_replaces_its_own_date_only(spark, lake):
     lake = replace(lake, inferred_columns=())
     for day in (DAY_1, DAY_2):

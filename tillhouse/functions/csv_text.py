@@ -40,9 +40,9 @@ def parseable(line: Column) -> Column:
     return F.when(left_open, F.concat(record, F.lit('"'))).otherwise(record)
 
 
-def split_fields(line: Column) -> Column:
-    """The eight text fields of a line: missing and empty ones null, surplus ones dropped."""
-    return F.from_csv(parseable(line), TEXT_SCHEMA, CSV_OPTIONS)
+def split_fields(line: Column, schema: str = TEXT_SCHEMA) -> Column:
+    """The text fields of a line: missing and empty ones null, surplus ones dropped."""
+    return F.from_csv(parseable(line), schema, CSV_OPTIONS)
 
 
 def line_class(line: Column) -> Column:

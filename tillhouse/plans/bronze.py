@@ -12,16 +12,19 @@ from tillhouse.plans.events import log_event
 from tillhouse.schema import exactly
 from tillhouse.sources.csv_files import read_delivery
 from tillhouse.sources.layers import replace_counted, stored_run_dates
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import small_table
 
 
 def run_bronze(spark: SparkSession, config: LakeConfig, run_date: RunDate | None = None) -> int:
     """Replace the run date's bronze folder and return how many rows it holds.
 
-    The files are read once, or twice if ``config.inferred_columns`` asks for types.
+    The files are parsed once. To infer types, the text is stored and only those columns reread.
     """
     run_date = parse_run_date(run_date)
     delivered = read_delivery(spark, config, run_date)
+    if config.inferred_columns:
+        delivered = materialize(delivered, "delivered")
     typed = with_types(delivered, infer_types(delivered, config.inferred_columns))
     path = config.run_path("bronze", run_date)
     rows = replace_counted(typed.withColumnsRenamed(config.stored_names), path)
