@@ -13,6 +13,7 @@ from tests.comparing import assert_matches_sql
 from tillhouse.config import BUNDLED_SUITES
 from tillhouse.operators.checks import load_suite
 from tillhouse.schema import LINE_KEY
+from tillhouse.sources import batch_table
 from tillhouse.sources.sql_files import load_sql
 from tillhouse.sources.tables import stream_table
 from tillhouse.streaming import layers, marts, refunds
@@ -39,7 +40,10 @@ def forget_last_commit(folder: Path) -> None:
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_batch_cuts_restarts_and_replays_change_nothing(spark, session_settings, tmp_path, name):
+def test_batch_cuts_restarts_and_replays_change_nothing(
+    spark, session_settings, monkeypatch, tmp_path, name
+):
+    monkeypatch.setattr(batch_table, "MERGE_EVERY", 2)
     session_settings({"spark.sql.shuffle.partitions": 3})
     (table, job), folder = JOBS[name], tmp_path / "job"
     rows = awkward_tables.build()[table]

@@ -9,10 +9,17 @@ from pyspark.sql.types import StructType
 from tillhouse.sources.folders import committed_at, partition_values
 from tillhouse.sources.layers import read_folders, replacing
 
+MERGE_EVERY = 8
+
 
 @dataclass(frozen=True)
 class BatchTable:
-    """Rows appended exactly once: a replayed batch replaces its own folder ``batch=<id>``."""
+    """Rows appended exactly once: a replayed batch replaces its own folder ``batch=<id>``.
+
+    Every ``MERGE_EVERY`` batches are copied into one folder, as many of those into a larger one,
+    and so on, so a read opens only logarithmically many. Folders that a merged one covers are no
+    longer read, and are left to the store's retention rules.
+    """
 
     spark: SparkSession
     path: str
@@ -20,20 +27,43 @@ class BatchTable:
     partition_by: Sequence[str] = ()
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
+        self._write(rows, batch_id, batch_id + 1)
+        if (span := _merged_span(batch_id + 1)) > 1:
+            first = batch_id + 1 - span
+            merged = self.read(first, batch_id).unionByName(self.read(batch_id, batch_id + 1))
+            self._write(merged.hint("rebalance", *self.partition_by), first, batch_id + 1)
+
+    def read(self, first: int = 0, before: int | None = None) -> DataFrame:
+        """The rows of the complete batches from ``first`` on, by default up to the newest."""
+        if before is None:
+            before = max(map(int, partition_values(self.spark, self.path, "batch")), default=-1) + 1
+        single, merged = [], []
+        while before > first:
+            span = _merged_span(before)
+            if span > 1 and before - span >= first and self._is_complete(before - span, before):
+                merged.append(self._folder(before - span, before))
+                before -= span
+                continue
+            if self._is_complete(before - 1, before):
+                single.append(self._folder(before - 1, before))
+            before -= 1
+        return self._scan(single).unionByName(self._scan(merged))
+
+    def _scan(self, folders: list[str]) -> DataFrame:
+        return read_folders(self.spark, self.path, folders, self.schema).select(self.schema.names)
+
+    def _write(self, rows: DataFrame, first: int, before: int) -> None:
         writer = replacing(rows.select(self.schema.names)).partitionBy(*self.partition_by)
-        writer.parquet(self._folder(batch_id))
-
-    def batches(self) -> list[int]:
-        """The complete batches. A stream writes one at a time, so only the last can be partial."""
-        stored = sorted(map(int, partition_values(self.spark, self.path, "batch")))
-        if stored and committed_at(self.spark, self._folder(stored[-1])) is None:
-            return stored[:-1]
-        return stored
-
-    def read(self, batches: Sequence[int] | None = None) -> DataFrame:
-        """The rows of the given batches, by default of all complete ones."""
-        folders = map(self._folder, self.batches() if batches is None else batches)
-        return read_folders(self.spark, self.path, list(folders), self.schema).drop("batch")
-
-    def _folder(self, batch_id: int) -> str:
-        return f"{self.path}/batch={batch_id}"
+        writer.parquet(self._folder(first, before))
+
+    def _is_complete(self, first: int, before: int) -> bool:
+        return committed_at(self.spark, self._folder(first, before)) is not None
+
+    def _folder(self, first: int, before: int) -> str:
+        name = f"batch={first}" if before == first + 1 else f"merged={first}to{before - 1}"
+        return f"{self.path}/{name}"
+
+
+def _merged_span(batches: int) -> int:
+    """How many of the newest batches are merged once there are this many."""
+    return MERGE_EVERY * _merged_span(batches // MERGE_EVERY) if batches % MERGE_EVERY == 0 else 1

@@ -44,11 +44,10 @@ def live_silver(
 
     def append_unseen(batch: DataFrame, batch_id: int) -> None:
         lines = cleaning.deduplicate(batch, keys)
-        earlier = [number for number in silver.batches() if number < batch_id]
-        if not (keys and earlier):
+        if not (keys and batch_id):
             silver.append(lines, batch_id)
             return
-        seen = silver.read(earlier)
+        seen = silver.read(before=batch_id)
         try:
             if "invoice_date" in keys:
                 seen = seen.where(on_days(calendar_values(lines.persist(), day_number())))

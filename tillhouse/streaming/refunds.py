@@ -35,9 +35,10 @@ def live_unmatched_returns(typed_bronze: DataFrame, folder: str, days: int = 30)
         spans.append(_covered_spans(batch, days), batch_id)
         returns = batch.where(is_return())
         periods = calendar_values(returns, "period")
-        nearby = spans.read().where(F.col("sold_in").isin(periods + [each - 1 for each in periods]))
+        periods += [each - 1 for each in periods]
+        nearby = spans.read(before=batch_id + 1).where(F.col("sold_in").isin(periods))
         waiting = alerts.read(before=batch_id).where("is_open")
-        withdrawn = _by_cover(waiting, spans.read([batch_id]), "left_semi")
+        withdrawn = _by_cover(waiting, spans.read(batch_id, batch_id + 1), "left_semi")
         raised = _by_cover(returns.distinct(), nearby, "left_anti")
         changes = withdrawn.withColumn("is_open", F.lit(False))
         alerts.upsert(changes.unionByName(raised.withColumn("is_open", F.lit(True))), batch_id)
