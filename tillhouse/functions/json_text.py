@@ -7,19 +7,52 @@ functions go through the variant type instead.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# A string with the colon that makes it a key, a run of other text, or a brace.
+_TOKEN = r'"(?:[^"\\]++|\\.)*+"(?:\s*+:)?|[^"{}]++|["{}]'
+
 
 def json_object(text: Column) -> Column:
     """The text as a variant if it is exactly one complete JSON object, else null.
 
     Spark's parser ignores whatever follows the first value. No such remainder is valid both in
-    an array and in an object, so the text is tried inside each.
+    an array and in an object, so the text is tried inside each. Of a repeated key the last counts.
     """
     is_one_element = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
-    as_member = F.try_parse_json(F.concat(F.lit('{"member":'), text, F.lit("}")))
-    document = F.try_variant_get(as_member, "$.member", "variant")
+    member = F.concat(F.lit('{"member":'), text, F.lit("}"))
+    parsed = F.coalesce(F.try_parse_json(member), F.try_parse_json(_with_unique_keys(member)))
+    document = F.try_variant_get(parsed, "$.member", "variant")
     return F.when(text.rlike(r"\A\s*+\{") & is_one_element, document)
 
 
+def _with_unique_keys(text: Column) -> Column:
+    """Rename each key that its object has again later, which a variant would refuse.
+
+    The text is read backwards, with a stack of the keys seen in each enclosing object.
+    """
+
+    def state(rest: Column, seen: Column) -> Column:
+        return F.struct(rest.alias("rest"), seen.alias("seen"))
+
+    def read(after: Column, token: Column) -> Column:
+        rest, seen = after["rest"], after["seen"]
+        own, outer = F.get(seen, 0), F.slice(seen, 2, F.size(seen))
+        is_key = token.startswith('"') & token.endswith(":")
+        key = F.json_object_keys(F.concat(F.lit("{"), token, F.lit("0}")))
+        renamed = F.format_string('"repeated key %d":', F.length(rest))
+        kept = F.concat(token, rest)
+        return (
+            F.when(token == "}", state(kept, F.concat(no_keys, seen)))
+            .when(token == "{", state(kept, outer))
+            .when(is_key & F.arrays_overlap(own, key), state(F.concat(renamed, rest), seen))
+            .when(is_key, state(kept, F.concat(F.array(F.concat(own, key)), outer)))
+            .otherwise(state(kept, seen))
+        )
+
+    no_keys = F.array(F.array()).cast("array<array<string>>")
+    tokens = F.reverse(F.regexp_extract_all(text, F.lit(_TOKEN), 0))
+    return F.aggregate(tokens, state(F.lit(""), no_keys), read)["rest"]
+
+
 def json_field(document: Column, path: str, type_name: str) -> Column:
     """The value at ``path`` if it has the given type: string, bigint or boolean."""
     value = F.try_variant_get(document, path, "variant")
