@@ -3,11 +3,12 @@
 import re
 
 import pytest
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, DataFrameWriter, Observation
 from pyspark.sql import functions as F
 
 from tests.building import DAY_1, frame, line
 from tillhouse import CleaningRules
+from tillhouse.catalogue import QUERIES
 from tillhouse.config import BUNDLED_SUITES
 from tillhouse.functions.dates import on_days
 from tillhouse.operators import cleaning, joins
@@ -81,3 +82,27 @@ def test_a_lookup_is_broadcast_only_while_it_is_small(silver, plan, monkeypatch)
     assert "SortMergeJoin" not in plan(joins.Lookup(totals, "stock_code").join(silver))
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 100)
     assert "SortMergeJoin" in plan(joins.Lookup(totals, "stock_code").join(silver))
+
+
+def test_the_monthly_report_expands_each_scan_once(spark, awkward_dir, plan):
+    text = plan(QUERIES["revenue_by_month_and_country"](spark, awkward_dir))
+    assert re.findall("Expand|FileScan", text) == ["Expand", "FileScan"] * 2
+
+
+def test_invoice_totals_are_one_scan_without_a_join(spark, awkward_dir, plan):
+    text = plan(QUERIES["invoice_totals"](spark, awkward_dir))
+    assert re.findall("Join|FileScan", text) == ["FileScan"]
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("name", ["basket_pairs", "product_centrality", "product_recommendations"])
+def test_pairs_are_expanded_once(spark, awkward_dir, plan, monkeypatch, name):
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer: DataFrameWriter, path: str) -> None:
+        plans.append(plan(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    plans.append(plan(QUERIES[name](spark, awkward_dir)))
+    assert "".join(plans).count("Generate explode(slice(") == 1

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import line_value, revenue, round_to_cents
@@ -21,8 +21,8 @@ _PRINTS = ("print_1", "print_2")
 
 def invoice_totals(silver: DataFrame) -> DataFrame:
     """One row per invoice: its time, buyer, size and value, and whether its lines agree."""
-    sold = sales(silver)
-    by_country = sold.groupBy("invoice_no", "country").agg(
+    views = [["invoice_no", "country"], ["invoice_no", "stock_code"]]
+    parts = sales(silver).groupingSets(views, "invoice_no", "country", "stock_code").agg(
         F.min("invoice_date").alias("ordered_at"),
         F.min("customer_id").alias("least_id"),
         F.max("customer_id").alias("greatest_id"),
@@ -33,19 +33,19 @@ def invoice_totals(silver: DataFrame) -> DataFrame:
     )
     one_customer = (F.min("least_id") == F.max("greatest_id")) & ~F.bool_or("has_guest")
     only_guests = F.min("least_id").isNull()
-    invoices = by_country.groupBy("invoice_no").agg(
+
+    def over_countries(name: str) -> Column:
+        return F.sum(F.when(F.isnotnull("country"), F.col(name)))
+
+    return parts.groupBy("invoice_no").agg(
         F.min("ordered_at").alias("ordered_at"),
         F.min("least_id").alias("customer_id"),
         most_frequent(F.col("country"), F.col("lines")).alias("country"),
-        F.sum("lines").alias("lines"),
-        F.sum("units").alias("units"),
-        round_to_cents(F.sum("value")).alias("revenue"),
-        ((F.count("*") == 1) & (only_guests | one_customer)).alias("consistent"),
-    )
-    products = sold.groupBy("invoice_no").agg(F.count_distinct("stock_code").alias("products"))
-    header = ["invoice_no", "ordered_at", "customer_id", "country"]
-    return invoices.join(products, "invoice_no").select(
-        *header, "lines", "products", "units", "revenue", "consistent"
+        over_countries("lines").alias("lines"),
+        F.count("stock_code").alias("products"),
+        over_countries("units").alias("units"),
+        round_to_cents(over_countries("value")).alias("revenue"),
+        ((F.count("country") == 1) & (only_guests | one_customer)).alias("consistent"),
     )
 
 

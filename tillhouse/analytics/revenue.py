@@ -6,17 +6,32 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import sale_day, sale_month
 from tillhouse.functions.money import line_value, revenue, round_to_cents
 from tillhouse.functions.ordering import most_frequent
-from tillhouse.operators.marts import order_totals, trade_measures
 from tillhouse.operators.sales import sales
 
 
 def monthly_report(silver: DataFrame) -> DataFrame:
     """Revenue, orders and customers by month and country, with totals and monthly growth."""
     levels = F.lit(["month_country", "month", "country", "all"])
+    level = levels[F.grouping_id().cast("int")].alias("level")
+
+    def cubed(counted: str, name: str) -> DataFrame:
+        """One distinct count per cube, as a second would triple the rows that the cube expands."""
+        return (
+            sales(silver)
+            .groupBy(sale_month().alias("sale_month"), "country", counted)
+            .agg(F.sum(line_value()).alias("value"))
+            .cube("sale_month", "country")
+            .agg(level, F.sum("value").alias("value"), F.count_distinct(counted).alias(name))
+        )
+
     report = (
-        order_totals(sales(silver), "sale_month", "country")
-        .cube("sale_month", "country")
-        .agg(levels[F.grouping_id().cast("int")].alias("level"), *trade_measures())
+        cubed("customer_id", "customers")
+        .unionByName(cubed("invoice_no", "orders").drop("value"), allowMissingColumns=True)
+        .groupBy("level", "sale_month", "country")
+        .agg(
+            round_to_cents(F.sum("value")).alias("revenue"),
+            *(F.sum(name).alias(name) for name in ("orders", "customers")),
+        )
     )
     series = Window.partitionBy("level", "country").orderBy("sale_month")
     follows_on = F.lag("sale_month").over(series) == F.add_months("sale_month", -1)
