@@ -72,3 +72,11 @@ def test_a_malformed_run_date_is_refused(value):
 def test_the_run_date_defaults_to_today():
     before = date.today()
     assert before <= parse_run_date(None) <= date.today()
+
+
+def test_a_bucket_and_one_key_per_suite_are_understood():
+    suites = {"silver_suite_name": "lines", "gold_customer_rfm_suite_name": "buyers"}
+    settings = {"project": {"name": "shop"}, "minio": {"bucket": "sales"}, "quality": suites}
+    assert LakeConfig.from_dict(settings) == LakeConfig(
+        "s3a://sales", suite_name="lines", mart_suites={"customer_rfm": "buyers"}
+    )

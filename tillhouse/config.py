@@ -150,9 +150,9 @@ class LakeConfig:
     @classmethod
     def from_dict(cls, settings: Mapping[str, Any], home: Path = Path()) -> "LakeConfig":
         """Build from nested settings. A misspelt key is an error, never silently ignored."""
-        top = _section(settings, "configuration", _TOP_KEYS + tuple(LAYER_FOLDERS))
+        top = _section(settings, "configuration", (*_TOP_KEYS, *LAYER_FOLDERS, "project", "minio"))
         values = {key: top[key] for key in _TOP_KEYS if key in top}
-        values.update(root=top.get("root"), base_paths={}, dataset_names={})
+        values.update(root=top.get("root") or _bucket_root(top), base_paths={}, dataset_names={})
         for layer in LAYER_FOLDERS:
             own_keys = _LAYER_KEYS.get(layer, ())
             section = _section(top.get(layer), layer, ("base_path", "dataset_name", *own_keys))
@@ -161,6 +161,7 @@ class LakeConfig:
             if "dataset_name" in section:
                 values["dataset_names"][layer] = section.pop("dataset_name")
             values.update(section)
+        _gather_suite_names(values)
         values["rules"] = _rules(values.get("rules"), values.pop("dedup_keys", LINE_KEY))
         if "header" in values:
             values["header"] = _listed(values["header"])
@@ -172,11 +173,12 @@ class LakeConfig:
 
 
 _TOP_KEYS = ("root", "dataset", "parallel_runs", "store_header_names")
+_MART_SUITE_KEYS = {f"gold_{mart}_suite_name": mart for mart in MART_NAMES}
 _LAYER_KEYS = {
     "raw": ("raw_path", "header", "line_separator"),
     "bronze": ("inferred_columns",),
     "silver": ("rules", "dedup_keys", "customer_id_as_text"),
-    "quality": ("suite_dir", "suite_name", "mart_suites"),
+    "quality": ("suite_dir", "suite_name", "silver_suite_name", "mart_suites", *_MART_SUITE_KEYS),
     "gold": ("ranked_files",),
 }
 
@@ -186,6 +188,20 @@ def run_column(layer: str) -> str:
     return "ds" if layer in ("gold", "reports") else "ingest_date"
 
 
+def _bucket_root(top: Mapping[str, Any]) -> str | None:
+    """An object store's bucket as the root. Its endpoint and keys must be set in Spark instead."""
+    store = _section(top.get("minio"), "minio", ("bucket", "endpoint", "access_key", "secret_key"))
+    return f"s3a://{store['bucket']}" if store.get("bucket") else None
+
+
+def _gather_suite_names(values: dict[str, Any]) -> None:
+    """Fold the keys that each name one suite into ``suite_name`` and ``mart_suites``."""
+    if "silver_suite_name" in values:
+        values.setdefault("suite_name", values.pop("silver_suite_name"))
+    if named := {mart: values.pop(key) for key, mart in _MART_SUITE_KEYS.items() if key in values}:
+        values["mart_suites"] = named | _section(values.get("mart_suites"), "mart_suites")
+
+
 def _rules(settings: Mapping[str, Any] | None, dedup_keys: list[str] | None) -> CleaningRules:
     settings = _section(settings, "silver.rules", ("drop_if_null", "numeric_constraints"))
     constraints = CleaningRules.constraints

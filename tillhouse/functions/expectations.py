@@ -13,6 +13,7 @@ from typing import Any
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 Arguments = Mapping[str, Any]
 
@@ -26,7 +27,8 @@ BOUNDS = ("min_value", "strict_min", "max_value", "strict_max")
 class Expectation:
     """One kind of check. ``violations`` takes the declared arguments and then the columns.
 
-    ``columns`` are the arguments that name a column or a list of them.
+    ``columns`` are the arguments that name a column or a list of them. A check ``of_schema`` gets
+    each column's stored type in its place, or ``None`` if there is no such column.
     """
 
     violations: Callable[..., Column]
@@ -34,6 +36,7 @@ class Expectation:
     required: tuple[str, ...] = ()
     optional: tuple[str, ...] = ()
     numeric: bool = False
+    of_schema: bool = False
 
 
 def _of_values(
@@ -101,7 +104,24 @@ def _repeats(_: Arguments, *values: Column) -> Column:
     return F.count(key) - F.count_distinct(key)
 
 
+def _is_absent(_: Arguments, stored: DataType | None) -> Column:
+    return F.lit(int(stored is None))
+
+
+def _has_other_type(arguments: Arguments, stored: DataType | None) -> Column:
+    """A type is named as Spark's class, such as ``LongType``, or as in SQL, such as ``bigint``."""
+    names = set() if stored is None else {type(stored).__name__, stored.simpleString()}
+    return F.lit(int(names.isdisjoint(arguments.get("type_list") or [arguments["type_"]])))
+
+
 EXPECTATIONS = {
+    "expect_column_to_exist": Expectation(_is_absent, of_schema=True),
+    "expect_column_values_to_be_of_type": Expectation(
+        _has_other_type, required=("type_",), of_schema=True
+    ),
+    "expect_column_values_to_be_in_type_list": Expectation(
+        _has_other_type, required=("type_list",), of_schema=True
+    ),
     NOT_NULL: _of_values(_is_null, judges_null=True),
     BETWEEN: _of_values(_outside, *BOUNDS, numeric=True),
     "expect_column_values_to_be_null": _of_values(_unless(_is_null), judges_null=True),

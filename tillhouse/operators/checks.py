@@ -16,11 +16,13 @@ from tillhouse.schema import exactly, lake_name
 from tillhouse.sources.tables import settings_rows
 
 _ARGUMENT_TYPES = {
-    **dict.fromkeys(["column", "column_A", "column_B", "regex"], (str,)),
-    **dict.fromkeys(["column_list", "value_set"], (list,)),
+    **dict.fromkeys(["column", "column_A", "column_B", "regex", "type_"], (str,)),
+    **dict.fromkeys(["column_list", "value_set", "type_list"], (list,)),
     **dict.fromkeys(["min_value", "max_value", "mostly"], (int, float)),
     **dict.fromkeys(["strict_min", "strict_max", "or_equal"], (bool,)),
 }
+# Notes and display options that suite files carry. They reach the report and change no result.
+_PASSIVE_ARGUMENTS = {"meta", "result_format", "include_config", "catch_exceptions"}
 
 
 @dataclass(frozen=True)
@@ -48,6 +50,8 @@ class Check:
         """Why the check cannot be applied to such a table, or ``None`` if it can."""
         if self.expectation is None:
             return "its type is unknown"
+        if self.expectation.of_schema:
+            return None
         for name in self.columns:
             if name not in schema.names:
                 return f"the column {name!r} is unknown"
@@ -58,8 +62,11 @@ class Check:
             return "it has no bounds"
         return None
 
-    def violations(self) -> Column:
-        values = (F.col(exactly(name)) for name in self.columns)
+    def violations(self, schema: StructType) -> Column:
+        if self.expectation.of_schema:
+            values = map({field.name: field.dataType for field in schema}.get, self.columns)
+        else:
+            values = (F.col(exactly(name)) for name in self.columns)
         return self.expectation.violations(self.kwargs, *values).cast("bigint")
 
 
@@ -78,7 +85,8 @@ class Suite:
     def violations(self, schema: StructType) -> Column:
         """Aggregate: an array with each check's violations, null where it is unusable."""
         counts = [
-            F.lit(None) if check.obstacle(schema) else check.violations() for check in self.checks
+            F.lit(None) if check.obstacle(schema) else check.violations(schema)
+            for check in self.checks
         ]
         return F.array(*counts).cast("array<bigint>")
 
@@ -176,9 +184,10 @@ def _check(path: Path, number: int, kind: str, kwargs: dict) -> Check:
     place = f"check {number} of {path}"
     if (expectation := EXPECTATIONS.get(kind)) is None:
         raise ConfigError(f"{place} has the unknown type {kind!r}")
-    given = {name: value for name, value in kwargs.items() if value not in (None, [])}
+    active = {name: value for name, value in kwargs.items() if name not in _PASSIVE_ARGUMENTS}
+    given = {name: value for name, value in active.items() if value not in (None, [])}
     needed = {*expectation.columns, *expectation.required}
-    if unknown := sorted(kwargs.keys() - needed - set(expectation.optional)):
+    if unknown := sorted(active.keys() - needed - set(expectation.optional)):
         raise ConfigError(f"{place} has unknown arguments {unknown}")
     if missing := sorted(needed - given.keys()):
         raise ConfigError(f"{place} lacks the arguments {missing}")

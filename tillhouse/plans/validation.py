@@ -14,6 +14,7 @@ from tillhouse.operators.checks import Suite, load_suite
 from tillhouse.operators.parallel import in_parallel
 from tillhouse.plans.events import log_event
 from tillhouse.plans.gold import MARTS, read_mart
+from tillhouse.schema import HEADER_NAMES, exactly
 from tillhouse.sources.layers import read_silver_run, stored_run_dates
 from tillhouse.sources.reports import read_reports, write_report, write_suite_reports
 from tillhouse.sources.scratch import materialize
@@ -48,6 +49,34 @@ def stored_reports(spark: SparkSession, config: LakeConfig) -> DataFrame:
     return read_reports(spark, map(config.report_path, run_dates))
 
 
+def checks_with_columns(spark: SparkSession, config: LakeConfig) -> DataFrame:
+    """Each stored check with the type and nulls of its column in that run date's silver folder."""
+
+    def describe(run_date: date) -> list[tuple]:
+        silver = read_silver_run(spark, config, run_date)
+        nulls = silver.agg(*(F.count_if(F.isnull(exactly(n))) for n in silver.columns)).first()
+        return [(run_date, *column, n) for column, n in zip(silver.dtypes, nulls, strict=True)]
+
+    run_dates = stored_run_dates(spark, config, "silver")
+    described = in_parallel(spark, describe, run_dates, config.parallel_runs)
+    columns = small_table(
+        spark,
+        [column for folder in described for column in folder],
+        "ingest_date date, col_name string, stored_type string, null_count bigint",
+    )
+    checks = (
+        stored_reports(spark, config)
+        .select("ingest_date", F.posexplode("results").alias("index", "result"))
+        .select("ingest_date", (F.col("index") + 1).alias("check_no"), "result.*")
+        .withColumn("col_name", F.col("kwargs.column"))
+        .replace(HEADER_NAMES, subset="col_name")
+    )
+    named = ["ingest_date", "check_no", "expectation_type", "col_name"]
+    return checks.join(columns, ["ingest_date", "col_name"], "left").select(
+        *named, "stored_type", "null_count", "success"
+    )
+
+
 def run_mart_validation(spark: SparkSession, config: LakeConfig, run_date: RunDate) -> None:
     """Check a run date's stored marts against their suites; raise if any check fails."""
     run_date = parse_run_date(run_date)
