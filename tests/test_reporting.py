@@ -7,10 +7,18 @@ import pytest
 
 from tests.awkward_tables import RUN_DATES
 from tests.building import DAY_1, DAY_2, deliver, frame, line, text_line
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, assert_same_rows
+from tests.test_queries import STATED_IN_SQL
 from tillhouse import CleaningRules, ConfigError, Constraint, LakeConfig, plans
+from tillhouse.analytics.customers import panel_sample
+from tillhouse.operators.cleaning import standardize
 from tillhouse.plans import REPORTS, backfill_silver, run_history, run_report, run_validation
-from tillhouse.plans.history import AllTimeDailyRevenue, LineHistory
+from tillhouse.plans.history import (
+    AllTimeDailyRevenue,
+    LineHistory,
+    lifetime_rfm,
+    read_rfm_snapshots,
+)
 from tillhouse.sources.layers import import_delivery, import_layer
 from tillhouse.sources.sql_files import load_sql
 from tillhouse.sources.tables import read_table
@@ -31,7 +39,11 @@ def mixed_lake(spark, awkward_dir, tmp_path_factory) -> LakeConfig:
 @pytest.mark.parametrize("name", REPORTS)
 def test_every_report_works_with_customer_ids_as_text(spark, mixed_lake, events, name):
     rows = run_report(spark, mixed_lake, name, RUN_DATES[-1])
-    assert spark.read.parquet(events()[-1]["path"]).count() == rows
+    stored, report = spark.read.parquet(events()[-1]["path"]), REPORTS[name]
+    assert stored.count() == rows
+    if name in STATED_IN_SQL:
+        rebuilt = report.build(report.read(spark, mixed_lake, RUN_DATES[-1]))
+        assert_same_rows(stored.collect(), rebuilt.collect())
 
 
 def test_reports_read_the_delivered_files_and_the_stored_verdicts(spark, mixed_lake):
@@ -91,3 +103,22 @@ def test_the_reconciliation_explains_the_silver_of_the_configured_rules(spark, l
     kept = fates.where("fate = 'kept'").select("row_count", "units", "amount").first()
     assert kept == silver.selectExpr("count(*)", "sum(quantity)", "sum(total_price)").first()
     assert fates.groupBy().sum("row_count", "units", "amount").first() == (7, 22, 47.5)
+
+
+def test_history_and_the_panel_survive_text_ids_after_numbers(spark, lake, tmp_path):
+    numbered = [line(customer_id=n) for n in range(60)]
+    import_layer(frame(spark, "silver_lines", numbered), lake, "silver")
+    run_history(spark, lake, DAY_1)
+    panel = {str(row.customer_id) for row in panel_sample(plans.read_silver(spark, lake)).collect()}
+    later = [line(ingest_date=DAY_2), line(invoice_no="901", ingest_date=DAY_2)]
+    import_layer(standardize(frame(spark, "bronze_typed", later), True), lake, "silver")
+    run_history(spark, lake, DAY_2)
+
+    silver, path = plans.read_silver(spark, lake), lake.layer_path("history")
+    assert panel and {row.customer_id for row in panel_sample(silver).collect()} == panel
+    rebuilt = LineHistory(spark, str(tmp_path / "rebuilt"), silver.schema)
+    rebuilt.merge(silver)
+    stored = LineHistory(spark, f"{path}/lines", silver.schema)
+    assert_same_rows(stored.read().collect(), rebuilt.read().collect())
+    snapshots = read_rfm_snapshots(spark, f"{path}/customer_rfm", silver.schema)
+    assert_same_rows(snapshots.collect(), lifetime_rfm(silver, [DAY_1, DAY_2]).collect())

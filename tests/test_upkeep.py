@@ -13,7 +13,14 @@ from tests.building import DAY_1, DAY_2, files_under, frame, line, write_table
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tillhouse import ConfigError
 from tillhouse.plans.compaction import compact_by_month
-from tillhouse.plans.history import AllTimeDailyRevenue, LineHistory, store_rfm_snapshots
+from tillhouse.plans.history import (
+    AllTimeDailyRevenue,
+    LineHistory,
+    add_rfm_snapshot,
+    read_rfm_snapshots,
+    store_rfm_snapshots,
+)
+from tillhouse.sources import batch_table
 from tillhouse.sources.keyed_table import KeyedTable
 from tillhouse.sources.sql_files import load_sql
 from tillhouse.sources.tables import read_table, run_dates, small_table
@@ -73,11 +80,13 @@ def test_only_the_days_that_a_run_touches_are_restated(spark, tmp_path):
     assert restated == [(date(2025, 2, 14), 15.0, 1, 1, DAY_2, DAY_1)]
 
 
-def test_a_new_snapshot_leaves_the_earlier_ones_alone(silver, awkward_dir, tmp_path):
+def test_a_new_snapshot_needs_and_touches_only_its_own_date(spark, silver, awkward_dir, tmp_path):
     *earlier, newest = run_dates(silver)
     store_rfm_snapshots(silver.where(F.col("ingest_date") < newest), str(tmp_path), earlier)
     before = files_under(tmp_path)
-    stored = store_rfm_snapshots(silver, str(tmp_path), [newest])
+    arrived = silver.where(F.col("ingest_date") == newest)
+    add_rfm_snapshot(arrived, str(tmp_path), newest, previous=earlier[-1])
+    stored = read_rfm_snapshots(spark, str(tmp_path), silver.schema)
     assert files_under(tmp_path).items() > before.items()
     assert_matches_sql(stored, load_sql("plans", "gold_rfm_snapshots"), awkward_dir)
 
@@ -109,3 +118,16 @@ def test_compaction_never_writes_over_other_data(spark, tmp_path):
     source, target = (f"{tmp_path}/{table}.parquet" for table in ("silver_lines", "bronze_typed"))
     with pytest.raises(ConfigError, match="something other"):
         compact_by_month(spark, source, target)
+
+
+def test_many_batches_are_read_from_few_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batch_table, "MERGE_EVERY", 3)
+    table = batch_table.BatchTable(spark, str(tmp_path), StructType.fromDDL(PAIRS), ["key"])
+    for batch in sorted([*range(13), 8]):
+        table.append(small_table(spark, [(batch % 2, batch)], PAIRS), batch)
+    folders_read = {Path(path).parents[1].name for path in table.read().inputFiles()}
+    assert folders_read == {"merged=0to8", "merged=9to11", "batch=12"}
+    (tmp_path / "merged=9to11" / "_SUCCESS").unlink()
+    for first, before in ((0, 13), (0, 8), (8, 9)):
+        values = sorted(row.value for row in table.read(first, before).collect())
+        assert values == list(range(first, before))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import months_apart, sale_day, sale_month
 from tillhouse.functions.money import exact_cents, line_value, revenue, round_to_cents
+from tillhouse.functions.parsing import to_identifier
 from tillhouse.operators.running import running_totals
 from tillhouse.operators.sales import customer_sales
 from tillhouse.sources.scratch import materialize
@@ -267,8 +268,9 @@ def revenue_concentration(silver: DataFrame, core_percent: int = 80) -> DataFram
 
 
 def panel_sample(silver: DataFrame, fraction: float = 0.1, seed: int = 0) -> DataFrame:
-    """All rows of a stable sample of the known customers, chosen by a hash of the id alone."""
-    draw = F.pmod(F.xxhash64(F.lit(seed), "customer_id"), F.lit(1_000_000)) / 1_000_000
+    """All rows of a stable sample of the known customers, chosen by a hash of the id's text."""
+    customer = to_identifier(F.col("customer_id"), silver.schema["customer_id"].dataType)
+    draw = F.pmod(F.xxhash64(F.lit(seed), customer), F.lit(1_000_000)) / 1_000_000
     return silver.where(F.isnotnull("customer_id") & (draw < fraction))
 
 

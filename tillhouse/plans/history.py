@@ -1,9 +1,10 @@
 """Tables that span all run dates and are brought up to date one run date at a time."""
 
+import operator
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -12,26 +13,43 @@ from tillhouse.errors import ConfigError
 from tillhouse.functions.dates import day_number, month_number, on_days, sale_day
 from tillhouse.functions.money import is_finite, line_value
 from tillhouse.functions.ordering import nulls_last
+from tillhouse.functions.parsing import to_identifier
 from tillhouse.operators.marts import earns, rfm_columns, trade_measures
 from tillhouse.operators.sales import customer_sales
 from tillhouse.plans.events import log_event
 from tillhouse.plans.silver import read_silver
 from tillhouse.schema import LINE_COLUMNS, LINE_KEY
+from tillhouse.sources.folders import changed_at, subfolders
 from tillhouse.sources.keyed_table import KeyedTable
-from tillhouse.sources.layers import read_partitions, replacing_partitions, stored_run_dates
+from tillhouse.sources.layers import (
+    read_drifting,
+    read_partitions,
+    replace_runs,
+    replacing_partitions,
+    stored_run_dates,
+)
 from tillhouse.sources.tables import calendar_values
 
+_SNAPSHOT_COLUMNS = (
+    "snapshot_date date, last_order_date date, recency_days int, frequency_orders bigint, "
+    "monetary_value double"
+)
+
 
 def run_history(spark: SparkSession, config: LakeConfig, run_date: RunDate | None = None) -> None:
     """Fold a silver run date into the current lines, the daily mart and the customer snapshots."""
     run_date, path = parse_run_date(run_date), config.layer_path("history")
-    if run_date not in stored_run_dates(spark, config, "silver"):
+    if run_date not in (run_dates := stored_run_dates(spark, config, "silver")):
         raise ConfigError(f"the silver layer has no run date {run_date}")
     silver = read_silver(spark, config)
     arrived = silver.where(F.col("ingest_date") == run_date)
     LineHistory(spark, f"{path}/lines", silver.schema).merge(arrived)
     AllTimeDailyRevenue(spark, f"{path}/daily_revenue").apply(silver, run_date, run_date)
-    store_rfm_snapshots(silver, f"{path}/customer_rfm", [run_date])
+    snapshots, earlier = f"{path}/customer_rfm", run_dates[: run_dates.index(run_date)]
+    if earlier and _snapshot_is_current(spark, config, snapshots, earlier):
+        add_rfm_snapshot(silver, snapshots, run_date, previous=earlier[-1])
+    else:
+        store_rfm_snapshots(silver, snapshots, [run_date])
     log_event("history", "write_done", run_date, path=path)
 
 
@@ -45,7 +63,7 @@ class LineHistory:
     def __init__(self, spark: SparkSession, path: str, silver_schema: StructType):
         tracking = StructType.fromDDL("run_dates array<date>, sale_month int")
         schema = StructType([*(silver_schema[name] for name in LINE_COLUMNS), *tracking])
-        self.table = KeyedTable(spark, path, schema, LINE_KEY, partition_by=["sale_month"])
+        self.table = KeyedTable(spark, path, schema, LINE_KEY, ["sale_month"], reader=read_drifting)
 
     def merge(self, silver: DataFrame) -> None:
         """Upsert the lines of one or more run dates.
@@ -167,9 +185,75 @@ def lifetime_rfm(silver: DataFrame, snapshot_dates: Sequence[date]) -> DataFrame
     )
 
 
-def store_rfm_snapshots(silver: DataFrame, path: str, snapshot_dates: Sequence[date]) -> DataFrame:
-    """Write one folder for each given date, leave the others alone, and return all stored."""
-    snapshots = lifetime_rfm(silver, snapshot_dates)
+def store_rfm_snapshots(silver: DataFrame, path: str, snapshot_dates: Sequence[date]) -> None:
+    """Build the given dates' folders from all of silver, and leave the others alone."""
+    known = silver.where(F.col("ingest_date") <= max(snapshot_dates, default=None))
+    _remember_invoices(known, path, calendar_values(known, "ingest_date"))
+    _write_snapshots(lifetime_rfm(silver, snapshot_dates), path)
+
+
+def add_rfm_snapshot(silver: DataFrame, path: str, run_date: date, previous: date) -> None:
+    """Build one folder from that run date's silver and the snapshot of the run date before it.
+
+    An invoice that an earlier run date brought is not counted again, so each run date's invoices
+    are remembered beside the snapshots.
+    """
+    spark, arrived = silver.sparkSession, silver.where(F.col("ingest_date") == run_date)
+    seen = _remember_invoices(arrived, path, [run_date]).where(F.col("ingest_date") <= previous)
+    orders = (
+        customer_sales(arrived)
+        .groupBy("customer_id", _customer_text(silver), "invoice_no")
+        .agg(F.max(sale_day()).alias("day"), F.sum(line_value()).alias("value"))
+        .join(seen.dropDuplicates(["customer", "invoice_no"]), ["customer", "invoice_no"], "left")
+        .select("customer_id", "day", F.isnull("ingest_date").cast("bigint"), "value")
+    )
+    totals = (
+        read_rfm_snapshots(spark, path, silver.schema, [previous])
+        .select("customer_id", "last_order_date", "frequency_orders", "monetary_value")
+        .union(orders)
+        .groupBy("customer_id")
+        .agg(
+            F.max("last_order_date").alias("last_order_date"),
+            F.sum("frequency_orders").alias("frequency_orders"),
+            F.sum("monetary_value").alias("monetary_value"),
+        )
+    )
+    _write_snapshots(totals.select(rfm_columns(F.lit(run_date))), path)
+
+
+def read_rfm_snapshots(
+    spark: SparkSession, path: str, silver_schema: StructType, dates: Sequence[date] | None = None
+) -> DataFrame:
+    """The stored snapshots, by default all, with customer ids in the type that silver has now."""
+    names = subfolders(spark, path)
+    if dates is not None:
+        names = [name for day in dates if (name := f"snapshot_date={day}") in names]
+    schema = StructType([silver_schema["customer_id"], *StructType.fromDDL(_SNAPSHOT_COLUMNS)])
+    folders = [f"{path}/{name}" for name in names]
+    return read_drifting(spark, path, folders, schema).select(schema.names)
+
+
+def _snapshot_is_current(
+    spark: SparkSession, config: LakeConfig, path: str, run_dates: Sequence[date]
+) -> bool:
+    """Whether the run dates' snapshots were made in order, each after its silver was written."""
+    made = [changed_at(spark, f"{path}/snapshot_date={day}") or 0 for day in run_dates]
+    written = [changed_at(spark, config.run_path("silver", day)) or 0 for day in run_dates]
+    return made == sorted(made) and all(map(operator.gt, made, written))
+
+
+def _customer_text(silver: DataFrame) -> Column:
+    stored = silver.schema["customer_id"].dataType
+    return to_identifier(F.col("customer_id"), stored).alias("customer")
+
+
+def _remember_invoices(silver: DataFrame, path: str, run_dates: Sequence[date]) -> DataFrame:
+    """Store the invoices of these run dates, and return those of all."""
+    invoices = customer_sales(silver).select(_customer_text(silver), "invoice_no", "ingest_date")
+    replace_runs(invoices.distinct(), f"{path}_invoices", run_dates)
+    return read_partitions(silver.sparkSession, f"{path}_invoices", invoices.schema)
+
+
+def _write_snapshots(snapshots: DataFrame, path: str) -> None:
     balanced = snapshots.hint("rebalance", "snapshot_date")
     replacing_partitions(balanced, "snapshot_date").parquet(path)
-    return read_partitions(silver.sparkSession, path, snapshots.schema)

@@ -1,4 +1,4 @@
-"""Read-only questions about folders, on any file system that the session can reach."""
+"""Folders and their completion markers, on any file system that the session can reach."""
 
 from pyspark.sql import SparkSession
 
@@ -32,6 +32,28 @@ def committed_at(spark: SparkSession, path: str) -> int | None:
     return file_system.getFileStatus(marker).getModificationTime()
 
 
+def changed_at(spark: SparkSession, path: str) -> int | None:
+    """When the newest entry directly under ``path`` was written; ``None`` if it has none."""
+    file_system, folder = _locate(spark, path)
+    entries = file_system.listStatus(folder) if file_system.exists(folder) else []
+    return max((entry.getModificationTime() for entry in entries), default=None)
+
+
+def adopt(spark: SparkSession, staged: str, path: str) -> bool:
+    """Move a folder that this run has just written to a free ``path``, and mark it complete.
+
+    Returns false, having changed nothing, if the path is taken or on another file system.
+    """
+    (file_system, source), (other_system, target) = _locate(spark, staged), _locate(spark, path)
+    if not file_system.getUri().equals(other_system.getUri()):
+        return False
+    if file_system.exists(target) or not file_system.exists(source):
+        return False
+    if not (file_system.mkdirs(target.getParent()) and file_system.rename(source, target)):
+        return False
+    return file_system.createNewFile(target.suffix("/_SUCCESS"))
+
+
 def overlap(spark: SparkSession, path: str, other: str) -> bool:
     """Whether two paths are the same or one lies within the other."""
     located = (_locate(spark, each) for each in (path, other))

@@ -1,6 +1,6 @@
 """Upserts on plain Parquet, for tables that are kept current between runs."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +20,7 @@ class KeyedTable:
     ignore a folder until it is complete, so a stop leaves the earlier state readable. After
     ``snapshot_every`` changes the whole table is written once as ``snapshot=<version>``, which
     bounds the work of a read. Folders before the newest snapshot are no longer read, and are
-    left to the store's retention rules.
+    left to the store's retention rules. ``reader`` scans some of the folders under ``schema``.
     """
 
     spark: SparkSession
@@ -29,6 +29,7 @@ class KeyedTable:
     keys: Sequence[str]
     partition_by: Sequence[str] = ()
     snapshot_every: int = 20
+    reader: Callable[..., DataFrame] = read_folders
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they were before a version."""
@@ -89,4 +90,4 @@ class KeyedTable:
 
     def _scan(self, kind: str, versions: list[int]) -> DataFrame:
         folders = [self._folder(kind, version) for version in versions]
-        return read_folders(self.spark, self.path, folders, self.schema)
+        return self.reader(self.spark, self.path, folders, self.schema)

@@ -2,14 +2,17 @@
 
 from collections.abc import Collection, Iterable
 from datetime import date
+from functools import reduce
+from itertools import starmap
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructField, StructType
 
 from tillhouse.config import LakeConfig, RunDate, parse_run_date, run_column
 from tillhouse.errors import ConfigError
+from tillhouse.functions.parsing import to_identifier
 from tillhouse.operators.parallel import in_parallel
 from tillhouse.schema import SILVER_SCHEMA, TEXT_SCHEMA, exactly, with_lake_names
 from tillhouse.sources.folders import partition_values, subfolders
@@ -129,6 +132,24 @@ def read_folders(
     return spark.read.schema(schema).option("basePath", root).parquet(*folders)
 
 
+def read_drifting(
+    spark: SparkSession, root: str, folders: list[str], schema: StructType
+) -> DataFrame:
+    """Like ``read_folders``, where each folder may have stored ``customer_id`` in another type."""
+    wanted, by_type = schema["customer_id"].dataType, {}
+    for folder in folders:
+        stored = _scan(spark, folder, f"customer_id {wanted.simpleString()}").schema
+        by_type.setdefault(stored["customer_id"].dataType, []).append(folder)
+
+    def scan(kind: DataType, alike: list[str]) -> DataFrame:
+        own = [StructField(f.name, kind) if f.name == "customer_id" else f for f in schema]
+        rows = read_folders(spark, root, alike, StructType(own))
+        converted = to_identifier(F.col("customer_id"), kind).try_cast(wanted)
+        return rows if kind == wanted else rows.withColumn("customer_id", converted)
+
+    return reduce(DataFrame.unionByName, starmap(scan, (by_type or {wanted: []}).items()))
+
+
 def date_in_path(name: str) -> Column:
     """The date in the ``name=<date>`` folder of a row's file, for scans that cannot infer it."""
     return F.regexp_extract("_metadata.file_path", f".*/{name}=([^/]+)/", 1).try_cast("date")
