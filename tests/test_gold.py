@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from tests.building import DAY_1, DAY_2, DAY_3, files_under, frame, line
 from tests.comparing import assert_same_rows
 from tillhouse import ConfigError, QualityGateError
-from tillhouse.plans import backfill_gold, gold
+from tillhouse.operators.marts import rfm_at
+from tillhouse.plans import backfill_gold, gold, queries, read_silver, refresh_gold, run_star
+from tillhouse.plans.star import DIMENSIONS, StarSchema
 from tillhouse.sources.layers import import_layer
 
 
@@ -108,3 +110,69 @@ def test_customer_marts_with_other_id_types_read_as_one_table(spark, lake):
     gold.run_gold_dates(spark, lake, dates, [gold.CUSTOMER_RFM])
     stored = gold.read_mart(spark, lake, gold.CUSTOMER_RFM).select("ds", "customer_id")
     assert_same_rows(stored.collect(), [(DAY_1, "7"), (DAY_2, "007")])
+
+
+def test_a_refresh_rebuilds_or_withdraws_only_what_changed(spark, lake):
+    rows = [line(ingest_date=day) for day in (DAY_1, DAY_2, DAY_3)]
+    import_layer(frame(spark, "silver_lines", rows), lake, "silver")
+    assert set(refresh_gold(spark, lake).values()) == {"built"}
+    untouched = files_under(lake.run_path("gold", DAY_3))
+    replaced = [line(quantity=0), line(quantity=4, ingest_date=DAY_2)]
+    import_layer(frame(spark, "silver_lines", replaced), lake, "silver")
+
+    assert refresh_gold(spark, lake) == {DAY_1: "withdrawn", DAY_2: "rebuilt", DAY_3: "kept"}
+    served = gold.read_mart(spark, lake, gold.COUNTRY_PERFORMANCE).select("ds", "revenue")
+    assert dict(served.collect()) == {DAY_2: 10.0, DAY_3: 7.5}
+    refreshed = files_under(lake.root)
+    assert refreshed.items() >= untouched.items()
+    assert set(refresh_gold(spark, lake).values()) == {"kept"}
+    assert files_under(lake.root) == refreshed
+
+
+def test_run_dates_built_together_have_the_layout_of_one_built_alone(spark, lake):
+    rows = [
+        line(stock_code=f"K{n}", quantity=n * 7 % 31, ingest_date=day)
+        for n in range(30)
+        for day in (DAY_1, DAY_2)
+    ]
+    dates = import_layer(frame(spark, "silver_lines", rows), lake, "silver")
+    for day in gold.run_gold_dates(spark, lake, dates):
+        [part] = Path(lake.mart_path("top_products", day)).glob("*.parquet")
+        revenues = pq.read_table(part)["revenue"].to_pylist()
+        assert len(revenues) == 30 and revenues == sorted(revenues, reverse=True)
+        assert Path(lake.mart_path("daily_revenue", day), "date=2025-02-14").is_dir()
+    assert all(gold.published_dates(spark, lake, mart) == dates for mart in gold.MARTS)
+
+
+def test_rfm_for_a_chosen_day_needs_only_five_columns(spark):
+    rows = [
+        ("10", "a", "2011-11-20 08:00:00", 1, 6.0),
+        ("11", "a", "2011-12-02 23:59:00", 2, 1.5),
+        ("12", "b", "2011-12-03 00:00:00", 4, 0.5),
+    ]
+    names = ["InvoiceNo", "CustomerID", "InvoiceDate", "Quantity", "UnitPrice"]
+    lines = spark.createDataFrame(rows, names)
+    found = rfm_at(lines, "2011-12-10").drop("snapshot_date", "last_order_date")
+    assert sorted(found.collect()) == [("a", 8, 2, 9.0), ("b", 7, 1, 2.0)]
+
+
+def test_the_star_returns_every_line_under_gapless_keys(spark, awkward_dir):
+    silver = spark.read.parquet(f"{awkward_dir}/silver_lines.parquet")
+    facts = queries.gold_star_schema(spark, awkward_dir).orderBy(F.desc("ingest_date")).collect()
+    assert_same_rows([row[3:] for row in facts], silver.collect())
+    for key, columns in DIMENSIONS.items():
+        members = {tuple(row[name] for name in columns) for row in facts}
+        keys, first_seen = zip(*sorted({row[key]: row.ingest_date for row in facts}.items()))
+        assert keys == tuple(range(1, len(members) + 1)) and list(first_seen) == sorted(first_seen)
+
+
+def test_star_keys_outlast_reloads_and_a_change_of_id_type(spark, lake):
+    import_layer(frame(spark, "silver_lines", [line()]), lake, "silver")
+    run_star(spark, lake, DAY_1)
+    later = frame(spark, "silver_lines", [line(customer_id=n, ingest_date=DAY_2) for n in (3, 7)])
+    import_layer(later.withColumn("customer_id", later.customer_id.cast("string")), lake, "silver")
+    for _ in range(2):
+        run_star(spark, lake, DAY_2)
+    star = StarSchema(spark, f"{lake.layer_path('history')}/star", read_silver(spark, lake).schema)
+    keys = star.read().select("customer_key", "customer_id").collect()
+    assert sorted(keys) == [(1, "7"), (1, "7"), (2, "3")]

@@ -33,6 +33,7 @@ _DATED_JOBS = {
     "gold": (plans.run_gold, True, "build the four marts of a run date"),
     "validate-gold": (plans.run_mart_validation, True, "check a run date's marts"),
     "history": (plans.run_history, False, "fold a silver run date into the all-time tables"),
+    "star": (plans.run_star, False, "load a silver run date into the star schema"),
     "report": (plans.run_report, False, "store a report or a model's output as of a run date"),
 }
 
@@ -115,6 +116,7 @@ def _parser() -> argparse.ArgumentParser:
         backfill.add_argument("--first", type=_run_date, required=True, help="first run date")
         backfill.add_argument("--last", type=_run_date, required=True, help="last run date")
 
+    add("refresh-gold", plans.refresh_gold, "validate and rebuild the dates whose silver changed")
     compact = add("compact", plans.compact_silver, "copy silver into one folder per month of sale")
     compact.add_argument("--target", required=True, help="a new folder, or an earlier copy")
     compact.add_argument("--max-rows-per-file", type=int, default=MAX_ROWS_PER_FILE)

@@ -8,8 +8,10 @@ value together with the group, so a dominant country or customer is spread over
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.config import RunDate, parse_run_date
 from tillhouse.functions.dates import sale_day, sale_month
 from tillhouse.functions.money import line_value, revenue, round_to_cents
+from tillhouse.schema import with_lake_names
 
 DIMENSIONS = {
     "ds": lambda: F.col("ingest_date"),
@@ -32,7 +34,7 @@ def order_totals(silver: DataFrame, *dimensions: str) -> DataFrame:
     """
     named = [DIMENSIONS[name]().alias(name) for name in dimensions]
     orders = silver.groupBy(*named, "invoice_no", "customer_id", earns().alias("earn"))
-    return orders.agg(F.sum(line_value()).alias("value"))
+    return orders.agg(F.sum(line_value()).alias("value"), F.count("*").alias("line_count"))
 
 
 def trade_measures() -> list[Column]:
@@ -80,6 +82,16 @@ def customer_rfm(orders: DataFrame) -> DataFrame:
     return totals.select("ds", *rfm_columns(F.col("ds")))
 
 
+def rfm_at(lines: DataFrame, snapshot_date: RunDate) -> DataFrame:
+    """The customer mart of any sales lines as seen from a chosen day, which filters nothing.
+
+    It needs only the invoice, customer, time, quantity and unit price, under the lake's names or
+    the CSV header's. Customer ids keep their type.
+    """
+    dated = with_lake_names(lines).withColumn("ingest_date", F.lit(parse_run_date(snapshot_date)))
+    return customer_rfm(order_totals(dated, "ds", "date")).drop("ds")
+
+
 def rfm_columns(snapshot_date: Column) -> list[Column | str]:
     """The customer mart's columns, from a customer's totals and the day they are seen from."""
     return [

@@ -1,12 +1,13 @@
 """The jobs that store something: bronze, silver, validation, gold and their upkeep."""
 
 from tillhouse.plans.bronze import run_bronze
-from tillhouse.plans.chain import backfill_gold, catch_up, run_chain, run_chains
+from tillhouse.plans.chain import backfill_gold, catch_up, refresh_gold, run_chain, run_chains
 from tillhouse.plans.compaction import compact_silver
 from tillhouse.plans.gold import MARTS, build_marts, publish_marts, read_mart, run_gold
 from tillhouse.plans.history import run_history
 from tillhouse.plans.reporting import REPORTS, run_report
 from tillhouse.plans.silver import backfill_silver, read_silver, run_quarantine, run_silver
+from tillhouse.plans.star import run_star
 from tillhouse.plans.validation import run_mart_validation, run_validation
 
 __all__ = [
@@ -20,6 +21,7 @@ __all__ = [
     "publish_marts",
     "read_mart",
     "read_silver",
+    "refresh_gold",
     "run_bronze",
     "run_chain",
     "run_chains",
@@ -29,5 +31,6 @@ __all__ = [
     "run_quarantine",
     "run_report",
     "run_silver",
+    "run_star",
     "run_validation",
 ]

@@ -9,13 +9,14 @@ from tillhouse.config import LakeConfig, RunDate, parse_run_date
 from tillhouse.errors import ConfigError, QualityGateError
 from tillhouse.operators.parallel import in_parallel
 from tillhouse.plans.bronze import run_bronze
+from tillhouse.plans.events import log_event
 from tillhouse.plans.gold import MARTS, Mart, run_gold, run_gold_dates
 from tillhouse.plans.silver import run_silver
 from tillhouse.plans.validation import run_validation
 from tillhouse.sources.csv_files import delivered_at
-from tillhouse.sources.folders import committed_at
-from tillhouse.sources.layers import run_dates_between
-from tillhouse.sources.reports import read_reports
+from tillhouse.sources.folders import changed_at, committed_at
+from tillhouse.sources.layers import run_dates_between, stored_run_dates
+from tillhouse.sources.reports import read_reports, stored_verdicts
 
 # Gold is not among them: the chain never publishes without passing the gate.
 FIRST_STAGES = ("bronze", "silver", "validation")
@@ -116,3 +117,29 @@ def publish_passing(
     failing = {failure.run_date for failure in blocked}
     run_gold_dates(spark, config, [day for day in run_dates if day not in failing])
     return blocked
+
+
+def refresh_gold(spark: SparkSession, config: LakeConfig) -> dict[date, str]:
+    """Bring gold up to date with whatever happened to silver; log and return each date's fate.
+
+    A run date is stale if its silver is newer than its report, or it passed and a mart is missing
+    or older than its silver. It is validated again and then ``built`` or ``rebuilt``, or else
+    ``blocked`` or, if it had marts, ``withdrawn``. All other run dates are ``kept`` untouched.
+    """
+    run_dates = stored_run_dates(spark, config, "silver")
+    had_marts = stored_run_dates(spark, config, "gold")
+    passed = stored_verdicts(spark, map(config.report_path, run_dates))
+
+    def is_stale(day: date) -> bool:
+        marts = [config.mart_path(mart.name, day) for mart in MARTS if passed.get(day)]
+        made = [committed_at(spark, path) for path in (config.report_path(day), *marts)]
+        return None in made or min(made) < (changed_at(spark, config.run_path("silver", day)) or 0)
+
+    stale = list(filter(is_stale, run_dates))
+    failing = {failure.run_date for failure in publish_passing(spark, config, stale)}
+    actions = dict.fromkeys(run_dates, "kept")
+    for day in stale:
+        new, known = ("blocked", "withdrawn") if day in failing else ("built", "rebuilt")
+        actions[day] = known if day in had_marts else new
+        log_event("gold", "refresh", day, action=actions[day])
+    return actions

@@ -12,14 +12,16 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.config import LakeConfig
+from tillhouse.config import LakeConfig, RunDate
 from tillhouse.functions.money import finite_total, round_to_cents
 from tillhouse.operators.checks import suites_from_table
 from tillhouse.operators.cleaning import standardize
+from tillhouse.operators.marts import rfm_at
 from tillhouse.operators.parallel import in_parallel
 from tillhouse.plans import bronze, gold, history, silver, validation
 from tillhouse.plans.chain import publish_passing, run_chains
 from tillhouse.plans.compaction import compact_by_month
+from tillhouse.plans.star import StarSchema
 from tillhouse.schema import LINE_COLUMNS, SILVER_SCHEMA, TEXT_SCHEMA
 from tillhouse.sources import layers
 from tillhouse.sources.csv_files import land_csv_lines
@@ -138,8 +140,21 @@ def validate_gold_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every check of each mart's suite on each run date; the reports are stored as well."""
     lines = read_table(spark, data_dir, "silver_lines")
     marts = gold.build_marts(lines)
-    suites = suites_from_table(read_table(spark, data_dir, "quality_suites"))
-    return validation.check_marts(spark, scratch_lake(spark), marts, suites, run_dates(lines))
+    config, declared = scratch_lake(spark), read_table(spark, data_dir, "quality_suites")
+    of_a_mart = F.col("suite_name").isin(*map(config.mart_suite, marts))
+    suites = suites_from_table(declared.where(of_a_mart))
+    return validation.check_marts(spark, config, marts, suites, run_dates(lines))
+
+
+def validate_silver_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Checks of the columns and types of each silver run date, as its deliveries left them."""
+    settings = {"root": scratch_path(spark, "lake"), "quality": {"suite_name": "silver_schema"}}
+    config = LakeConfig.from_dict(settings)
+    for table in ("bronze_typed", "bronze_lines"):
+        layers.import_delivery(read_table(spark, data_dir, table), config, table)
+    dates = layers.stored_run_dates(spark, config, "bronze")
+    run_chains(spark, config, dates, first_stage="silver", marts=())
+    return validation.checks_with_columns(spark, config)
 
 
 def gold_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,6 +177,13 @@ def gold_customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored_mart(spark, data_dir, gold.CUSTOMER_RFM).drop("ds")
 
 
+def customer_rfm_at_date(
+    spark: SparkSession, data_dir: str, snapshot_date: RunDate = "2025-03-01"
+) -> DataFrame:
+    """Each customer's recency, frequency and value over all lines, as seen from one day."""
+    return rfm_at(read_table(spark, data_dir, "silver_lines"), snapshot_date)
+
+
 def gold_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An account of the gold job: rows read, and rows and money stored in each mart."""
     config = scratch_lake(spark)
@@ -196,9 +218,22 @@ def gold_daily_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_rfm_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored lifetime customer snapshots, one for each run date."""
+    """The stored lifetime customer snapshots, with the newest built on the one before it."""
+    lines, path = read_table(spark, data_dir, "silver_lines"), scratch_path(spark, "rfm")
+    dates = run_dates(lines)
+    history.store_rfm_snapshots(lines, path, dates[:-1] or dates)
+    if len(dates) > 1:
+        history.add_rfm_snapshot(lines, path, dates[-1], previous=dates[-2])
+    return history.read_rfm_snapshots(spark, path, lines.schema)
+
+
+def gold_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored facts with their dimensions' values: the earlier run dates loaded, then the newest."""
     lines = read_table(spark, data_dir, "silver_lines")
-    return history.store_rfm_snapshots(lines, scratch_path(spark, "rfm"), run_dates(lines))
+    star = StarSchema(spark, scratch_path(spark, "star"), lines.schema)
+    for first, last in _backlog_then_newest(lines):
+        star.load(lines.where(F.col("ingest_date").between(first, last)))
+    return star.read()
 
 
 def gated_gold_publish(spark: SparkSession, data_dir: str) -> DataFrame:
