@@ -53,7 +53,7 @@ _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _SET = f"document: {DOCUMENT_TYPE}, set_key: binary, n_shingles: bigint"
 _MESSAGE = (
-    "bucket bigint, chunk bigint, hashes array<bigint>, holders array<smallint>, "
+    "bucket int, chunk bigint, hashes array<bigint>, holders array<smallint>, "
     f"classes array<smallint>, roster array<struct<{_SET}>>"
 )
 
@@ -77,7 +77,8 @@ def rare_first_sets(docs: DataFrame, width: int, threshold: Fraction) -> DataFra
     # Answers find their chunk by its number. Sorted input makes a retried task cut the same chunks.
     ask = partial(_ask_buckets, width=width, n_buckets=n_buckets)
     questions = map_batches(texts.sortWithinPartitions("document"), ask, _MESSAGE)
-    answers = questions.groupBy("bucket").applyInArrow(_answer_chunks, _MESSAGE)
+    one_per_task = questions.repartitionById(n_buckets, "bucket")
+    answers = one_per_task.groupBy("bucket").applyInArrow(_answer_chunks, _MESSAGE)
     sets = answers.groupBy("chunk").applyInArrow(
         assemble, f"struct<{_SET}, tokens: array<bigint>, anchor: bigint>"
     )
@@ -146,9 +147,10 @@ def _ask_buckets(batches: Batches, width: int, n_buckets: int) -> Batches:
         starts = np.flatnonzero(changes(buckets))
         sizes = np.append(np.diff(starts, append=len(buckets)), noted.sum())
         roster = lists_of(_roster(chunk, hashes, rows), [len(chunk)])
+        note_bucket = -1 - xxhash.xxh3_64_intdigest(number.to_bytes(8, "little")) % n_buckets
         yield pa.record_batch(
             {
-                "bucket": np.append(buckets[starts], -1 - number),
+                "bucket": np.append(buckets[starts], note_bucket).astype(np.int32),
                 "chunk": np.full(len(sizes), number),
                 "hashes": lists_of(np.append(hashes[firsts], hashes[noted]).view(np.int64), sizes),
                 "holders": lists_of(np.append(holders, rows[noted]), sizes),
