@@ -111,3 +111,9 @@ def test_one_row_of_each_group_stays(spark):
 def test_tables_without_words_have_no_links(spark, rows):
     groups = similarity.similar_groups(frame(spark, rows))
     assert bag(groups.select("leader.doc_id", "n_shingles")) == bag((row[0], 0) for row in rows)
+
+
+def test_dropping_near_duplicates_shuffles_the_texts_once(spark, sample_dir, capsys):
+    similarity.drop_near_duplicates(spark.read.parquet(f"{sample_dir}/documents.parquet")).explain()
+    plan = capsys.readouterr().out
+    assert (plan.count("FileScan"), plan.count("Exchange")) == (2, 2)

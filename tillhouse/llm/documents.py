@@ -14,9 +14,11 @@ DOCUMENT_TYPE = "struct<doc_id: bigint, text_hash: bigint>"
 
 
 def document_key() -> Column:
-    """The ``document`` of a row. It is never null, and null ids inside it compare equal."""
-    doc_id = F.col("doc_id").cast("bigint").alias("doc_id")
-    return F.struct(doc_id, F.xxhash64("text").alias("text_hash")).alias("document")
+    """The ``document`` of a row. It is never null, and null ids inside it compare equal.
+
+    It has exactly the type of a stored key, or a join of the two would cast and shuffle it anew.
+    """
+    return F.struct("doc_id", F.xxhash64("text")).cast(DOCUMENT_TYPE).alias("document")
 
 
 def text_or_empty() -> Column:

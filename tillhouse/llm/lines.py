@@ -70,9 +70,10 @@ def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
         return F.array_join(F.flatten(runs), "\n")
 
     rewritten = once(F.split(text, "\n"), kept_lines)
+    # Bitmaps grow with the corpus but compress so well that Spark would take them for small.
     return (
         keyed_rows(docs)
-        .join(bitmaps, "document", "left")
+        .join(bitmaps.hint("shuffle_hash"), "document", "left")
         .select(
             "row",
             n_lines.cast("bigint").alias("n_lines"),

@@ -93,11 +93,13 @@ def similar_pairs(
 def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
     """One unchanged row of each group's leader. Documents without words each stay, once."""
     led = similar_groups(docs, width, threshold).where(F.col("document") != F.col("leader"))
-    followers = materialize(led.select("document").distinct(), "followers")
+    followers = materialize(led.select("document", "leader").distinct(), "followers")
     # Spark keeps only the first row of a document before it shuffles them.
     repeats = Window.partitionBy("document").orderBy(F.to_json(F.col("row").dropFields("text")))
     single = keyed_rows(docs).withColumn("nth", F.row_number().over(repeats)).where("nth = 1")
-    return single.join(followers, "document", "left_anti").select("row.*")
+    # An anti join would be moved below the window, and the texts be shuffled for each.
+    marked = single.join(followers.hint("merge"), "document", "left")
+    return marked.where(F.col("leader").isNull()).select("row.*")
 
 
 def _checked_ratio(width: int, threshold: float) -> Fraction:
