@@ -46,6 +46,9 @@ CASES = [
     ("column_max_to_be_between", {"column": "unit_price", "max_value": 1e300}, 1),
     ("column_mean_to_be_between", UNITS | {"min_value": 3, "max_value": 3}, 0),
     ("column_sum_to_be_between", UNITS | {"max_value": 11}, 1),
+    ("column_to_exist", CODE | {"meta": {"owner": "finance"}, "result_format": "BASIC"}, 0),
+    ("column_values_to_be_of_type", UNITS | {"type_": "IntegerType"}, 0),
+    ("column_values_to_be_in_type_list", UNITS | {"type_list": ["bigint", "int"]}, 0),
 ]
 
 
@@ -62,6 +65,18 @@ def test_every_kind_of_check_counts_its_violations(spark, tmp_path):
     assert [(*case[:2], count) for case, count in zip(CASES, counted, strict=True)] == CASES
 
 
+def test_a_missing_column_or_another_type_fails_a_schema_check(spark, tmp_path):
+    cases = [
+        ("column_to_exist", {"column": "till_no"}, 1),
+        ("column_values_to_be_of_type", {"column": "till_no", "type_": "IntegerType"}, 1),
+        ("column_values_to_be_of_type", UNITS | {"type_": "LongType"}, 1),
+        ("column_values_to_be_in_type_list", CODE | {"type_list": ["bigint", "int"]}, 1),
+    ]
+    lines, suite = frame(spark, "silver_lines", ROWS), suite_of(tmp_path / "schema.json", cases)
+    suite.require_usable(lines.schema)
+    assert lines.agg(suite.violations(lines.schema)).first()[0] == [1] * 4
+
+
 def test_a_table_without_rows_breaks_only_checks_that_ask_for_some(spark, tmp_path):
     lines, suite = frame(spark, "silver_lines", []), suite_of(tmp_path / "all.json", CASES)
     [counted] = lines.agg(suite.violations(lines.schema)).first()
