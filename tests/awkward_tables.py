@@ -60,6 +60,10 @@ def build(seed: int = 1) -> dict[str, list[dict]]:
         "quality_reports": _reports(random),
         "rule_sets": _rule_sets(),
         "quality_suites": _suites(random),
+        "erasure_requests": [
+            {"customer_id": customer, "requested_on": RUN_DATES[0]}
+            for customer in (1, 1, None, -5, 2**62, 2**32 + 3)
+        ],
     }
 
 

@@ -45,6 +45,7 @@ SCHEMAS = {
         "logged_at": _TIME,
         "log_text": _TEXT,
     },
+    "erasure_requests": {"customer_id": _LONG, "requested_on": pa.date32()},
     "quality_reports": {"report_path": _TEXT, "written_at": _TIME, "report_text": _TEXT},
     "rule_sets": {
         "rule_set": _TEXT,

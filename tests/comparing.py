@@ -8,6 +8,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 TABLES = (
+    "erasure_requests",
     "silver_lines",
     "bronze_typed",
     "bronze_lines",

@@ -32,6 +32,7 @@ _DATED_JOBS = {
     "validate": (plans.run_validation, False, "check a silver run date and store the report"),
     "gold": (plans.run_gold, True, "build the four marts of a run date"),
     "validate-gold": (plans.run_mart_validation, True, "check a run date's marts"),
+    "propose-suite": (plans.run_proposal, False, "write a suite from the run dates before one"),
     "history": (plans.run_history, False, "fold a silver run date into the all-time tables"),
     "star": (plans.run_star, False, "load a silver run date into the star schema"),
     "report": (plans.run_report, False, "store a report or a model's output as of a run date"),
@@ -69,6 +70,10 @@ def _stream(spark: SparkSession, name: str, tables: str, folder: str, every: str
     FEEDS[name].open(spark, tables, folder).start(every).awaitTermination()
 
 
+def _erase(spark: SparkSession, config: LakeConfig, requests: str) -> None:
+    plans.erase_customers(spark, config, spark.read.parquet(requests))
+
+
 def _run_date(text: str) -> date:
     try:
         return parse_run_date(text)
@@ -107,6 +112,7 @@ def _parser() -> argparse.ArgumentParser:
     chain.add_argument("--first-stage", choices=FIRST_STAGES, default="bronze")
     chain.add_argument("--resume", action="store_true", help="keep what is already finished")
     _offer(commands.choices["report"], {name: each.build for name, each in plans.REPORTS.items()})
+    commands.choices["propose-suite"].add_argument("--output", required=True, help="new JSON file")
 
     for backfill in (
         add("catch-up", plans.catch_up, "finish the chain for a range of delivered run dates"),
@@ -120,6 +126,8 @@ def _parser() -> argparse.ArgumentParser:
     compact = add("compact", plans.compact_silver, "copy silver into one folder per month of sale")
     compact.add_argument("--target", required=True, help="a new folder, or an earlier copy")
     compact.add_argument("--max-rows-per-file", type=int, default=MAX_ROWS_PER_FILE)
+    erase = add("erase", _erase, "remove customers from the raw files, the layers and the marts")
+    erase.add_argument("--requests", required=True, help="Parquet with a customer_id column")
 
     for command in commands.choices.values():
         command.add_argument("--config", required=True, help="YAML or JSON configuration file")

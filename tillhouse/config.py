@@ -44,6 +44,11 @@ def parse_run_date(value: RunDate | None) -> date:
         raise ConfigError(f"run date {value!r} is not a calendar day") from error
 
 
+def has_scheme(path: Path | str) -> bool:
+    """Whether a path names its file system, as ``s3a://bucket/suites`` does."""
+    return re.match(r"[a-z][a-z0-9+.-]+:/", str(path)) is not None
+
+
 @dataclass(frozen=True)
 class Constraint:
     """``column op threshold``, which a row must meet to reach silver."""
@@ -132,7 +137,9 @@ class LakeConfig:
     def report_path(self, run_date: date, name: str = "validation") -> str:
         return f"{self.run_path('quality', run_date)}/{name}.json"
 
-    def suite_path(self, suite_name: str) -> Path:
+    def suite_path(self, suite_name: str) -> Path | str:
+        if has_scheme(self.suite_dir):
+            return f"{self.suite_dir.rstrip('/')}/{suite_name}.json"
         return Path(self.suite_dir) / f"{suite_name}.json"
 
     @classmethod
@@ -167,7 +174,7 @@ class LakeConfig:
             values["header"] = _listed(values["header"])
         if "inferred_columns" in values:
             values["inferred_columns"] = _names(values["inferred_columns"])
-        if "suite_dir" in values:
+        if "suite_dir" in values and not has_scheme(values["suite_dir"]):
             values["suite_dir"] = str(home / values["suite_dir"])
         return cls(**values)
 

@@ -45,9 +45,9 @@ def split_fields(line: Column, schema: str = TEXT_SCHEMA) -> Column:
     return F.from_csv(parseable(line), schema, CSV_OPTIONS)
 
 
-def line_class(line: Column) -> Column:
+def line_class(line: Column, fields: int = len(LINE_COLUMNS)) -> Column:
     """Which of ``LINE_CLASSES`` a data line falls in. Good lines take a single match."""
-    commas = len(LINE_COLUMNS) - 1
+    commas = fields - 1
 
     def has_commas(times: str) -> Column:
         return matches(line, rf"{_FIELD}(?:,{_FIELD}){{{times}}}+")

@@ -9,6 +9,7 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from decimal import Decimal
 from functools import reduce
+from hashlib import sha256
 from typing import Any
 
 from pyspark.sql import Column
@@ -19,6 +20,7 @@ Arguments = Mapping[str, Any]
 
 NOT_NULL = "expect_column_values_to_not_be_null"
 BETWEEN = "expect_column_values_to_be_between"
+IN_SET = "expect_column_values_to_be_in_set"
 
 BOUNDS = ("min_value", "strict_min", "max_value", "strict_max")
 
@@ -28,7 +30,8 @@ class Expectation:
     """One kind of check. ``violations`` takes the declared arguments and then the columns.
 
     ``columns`` are the arguments that name a column or a list of them. A check ``of_schema`` gets
-    each column's stored type in its place, or ``None`` if there is no such column.
+    each column's stored type in its place, or ``None`` if there is no such column. A check of
+    single rows has ``breaks``, which takes the same and tells whether a row is at fault.
     """
 
     violations: Callable[..., Column]
@@ -37,6 +40,7 @@ class Expectation:
     optional: tuple[str, ...] = ()
     numeric: bool = False
     of_schema: bool = False
+    breaks: Callable[..., Column] | None = None
 
 
 def _of_values(
@@ -51,9 +55,10 @@ def _of_values(
         has_values = reduce(operator.and_, map(F.isnotnull, values))
         judged = F.count("*") if judges_null else F.count_if(has_values)
         tolerated = F.floor(judged * F.lit(1 - Decimal(str(arguments["mostly"]))))
-        return F.greatest(broken - tolerated, F.lit(0))
+        reached = F.try_divide(judged - broken, judged) >= arguments["mostly"]
+        return F.when(reached, 0).otherwise(F.greatest(broken - tolerated, F.lit(0)))
 
-    return Expectation(violations, optional=(*optional, "mostly"), **traits)
+    return Expectation(violations, optional=(*optional, "mostly"), breaks=breaks, **traits)
 
 
 def _of_statistic(statistic: Callable[..., Column], **traits) -> Expectation:
@@ -81,7 +86,15 @@ def _is_null(_: Arguments, value: Column) -> Column:
     return value.isNull()
 
 
+def membership_column(arguments: Arguments) -> str:
+    """The column that is set where a row's value was found in the check's ``value_table``."""
+    source = f"{arguments['column']} in {arguments['value_table']}"
+    return f"listed_{sha256(source.encode()).hexdigest()}"
+
+
 def _in_set(arguments: Arguments, value: Column) -> Column:
+    if arguments.get("value_table"):
+        return F.when(value.isNotNull(), F.isnotnull(membership_column(arguments)))
     members = [member for member in arguments["value_set"] if member is not None]
     return F.when(value.isNotNull(), value.isin(members))
 
@@ -125,8 +138,10 @@ EXPECTATIONS = {
     NOT_NULL: _of_values(_is_null, judges_null=True),
     BETWEEN: _of_values(_outside, *BOUNDS, numeric=True),
     "expect_column_values_to_be_null": _of_values(_unless(_is_null), judges_null=True),
-    "expect_column_values_to_be_in_set": _of_values(_unless(_in_set), required=("value_set",)),
-    "expect_column_values_to_not_be_in_set": _of_values(_in_set, required=("value_set",)),
+    IN_SET: _of_values(_unless(_in_set), "value_table", required=("value_set",)),
+    "expect_column_values_to_not_be_in_set": _of_values(
+        _in_set, "value_table", required=("value_set",)
+    ),
     "expect_column_values_to_match_regex": _of_values(_unless(_has_match), required=("regex",)),
     "expect_column_values_to_not_match_regex": _of_values(_has_match, required=("regex",)),
     "expect_column_value_lengths_to_be_between": _of_values(_wrong_length, *BOUNDS),

@@ -1,22 +1,34 @@
 """Declared data checks. A whole suite is one aggregate, so it costs one scan."""
 
 import json
+import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import reduce
 from pathlib import Path
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructType
 
+from tillhouse.config import has_scheme
 from tillhouse.errors import ConfigError
-from tillhouse.functions.expectations import BETWEEN, EXPECTATIONS, NOT_NULL, Arguments, Expectation
+from tillhouse.functions.expectations import (
+    BETWEEN,
+    EXPECTATIONS,
+    NOT_NULL,
+    Arguments,
+    Expectation,
+    membership_column,
+)
+from tillhouse.operators.joins import Lookup
 from tillhouse.schema import exactly, lake_name
+from tillhouse.sources.folders import read_text
 from tillhouse.sources.tables import settings_rows
 
 _ARGUMENT_TYPES = {
-    **dict.fromkeys(["column", "column_A", "column_B", "regex", "type_"], (str,)),
+    **dict.fromkeys(["column", "column_A", "column_B", "regex", "type_", "value_table"], (str,)),
     **dict.fromkeys(["column_list", "value_set", "type_list"], (list,)),
     **dict.fromkeys(["min_value", "max_value", "mostly"], (int, float)),
     **dict.fromkeys(["strict_min", "strict_max", "or_equal"], (bool,)),
@@ -82,6 +94,30 @@ class Suite:
             if obstacle := check.obstacle(schema):
                 raise ConfigError(f"suite {self.name!r} cannot apply {check}: {obstacle}")
 
+    def with_memberships(self, rows: DataFrame) -> DataFrame:
+        """The rows joined to the sets that are too large for a file and lie in a ``value_table``.
+
+        Such a table is Parquet with one column. A suite without any returns the rows as they are.
+        """
+        for check in self.checks:
+            if not check.kwargs.get("value_table") or check.obstacle(rows.schema):
+                continue
+            if (listed := membership_column(check.kwargs)) not in rows.columns:
+                values = rows.sparkSession.read.parquet(check.kwargs["value_table"]).distinct()
+                members = values.toDF(*check.columns).withColumn(listed, F.lit(True))
+                rows = Lookup(members, *check.columns).join(rows, "left")
+        return rows
+
+    def accepts(self, schema: StructType) -> Column:
+        """Whether a row breaks none of the checks that judge single rows."""
+        self.require_usable(schema)
+        faults = (
+            check.expectation.breaks(check.kwargs, *(F.col(exactly(n)) for n in check.columns))
+            for check in self.checks
+            if check.expectation.breaks
+        )
+        return ~reduce(operator.or_, faults, F.lit(False)).eqNullSafe(True)
+
     def violations(self, schema: StructType) -> Column:
         """Aggregate: an array with each check's violations, null where it is unusable."""
         counts = [
@@ -132,6 +168,8 @@ def check_runs(lines: DataFrame, suites: Sequence[Suite]) -> DataFrame:
     """
     suites = suites or [Suite("none")]
     names = [f"suite_{number}" for number in range(len(suites))]
+    for suite in suites:
+        lines = suite.with_memberships(lines)
     counted = lines.groupBy("ingest_date").agg(
         F.count("*").alias("row_count"),
         *(suite.violations(lines.schema).alias(name) for suite, name in zip(suites, names)),
@@ -140,13 +178,14 @@ def check_runs(lines: DataFrame, suites: Sequence[Suite]) -> DataFrame:
     return counted.select("ingest_date", "row_count", F.inline(F.concat(*results)))
 
 
-def load_suite(path: Path) -> Suite:
+def load_suite(path: Path | str) -> Suite:
     """Read ``<suite name>.json``. An unknown check type or argument is an error.
 
-    A suite that ``extends`` another in its folder starts with that one's checks.
+    A suite that ``extends`` another in its folder starts with that one's checks. A path with a
+    scheme is read through the active session, so suites can be kept in the lake.
     """
-    declared = enumerate(_declarations(path), start=1)
-    return Suite(path.stem, tuple(_check(path, number, *each) for number, each in declared))
+    declared = enumerate(_declarations(str(path)), start=1)
+    return Suite(Path(path).stem, tuple(_check(path, number, *each) for number, each in declared))
 
 
 def suites_from_table(quality_suites: DataFrame) -> dict[str, Suite]:
@@ -166,21 +205,25 @@ def suites_from_table(quality_suites: DataFrame) -> dict[str, Suite]:
     return {name: Suite(name, tuple(numbered.values())) for name, numbered in checks.items()}
 
 
-def _declarations(path: Path, extending: tuple[Path, ...] = ()) -> list[tuple[str, dict]]:
+def _declarations(path: str, extending: tuple[str, ...] = ()) -> list[tuple[str, dict]]:
     if path in extending:
         raise ConfigError(f"suite {path} extends itself")
     try:
-        document = json.loads(path.read_text(encoding="utf-8"))
+        if has_scheme(path):
+            document = json.loads(read_text(SparkSession.active(), path))
+        else:
+            document = json.loads(Path(path).read_text(encoding="utf-8"))
         entries = document["expectations"]
         own = [(entry["expectation_type"], dict(entry["kwargs"])) for entry in entries]
     except (OSError, ValueError, KeyError, TypeError) as error:
         raise ConfigError(f"cannot read suite {path}: {error!r}") from error
     if base := document.get("extends"):
-        return _declarations(path.with_stem(base), (*extending, path)) + own
+        beside = f"{path.removesuffix(Path(path).name)}{base}.json"
+        return _declarations(beside, (*extending, path)) + own
     return own
 
 
-def _check(path: Path, number: int, kind: str, kwargs: dict) -> Check:
+def _check(path: Path | str, number: int, kind: str, kwargs: dict) -> Check:
     place = f"check {number} of {path}"
     if (expectation := EXPECTATIONS.get(kind)) is None:
         raise ConfigError(f"{place} has the unknown type {kind!r}")
@@ -189,6 +232,8 @@ def _check(path: Path, number: int, kind: str, kwargs: dict) -> Check:
     needed = {*expectation.columns, *expectation.required}
     if unknown := sorted(active.keys() - needed - set(expectation.optional)):
         raise ConfigError(f"{place} has unknown arguments {unknown}")
+    if "value_table" in given:
+        needed.discard("value_set")
     if missing := sorted(needed - given.keys()):
         raise ConfigError(f"{place} lacks the arguments {missing}")
     for name, value in given.items():

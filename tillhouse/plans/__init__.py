@@ -3,8 +3,10 @@
 from tillhouse.plans.bronze import run_bronze
 from tillhouse.plans.chain import backfill_gold, catch_up, refresh_gold, run_chain, run_chains
 from tillhouse.plans.compaction import compact_silver
+from tillhouse.plans.erasure import erase_customers
 from tillhouse.plans.gold import MARTS, build_marts, publish_marts, read_mart, run_gold
 from tillhouse.plans.history import run_history
+from tillhouse.plans.proposals import run_proposal
 from tillhouse.plans.reporting import REPORTS, run_report
 from tillhouse.plans.silver import backfill_silver, read_silver, run_quarantine, run_silver
 from tillhouse.plans.star import run_star
@@ -18,6 +20,7 @@ __all__ = [
     "build_marts",
     "catch_up",
     "compact_silver",
+    "erase_customers",
     "publish_marts",
     "read_mart",
     "read_silver",
@@ -28,6 +31,7 @@ __all__ = [
     "run_gold",
     "run_history",
     "run_mart_validation",
+    "run_proposal",
     "run_quarantine",
     "run_report",
     "run_silver",

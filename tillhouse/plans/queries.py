@@ -14,19 +14,20 @@ from pyspark.sql import functions as F
 
 from tillhouse.config import LakeConfig, RunDate
 from tillhouse.functions.money import finite_total, round_to_cents
-from tillhouse.operators.checks import suites_from_table
+from tillhouse.operators.checks import load_suite, suites_from_table
 from tillhouse.operators.cleaning import standardize
 from tillhouse.operators.marts import rfm_at
 from tillhouse.operators.parallel import in_parallel
-from tillhouse.plans import bronze, gold, history, silver, validation
+from tillhouse.plans import bronze, erasure, gold, history, proposals, silver, validation
 from tillhouse.plans.chain import publish_passing, run_chains
 from tillhouse.plans.compaction import compact_by_month
 from tillhouse.plans.star import StarSchema
 from tillhouse.schema import LINE_COLUMNS, SILVER_SCHEMA, TEXT_SCHEMA
 from tillhouse.sources import layers
 from tillhouse.sources.csv_files import land_csv_lines
+from tillhouse.sources.folders import qualified
 from tillhouse.sources.scratch import scratch_lake, scratch_path
-from tillhouse.sources.tables import read_table, run_dates, small_table, table_path
+from tillhouse.sources.tables import latest_run_date, read_table, run_dates, small_table, table_path
 
 
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,6 +158,18 @@ def validate_silver_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.checks_with_columns(spark, config)
 
 
+def suite_from_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The checks proposed from the earlier run dates, and how the newest fares under them."""
+    config, lines = scratch_lake(spark), read_table(spark, data_dir, "silver_lines")
+    gate, newest = load_suite(config.suite_path(config.suite_name)), latest_run_date(lines)
+    config = replace(config, suite_dir=qualified(spark, config.root), suite_name="proposed")
+    earlier = lines.where(F.col("ingest_date") < F.lit(newest))
+    if not proposals.propose_suite(earlier, gate, config.suite_path(config.suite_name)):
+        return small_table(spark, [], proposals.TRIAL_SCHEMA)
+    layers.import_layer(lines.where(F.col("ingest_date") == newest), config, "silver")
+    return proposals.try_proposal(spark, config, newest)
+
+
 def gold_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored daily revenue mart of every run date."""
     return _stored_mart(spark, data_dir, gold.DAILY_REVENUE)
@@ -266,6 +279,28 @@ def lakehouse_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold.read_mart(spark, config, gold.DAILY_REVENUE)
 
 
+def customer_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored rows of each layer and run date, before and after the requested erasures."""
+    config, table = scratch_lake(spark, line_separator="\n"), partial(read_table, spark, data_dir)
+
+    def store_deliveries() -> None:
+        land_csv_lines(table("csv_lines"), config)
+        for name in ("bronze_typed", "bronze_lines"):
+            layers.import_delivery(table(name), config, name)
+
+    def store_silver_and_gold() -> None:
+        dates = layers.import_layer(table("silver_lines"), config, "silver")
+        gold.run_gold_dates(spark, config, dates)
+
+    in_parallel(spark, lambda store: store(), [store_deliveries, store_silver_and_gold])
+    folder, stored = ["layer", "run_date"], erasure.stored_totals(spark, config)
+    before = stored.select(*folder, F.col("rows").alias("rows_before"))
+    changed = erasure.erase_customers(spark, config, table("erasure_requests"))
+    return before.join(erasure.stored_totals(spark, config, changed), folder).select(
+        *folder, "rows_before", F.col("rows").alias("rows_after"), "rewritten", "amount"
+    )
+
+
 def _ingest_csv(spark: SparkSession, data_dir: str, inferred_columns: tuple) -> LakeConfig:
     config = scratch_lake(spark, line_separator="\n", inferred_columns=inferred_columns)
     dates = land_csv_lines(read_table(spark, data_dir, "csv_lines"), config)

@@ -29,18 +29,28 @@ def run_validation(
     Raises ``QualityGateError`` if a check fails. No rows is a pass, unless the suite asks for some.
     """
     run_date = parse_run_date(run_date)
+    suite, violations, report = check_silver_run(spark, config, run_date)
+    if not report["success"]:
+        failed = list(map(str, compress(suite.checks, violations)))
+        raise QualityGateError(run_date, failed, config.report_path(run_date))
+    return report
+
+
+def check_silver_run(
+    spark: SparkSession, config: LakeConfig, run_date: date
+) -> tuple[Suite, list[int], dict]:
+    """Store a run date's report; return the suite, each check's violations and that report."""
     suite = load_suite(config.suite_path(config.suite_name))
     silver = read_silver_run(spark, config, run_date)
     suite.require_usable(silver.schema)
-    rows, violations = silver.agg(F.count("*"), suite.violations(silver.schema)).first()
+    checked = suite.with_memberships(silver)
+    rows, violations = checked.agg(F.count("*"), suite.violations(silver.schema)).first()
     report = suite.report(config.dataset_name("quality"), run_date, violations)
     path = config.report_path(run_date)
     write_report(spark, report, path)
     log_event("quality", "run_checks", run_date, rows=rows, violations=violations)
     log_event("quality", "write_report", run_date, path=path, success=report["success"])
-    if not report["success"]:
-        raise QualityGateError(run_date, list(map(str, compress(suite.checks, violations))), path)
-    return report
+    return suite, violations, report
 
 
 def stored_reports(spark: SparkSession, config: LakeConfig) -> DataFrame:
@@ -107,7 +117,7 @@ def check_marts(
     def check(mart: str) -> DataFrame:
         rows, suite = marts[mart], applied[config.mart_suite(mart)]
         columns = rows.drop("ds").schema
-        counted = rows.groupBy("ds").agg(
+        counted = suite.with_memberships(rows).groupBy("ds").agg(
             F.count("*").alias("mart_rows"), suite.violations(columns).alias("violations")
         )
         [without_rows] = rows.limit(0).agg(suite.violations(columns)).first()

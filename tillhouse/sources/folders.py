@@ -1,5 +1,9 @@
 """Folders and their completion markers, on any file system that the session can reach."""
 
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
+from uuid import uuid4
+
 from pyspark.sql import SparkSession
 
 
@@ -54,10 +58,64 @@ def adopt(spark: SparkSession, staged: str, path: str) -> bool:
     return file_system.createNewFile(target.suffix("/_SUCCESS"))
 
 
+@contextmanager
+def staging_folder(spark: SparkSession, root: str) -> Iterator[str]:
+    """An unused path under ``root`` that readers skip. What is left in it goes at the end."""
+    path = f"{root.rstrip('/')}/_staged-{uuid4().hex}"
+    try:
+        yield path
+    finally:
+        file_system, own = _locate(spark, path)
+        file_system.delete(own, True)
+
+
+def swap_in(spark: SparkSession, version: str, path: str) -> None:
+    """Make a new version the content of the file at ``path``; atomic on local disks and HDFS."""
+    (file_system, source), (_, target) = _locate(spark, version), _locate(spark, path)
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    if file_system.getUri().getScheme() == "file":
+        # The session's local file system may be Hive's, which has no atomic replacement.
+        local = hadoop.LocalFileSystem()
+        local.initialize(file_system.getUri(), file_system.getConf())
+        if not local.rename(source, target):
+            raise OSError(f"cannot write the new version of {path}")
+        return
+    rename = getattr(hadoop, "Options$Rename")
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    context = hadoop.FileContext.getFileContext(file_system.getUri(), file_system.getConf())
+    context.rename(source, target, options)
+
+
+def create_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file of settings. An existing one is an error."""
+    file_system, file = _locate(spark, path)
+    with closing(file_system.create(file, False)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    file_system, file = _locate(spark, path)
+    if not file_system.exists(file):
+        raise FileNotFoundError(path)
+    with closing(file_system.open(file)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    file_system, located = _locate(spark, path)
+    return file_system.exists(located)
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute path, with the scheme of its file system."""
+    file_system, located = _locate(spark, path)
+    return file_system.makeQualified(located).toString()
+
+
 def overlap(spark: SparkSession, path: str, other: str) -> bool:
     """Whether two paths are the same or one lies within the other."""
-    located = (_locate(spark, each) for each in (path, other))
-    first, second = (f"{system.makeQualified(each).toString()}/" for system, each in located)
+    first, second = (f"{qualified(spark, each)}/" for each in (path, other))
     return first.startswith(second) or second.startswith(first)
 
 

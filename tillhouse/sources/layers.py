@@ -80,15 +80,20 @@ def run_dates_between(
     return [day for day in stored_run_dates(spark, config, layer) if first <= day <= last]
 
 
-def read_deliveries(spark: SparkSession, config: LakeConfig, *run_dates: date) -> list[DataFrame]:
-    """The bronze rows of the run dates, as one scan for each schema that occurs among them.
-
-    A run date's folder holds one delivery, or a subfolder for each of several.
-    """
-    deliveries = []
+def run_folders(
+    spark: SparkSession, config: LakeConfig, layer: str, run_dates: Iterable[date]
+) -> list[str]:
+    """Each run date's folder or, where it holds several deliveries, the subfolder of each."""
+    folders = []
     for run_date in run_dates:
-        path = config.run_path("bronze", run_date)
-        deliveries += [f"{path}/{name}" for name in subfolders(spark, path)] or [path]
+        path = config.run_path(layer, run_date)
+        folders += [f"{path}/{name}" for name in subfolders(spark, path)] or [path]
+    return folders
+
+
+def read_deliveries(spark: SparkSession, config: LakeConfig, *run_dates: date) -> list[DataFrame]:
+    """The bronze rows of the run dates, as one scan for each schema that occurs among them."""
+    deliveries = run_folders(spark, config, "bronze", run_dates)
     alike = folders_by_schema(spark, config, deliveries, TEXT_SCHEMA)
     run_date = F.lit(*run_dates) if len(run_dates) == 1 else date_in_path("ingest_date")
     scans = (spark.read.schema(schema).parquet(*folders) for schema, folders in alike.items())
