@@ -102,6 +102,19 @@ def test_a_long_conversation_is_ordered_and_cut_between_exchanges(spark, as_if_l
     assert answered == set(ids)
 
 
+def test_short_long_and_much_repeated_conversations_side_by_side(spark):
+    turns = [(None, turn, "user", str(turn), None, None) for turn in range(5)]
+    turns += [asks(1, 0, call("a")), answers(1, 1, "a")] * 20
+    turns += [(2, 0, "user", "hi", None, None)] * 2
+    parts = chat.transcripts(linked(spark, turns), max_exchanges=3).orderBy("conv_id", "part")
+    assert [row[:5] for row in parts.collect()] == [
+        (None, 0, 3, 0, []),
+        (None, 1, 2, 0, []),
+        (1, 0, 2, 1, []),
+        (2, 0, 1, 0, []),
+    ]
+
+
 def test_schema_keywords_at_every_depth(spark):
     point = {"required": ["x"], "properties": {"x": {"minimum": 1, "maximum": 3}}}
     nested = {"properties": {"points": {"items": point}}, "additionalProperties": False}
