@@ -6,7 +6,7 @@ import pytest
 
 from tests.building import DAY_1, DAY_2, DAY_3, frame, line, text_line, write_table
 from tests.comparing import assert_same_rows
-from tillhouse.analytics import countries, customers, prices, products, returns, revenue
+from tillhouse.analytics import countries, customers, invoices, prices, products, returns, revenue
 from tillhouse.quality import completeness, deliveries, queries, repairs
 
 JANUARY, FEBRUARY, MARCH = (date(2025, month, 1) for month in (1, 2, 3))
@@ -31,6 +31,26 @@ def test_credit_notes_fill_invoice_numbers(check):
     check(completeness.numbering_gaps, rows, [(13, 14, 2, DAY_1), (16, 16, 1, DAY_2)])
 
 
+def test_an_amendment_differs_by_one_line_and_comes_within_a_day(spark):
+    bookings = {"1": (1, "ABC"), "2": (2, "ABCD"), "3": (3, "ABCE"), "4": (5, "ABC")}
+    rows = [
+        sale(2, day, invoice_no=number, stock_code=code)
+        for number, (day, codes) in bookings.items()
+        for code in codes
+    ]
+    found = invoices.amended(frame(spark, "silver_lines", rows))
+    changes = found.select("invoice_no", "previous_invoice_no", "line_change", "amount").collect()
+    assert_same_rows(changes, [("2", "1", "added", 4.0), ("3", "2", "replaced", 4.0)])
+
+
+def test_returns_take_the_oldest_units_held_at_their_time(spark):
+    rows = [sale(2, 2, 2), sale(2, 3, 5, 2.0), sale(2, 9, 4)]
+    rows += [sale(2, 1, -9, invoice_no="C1"), sale(2, 4, -3, invoice_no="C2")]
+    found = returns.allocate_returns(frame(spark, "bronze_typed", rows))
+    given_back = found.select("quantity", "units_returned", "net_value").collect()
+    assert_same_rows(given_back, [(2, 2, 0.0), (5, 1, 8.0)])
+
+
 def test_a_month_builds_up_from_the_first_delivery_of_each_line(check):
     rows = [sale(2, day) for day in (1, 2, 3)]
     rows += [sale(2, 3, ingest_date=DAY_2), sale(2, 28, 5, ingest_date=DAY_2)]
