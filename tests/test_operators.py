@@ -152,3 +152,11 @@ def test_parallel_jobs_all_end_before_a_failure_is_raised(spark):
     with pytest.raises(ZeroDivisionError):
         in_parallel(spark, lambda n: finished.append(6 // n), [0, 1, 2], at_once=1)
     assert finished == [6, 3]
+
+
+def test_a_large_lookup_joins_on_a_struct_whose_fields_are_never_null(spark, as_if_large):
+    def keyed(rows: int):
+        return spark.range(rows).select(F.struct(F.least("id", F.lit(2)).alias("n")).alias("key"))
+
+    table = Lookup(keyed(3).withColumn("value", F.col("key.n") * 10), "key")
+    assert dict(table.join(keyed(100)).groupBy("value").count().collect()) == {0: 1, 10: 1, 20: 98}

@@ -76,11 +76,11 @@ def salted_join(facts: DataFrame, table: DataFrame, keys: list[str], how: str) -
     values and their input partition, which also separates identical rows and gives a retried task
     the same deal. Only the hot keys' table rows are repeated.
     """
-    hot_keys = _hot_keys(facts, keys)
+    hot_keys, types = _hot_keys(facts, keys), facts.schema.toNullable()
     salts = F.coalesce("salts", F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
-        key_hash = F.xxhash64(*(F.col(key).try_cast(facts.schema[key].dataType) for key in keys))
+        key_hash = F.xxhash64(*(F.col(key).try_cast(types[key].dataType) for key in keys))
         marked = side.join(hot_keys, key_hash == F.col("hot_key"), "left")
         return marked.select(*side.columns, salt.alias("salt"))
 
