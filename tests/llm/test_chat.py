@@ -27,10 +27,14 @@ def answers(conv_id, turn, call_id, text="done") -> tuple:
     return conv_id, turn, "tool", text, None, call_id
 
 
-def linked(spark, turns: list[tuple]):
-    extra = dict.fromkeys(("place", "message", "link", "tie"), F.lit("own"))
+def tables(spark, turns: list[tuple]):
+    extra = dict.fromkeys(("place", "message", "link", "tie", "part", "step"), F.lit("own"))
     logged = spark.createDataFrame(turns, TURN).withColumns(extra)
-    return chat.link_messages(logged, small_table(spark, TOOLS, "name string, parameters string"))
+    return logged, small_table(spark, TOOLS, "name string, parameters string")
+
+
+def linked(spark, turns: list[tuple]):
+    return chat.link_messages(*tables(spark, turns))
 
 
 def test_a_conversation_becomes_canonical_json(spark):
@@ -54,7 +58,7 @@ def test_a_conversation_becomes_canonical_json(spark):
     canonical = json.dumps(
         {"messages": messages}, sort_keys=True, separators=(",", ":"), ensure_ascii=False
     )
-    assert chat.transcripts(linked(spark, turns)).collect() == [(1, 0, 6, 2, [], True, canonical)]
+    assert chat.transcripts(*tables(spark, turns)).collect() == [(1, 0, 6, 2, [], True, canonical)]
 
 
 def test_every_fault_is_named_on_its_message_and_nothing_is_dropped(spark):
@@ -91,7 +95,7 @@ def test_a_long_conversation_is_ordered_and_cut_between_exchanges(spark, as_if_l
         turns.append(asks(1, turn, *draw.sample(calls, 6)))
     turns += [answers(1, draw.randrange(30, 40), call_id) for call_id in ids]
 
-    parts = chat.transcripts(linked(spark, turns), max_exchanges=50).orderBy("part").collect()
+    parts = chat.transcripts(*tables(spark, turns), max_exchanges=50).orderBy("part").collect()
     assert [(row.n_messages, row.valid) for row in parts] == [(100, True)] * 3 + [(60, True)]
     messages = [message for row in parts for message in json.loads(row.transcript)["messages"]]
     answered = set()
@@ -106,7 +110,7 @@ def test_short_long_and_much_repeated_conversations_side_by_side(spark):
     turns = [(None, turn, "user", str(turn), None, None) for turn in range(5)]
     turns += [asks(1, 0, call("a")), answers(1, 1, "a")] * 20
     turns += [(2, 0, "user", "hi", None, None)] * 2
-    parts = chat.transcripts(linked(spark, turns), max_exchanges=3).orderBy("conv_id", "part")
+    parts = chat.transcripts(*tables(spark, turns), max_exchanges=3).orderBy("conv_id", "part")
     assert [row[:5] for row in parts.collect()] == [
         (None, 0, 3, 0, []),
         (None, 1, 2, 0, []),
@@ -134,9 +138,18 @@ def test_schema_keywords_at_every_depth(spark):
     table = small_table(spark, rows, "n int, value string, rules string")
     value, schema = F.parse_json("value"), F.parse_json("rules")
     assert json_schema.schema_depth(table, schema) == 3
-    found = sorted(table.select("n", json_schema.violations(value, schema, 3)).collect())
+    read = table.withColumn("rules", json_schema.rules_of(schema, 3))
+    found = sorted(read.select("n", json_schema.violations(value, F.col("rules"), 3)).collect())
     assert [broken for _, broken in found] == [case[2] for case in cases]
 
 
 def test_no_rows_give_no_rows(spark):
-    assert chat.transcripts(linked(spark, [])).count() == 0
+    assert chat.transcripts(*tables(spark, [])).count() == 0
+
+
+def test_texts_are_shuffled_once_and_never_stored(spark):
+    turns = [asks(1, 0, call("a"), text="Wait."), answers(1, 1, "a")]
+    assert "Wait." not in str(linked(spark, turns).collect())
+    plan = chat.transcripts(*tables(spark, turns))._jdf.queryExecution().executedPlan().toString()
+    # One shuffle gathers the texts, and the other their outline.
+    assert plan.count("Exchange hashpartitioning") == 2

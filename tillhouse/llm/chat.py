@@ -3,33 +3,35 @@
 Logs list calls and their results in whatever order they happened to arrive. Here each call is
 joined to its result by identifier, placed after the calls it depends on, checked against its
 tool's schema and followed at once by its result. Nothing is dropped: what is wrong with a message
-is listed in its ``problems``. A conversation is never gathered whole, so it may have any length.
+is listed in its ``problems``.
+
+Linking works on an outline without texts. The texts are read a second time and shuffled straight to
+their transcript. A conversation is never gathered whole, so it may have any length.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from tillhouse.errors import ConfigError
 from tillhouse.llm.documents import once
-from tillhouse.llm.json_schema import schema_depth, violations
-from tillhouse.operators.joins import Lookup
+from tillhouse.llm.json_schema import rules_of, schema_depth, violations
+from tillhouse.operators.joins import Lookup, settled
 from tillhouse.operators.running import running_totals
 from tillhouse.sources.scratch import materialize
 
 CALLS_TYPE = "array<struct<id: string, name: string, arguments: string, depends_on: array<string>>>"
 
-_CONTENT = ("role", "text", "tool_calls", "tool_call_id")
-
 
 def link_messages(turns: DataFrame, tools: DataFrame) -> DataFrame:
-    """``(conv_id, position, exchange, kind, message, problems)``, one row per message.
+    """``(conv_id, place, position, kind, problems)``, one row per message.
 
     A turn has a ``conv_id``, ``turn``, ``role``, ``text``, ``tool_calls`` of ``CALLS_TYPE`` and, if
     its role is ``tool``, the ``tool_call_id`` that it answers. A tool has a ``name`` and its
     ``parameters`` as JSON Schema text; of several for one name the greatest text counts.
 
-    A turn gives a message of kind ``text``, unless it holds only calls, and one of kind ``call``
-    for each of those. A call and its ``result`` are one ``exchange``. A message is JSON with sorted
-    keys and without blanks or null fields. The problems are ``missing_call_id``,
+    A turn gives a message of kind ``text`` or ``result``, unless it holds only calls, and one of
+    kind ``call`` for each of those. ``place`` says where a message was logged, and ``position``
+    sorts the messages of a conversation. The problems are ``missing_call_id``,
     ``duplicate_call_id``, ``unanswered_call``, ``cyclic_dependency``, ``unknown_dependency`` (on no
     call of this or an earlier turn), ``unknown_tool``, ``malformed_arguments``, each broken rule of
     the schema, ``orphan_result`` and ``duplicate_result``. Of calls or results that share an
@@ -39,84 +41,110 @@ def link_messages(turns: DataFrame, tools: DataFrame) -> DataFrame:
     comes first and a null conv_id is one conversation. No rows give no rows; other columns are
     ignored.
     """
-    tie = F.xxhash64(F.to_json(F.struct(*_CONTENT)))
-    logged = materialize(
-        turns.select("conv_id", "turn", *_CONTENT).distinct().withColumn("tie", tie), "turns"
-    )
-    is_result = F.col("role").eqNullSafe("tool")
-    has_calls = F.coalesce(F.array_size("tool_calls"), F.lit(0)) > 0
-    before_calls = _place(F.lit(-1))
-    texts = logged.where(~is_result & (~has_calls | (F.col("text") != "")))
-    results = logged.where(is_result).withColumns(
-        {"place": before_calls, "link": _link(F.col("tool_call_id"))}
-    )
-    calls = materialize(_ordered_calls(logged.where(has_calls)), "calls")
-    links = Lookup(
-        _first(calls, "call_place").join(
-            _first(results, "result_place").hint("shuffle_hash"), "link", "left"
-        ),
-        "link",
-    )
-    body = F.struct(F.col("text").alias("content"), "role")
-    messages = materialize(
-        _messages(texts, "text", before_calls, body, F.array())
-        .unionByName(_call_messages(calls, links, tools))
-        .unionByName(_result_messages(results, links)),
-        "messages",
+    outline = materialize(_outline(_logged_messages(turns), tools).distinct(), "outline")
+    calls, results = _first(outline, "call"), _first(outline, "result")
+    links = Lookup(calls.join(results.hint("shuffle_hash"), "link", "left"), "link")
+    unmet = Lookup(_unmet_dependencies(outline, links), "message_key")
+    keyed = outline.select("*", _link("call_id"), _message_key())
+    joined = unmet.join(settled(links.join(keyed, "left"), unmet), "left")
+
+    is_call, is_result = F.col("kind") == "call", F.col("kind") == "result"
+    first_call = F.col("place") == F.col("call_place")
+    follows_call = F.col("place").eqNullSafe(F.col("result_place"))
+    orphan = F.col("call_place").isNull()
+    problems = _named(
+        missing_call_id=is_call & F.col("call_id").isNull(),
+        duplicate_call_id=is_call & ~first_call,
+        unanswered_call=first_call & F.col("result_place").isNull(),
+        cyclic_dependency=F.col("cyclic"),
+        unknown_dependency=F.col("unmet"),
+        orphan_result=is_result & orphan,
+        duplicate_result=is_result & ~orphan & ~follows_call,
     )
-    follows = F.col("follows_call").cast("int")
-    return running_totals(
-        messages, ["conv_id"], ["place", "follows_call"], messages=F.lit(1), exchanges=1 - follows
-    ).select(
+    exchange = F.when(follows_call, F.col("call_place")).otherwise(F.col("place"))
+    linked = joined.select(
         "conv_id",
-        F.col("messages_before").alias("position"),
-        (F.col("exchanges_before") - follows).alias("exchange"),
+        "place",
+        F.struct(exchange.alias("exchange"), follows_call.alias("follows_call")).alias("position"),
         "kind",
-        "message",
-        "problems",
+        F.concat(problems, "argument_problems").alias("problems"),
     )
+    return materialize(linked, "linked-messages")
 
 
-def transcripts(messages: DataFrame, max_exchanges: int = 1024) -> DataFrame:
-    """``(conv_id, part, n_messages, n_calls, problems, valid, transcript)`` from linked messages.
+def transcripts(turns: DataFrame, tools: DataFrame, max_exchanges: int = 1024) -> DataFrame:
+    """``(conv_id, part, n_messages, n_calls, problems, valid, transcript)`` of linked messages.
 
-    The transcript is ``{"messages":[...]}``. A conversation of more than ``max_exchanges`` goes on
-    in further parts, which never separate a call from its result.
+    The inputs and their odd cases are those of ``link_messages``. The transcript is
+    ``{"messages":[...]}``, with sorted keys and without blanks or null fields. An exchange is a
+    call with its result, or any other message. A conversation of more than ``max_exchanges`` goes
+    on in further parts, which therefore never separate a call from its result.
     """
-    in_order = F.sort_array(F.collect_list(F.struct("position", "message")))["message"]
-    problems = F.sort_array(F.array_distinct(F.flatten(F.collect_set("problems"))))
-    transcript = F.concat(F.lit('{"messages":['), F.array_join(in_order, ","), F.lit("]}"))
-    return messages.groupBy("conv_id", F.expr(f"exchange div {max_exchanges}").alias("part")).agg(
+    if max_exchanges < 1:
+        raise ConfigError("max_exchanges must be at least 1")
+    linked = link_messages(turns, tools)
+    later_parts = Lookup(_later_parts(linked, max_exchanges), "message_key")
+
+    def by_part(messages: DataFrame) -> GroupedData:
+        piece = F.struct("conv_id", F.coalesce("part", F.lit(0)).alias("part")).alias("piece")
+        return later_parts.join(messages.select("*", _message_key()), "left").groupBy(piece)
+
+    def as_logged(name: str) -> Column:
+        return F.sort_array(F.collect_set(F.struct("place", name)))[name].alias(name)
+
+    outlines = by_part(linked).agg(
         F.count("*").alias("n_messages"),
         F.count_if(F.col("kind") == "call").alias("n_calls"),
-        problems.alias("problems"),
-        (F.size(problems) == 0).alias("valid"),
+        F.sort_array(F.array_distinct(F.flatten(F.collect_set("problems")))).alias("problems"),
+        as_logged("position"),
+    )
+    serialised = _logged_messages(turns).select("conv_id", "place", _as_json().alias("message"))
+    bodies = by_part(serialised).agg(as_logged("message"))
+    in_order = F.sort_array(F.arrays_zip("position", "message"))["message"]
+    transcript = F.concat(F.lit('{"messages":['), F.array_join(in_order, ","), F.lit("]}"))
+    return bodies.join(outlines.hint("shuffle_hash"), "piece").select(
+        "piece.*",
+        "n_messages",
+        "n_calls",
+        "problems",
+        (F.size("problems") == 0).alias("valid"),
         transcript.alias("transcript"),
     )
 
 
-def _place(step: Column) -> Column:
-    return F.struct("turn", "tie", step.alias("step"))
-
-
-def _link(call_id: Column) -> Column:
-    return F.struct("conv_id", call_id.alias("call_id"))
-
-
-def _first(events: DataFrame, name: str) -> DataFrame:
-    named = events.where(F.col("link.call_id").isNotNull())
-    return named.groupBy("link").agg(F.min("place").alias(name))
-
-
-def _needs(call: Column) -> Column:
-    return F.array_compact(F.coalesce(call["depends_on"], F.array()))
+def _logged_messages(turns: DataFrame) -> DataFrame:
+    """A row per message. The ``step`` of a turn's own message is 0; then come its calls."""
+    tie = F.xxhash64(F.to_json(F.struct("role", "tool_calls", "tool_call_id", F.xxhash64("text"))))
+    own_columns = ("conv_id", "turn", "role", "text", "tool_call_id")
+    ordered = _in_dependency_order(F.coalesce("tool_calls", F.array().cast(CALLS_TYPE)))
+    steps = F.posexplode(F.concat(F.array(F.lit(None)), "done", "waiting")).alias("step", "call")
+    ids = F.concat("done.id", "waiting.id")
+    is_call, is_result = F.col("step") > 0, F.col("role").eqNullSafe("tool")
+    call_id = F.when(is_call, F.col("call.id")).when(is_result, F.col("tool_call_id"))
+    return (
+        turns.select(*own_columns, "tool_calls", tie.alias("tie"))
+        .select(*own_columns, "tie", F.inline(F.array(ordered)))
+        .select("*", steps)
+        .where(is_call | is_result | (F.size(ids) == 0) | (F.col("text") != ""))
+        .select(
+            "conv_id",
+            F.struct("turn", "tie", "step").alias("place"),
+            F.when(is_call, "call").when(is_result, "result").otherwise("text").alias("kind"),
+            call_id.alias("call_id"),
+            (F.col("step") > F.size("done")).alias("cyclic"),
+            F.array_except(_needs(F.col("call")), ids).alias("earlier_needs"),
+            "call",
+            "role",
+            "text",
+        )
+    )
 
 
-def _ordered_calls(turns: DataFrame) -> DataFrame:
-    """A row per call, with its place in a topological order of its turn (Kahn's algorithm).
+def _in_dependency_order(calls: Column) -> Column:
+    """``(done, waiting)``: a topological order of one turn's calls, by Kahn's algorithm.
 
     Each pass takes, in logged order, the calls that wait for no call still left. Those that are
-    left in the end lie on a cycle or behind one, and come last.
+    left waiting in the end lie on a cycle or behind one.
     """
 
     def state(done: Column, waiting: Column) -> Column:
@@ -132,97 +160,84 @@ def _ordered_calls(turns: DataFrame) -> DataFrame:
 
         return once(F.array_compact(before["waiting"]["id"]), split)
 
-    calls = F.col("tool_calls")
-    final = F.aggregate(calls, state(F.slice(calls, 1, 0), calls), take_ready)
-    return (
-        turns.select("conv_id", "turn", "tie", calls["id"].alias("ids"), F.inline(F.array(final)))
-        .select("*", F.posexplode(F.concat("done", "waiting")).alias("step", "call"))
-        .select(
-            "conv_id",
-            "call",
-            _place(F.col("step")).alias("place"),
-            _link(F.col("call.id")).alias("link"),
-            (F.col("step") >= F.size("done")).alias("cyclic"),
-            F.array_except(_needs(F.col("call")), "ids").alias("earlier_needs"),
-        )
+    return F.aggregate(calls, state(F.slice(calls, 1, 0), calls), take_ready)
+
+
+def _outline(messages: DataFrame, tools: DataFrame) -> DataFrame:
+    """The messages without their texts, and with only the problems left of their arguments."""
+    named = tools.groupBy(F.col("name").alias("tool")).agg(F.max("parameters").alias("parameters"))
+    schema, rules = F.try_parse_json("parameters"), F.col("rules")
+    depth = schema_depth(tools, schema)
+    read = once(schema, lambda parsed: rules_of(parsed, depth))
+    schemas = Lookup(named.select("tool", read.alias("rules")), "tool")
+
+    def check(arguments: Column) -> Column:
+        unreadable = _named(unknown_tool=rules.isNull(), malformed_arguments=arguments.isNull())
+        return F.concat(unreadable, violations(arguments, rules, depth))
+
+    checked = once(F.try_parse_json("call.arguments"), check)
+    problems = F.when(F.col("kind") == "call", checked).otherwise(F.array())
+    bare = messages.drop("role", "text")
+    return schemas.join(bare.withColumn("tool", F.col("call.name")), "left").select(
+        *bare.drop("call").columns, problems.alias("argument_problems")
     )
 
 
-def _call_messages(calls: DataFrame, links: Lookup, tools: DataFrame) -> DataFrame:
-    needs = calls.select("conv_id", "place", F.explode("earlier_needs").alias("need"))
-    identity = F.struct("conv_id", "place")
-    unmet = (
-        links.join(needs.withColumn("link", _link(F.col("need"))), "left")
+def _first(outline: DataFrame, kind: str) -> DataFrame:
+    named = outline.where((F.col("kind") == kind) & F.col("call_id").isNotNull())
+    return named.groupBy(_link("call_id")).agg(F.min("place").alias(f"{kind}_place"))
+
+
+def _unmet_dependencies(outline: DataFrame, links: Lookup) -> DataFrame:
+    needs = outline.select("conv_id", "place", F.explode("earlier_needs").alias("need"))
+    return (
+        links.join(needs.select("*", _link("need")), "left")
         .where(F.col("call_place").isNull() | (F.col("call_place") > F.col("place")))
-        .select(identity.alias("unmet"))
+        .select(_message_key(), F.lit(True).alias("unmet"))
         .distinct()
     )
-    schemas = Lookup(
-        tools.groupBy(F.col("name").alias("tool")).agg(F.max("parameters").alias("parameters")),
-        "tool",
-    )
-    schema = F.try_parse_json("parameters")
-    parsed = F.struct(F.try_parse_json("call.arguments").alias("arguments"), schema.alias("schema"))
-    checked = (
-        schemas.join(links.join(calls, "left").withColumn("tool", F.col("call.name")), "left")
-        .join(unmet, identity == F.col("unmet"), "left")
-        .select("*", F.inline(F.array(parsed)))
-    )
-    is_first, malformed = F.col("place") == F.col("call_place"), F.col("arguments").isNull()
-    problems = F.concat(
-        _named(
-            missing_call_id=F.col("call.id").isNull(),
-            duplicate_call_id=~is_first,
-            unanswered_call=is_first & F.col("result_place").isNull(),
-            cyclic_dependency=F.col("cyclic"),
-            unknown_dependency=F.col("unmet").isNotNull(),
-            unknown_tool=F.col("schema").isNull(),
-            malformed_arguments=malformed,
-        ),
-        violations(F.col("arguments"), F.col("schema"), schema_depth(schemas.table, schema)),
+
+
+def _later_parts(linked: DataFrame, max_exchanges: int) -> DataFrame:
+    """``(message_key, part)`` beyond each first part. Only long conversations are numbered."""
+    opens = (~F.col("position.follows_call")).cast("int")
+    messages = linked.select(F.struct("conv_id").alias("conversation"), "position", _message_key())
+    sizes = messages.groupBy("conversation").agg(F.sum(opens).alias("exchanges"))
+    long = Lookup(sizes.where(F.col("exchanges") > max_exchanges), "conversation")
+    numbered = running_totals(
+        long.join(messages, "left_semi"), ["conversation"], ["position"], exchanges=opens
     )
+    part = F.floor((F.col("exchanges_before") + opens - 1) / max_exchanges)
+    return numbered.select("message_key", part.alias("part")).where(F.col("part") > 0)
+
+
+def _as_json() -> Column:
+    """A message's canonical form. Fields are listed by name, and a variant sorts its own."""
+    is_call, arguments = F.col("kind") == "call", F.try_parse_json("call.arguments")
     depends_on = F.sort_array(F.array_distinct(_needs(F.col("call"))))
     call = F.struct(
-        "arguments",
+        arguments.alias("arguments"),
         F.when(F.size(depends_on) > 0, depends_on).alias("depends_on"),
         "call.id",
         "call.name",
-        F.when(malformed, F.col("call.arguments")).alias("raw_arguments"),
+        F.when(arguments.isNull(), F.col("call.arguments")).alias("raw_arguments"),
     )
-    body = F.struct(F.lit("assistant").alias("role"), call.alias("tool_call"))
-    return _messages(checked, "call", F.col("place"), body, problems)
+    asks = F.struct(F.lit("assistant").alias("role"), call.alias("tool_call"))
+    says = F.struct(F.col("text").alias("content"), "role", F.col("call_id").alias("tool_call_id"))
+    options = {"ignoreNullFields": "true"}
+    return F.when(is_call, F.to_json(asks, options)).otherwise(F.to_json(says, options))
 
 
-def _result_messages(results: DataFrame, links: Lookup) -> DataFrame:
-    linked = F.col("place").eqNullSafe(F.col("result_place"))
-    orphan = F.col("call_place").isNull()
-    return _messages(
-        links.join(results, "left"),
-        "result",
-        F.when(linked, F.col("call_place")).otherwise(F.col("place")),
-        F.struct(F.col("text").alias("content"), "role", "tool_call_id"),
-        _named(orphan_result=orphan, duplicate_result=~linked & ~orphan),
-        follows_call=linked,
-    )
+def _link(call_id: str) -> Column:
+    return F.struct("conv_id", F.col(call_id).alias("call_id")).alias("link")
 
 
-def _messages(
-    rows: DataFrame,
-    kind: str,
-    place: Column,
-    body: Column,
-    problems: Column,
-    follows_call: Column | bool = False,
-) -> DataFrame:
-    """The fields of ``body`` must be in the order of their names; a variant sorts its own."""
-    return rows.select(
-        "conv_id",
-        place.alias("place"),
-        F.lit(follows_call).alias("follows_call"),
-        F.lit(kind).alias("kind"),
-        F.to_json(body, {"ignoreNullFields": "true"}).alias("message"),
-        problems.cast("array<string>").alias("problems"),
-    )
+def _message_key() -> Column:
+    return F.struct("conv_id", "place").alias("message_key")
+
+
+def _needs(call: Column) -> Column:
+    return F.array_compact(F.coalesce(call["depends_on"], F.array()))
 
 
 def _named(**conditions: Column) -> Column:

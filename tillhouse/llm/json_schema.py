@@ -12,6 +12,7 @@ from tillhouse.llm.documents import once
 
 _OBJECT = "map<string, variant>"
 _ARRAY = "array<variant>"
+_BOUNDS = (("minimum", "maximum"), ("minLength", "maxLength"), ("minItems", "maxItems"))
 
 
 def schema_depth(schemas: DataFrame, schema: Column) -> int:
@@ -26,84 +27,111 @@ def schema_depth(schemas: DataFrame, schema: Column) -> int:
     return depth
 
 
-def violations(value: Column, schema: Column, depth: int) -> Column:
-    """An array of ``<path>: <keyword>`` for each rule broken down to ``depth`` levels below."""
-    return _violations(F.lit("$"), value, schema, depth)
+def rules_of(schema: Column, depth: int) -> Column:
+    """A schema read into plain fields, so that it is parsed once however many values it checks.
 
-
-def _violations(path: Column, value: Column, schema: Column, depth: int) -> Column:
-    broken = once(_type_of(value), lambda kind: _broken_keywords(value, kind, schema))
-    missing = F.array_except(
-        _keyword(schema, "required", "array<string>"), F.map_keys(_as(value, _OBJECT))
+    ``inner`` holds the rules for items, for undeclared members, and then for each of ``names``.
+    """
+    types = F.coalesce(
+        _keyword(schema, "type", "array<string>"), F.array(_keyword(schema, "type", "string"))
     )
-    found = [
-        F.transform(broken, lambda keyword: F.concat(path, F.lit(": "), keyword)),
-        F.transform(missing, lambda name: F.concat(path, F.lit("."), name, F.lit(": required"))),
-    ]
+    fields = {
+        "forbidden": F.to_json(schema) == "false",
+        "types": types,
+        "choices": F.transform(_keyword(schema, "enum", _ARRAY), lambda choice: F.to_json(choice)),
+        "required": _keyword(schema, "required", "array<string>"),
+        **{bound: _keyword(schema, bound, "double") for pair in _BOUNDS for bound in pair},
+    }
     if depth:
-        below = F.transform(
-            _children(path, value, schema),
-            lambda child: _violations(child["path"], child["value"], child["schema"], depth - 1),
+        properties = _keyword(schema, "properties", _OBJECT)
+        others = F.array(_keyword(schema, "items"), _keyword(schema, "additionalProperties"))
+        inner = F.concat(others, F.coalesce(F.map_values(properties), F.array()))
+        fields["names"] = F.map_keys(properties)
+        fields["inner"] = F.transform(inner, lambda each: rules_of(each, depth - 1))
+    rules = F.struct(*(field.alias(name) for name, field in fields.items()))
+    return F.when(schema.isNotNull(), rules)
+
+
+def violations(value: Column, rules: Column, depth: int) -> Column:
+    """An array of ``<path>: <keyword>`` for each broken rule of ``rules_of(schema, depth)``."""
+    return _violations(F.lit("$"), value, rules, depth)
+
+
+def _violations(path: Column, value: Column, rules: Column, depth: int) -> Column:
+    def check(opened: Column) -> Column:
+        members, items = opened["members"], opened["items"]
+        kind = (
+            F.when(members.isNotNull(), "object")
+            .when(items.isNotNull(), "array")
+            .otherwise(_scalar_type(value))
         )
-        found.append(F.flatten(below))
-    return _joined(*found)
-
-
-def _broken_keywords(value: Column, kind: Column, schema: Column) -> Column:
+        broken = once(kind, lambda known: _broken_keywords(value, known, items, rules))
+        missing = F.array_except(rules["required"], F.map_keys(members))
+        found = [
+            F.transform(broken, lambda keyword: F.concat(path, F.lit(": "), keyword)),
+            F.transform(missing, lambda key: F.concat(path, F.lit("."), key, F.lit(": required"))),
+        ]
+        if depth:
+            below = F.transform(
+                _children(path, members, items, rules),
+                lambda child: _violations(child["path"], child["value"], child["rules"], depth - 1),
+            )
+            found.append(F.flatten(below))
+        return _joined(*found)
+
+    parts = F.struct(_as(value, _OBJECT).alias("members"), _as(value, _ARRAY).alias("items"))
+    return F.when(rules.isNotNull(), once(parts, check)).otherwise(F.array())
+
+
+def _broken_keywords(value: Column, kind: Column, items: Column, rules: Column) -> Column:
     """A rule whose keyword is absent, or is meant for another type, is null and so not broken."""
-    types = F.coalesce(
-        _keyword(schema, "type", "array<string>"), F.array(_keyword(schema, "type", "string"))
-    )
-    is_number = kind.isin("integer", "number")
-    choices = F.transform(_keyword(schema, "enum", _ARRAY), lambda choice: F.to_json(choice))
-    rules = {
-        "not allowed": F.to_json(schema) == "false",
+    types, is_number = rules["types"], kind.isin("integer", "number")
+    broken = {
+        "not allowed": rules["forbidden"],
         "type": ~(F.array_contains(types, kind) | (is_number & F.array_contains(types, "number"))),
-        "enum": ~F.array_contains(choices, F.to_json(value)),
+        "enum": ~F.array_contains(rules["choices"], F.to_json(value)),
     }
-    measures = {
-        ("minimum", "maximum"): F.when(is_number, _as(value, "double")),
-        ("minLength", "maxLength"): F.when(kind == "string", F.length(_as(value, "string"))),
-        ("minItems", "maxItems"): F.array_size(_as(value, _ARRAY)),
-    }
-    for (least, most), measure in measures.items():
-        rules[least] = measure < _keyword(schema, least, "double")
-        rules[most] = measure > _keyword(schema, most, "double")
-    return F.array(*(F.when(is_broken, keyword) for keyword, is_broken in rules.items()))
+    measures = (
+        F.when(is_number, _as(value, "double")),
+        F.when(kind == "string", F.length(_as(value, "string"))),
+        F.array_size(items),
+    )
+    for (least, most), measure in zip(_BOUNDS, measures, strict=True):
+        # With the bound on the left, the measure is only taken where there is a bound.
+        broken[least], broken[most] = rules[least] > measure, rules[most] < measure
+    return F.array_compact(F.array(*(F.when(holds, keyword) for keyword, holds in broken.items())))
 
 
-def _children(path: Column, value: Column, schema: Column) -> Column:
-    """``(path, value, schema)`` for each member of an object or item of an array."""
+def _children(path: Column, members: Column, items: Column, rules: Column) -> Column:
+    """``(path, value, rules)`` for each member of an object or item of an array; else null."""
 
-    def child(step: Column, inner_value: Column, inner_schema: Column) -> Column:
+    def child(step: Column, value: Column, place: Column) -> Column:
         return F.struct(
             F.concat(path, step).alias("path"),
-            inner_value.alias("value"),
-            inner_schema.alias("schema"),
+            value.alias("value"),
+            F.get(rules["inner"], place).alias("rules"),
         )
 
     def member(entry: Column) -> Column:
-        declared = F.try_element_at(_keyword(schema, "properties", _OBJECT), entry["key"])
-        rule = F.coalesce(declared, _keyword(schema, "additionalProperties"))
-        return child(F.concat(F.lit("."), entry["key"]), entry["value"], rule)
+        declared = F.coalesce(F.array_position(rules["names"], entry["key"]), F.lit(0))
+        return child(F.concat(F.lit("."), entry["key"]), entry["value"], declared.cast("int") + 1)
 
     def item(element: Column, at: Column) -> Column:
-        return child(F.format_string("[%d]", at), element, _keyword(schema, "items"))
+        return child(F.concat(F.lit("["), at.cast("string"), F.lit("]")), element, F.lit(0))
 
-    members = F.transform(F.map_entries(_as(value, _OBJECT)), member)
-    return _joined(members, F.transform(_as(value, _ARRAY), item))
+    return F.coalesce(F.transform(F.map_entries(members), member), F.transform(items, item))
 
 
-def _type_of(value: Column) -> Column:
+def _scalar_type(value: Column) -> Column:
     def json_name(kind: Column) -> Column:
         return (
-            F.when(kind.isin("object", "array", "string", "boolean"), kind)
-            .when(kind == "void", "null")
-            .when(_as(value, "double") % 1 == 0, "integer")
+            F.when(kind.isin("STRING", "BOOLEAN"), F.lower(kind))
+            .when(kind == "VOID", "null")
+            .when((kind == "BIGINT") | (_as(value, "double") % 1 == 0), "integer")
             .when(kind.isNotNull(), "number")
         )
 
-    return once(F.lower(F.substring_index(F.schema_of_variant(value), "<", 1)), json_name)
+    return once(F.schema_of_variant(value), json_name)
 
 
 def _keyword(schema: Column, name: str, kind: str = "variant") -> Column:
