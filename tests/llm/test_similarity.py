@@ -67,6 +67,32 @@ def test_groups_equal_those_of_all_pairs(spark, request, monkeypatch, large):
     assert bag(found) == bag(groups_of_all_pairs(rows))
 
 
+@pytest.mark.parametrize("block_sets", [2, 256])
+def test_leaders_equal_those_of_all_pairs(spark, request, monkeypatch, block_sets):
+    if block_sets < similarity.BLOCK_SETS:
+        request.getfixturevalue("as_if_large")
+    monkeypatch.setattr(similarity, "BLOCK_SETS", block_sets)
+    rows = copied_rows()
+    found = similarity.group_leaders(frame(spark, rows)).select("document.doc_id", "leader.doc_id")
+    assert bag(found) == bag((row[0], row[2]) for row in groups_of_all_pairs(rows))
+
+
+def test_the_blocks_of_one_large_group_are_not_all_paired(spark, monkeypatch):
+    # Each text has its own last word, so all 400 sets differ and all 79,800 pairs link.
+    rows = [(n, f"{prose(1, 60)} ending{n}") for n in range(400)]
+    tiles_of, block_pairs = similarity._tiles, []
+
+    def counted(members, pairs):
+        block_pairs.append(pairs.count())
+        return tiles_of(members, pairs)
+
+    monkeypatch.setattr(similarity, "BLOCK_SETS", 10)
+    monkeypatch.setattr(similarity, "_tiles", counted)
+    leaders = similarity.group_leaders(frame(spark, rows)).select("leader.doc_id")
+    assert bag(leaders) == bag([(0,)] * 400)
+    assert sum(block_pairs) < 40
+
+
 @pytest.mark.parametrize(("width", "threshold"), [(5, 0.8), (2, 0.35)])
 def test_every_link_is_found_exactly_once(spark, monkeypatch, width, threshold):
     monkeypatch.setattr(similarity, "BLOCK_SETS", 6)

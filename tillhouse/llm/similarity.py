@@ -11,6 +11,9 @@ copies mostly end up together. Blocks are joined on their prefix n-grams, under
 positional filters. Each block, and each pair of blocks that met, is a tile, inside which the sets
 are joined and filtered in the same way. A pair of sets lies in one tile, so it is verified once.
 How sets fall into blocks affects only the work, never the result.
+
+Counting links takes every tile. Finding groups does not: ``group_leaders`` first connects the sets
+of each large group along a tree of its blocks, and such a family is then only joined with others.
 """
 
 from collections.abc import Iterator
@@ -44,35 +47,30 @@ def similar_groups(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> D
     """
     ratio = _checked_ratio(width, threshold)
     sets = rare_first_sets(docs, width, ratio)
-    span = partial(_spanning_links, threshold=ratio)
-    links = materialize(
-        map_batches(_tiles(sets, ratio), span, "node binary, other binary, linked bigint"), "links"
-    )
-    components = connected_components(links.where("node != other").select("node", "other"))
-    linked = links.groupBy("node").agg(F.sum("linked").alias("linked")).join(components, "node")
+    return _groups(sets, _links(_all_tiles(sets, ratio), ratio))
 
-    least = F.min(F.struct(F.col("document.doc_id").isNull().alias("unnamed"), "document"))
-    classes = materialize(
-        sets.where(F.col("anchor").isNotNull())
-        .groupBy("set_key")
-        .agg(F.count("*").alias("copies"), least.alias("least"))
-        .join(linked.withColumnRenamed("node", "set_key"), "set_key", "left")
-        .select(
-            "set_key",
-            "least",
-            F.coalesce("component", "set_key").alias("component"),
-            (F.col("copies") - 1 + F.coalesce("linked", F.lit(0))).alias("n_links"),
-        ),
-        "classes",
-    )
-    leaders = classes.groupBy("component").agg(F.min("least")["document"].alias("leader"))
-    led = salted_join(classes.drop("least"), leaders, ["component"], "inner")
-    return salted_join(sets.drop("tokens", "anchor"), led, ["set_key"], "left").select(
-        "document",
-        "n_shingles",
-        F.coalesce("leader", "document").alias("leader"),
-        F.coalesce("n_links", F.lit(0)).alias("n_links"),
+
+def group_leaders(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
+    """``(document, leader)`` for every row, exactly as in ``similar_groups``.
+
+    Sets that are known to be connected are not compared with each other, so the work on a large
+    group of near copies grows with its size and not with its square.
+    """
+    ratio = _checked_ratio(width, threshold)
+    sets = rare_first_sets(docs, width, ratio)
+    members = _blocked(sets)
+    crowded = members.where(F.col("parent").isNotNull())
+    tree = crowded.where("block != parent").select("block", F.col("parent").alias("other"))
+    known = _links(_tiles(crowded, tree.distinct()), ratio)
+
+    in_families = Lookup(_families(known), "set_key").join(crowded, "left")
+    regrouped = (
+        _blocked(in_families.withColumn("anchor", F.coalesce("family", "anchor")), "family")
+        .unionByName(members.where(F.col("parent").isNull()), allowMissingColumns=True)
+        .withColumn("family", F.coalesce("family", "block"))
     )
+    further = _links(_tiles(regrouped, _meeting_across_families(regrouped, ratio)), ratio)
+    return _groups(sets, known.unionByName(further)).select("document", "leader")
 
 
 def similar_pairs(
@@ -86,14 +84,14 @@ def similar_pairs(
     ratio = _checked_ratio(width, threshold)
     sets = rare_first_sets(docs, width, ratio)
     columns = "set_key binary, other_key binary, jaccard double"
-    pairs = map_batches(_tiles(sets, ratio), partial(_all_links, threshold=ratio), columns)
+    pairs = map_batches(_all_tiles(sets, ratio), partial(_all_links, threshold=ratio), columns)
     return pairs, sets.select("document", "set_key")
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
     """One unchanged row of each group's leader. Documents without words each stay, once."""
-    led = similar_groups(docs, width, threshold).where(F.col("document") != F.col("leader"))
-    followers = materialize(led.select("document", "leader").distinct(), "followers")
+    led = group_leaders(docs, width, threshold).where(F.col("document") != F.col("leader"))
+    followers = materialize(led.distinct(), "followers")
     # Spark keeps only the first row of a document before it shuffles them.
     repeats = Window.partitionBy("document").orderBy(F.to_json(F.col("row").dropFields("text")))
     single = keyed_rows(docs).withColumn("nth", F.row_number().over(repeats)).where("nth = 1")
@@ -108,24 +106,79 @@ def _checked_ratio(width: int, threshold: float) -> Fraction:
     return Fraction(threshold).limit_denominator(10**6)
 
 
-def _tiles(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """``(members, split)``: the sets of one block with a split of 0, or of two blocks in a row."""
+def _groups(sets: DataFrame, links: DataFrame) -> DataFrame:
+    components = _components(links)
+    linked = links.groupBy("node").agg(F.sum("linked").alias("linked")).join(components, "node")
+
+    least = F.min(F.struct(F.col("document.doc_id").isNull().alias("unnamed"), "document"))
+    classes = materialize(
+        sets.where(F.col("anchor").isNotNull())
+        .groupBy("set_key")
+        .agg(F.count("*").alias("copies"), least.alias("least"))
+        .join(linked.withColumnRenamed("node", "set_key"), "set_key", "left")
+        .select(
+            "set_key",
+            "least",
+            F.coalesce("component", "set_key").alias("component"),
+            (F.col("copies") - 1 + F.coalesce("linked", F.lit(0))).alias("n_links"),
+        ),
+        "classes",
+    )
+    leaders = classes.groupBy("component").agg(F.min("least")["document"].alias("leader"))
+    led = salted_join(classes.drop("least"), leaders, ["component"], "inner")
+    return salted_join(sets.drop("tokens", "anchor"), led, ["set_key"], "left").select(
+        "document",
+        "n_shingles",
+        F.coalesce("leader", "document").alias("leader"),
+        F.coalesce("n_links", F.lit(0)).alias("n_links"),
+    )
+
+
+def _components(links: DataFrame) -> DataFrame:
+    return connected_components(links.where("node != other").select("node", "other"))
+
+
+def _families(links: DataFrame) -> DataFrame:
+    """``(set_key, family)`` for the sets of each component that outgrows a block."""
+    components = _components(links)
+    large = components.groupBy("component").count().where(F.col("count") > BLOCK_SETS)
+    return (
+        Lookup(large, "component")
+        .join(components, "left_semi")
+        .select(F.col("node").alias("set_key"), F.xxhash64("component").alias("family"))
+    )
+
+
+def _links(tiles: DataFrame, threshold: Fraction) -> DataFrame:
+    span = partial(_spanning_links, threshold=threshold)
+    links = map_batches(tiles, span, "node binary, other binary, linked bigint")
+    return materialize(links, "links")
+
+
+def _all_tiles(sets: DataFrame, threshold: Fraction) -> DataFrame:
     members = _blocked(sets)
+    return _tiles(members, _meeting_blocks(members, threshold))
+
+
+def _tiles(members: DataFrame, block_pairs: DataFrame) -> DataFrame:
+    """``(members, split)``: the sets of one block with a split of 0, or of two blocks in a row."""
     member = F.struct("set_key", "copies", "n_shingles", "tokens")
     blocks = members.groupBy("block").agg(F.collect_list(member).alias("members"))
     alone = blocks.where(F.size("members") > 1).select("members", F.lit(0).alias("split"))
     together = (
-        _meeting_blocks(members, threshold)
-        .join(blocks.hint("merge"), "block")
+        block_pairs.join(blocks.hint("merge"), "block")
         .join(blocks.toDF("other", "others").hint("merge"), "other")
         .select(F.concat("members", "others").alias("members"), F.size("members").alias("split"))
     )
     return alone.unionByName(together)
 
 
-def _blocked(sets: DataFrame) -> DataFrame:
-    """The distinct sets that may link, each with its number of ``copies`` and its ``block``."""
-    identity = ["set_key", "anchor", "n_shingles"]
+def _blocked(sets: DataFrame, *kept: str) -> DataFrame:
+    """The distinct sets that may link, each with its number of ``copies`` and its ``block``.
+
+    Where an anchor has several blocks, their ``parent`` blocks make them a binary tree.
+    """
+    identity = ["set_key", "anchor", "n_shingles", *kept]
     anchored = sets.where(F.col("anchor").isNotNull())
     parts = F.ceil(F.greatest(F.count("*") / BLOCK_SETS, F.sum("n_shingles") / BLOCK_TOKENS))
     sizes = anchored.select(identity).distinct().groupBy("anchor").agg(parts.alias("parts"))
@@ -133,16 +186,34 @@ def _blocked(sets: DataFrame) -> DataFrame:
         F.count("*").alias("copies"), F.first("tokens").alias("tokens")
     )
     part = F.pmod(F.xxhash64("set_key"), F.coalesce("parts", F.lit(1)))
+    parent = F.xxhash64("anchor", F.shiftright(part, 1))
     blocked = (
         Lookup(sizes.where("parts > 1"), "anchor")
         .join(distinct, "left")
         .withColumn("block", F.xxhash64("anchor", part))
+        .withColumn("parent", F.when(F.col("parts") > 1, parent))
     )
-    return materialize(blocked.drop("anchor", "parts"), "blocks").where(F.col("block").isNotNull())
+    return materialize(blocked.drop("parts"), "blocks").where(F.col("block").isNotNull())
 
 
 def _meeting_blocks(members: DataFrame, threshold: Fraction) -> DataFrame:
-    """``(block, other)`` for blocks with a common prefix n-gram that passes the size filters.
+    """``(block, other)`` for blocks with a common prefix n-gram that passes the size filters."""
+    postings = _postings(members, threshold, "block")
+    others = postings.toDF("token", "other", "other_smallest", "other_reach")
+    return _within_reach(postings.join(others, "token").where("block < other"))
+
+
+def _meeting_across_families(members: DataFrame, threshold: Fraction) -> DataFrame:
+    """Like ``_meeting_blocks``, without ever listing two blocks of the same ``family``."""
+    postings = _postings(members, threshold, "block", "family")
+    others = postings.toDF("token", "other", "other_family", "other_smallest", "other_reach")
+    holders = others.select("token", "other_family").distinct()
+    foreign = postings.join(holders, "token").where("family < other_family")
+    return _within_reach(foreign.join(others, ["token", "other_family"]))
+
+
+def _postings(members: DataFrame, threshold: Fraction, *holder: str) -> DataFrame:
+    """``(token, *holder, smallest, reach)`` for the prefix n-grams of each holder's sets.
 
     If a set's first common token has ``rest`` tokens from it on, the overlap is at most that, which
     limits the size of the partner: its ``reach``. At the first token this is the length filter.
@@ -152,21 +223,19 @@ def _meeting_blocks(members: DataFrame, threshold: Fraction) -> DataFrame:
     needed = F.expr(f"int((n_shingles * {above} + {below - 1}) div {below})")
     prefix = F.posexplode(F.slice("tokens", 1, stored - needed + 1)).alias("position", "token")
     rest = (F.col("stored") - F.col("position")).cast("bigint")
-    postings = (
-        members.select("block", size, stored.alias("stored"), prefix)
-        .groupBy("token", "block")
+    return (
+        members.select(*holder, size, stored.alias("stored"), prefix)
+        .groupBy("token", *holder)
         .agg(
             F.min(size * above).alias("smallest"),
             F.max(rest * (above + below) - size * above).alias("reach"),
         )
     )
-    others = postings.toDF("token", "other", "other_smallest", "other_reach")
-    return (
-        postings.join(others, "token")
-        .where("block < other AND smallest <= other_reach AND other_smallest <= reach")
-        .select("block", "other")
-        .distinct()
-    )
+
+
+def _within_reach(meetings: DataFrame) -> DataFrame:
+    reachable = meetings.where("smallest <= other_reach AND other_smallest <= reach")
+    return reachable.select("block", "other").distinct()
 
 
 def _joined_tiles(batches: Batches, threshold: Fraction) -> Iterator[tuple]:
