@@ -11,7 +11,7 @@ from tillhouse import CleaningRules
 from tillhouse.catalogue import QUERIES
 from tillhouse.config import BUNDLED_SUITES
 from tillhouse.functions.dates import on_days
-from tillhouse.operators import cleaning, joins
+from tillhouse.operators import cleaning, graphs, joins
 from tillhouse.operators.checks import check_runs, load_suite
 from tillhouse.operators.sales import customer_sales
 from tillhouse.plans import gold
@@ -106,3 +106,16 @@ def test_pairs_are_expanded_once(spark, awkward_dir, plan, monkeypatch, name):
     monkeypatch.setattr(DataFrameWriter, "parquet", recording)
     plans.append(plan(QUERIES[name](spark, awkward_dir)))
     assert "".join(plans).count("Generate explode(slice(") == 1
+
+
+def test_no_pass_of_pagerank_broadcasts(spark, plan, monkeypatch):
+    passes, store = [], graphs.materialize_measured
+
+    def recording(state: DataFrame, label: str, **measures):
+        passes.append(plan(state).partition("InMemoryRelation"))
+        return store(state, label, **measures)
+
+    monkeypatch.setattr(graphs, "materialize_measured", recording)
+    graphs.pagerank(spark.range(4).selectExpr("id AS node", "id + 1 AS other", "id + 1 AS weight"))
+    assert len(passes) > 1
+    assert all(cached and "Broadcast" not in per_pass for per_pass, cached, _ in passes)

@@ -4,6 +4,7 @@ Every pass ends in a table in the shared scratch folder, so plans stay short and
 executor costs only the current pass.
 """
 
+import math
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
@@ -17,6 +18,7 @@ from tillhouse.operators.joins import Lookup
 from tillhouse.sources.scratch import materialize, materialize_measured
 
 MAX_PASSES = 200
+EDGES_PER_TASK = 2_000_000
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -70,7 +72,7 @@ def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -
     degrees = edges.groupBy("node").agg(
         F.count("*").alias("neighbours"), F.sum("weight").cast("double").alias("strength")
     )
-    nodes = Lookup(degrees, "node")
+    nodes = Lookup(degrees, "node", edges=F.sum("neighbours"))
     if not nodes.rows:
         return nodes.table.withColumnRenamed("strength", "score")
 
@@ -93,7 +95,7 @@ def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -
     with _neighbour_sums(edges, nodes) as inflows:
         for _ in range(MAX_PASSES):
             state, sums = materialize_measured(
-                state.join(inflows(state.withColumn("value", scaled)), "node"),
+                state.join(inflows(state.withColumn("value", scaled)).hint("merge"), "node"),
                 "pagerank",
                 norm=F.sum(residual * scaled),
                 curvature=F.sum(applied * scaled),
@@ -122,34 +124,34 @@ def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -
 def _neighbour_sums(edges: DataFrame, nodes: Lookup) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """A function from nodes with a ``value`` to each node's weighted ``inflow`` of values.
 
-    The edges are not shuffled per call. Few values are broadcast to them. Otherwise they are
-    partitioned once, a hub's over several tasks, and the values are shuffled to meet them.
+    The edges are partitioned once, a hub's over several tasks, and each call shuffles the values to
+    meet them. A broadcast would gather all values in one place again for every pass.
     """
-
-    def total(met: DataFrame) -> DataFrame:
-        inflow = F.sum(F.col("weight") * F.col("value")).alias("inflow")
-        return met.groupBy(F.col("other").alias("node")).agg(inflow)
-
-    if nodes.is_small:
-        yield lambda values: total(edges.join(F.broadcast(values.select("node", "value")), "node"))
-        return
-
+    cores = edges.sparkSession.sparkContext.defaultParallelism
+    # Each task sends a sum for every node that it reaches, so more tasks mean a larger shuffle.
+    tasks = max(math.ceil(nodes.measured["edges"] / EDGES_PER_TASK), cores)
     salts = F.ceil(F.col("neighbours") / joins.ROWS_PER_TASK)
+    hubs = Lookup(nodes.table.where(salts > 1).select("node", "neighbours"), "node")
+    part = F.pmod(F.xxhash64("other"), F.coalesce(salts, F.lit(1)))
     placed = (
-        nodes.join(edges)
-        .select(*edges.columns, F.pmod(F.xxhash64("other"), salts).alias("part"))
-        .repartition("node", "part")
+        hubs.join(edges, "left")
+        .select(*edges.columns, part.alias("part"))
+        .repartition(tasks, "node", "part")
         .sortWithinPartitions("node", "part")
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
 
-    def shuffled(values: DataFrame) -> DataFrame:
+    def inflows(values: DataFrame) -> DataFrame:
         parts = F.explode(F.sequence(F.lit(0).cast("bigint"), salts - 1)).alias("part")
-        repeated = values.select("node", parts, "value").hint("merge")
-        return total(placed.join(repeated, ["node", "part"]))
+        repeated = values.select("node", parts, "value").repartition(tasks, "node", "part")
+        return (
+            placed.join(repeated.hint("merge"), ["node", "part"])
+            .groupBy(F.col("other").alias("node"))
+            .agg(F.sum(F.col("weight") * F.col("value")).alias("inflow"))
+        )
 
     try:
-        yield shuffled
+        yield inflows
     finally:
         placed.unpersist()
 
