@@ -31,7 +31,8 @@ class Expectation:
 
     ``columns`` are the arguments that name a column or a list of them. A check ``of_schema`` gets
     each column's stored type in its place, or ``None`` if there is no such column. A check of
-    single rows has ``breaks``, which takes the same and tells whether a row is at fault.
+    single rows has ``breaks``, which takes the same and tells whether a row is at fault. A
+    check with a ``distinct`` key, made from the columns, gets its distinct count before them.
     """
 
     violations: Callable[..., Column]
@@ -41,6 +42,7 @@ class Expectation:
     numeric: bool = False
     of_schema: bool = False
     breaks: Callable[..., Column] | None = None
+    distinct: Callable[..., Column] | None = None
 
 
 def _of_values(
@@ -111,10 +113,13 @@ def _unless(holds: Callable[..., Column]) -> Callable[..., Column]:
     return lambda arguments, value: ~holds(arguments, value)
 
 
-def _repeats(_: Arguments, *values: Column) -> Column:
+def _key(*values: Column) -> Column:
     """Nulls are equal within a key, but a key of nothing but nulls is no key."""
-    key = F.when(reduce(operator.or_, map(F.isnotnull, values)), F.struct(*values))
-    return F.count(key) - F.count_distinct(key)
+    return F.when(reduce(operator.or_, map(F.isnotnull, values)), F.struct(*values))
+
+
+def _repeats(_: Arguments, keys: Column, *values: Column) -> Column:
+    return F.count(_key(*values)) - keys
 
 
 def _is_absent(_: Arguments, stored: DataType | None) -> Column:
@@ -148,10 +153,14 @@ EXPECTATIONS = {
     "expect_column_pair_values_A_to_be_greater_than_B": _of_values(
         _not_greater, "or_equal", columns=("column_A", "column_B")
     ),
-    "expect_column_values_to_be_unique": Expectation(_repeats),
-    "expect_compound_columns_to_be_unique": Expectation(_repeats, columns=("column_list",)),
+    "expect_column_values_to_be_unique": Expectation(_repeats, distinct=_key),
+    "expect_compound_columns_to_be_unique": Expectation(
+        _repeats, columns=("column_list",), distinct=_key
+    ),
     "expect_table_row_count_to_be_between": _of_statistic(lambda: F.count("*"), columns=()),
-    "expect_column_unique_value_count_to_be_between": _of_statistic(F.count_distinct),
+    "expect_column_unique_value_count_to_be_between": _of_statistic(
+        lambda keys, _: keys, distinct=_key
+    ),
     "expect_column_min_to_be_between": _of_statistic(F.min, numeric=True),
     "expect_column_max_to_be_between": _of_statistic(F.max, numeric=True),
     "expect_column_mean_to_be_between": _of_statistic(F.avg, numeric=True),

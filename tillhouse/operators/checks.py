@@ -1,4 +1,7 @@
-"""Declared data checks. A whole suite is one aggregate, so it costs one scan."""
+"""Declared data checks. A whole suite is one aggregate, so it costs one scan.
+
+Only the distinct keys of a large table are counted beforehand, to bound the memory of a task.
+"""
 
 import json
 import operator
@@ -6,6 +9,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import reduce
+from hashlib import sha256
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,6 +26,7 @@ from tillhouse.functions.expectations import (
     Expectation,
     membership_column,
 )
+from tillhouse.operators.distinct import distinct_counts, tasks_for
 from tillhouse.operators.joins import Lookup
 from tillhouse.schema import exactly, lake_name
 from tillhouse.sources.folders import read_text
@@ -58,6 +63,15 @@ class Check:
         """The columns as one text; ``None`` for a check of the table as a whole."""
         return ", ".join(filter(None, self.columns)) or None
 
+    @property
+    def distinct_key(self) -> Column:
+        return self.expectation.distinct(*(F.col(exactly(name)) for name in self.columns))
+
+    @property
+    def count_column(self) -> str:
+        """The column that holds the number of distinct keys, if they were counted beforehand."""
+        return f"distinct_{sha256(repr(self.columns).encode()).hexdigest()}"
+
     def obstacle(self, schema: StructType) -> str | None:
         """Why the check cannot be applied to such a table, or ``None`` if it can."""
         if self.expectation is None:
@@ -79,6 +93,10 @@ class Check:
             values = map({field.name: field.dataType for field in schema}.get, self.columns)
         else:
             values = (F.col(exactly(name)) for name in self.columns)
+        if self.expectation.distinct and self.count_column in schema.names:
+            values = (F.coalesce(F.max(self.count_column), F.lit(0)), *values)
+        elif self.expectation.distinct:
+            values = (F.count_distinct(self.distinct_key), *values)
         return self.expectation.violations(self.kwargs, *values).cast("bigint")
 
 
@@ -108,6 +126,28 @@ class Suite:
                 rows = Lookup(members, *check.columns).join(rows, "left")
         return rows
 
+    def prepared(self, rows: DataFrame, *by: str) -> DataFrame:
+        """The rows with what ``violations`` needs beside them, when they are grouped ``by`` these.
+
+        That is their memberships and, if one task cannot hold them, their group's distinct counts.
+        """
+        counting = {
+            check.count_column: check.distinct_key
+            for check in self.checks
+            if not check.obstacle(rows.schema)
+            and check.expectation.distinct
+            and check.count_column not in rows.columns
+        }
+        prepared = self.with_memberships(rows)
+        if not counting or rows.isStreaming or (tasks := tasks_for(rows)) <= 1:
+            return prepared
+        groups = [f"counted_{name}" for name in by]
+        same = [F.col(name).eqNullSafe(F.col(group)) for name, group in zip(by, groups)]
+        for name, key in counting.items():
+            counts = F.broadcast(distinct_counts(rows, by, key, tasks).toDF(*groups, name))
+            prepared = prepared.join(counts, same or F.lit(True), "left").drop(*groups)
+        return prepared
+
     def accepts(self, schema: StructType) -> Column:
         """Whether a row breaks none of the checks that judge single rows."""
         self.require_usable(schema)
@@ -169,7 +209,7 @@ def check_runs(lines: DataFrame, suites: Sequence[Suite]) -> DataFrame:
     suites = suites or [Suite("none")]
     names = [f"suite_{number}" for number in range(len(suites))]
     for suite in suites:
-        lines = suite.with_memberships(lines)
+        lines = suite.prepared(lines, "ingest_date")
     counted = lines.groupBy("ingest_date").agg(
         F.count("*").alias("row_count"),
         *(suite.violations(lines.schema).alias(name) for suite, name in zip(suites, names)),

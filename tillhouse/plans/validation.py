@@ -43,8 +43,8 @@ def check_silver_run(
     suite = load_suite(config.suite_path(config.suite_name))
     silver = read_silver_run(spark, config, run_date)
     suite.require_usable(silver.schema)
-    checked = suite.with_memberships(silver)
-    rows, violations = checked.agg(F.count("*"), suite.violations(silver.schema)).first()
+    checked = suite.prepared(silver)
+    rows, violations = checked.agg(F.count("*"), suite.violations(checked.schema)).first()
     report = suite.report(config.dataset_name("quality"), run_date, violations)
     path = config.report_path(run_date)
     write_report(spark, report, path)
@@ -116,9 +116,10 @@ def check_marts(
 
     def check(mart: str) -> DataFrame:
         rows, suite = marts[mart], applied[config.mart_suite(mart)]
-        columns = rows.drop("ds").schema
-        counted = suite.with_memberships(rows).groupBy("ds").agg(
-            F.count("*").alias("mart_rows"), suite.violations(columns).alias("violations")
+        columns, prepared = rows.drop("ds").schema, suite.prepared(rows, "ds")
+        counted = prepared.groupBy("ds").agg(
+            F.count("*").alias("mart_rows"),
+            suite.violations(prepared.drop("ds").schema).alias("violations"),
         )
         [without_rows] = rows.limit(0).agg(suite.violations(columns)).first()
         violations = F.coalesce("violations", F.lit(without_rows).cast("array<bigint>"))
