@@ -1,5 +1,6 @@
 """The marts and how they are laid out."""
 
+import math
 from dataclasses import replace
 from datetime import date, datetime
 from pathlib import Path
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.building import DAY_1, DAY_2, DAY_3, files_under, frame, line
 from tests.comparing import assert_same_rows
 from tillhouse import ConfigError, QualityGateError
-from tillhouse.operators.marts import rfm_at
+from tillhouse.operators.marts import rfm_at, top_products
 from tillhouse.plans import backfill_gold, gold, queries, read_silver, refresh_gold, run_star
 from tillhouse.plans.star import DIMENSIONS, StarSchema
 from tillhouse.sources.layers import import_layer
@@ -176,3 +177,15 @@ def test_star_keys_outlast_reloads_and_a_change_of_id_type(spark, lake):
     star = StarSchema(spark, f"{lake.layer_path('history')}/star", read_silver(spark, lake).schema)
     keys = star.read().select("customer_key", "customer_id").collect()
     assert sorted(keys) == [(1, "7"), (1, "7"), (2, "3")]
+
+
+def test_a_bestsellers_customers_count_once_and_share_their_description(spark, monkeypatch, capsys):
+    monkeypatch.setattr("tillhouse.operators.marts.LINES_PER_SET", 4, raising=False)
+    ids = F.lit([None, 0.0, -0.0, math.nan, *map(float, range(1, 9))] * 2)
+    lines = frame(spark, "silver_lines", [line(), line(stock_code=None)])
+    products = top_products(lines.withColumn("customer_id", F.explode(ids)))
+    expected = [(DAY_1, code, "FELT HAT", 180.0, 72, 10) for code in ("K1", None)]
+    assert_same_rows(products.collect(), expected)
+    products.explain()
+    shuffles = [text for text in capsys.readouterr().out.splitlines() if "Exchange" in text]
+    assert not [text for text in shuffles if "customer_id#" in text]
